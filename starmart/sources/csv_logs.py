@@ -37,6 +37,7 @@ HEADERS = {
 
 # What one task reads of one piece of a file.
 _SPLIT = ["file_id", "piece_no", "block_start"]
+_NOT_BLANK = "ltrim(line) != ''"
 
 
 @dataclass(frozen=True)
@@ -47,24 +48,23 @@ class CsvFormat:
     missing_tokens: Sequence[str] = csv_fields.MISSING_TOKENS
 
 
-def read_csv_logs(spark: SparkSession, folder: str, dialect: CsvFormat = CsvFormat()) -> LogFiles:
+def read_csv_logs(
+    spark: SparkSession, folder: str, dialect: CsvFormat = CsvFormat(), number_by_name: bool = True
+) -> LogFiles:
     """The rows of all well-formed files under ``folder``, and what is wrong with the others.
 
-    Unless every file has an id of its own in its name, files are numbered in name order.
+    Unless every file has an id of its own in its name, all are numbered in name order. A job that
+    remembers files by id turns ``number_by_name`` off, and such files are then refused.
     """
-    return parse_lines(file_lines(spark.read, folder), dialect, number_by_name=True)
+    return parse_lines(file_lines(spark.read, folder), dialect, number_by_name)
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines under ``folder`` that are not blank, with the ``path`` and split they are from."""
-    return (
-        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .selectExpr(
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block_start",
-        )
-        .where("ltrim(line) != ''")
+    """The lines under ``folder``, with the ``path`` and the split that they are from."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block_start",
     )
 
 
@@ -76,7 +76,6 @@ def parse_lines(
     A malformed file gives no rows. Its reasons are among ``missing_columns``, ``too_many_fields``,
     ``unclosed_quote`` and, unless ``number_by_name`` is set, ``no_file_id``.
     """
-    lines = lines.withColumn("slot", F.monotonically_increasing_id())
     pieces = materialize(_pieces(lines, dialect))
     piece_count, unidentified = pieces.selectExpr("count(*)", "count_if(file_id IS NULL)").first()
     if unidentified and number_by_name:
@@ -84,7 +83,7 @@ def parse_lines(
         pieces = materialize(pieces.drop("file_id").join(ids, "file_name"))
 
     readable = pieces.where("has_columns AND file_id IS NOT NULL")
-    cells = materialize(_cells(lines.join(broadcast_if_few(readable, piece_count), "path"), dialect))
+    cells = materialize(_cells(lines, broadcast_if_few(readable, piece_count), dialect))
     splits = materialize(_splits(cells))
 
     sound = splits.where("NOT too_many_fields AND NOT unclosed_quote").select(*_SPLIT, "shift")
@@ -101,10 +100,11 @@ def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
     # Only a line that could be a header keeps its text, so all others collapse to one per split.
     possible_header = F.when(F.col("line").contains(HEADERS["event_date"]), F.col("line"))
     first_lines = (
-        lines.groupBy("path", "block_start", possible_header.alias("line"))
-        .agg(F.min("slot").alias("slot"))
+        lines.withColumn("slot", F.monotonically_increasing_id())
+        .groupBy("path", "block_start", possible_header.alias("line"))
+        .agg(F.expr(f"min(slot) FILTER (WHERE {_NOT_BLANK}) AS slot"))
         .groupBy("path")
-        .agg(F.expr("min_by(line, struct(block_start, slot)) AS line"))
+        .agg(F.expr("min(struct(block_start, slot, line)) FILTER (WHERE slot >= 0) AS opening"))
     )
     named = first_lines.selectExpr(
         "*",
@@ -115,6 +115,8 @@ def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
             ) AS BIGINT) AS number""",
     )
     in_file = Window.partitionBy("file_name").orderBy(F.length("path"), "path")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = F.first("opening", ignorenulls=True).over(whole_file)
     same_number = Window.partitionBy(F.expr("coalesce(string(number), file_name)"))
     unshared = F.min("file_name").over(same_number) == F.max("file_name").over(same_number)
     headed = named.select(
@@ -122,7 +124,7 @@ def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
         "file_name",
         F.when(unshared, F.col("number")).alias("file_id"),
         F.row_number().over(in_file).alias("piece_no"),
-        F.regexp_replace(F.first("line").over(in_file), "^\ufeff", "").alias("header"),
+        F.regexp_replace(opening["line"], "^\ufeff", "").alias("header"),
     )
     names = F.transform(csv_fields.raw_fields("header", dialect.separator), csv_fields.unquoted)
     places = {name: f"int(array_position(names, '{header}'))" for name, header in HEADERS.items()}
@@ -137,10 +139,13 @@ def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
     )
 
 
-def _cells(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
+def _cells(lines: DataFrame, pieces: DataFrame, dialect: CsvFormat) -> DataFrame:
     """The six columns of each line, headers included, and the line's faults."""
     raw = (
-        lines.withColumn("fields", csv_fields.raw_fields("line", dialect.separator))
+        lines.where(_NOT_BLANK)
+        .withColumn("slot", F.monotonically_increasing_id())
+        .join(pieces, "path")
+        .withColumn("fields", csv_fields.raw_fields("line", dialect.separator))
         .withColumn("unclosed", csv_fields.has_unclosed_quote("line", "fields", dialect.separator))
         .selectExpr(
             *_SPLIT,
