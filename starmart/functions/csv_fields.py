@@ -13,16 +13,15 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Possessive quantifiers keep matching linear in time and flat on the stack for any line length.
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-
 
 def raw_fields(line: str, separator: str) -> Column:
     """The fields of the column ``line``, quotes still on, up to the first unclosed quote."""
     if len(separator) != 1 or separator == '"':
         raise ValueError(f"the separator must be one character and no quote, not {separator!r}")
     cut = f"\\x{{{ord(separator):x}}}"
-    field = f'(?:"{_INSIDE_QUOTES}"?)?+[^{cut}]*+'
+    # A doubled quote is the end of one quoted stretch and the start of the next. The possessive
+    # repeat keeps matching linear in time and flat on the stack for any line length.
+    field = f'(?:"[^"]*")*+(?!")[^{cut}]*'
     return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"\\G({field}){cut}"), 1)
 
 
@@ -33,14 +32,8 @@ def has_unclosed_quote(line: str, fields: str, separator: str) -> Column:
 
 def unquoted(field: Column) -> Column:
     """The text of a raw field. A quote that does not open the field is plain text."""
-    parts = f'(?s)^"({_INSIDE_QUOTES})"(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    between_ends = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(~between_ends.contains('"'), between_ends)
-        .otherwise(F.concat(inside, F.regexp_extract(field, parts, 2)))
-    )
+    stretches = F.regexp_replace(field, r'\G"([^"]*)(?:(")(?=")|")', "$1$2")
+    return F.when(field.startswith('"'), stretches).otherwise(field)
 
 
 def null_if_missing(text: str, tokens: Sequence[str]) -> Column:

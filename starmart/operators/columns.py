@@ -31,6 +31,15 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*kept, f"inline(array(struct({fields})))")
 
 
+def leading_hash(*columns: Column | str) -> Column:
+    """A hash to put before text ``columns`` in a grouping or a window that has to sort.
+
+    Spark compares the first eight bytes of the first column cheaply and whole rows only on a tie.
+    Names often begin alike; their hashes do not.
+    """
+    return F.xxhash64(*columns)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, columns matched by name and null where a part lacks them."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -19,12 +19,17 @@ def first_rows(
 ) -> DataFrame:
     """One row per key, with the ``attributes`` and ``order`` of its first row.
 
-    Picking a whole row needs a sorting aggregate, so a hash aggregate first reduces the input to
-    one row per distinct combination of values.
+    ``order`` is one numeric column or two, such as a file and a position in it. Picking a text
+    needs a sorting aggregate, so hash aggregates first leave one row per combination of values.
     """
     *major, minor = order
     earliest = rows.groupBy(*key, *attributes, *major).agg(F.min(minor).alias(minor))
-    if not attributes and not major:
+    if major:
+        (outer,) = major
+        earliest = earliest.groupBy(*key, *attributes).agg(
+            F.min(outer).alias(outer), F.min_by(minor, outer).alias(minor)
+        )
+    if not attributes:
         return earliest
     first = F.min(F.struct(*order, *attributes)).alias("_first")
     return earliest.groupBy(*key).agg(first).select(*key, "_first.*")

@@ -8,14 +8,18 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.columns import quoted
+from starmart.session import run_together
 from starmart.sources.scratch import checkpoint
 
 # monotonically_increasing_id() holds a row's position within its partition in the low 33 bits.
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Add the column ``name``, which counts from ``start`` in ascending ``order``.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, weight: str | None = None
+) -> DataFrame:
+    """Add the column ``name``: 1 plus the number, or total ``weight``, of the rows before.
 
     The rows are range-sorted and checkpointed, so that a lost executor cannot renumber them. A
     row's number is its position in its partition plus the sizes of the partitions before it; only
@@ -29,10 +33,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
         .withColumn("_slot", F.monotonically_increasing_id())
     )
     partition = f"int(shiftright(_slot, {_POSITION_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
+    if weight:
+        size = f"sum({quoted(weight)})"
+        position = f"{size} OVER (PARTITION BY {partition} ORDER BY _slot) - {quoted(weight)}"
+    else:
+        size, position = "count(*)", f"(_slot & {2**_POSITION_BITS - 1})"
+    sizes = dict(placed.groupBy(F.expr(partition)).agg(F.expr(size)).collect())
+    firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
     first_number = f"array({', '.join(f'{first}L' for first in firsts)})[{partition}]"
-    position = f"(_slot & {2**_POSITION_BITS - 1})"
     return placed.withColumn(name, F.expr(f"{first_number} + {position}")).drop("_slot")
 
 
@@ -45,4 +53,9 @@ def assign_surrogate_keys(
     new: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]
 ) -> DataFrame:
     """Give ``new`` rows ids that count on from the greatest in ``stored``, without gaps."""
-    return number_rows(new, order, id_column, start=greatest_id(stored, id_column) + 1)
+    numbered, last_id = run_together(
+        new.sparkSession,
+        lambda: number_rows(new, order, id_column),
+        lambda: greatest_id(stored, id_column),
+    )
+    return numbered.withColumn(id_column, F.col(id_column) + last_id)

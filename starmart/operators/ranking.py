@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_null_safe
+from starmart.operators.joins import broadcast_if_few, join_null_safe
+from starmart.operators.numbering import number_rows
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], **measures: Column | str) -> DataFrame:
@@ -31,15 +32,13 @@ def rank_few(rows: DataFrame, total: str, name: str, per: Sequence[str] = ()) ->
 
 
 def rank_by_total(rows: DataFrame, total: str, name: str) -> DataFrame:
-    """Add the rank of the count ``total`` among any number of rows.
+    """Add the rank of ``total`` among any number of rows, which are read twice.
 
-    Only the distinct totals are ordered in one task, and they are few: counts that add up to N
-    take at most sqrt(2N) + 1 different values, under 1.5 million for a trillion attempts.
+    The rows themselves are not sorted. Their distinct totals are, each standing for its ties.
     """
-    ahead = Window.orderBy(F.desc_nulls_first(total)).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("_tied").over(ahead), F.lit(0)) + 1
-    ranks = rows.groupBy(total).agg(F.count("*").alias("_tied")).select(total, rank.alias(name))
-    return join_null_safe(rows, ranks, [total], "left")
+    totals = rows.groupBy(total).agg(F.count("*").alias("_tied"))
+    ranks = number_rows(totals, [F.desc_nulls_first(total)], name, weight="_tied").drop("_tied")
+    return join_null_safe(rows, broadcast_if_few(ranks, ranks.count()), [total], "left")
 
 
 def top_k(

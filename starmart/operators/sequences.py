@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.operators.columns import leading_hash
+
 
 def quantile_cuts(rows: DataFrame, order: str, blocks: int | None = None) -> list[float]:
     """Values that cut the numeric column ``order`` into blocks, one per shuffle partition."""
@@ -67,11 +69,11 @@ def runs(
     broke the run, null if none has. ``order`` is unique within a key; ``condition`` is never null.
     """
 
-    def backwards(part: str) -> Window:
-        return Window.partitionBy(*key, part).orderBy(F.desc("_at"))
+    def backwards(part: str) -> WindowSpec:
+        return Window.partitionBy("_hash", *key, part).orderBy(F.desc("_at"))
 
     def joined(pieces: DataFrame, part: str) -> DataFrame:
-        return pieces.groupBy(*key, part, "ended_by").agg(
+        return pieces.groupBy("_hash", *key, part, "ended_by").agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("length").alias("length"),
@@ -83,6 +85,7 @@ def runs(
     # Of the rows that break runs, only a block's first can end a run of an earlier block.
     single_rows = (
         with_block(marked, "_at", cuts, "_block")
+        .withColumn("_hash", leading_hash(*key, "_block"))
         .withColumns(
             {
                 "ended_by": F.expr("min(IF(_hit, NULL, _at))").over(backwards("_block")),
@@ -99,6 +102,7 @@ def runs(
         joined(single_rows, "_block")
         .withColumn("_settled", F.expr("IF(_opens_block, NULL, ended_by)"))
         .where(F.col("_settled").isNull() | long_enough)
+        .withColumn("_hash", leading_hash(*key))
         .withColumn("ended_by", F.min("ended_by").over(backwards("_settled")))
     )
     whole = joined(pieces, "_settled").where(long_enough)

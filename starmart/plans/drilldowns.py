@@ -16,7 +16,7 @@ from starmart.sources.tables import Tables
 def rank_locations(star: Tables) -> DataFrame:
     """Every location that has a fact, ranked and sorted by its attempts."""
     totals = sum_by(star[FACT], ["location_id"], total_attempts=total_attempts())
-    named = join_dimensions(totals, star, [LOCATION])
+    named = checkpoint(join_dimensions(totals, star, [LOCATION]))
     return (
         rank_by_total(named, "total_attempts", "location_rank")
         .select("location_id", *LOCATION.key, "total_attempts", "location_rank")

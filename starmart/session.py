@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -32,6 +33,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` that the session leaves open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order.
 

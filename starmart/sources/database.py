@@ -56,8 +56,8 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert ``rows``, matching columns by name. Each connection commits on its own."""
-        spread = rows.repartition(self.connections)
-        spread.write.jdbc(self.url, table, "append", self._properties())
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, table, "append", self._properties())
 
     def append_missing(self, table: str, rows: DataFrame, id_column: str) -> None:
         """Insert the rows whose id the table lacks, so that doing it again doubles nothing.
@@ -67,7 +67,12 @@ class Database:
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             present = self.read(table, id_column).select(id_column)
-            missing = checkpoint(rows.join(present, id_column, "left_anti"))
+            # Each connection fills its own stretch of the key's index, in order.
+            missing = checkpoint(
+                rows.join(present, id_column, "left_anti")
+                .repartitionByRange(self.connections, id_column)
+                .sortWithinPartitions(id_column)
+            )
             try:
                 return self.append(table, missing)
             except (Py4JJavaError, PySparkException):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.joins import without
+from starmart.operators.joins import join_null_safe
 from starmart.schema import SCHEMAS, STAR_TABLES
 from starmart.sources.files import Folder
 from starmart.sources.tables import ParquetFolder, empty_table
@@ -57,8 +57,9 @@ class Release:
         rows = self._scan(name, table.folders)
         if not table.patches:
             return rows
-        patched = self._newest_patch_rows(name)
-        return without(rows, self._scan(name, table.patches), table.key).unionByName(patched)
+        patched_keys = self._scan(name, table.patches).select(*table.key)
+        untouched = join_null_safe(rows, patched_keys, table.key, "left_anti")
+        return untouched.unionByName(self._newest_patch_rows(name))
 
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Make the named tables, or all, readable by name from ``spark.sql``."""
@@ -100,7 +101,9 @@ class Draft(Release):
     As a context manager it publishes when the block ends without an error.
     """
 
+    # Every patch and every appended folder makes reading dearer; beyond these a table is rewritten.
     MAX_PATCHES = 16
+    MAX_FOLDERS = 256
 
     def __init__(self, base: Release, listing: dict):
         super().__init__(base.warehouse, base.number + 1, listing)
@@ -152,15 +155,12 @@ class Draft(Release):
         """Add ``rows``, one per ``key``, in place of stored rows with the same key.
 
         Only the given rows are written, which suits frequent small changes to a large table.
-        Reading gets dearer with every patch, so after ``MAX_PATCHES`` the table is rewritten.
         """
-        if name not in self or not self.tables[name].folders:
-            self.replace(name, rows)
-            return
-        patches = [*self.tables[name].patches, self._write(name, rows)]
-        self._change(name, patches=patches, key=list(key))
-        if len(patches) > self.MAX_PATCHES:
-            self.replace(name, self[name])
+        folder = self._write(name, rows)
+        if self.tables[name].folders:
+            self._change(name, patches=[*self.tables[name].patches, folder], key=list(key))
+        else:
+            self._change(name, folders=[folder])
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` fall in; the files of all others stay in use."""
@@ -192,9 +192,17 @@ class Draft(Release):
     def publish(self) -> Release:
         """Make all changes visible at once. A draft without changes publishes nothing."""
         if self.changed:
+            self._rewrite_scattered_tables()
             self.warehouse.root.write_new_text(_release_file(self.number), self._listing())
         return self.warehouse.current()
 
+    def _rewrite_scattered_tables(self) -> None:
+        for name, table in self.tables.items():
+            appended = 0 if table.partition_by else len(table.folders)
+            if len(table.patches) > self.MAX_PATCHES or appended > self.MAX_FOLDERS:
+                folder = self._write(name, self[name])
+                self.tables[name] = replace(table, folders=[folder], patches=[])
+
     def _listing(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return json.dumps({"notes": self.notes, "tables": tables}, sort_keys=True)
@@ -241,6 +249,22 @@ class Warehouse:
             return Draft(base, json.loads(self.root.read_text(saved)))
         return Draft(base, self._listing(base.number))
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The data folders that none of the newest ``keep`` releases needs, for a retention job.
+
+        The library itself never deletes from a warehouse. Folders of a draft that may still be
+        published are not listed.
+        """
+        newest = self.current().number
+        kept = [self._listing(n) for n in range(max(newest - max(keep, 1), 0) + 1, newest + 1)]
+        needed = json.dumps(kept)
+        return [
+            self.root / folder
+            for folder in self.root.glob("*/_write=r*")
+            if (write := folder.rpartition("=r")[2]) not in needed
+            and int(write.partition("-")[0]) <= newest
+        ]
+
     def _listing(self, number: int) -> dict:
         return json.loads(self.root.read_text(_release_file(number))) if number else {}
 

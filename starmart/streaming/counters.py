@@ -19,6 +19,7 @@ from starmart.plans.reconciliation import credited_systems
 from starmart.plans.reports import top_platforms, with_status
 from starmart.plans.staging import with_event_day
 from starmart.schema import DEVICE, GRAIN
+from starmart.session import unless_configured
 from starmart.streaming.sink import StreamTarget
 
 LIVE_STATUS = "live_platform_status"
@@ -27,10 +28,21 @@ MONTHLY_TOP_PLATFORMS = "monthly_top_platforms"
 DAILY_OUTCOMES = "daily_outcomes"
 LATE_ATTEMPTS = "late_attempts"
 
+# For state as large as the fact, which the default store would keep on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def track_platform_status(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
     """Keep ``live_platform_status``. A group appears, earlier failures too, once it connects."""
-    return _patch_changed_groups(target, LIVE_STATUS, with_status(fact_groups(attempts)), GRAIN)
+    groups = with_status(fact_groups(attempts))
+    with unless_configured(attempts.sparkSession, _STATE_ON_DISK):
+        return _patch_changed_groups(target, LIVE_STATUS, groups, GRAIN)
 
 
 def track_outcomes_by_os(

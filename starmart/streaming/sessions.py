@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.measures import FAILED, HAS_OUTCOME
+from starmart.operators.columns import leading_hash, union_all
 from starmart.operators.joins import all_filled, within
 from starmart.schema import VIEWER_KEY
 from starmart.sources.scratch import materialize
@@ -21,6 +22,7 @@ from starmart.streaming.sink import StreamTarget
 SESSIONS = "attempt_sessions"
 
 _SESSION_KEY = (*VIEWER_KEY, "started_at")
+_FIGURES = ("ended_at", "attempts", "failures", "last_attempt")
 
 
 def track_sessions(
@@ -58,9 +60,9 @@ def _slots(attempts: DataFrame, seconds: int) -> DataFrame:
     This leaves the busiest key at most one row per slot, 144 a day at ten minutes, and so keeps
     the windows below small.
     """
-    elapsed = "bigint(received_at - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+    slot = F.expr(f"bigint(received_at - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {seconds:d}")
     return (
-        attempts.groupBy(*VIEWER_KEY, F.expr(f"{elapsed} DIV {seconds:d} AS slot"))
+        attempts.groupBy(leading_hash(*VIEWER_KEY, slot), *VIEWER_KEY, slot)
         .agg(
             F.expr("min(received_at) AS started_at"),
             F.expr("max(received_at) AS ended_at"),
@@ -68,16 +70,21 @@ def _slots(attempts: DataFrame, seconds: int) -> DataFrame:
             F.expr(f"count_if({FAILED}) AS failures"),
             F.expr("max(struct(received_at, seq, success)) AS last_attempt"),
         )
-        .drop("slot")
+        .select(*_SESSION_KEY, *_FIGURES)
     )
 
 
 def _within_reach(sessions: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
-    """The sessions of the batch's keys near its span of time, which lets the scan skip old files."""
+    """The sessions that the batch may touch, and perhaps a few more.
+
+    Its span of time lets the scan skip old files, and its keys are compared by hash to keep that
+    side of the join small.
+    """
     reach = slots.selectExpr(f"string(min(started_at) - {pause})", f"string(max(ended_at) + {pause})")
     earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in reach.first())
     near = sessions.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
-    return within(near, slots, VIEWER_KEY)
+    viewer = F.xxhash64(*VIEWER_KEY).alias("viewer")
+    return within(near.select("*", viewer), slots.select(viewer), ["viewer"]).drop("viewer")
 
 
 def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
@@ -86,25 +93,25 @@ def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
     A stored session that now begins earlier is written under its new start, and its old row is
     emptied: it keeps its key, and all else is null.
     """
-    pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
-        slots.withColumn("is_new", F.lit(True))
-    )
-    in_time = Window.partitionBy(*VIEWER_KEY).orderBy("started_at")
+    pieces = union_all(
+        [stored.withColumn("is_new", F.lit(False)), slots.withColumn("is_new", F.lit(True))]
+    ).withColumn("viewer", leading_hash(*VIEWER_KEY))
+    in_time = Window.partitionBy("viewer", *VIEWER_KEY).orderBy("started_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = f"IF(started_at <= reached + {pause}, NULL, started_at)"
     placed = pieces.withColumn("reached", reached).withColumn(
         "session_start", F.expr(f"max({opens})").over(in_time)
     )
-    figures = "ended_at, attempts, failures, last_attempt"
     contributions = placed.selectExpr(
+        "viewer",
         *VIEWER_KEY,
         f"""stack(2,
-            session_start, is_new, struct({figures}),
+            session_start, is_new, struct({", ".join(_FIGURES)}),
             IF(is_new OR started_at = session_start, NULL, started_at), true, NULL
         ) AS (started_at, changed, piece)""",
     ).where("started_at IS NOT NULL")
     return (
-        contributions.groupBy(*_SESSION_KEY)
+        contributions.groupBy("viewer", *_SESSION_KEY)
         .agg(
             F.expr("max(piece.ended_at) AS ended_at"),
             F.expr("sum(piece.attempts) AS attempts"),
@@ -113,5 +120,5 @@ def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
             F.expr("max(changed) AS changed"),
         )
         .where("changed")
-        .drop("changed")
+        .select(*_SESSION_KEY, *_FIGURES)
     )

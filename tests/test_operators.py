@@ -27,8 +27,8 @@ def events():
 
 def test_numbers_are_gapless_and_follow_the_order(spark):
     names = [f"{n * 7919 % 1000}" for n in range(1000)]
-    numbered = number_rows(frame(spark, zip(names), "name string"), ["name"], "n", start=2**40)
-    assert bag(numbered) == bag((name, n) for n, name in enumerate(sorted(names), 2**40))
+    numbered = number_rows(frame(spark, zip(names), "name string"), ["name"], "n")
+    assert bag(numbered) == bag((name, n) for n, name in enumerate(sorted(names), 1))
 
 
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark):

@@ -6,6 +6,7 @@ import pytest
 from starmart import Warehouse
 from starmart.plans.publishing import create_star_schema
 from starmart.sources.scratch import materialize, scratch_scope, shared_folder
+from starmart.sources.warehouse import Draft
 from tests.helpers import bag, frame, listed
 
 PAIRS = "id bigint, name string"
@@ -51,16 +52,35 @@ def test_appends_match_columns_by_name_and_keep_the_stored_types(spark, warehous
         draft.append("a", frame(spark, [(3, "y")], "id int, nmae string"))
 
 
-def test_patches_supersede_rows_before_and_after_they_are_folded_in(spark, warehouse):
-    draft = warehouse.draft()
-    draft.MAX_PATCHES = 2
+def test_patches_supersede_rows_before_and_after_they_are_folded_in(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Draft, "MAX_PATCHES", 2)
     expected = {}
     for step in range(6):
         rows = {step: "new", step // 2: f"set in {step}", None: f"null in {step}"}
         expected |= rows
-        draft.patch("a", frame(spark, rows.items(), PAIRS), ["id"])
-        assert bag(draft["a"]) == bag(expected.items())
-        assert len(draft.tables["a"].patches) <= 2
+        with warehouse.draft() as draft:
+            draft.patch("a", frame(spark, rows.items(), PAIRS), ["id"])
+        assert bag(warehouse.current()["a"]) == bag(expected.items())
+        assert len(warehouse.current().tables["a"].patches) <= 2
+
+
+def test_many_appends_are_gathered_into_one_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Draft, "MAX_FOLDERS", 2)
+    for step in range(3):
+        with warehouse.draft() as draft:
+            draft.append("a", spark.range(step, step + 1))
+    assert sorted(listed(warehouse.current()["a"])) == [(0,), (1,), (2,)]
+    assert len(warehouse.current().tables["a"].folders) == 1
+
+
+def test_only_folders_that_nobody_needs_are_listed_as_unused(spark, warehouse):
+    for _ in range(3):
+        with warehouse.draft() as draft:
+            draft.replace("a", spark.range(1))
+            draft.append("b", spark.range(1))
+    warehouse.draft().replace("a", spark.range(1))
+    (oldest,) = warehouse.release(1).tables["a"].folders
+    assert warehouse.unused_folders(keep=2) == [warehouse.root / oldest]
 
 
 def test_a_stored_view_is_dropped_when_its_source_changes(spark, warehouse):
