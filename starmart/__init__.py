@@ -2,7 +2,7 @@
 
 from starmart.plans.backlog import load_backlog
 from starmart.plans.dimensions import update_dimension, update_dimension_by_key
-from starmart.plans.load import load_log, run_etl
+from starmart.plans.load import LoadOptions, load_log, run_etl
 from starmart.session import build_session
 from starmart.sources.csv_logs import CsvFormat, read_csv_logs
 from starmart.sources.tables import LogFiles, ParquetFolder
@@ -10,6 +10,7 @@ from starmart.sources.warehouse import Warehouse
 
 __all__ = [
     "CsvFormat",
+    "LoadOptions",
     "LogFiles",
     "ParquetFolder",
     "Warehouse",

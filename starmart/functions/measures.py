@@ -27,7 +27,10 @@ def failure_flag() -> Column:
 
 def outcome_counts() -> list[Column]:
     """The aggregates ``successes`` and ``failures`` over attempts."""
-    return [F.expr(f"count_if({SUCCEEDED}) AS successes"), F.expr(f"count_if({FAILED}) AS failures")]
+    return [
+        F.expr(f"count_if({SUCCEEDED}) AS successes"),
+        F.expr(f"count_if({FAILED}) AS failures"),
+    ]
 
 
 def outcome_sums() -> list[Column]:

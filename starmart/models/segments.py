@@ -33,7 +33,7 @@ def segment_locations(fact: DataFrame, segments: int = 4) -> DataFrame:
     )
     best = min(run_together(fact.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
     assigned = best.setPredictionCol("segment").transform(points)
-    return fill_empty_segments(assigned, segments).select("location_id", "total_successes", "segment")
+    return fill_empty_segments(assigned, segments).drop("profile", "features")
 
 
 def platform_profiles(fact: DataFrame) -> DataFrame:

@@ -43,3 +43,8 @@ def leading_hash(*columns: Column | str) -> Column:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, columns matched by name and null where a part lacks them."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def union_labelled(parts: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The ``union_all`` of ``parts``, with each part's label in a first column ``name``."""
+    return union_all(rows.select(F.lit(label).alias(name), "*") for label, rows in parts.items())

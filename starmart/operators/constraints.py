@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import quoted, union_all
+from starmart.operators.columns import quoted, union_labelled
 from starmart.operators.joins import all_filled
 from starmart.schema import MAX_COUNT, MAX_TEXT_LENGTH, MIN_COUNT
 
@@ -92,10 +92,10 @@ def check_column_domains(
 
 def require_none(offenders: Mapping[str, DataFrame]) -> None:
     """Run all the named checks as one query and raise ``ConstraintViolation`` if any has a row."""
-    described = union_all(
-        rows.select(F.lit(name).alias("check"), F.expr("to_json(struct(*)) AS offender"))
-        for name, rows in offenders.items()
-    )
+    as_text = {
+        name: rows.selectExpr("to_json(struct(*)) AS offender") for name, rows in offenders.items()
+    }
+    described = union_labelled(as_text, "check")
     # Without the sort, Spark would try ever more partitions in turn looking for a first offender.
     if examples := described.orderBy("check").take(_EXAMPLES_SHOWN):
         raise ConstraintViolation("; ".join(f"{check}: {row}" for check, row in examples))

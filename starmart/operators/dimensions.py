@@ -57,7 +57,9 @@ def new_rows(
 ) -> DataFrame:
     """The distinct values of ``columns`` that no stored row has, each with its least ``order``."""
     distinct = (
-        first_rows(incoming, columns, (), [order]) if order else incoming.select(*columns).distinct()
+        first_rows(incoming, columns, (), [order])
+        if order
+        else incoming.select(*columns).distinct()
     )
     return without(distinct, stored, columns)
 

@@ -94,7 +94,10 @@ def runs(
         )
         .where("_hit OR _opens_block")
         .selectExpr(
-            "*", "IF(_hit, _at, NULL) AS first", "IF(_hit, _at, NULL) AS last", "int(_hit) AS length"
+            "*",
+            "IF(_hit, _at, NULL) AS first",
+            "IF(_hit, _at, NULL) AS last",
+            "int(_hit) AS length",
         )
     )
     long_enough = F.col("length") >= max(min_length, 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import any_too_long
-from starmart.operators.columns import union_all
+from starmart.operators.columns import union_all, union_labelled
 from starmart.operators.constraints import check_column_domains, check_foreign_keys, check_unique
 from starmart.operators.joins import join_null_safe, lookup, lookup_key
 from starmart.plans.staging import with_place
@@ -47,7 +47,7 @@ def unresolved_ids(star: Tables, batches: DataFrame) -> DataFrame:
     members = {dimension.id_column: star[dimension.table] for dimension in DIMENSIONS}
 
     def findings(table_name: str, rows: DataFrame, row_id: str) -> DataFrame:
-        labelled = rows.selectExpr(f"'{table_name}' AS table_name", f"{row_id} AS row_id", *FACT_KEY)
+        labelled = rows.withColumns({"table_name": F.lit(table_name), "row_id": F.col(row_id)})
         return check_foreign_keys(labelled, members, ["table_name", "row_id"])
 
     incoming = findings("usage_batches", batches, "seq").distinct()
@@ -62,7 +62,7 @@ def oversized_values(log: DataFrame, batches: DataFrame) -> DataFrame:
         "connection_log": check_column_domains(suspects, ["seq"], [*whole_texts, *LOCATION.key]),
         "usage_batches": check_column_domains(batches, ["seq"], counts=MEASURES).distinct(),
     }
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in found.items())
+    return union_labelled(found, "table_name")
 
 
 def unused_members(star: Tables) -> DataFrame:

@@ -7,10 +7,11 @@ turn up. Two tables make that hold across runs: ``file_ledger`` lists every file
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import within, without
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.facts import FACT_UPSERT, fact_groups, with_dimension_ids
 from starmart.plans.reports import join_dimensions
@@ -30,7 +31,9 @@ _SOURCE_COLUMNS = ("first_file_id", "last_file_id", "loads")
 def create_tables(draft: Draft) -> None:
     """Add the star schema, the ledger and the fact's sources where they are missing."""
     draft.create_star_schema()
-    draft.create(FILE_LEDGER, "file_id bigint, file_name string, reasons array<string>, status string")
+    draft.create(
+        FILE_LEDGER, "file_id bigint, file_name string, reasons array<string>, status string"
+    )
     draft.create(FACT_SOURCES, ", ".join(f"{c} bigint" for c in (*FACT_KEY, *_SOURCE_COLUMNS)))
 
 
@@ -46,13 +49,15 @@ def load_backlog(warehouse: Warehouse, source: LogFiles) -> Release:
 def load_new_files(draft: Draft, source: LogFiles) -> None:
     """Record each unlisted file as loaded or rejected, and apply the loaded ones to ``draft``."""
     ledger = draft[FILE_LEDGER]
-    unlisted = LogFiles(without(source.rows, ledger, ["file_id"]), source.order, source.files)
-    identified = ledger.where("file_id IS NOT NULL")
-    records = materialize(without(file_records(unlisted), identified, ["file_id"]))
+    unlisted = replace(source, rows=source.rows.join(ledger, "file_id", "left_anti"))
+    # A file that was refused for having no id is known by its name.
+    known_as = F.expr("coalesce(string(file_id), file_name) AS known_as")
+    offered, listed = (files.select("*", known_as) for files in (file_records(unlisted), ledger))
+    records = materialize(offered.join(listed, "known_as", "left_anti").drop("known_as"))
     if records.isEmpty():
         return
 
-    log = within(source.rows, records.where("status = 'loaded'"), ["file_id"])
+    log = source.rows.join(records.where("status = 'loaded'"), "file_id", "left_semi")
     order = ["file_id", *(name for name in source.order if name != "file_id")]
     run_together(
         draft.spark,

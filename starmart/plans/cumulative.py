@@ -73,7 +73,7 @@ def _daily_counts(attempts: DataFrame) -> DataFrame:
 
 
 def _in_quarters_of(attempts: DataFrame) -> str:
-    """A partition filter for the quarters that gain counts: at most four for each of 9,999 years."""
+    """A partition filter for the quarters that gain counts; the calendar has under 40,000."""
     counted = attempts.where(all_filled(VIEWER_KEY)).where(is_city_and_province())
     days = with_calendar(counted.select("event_date").distinct()).where("event_day IS NOT NULL")
     period = "year * 10 + quarter"

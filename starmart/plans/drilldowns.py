@@ -78,7 +78,7 @@ def status_transitions(view: DataFrame) -> DataFrame:
 
     def status(quarter: int) -> str:
         flag = f"updated_{quarter}"
-        return f"CASE WHEN {flag} THEN '{UPDATED}' WHEN NOT {flag} THEN '{NOT_UPDATED}' ELSE 'absent' END"
+        return f"IF({flag} IS NULL, 'absent', IF({flag}, '{UPDATED}', '{NOT_UPDATED}'))"
 
     flags = (
         F.expr(f"max(IF(quarter = {q}, update_status = '{UPDATED}', NULL)) AS updated_{q}")

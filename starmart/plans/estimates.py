@@ -37,7 +37,7 @@ def dimension_sizes(log: DataFrame) -> DataFrame:
 
 
 def extend_reach_sketches(warehouse: Warehouse, log: DataFrame) -> DataFrame:
-    """Fold attempts not seen before into the stored sketch of localities per platform and quarter."""
+    """Fold a log of new attempts into the stored sketch of localities per platform and quarter."""
     connected = with_calendar(log.where(SUCCEEDED)).where(all_filled(["platform", "locality"]))
     # Sketch aggregates start to sort beyond 128 groups per task, so quarters begin as columns.
     quarters = (
@@ -106,4 +106,7 @@ def _distinct_sketch(*columns: str, where: Column | None = None) -> Column:
 
 
 def _merged_sketches() -> list[Column]:
-    return [F.expr("sum(successes) AS successes"), F.expr("hll_union_agg(localities) AS localities")]
+    return [
+        F.expr("sum(successes) AS successes"),
+        F.expr("hll_union_agg(localities) AS localities"),
+    ]

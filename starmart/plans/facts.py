@@ -1,4 +1,4 @@
-"""From attempts to fact rows: count per group first, then look up the ids of the far fewer groups."""
+"""From attempts to fact rows: count per group first, then look up ids for the far fewer groups."""
 
 from __future__ import annotations
 
@@ -57,6 +57,11 @@ def build_fact(log: DataFrame, star: Tables, keep_failure_only: bool = False) ->
 def tag_attempts(log: DataFrame, star: Tables) -> DataFrame:
     """Every attempt's ``seq`` with its four ids, each looked up independently of the others."""
     described = with_place(with_calendar(log)).selectExpr(
-        "seq", "device_type", "IF(extra_pieces, NULL, city) AS city", "province", "quarter", "platform"
+        "seq",
+        "quarter",
+        "IF(extra_pieces, NULL, city) AS city",
+        "province",
+        "platform",
+        "device_type",
     )
     return with_dimension_ids(described, star).select("seq", *FACT_KEY)

@@ -7,10 +7,11 @@ published in one release, and loading the same files again changes no row and no
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.constraints import check_foreign_keys, check_unique, require_none
-from starmart.operators.joins import without
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.facts import FACT_UPSERT, build_fact
 from starmart.plans.reconciliation import reconcile_totals
@@ -29,8 +30,26 @@ LOAD_TOTALS = "last_load_totals"
 USAGE_EXPORT = "usage_export"
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a load runs.
+
+    A load that has a ``name`` and was stopped goes on after its dimensions when it is run again. A
+    ``strict`` one fails, and publishes nothing, if any file is rejected. ``keep_failure_only`` also
+    stores the groups that never connected.
+    """
+
+    name: str | None = None
+    strict: bool = False
+    keep_failure_only: bool = False
+
+
 def run_etl(
-    spark: SparkSession, csv_folder: str, warehouse_location: str, dialect: CsvFormat = CsvFormat()
+    spark: SparkSession,
+    csv_folder: str,
+    warehouse_location: str,
+    options: LoadOptions = LoadOptions(),
+    dialect: CsvFormat = CsvFormat(),
 ) -> Release:
     """Load all CSV logs under ``csv_folder`` into the warehouse, which is created if need be.
 
@@ -39,20 +58,20 @@ def run_etl(
     """
     with scratch_scope():
         source = read_csv_logs(spark, csv_folder, dialect)
-        return load_log(Warehouse(spark, warehouse_location), source, account=True)
+        return load_log(Warehouse(spark, warehouse_location), source, options, account=True)
 
 
 def load_log(
-    warehouse: Warehouse, source: LogFiles, name: str | None = None, account: bool = False
+    warehouse: Warehouse,
+    source: LogFiles,
+    options: LoadOptions = LoadOptions(),
+    account: bool = False,
 ) -> Release:
-    """Load ``source`` and publish the result; with ``account``, also its totals and CSV export.
-
-    A load that has a ``name`` and was stopped goes on after the dimensions when it is run again.
-    """
+    """Load ``source`` and publish the result; with ``account``, also its totals and CSV export."""
     with scratch_scope():
-        draft = prepare_dimensions(warehouse, source, name)
+        draft = prepare_dimensions(warehouse, source, options)
         log = _accepted_rows(draft, source)
-        batch = materialize(build_fact(log, draft))
+        batch = materialize(build_fact(log, draft, options.keep_failure_only))
 
         def write_fact() -> None:
             fact = draft.replace(FACT, FACT_UPSERT.merged(draft[FACT], batch, GRAIN))
@@ -70,20 +89,28 @@ def load_log(
         return draft.publish()
 
 
-def prepare_dimensions(warehouse: Warehouse, source: LogFiles, name: str | None = None) -> Draft:
+def prepare_dimensions(warehouse: Warehouse, source: LogFiles, options: LoadOptions) -> Draft:
     """The first half of a load: judge the files and extend the dimensions, publishing nothing."""
-    draft = warehouse.draft(name)
-    if not draft.changed:
+    draft = warehouse.draft(options.name)
+    resumed = draft.changed
+    if not resumed:
         draft.create_star_schema()
         draft.replace(LOAD_FILES, file_records(source))
+    if options.strict:
+        require_none({"rejected file": _rejected_files(draft)})
+    if not resumed:
         load_dimensions(draft, _accepted_rows(draft, source), source.order)
-        if name:
-            draft.save(name)
+        if options.name:
+            draft.save(options.name)
     return draft
 
 
+def _rejected_files(draft: Draft) -> DataFrame:
+    return draft[LOAD_FILES].where("status = 'rejected'")
+
+
 def _accepted_rows(draft: Draft, source: LogFiles) -> DataFrame:
-    return without(source.rows, draft[LOAD_FILES].where("status = 'rejected'"), ["file_id"])
+    return source.rows.join(_rejected_files(draft), "file_id", "left_anti")
 
 
 def _broken_keys(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:

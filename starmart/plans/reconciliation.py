@@ -92,7 +92,8 @@ def compare_fact_with_log(log: DataFrame, star: Tables) -> DataFrame:
         *counts,
         """CASE WHEN facts IS NULL THEN 'only_log'
                 WHEN log_successes IS NULL THEN 'only_stored'
-                WHEN log_successes = stored_successes AND log_failures = stored_failures THEN 'equal'
+                WHEN log_successes = stored_successes AND log_failures = stored_failures
+                THEN 'equal'
                 ELSE 'different' END AS status""",
     )
 

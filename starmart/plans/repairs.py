@@ -9,7 +9,7 @@ from starmart.functions.measures import outcome_sums
 from starmart.functions.text import plain_spelling
 from starmart.operators.components import connected_components
 from starmart.operators.constraints import check_unique, require_none
-from starmart.operators.joins import all_filled, join_null_safe, lookup, lookup_key
+from starmart.operators.joins import all_filled, join_null_safe, lookup, lookup_key, without
 from starmart.operators.upsert import alone_unless_filled
 from starmart.schema import FACT, FACT_ID, FACT_KEY, LOCATION, MEASURES, TIME
 from starmart.session import run_together
@@ -60,7 +60,7 @@ def merge_location_spellings(warehouse: Warehouse) -> DataFrame:
         )
         run_together(
             draft.spark,
-            lambda: draft.replace(LOCATION.table, locations.join(moves, "location_id", "left_anti")),
+            lambda: draft.replace(LOCATION.table, without(locations, moves, ["location_id"])),
             lambda: draft.replace(FACT, merge_equal_keys(moved).drop("merged_rows")),
         )
     uses = fact.groupBy("location_id").agg(F.expr("count(*) AS facts_moved"))

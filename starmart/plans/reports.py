@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.measures import outcome_sums, total_attempts, update_status
-from starmart.operators.columns import union_all
+from starmart.operators.columns import union_labelled
 from starmart.operators.dimensions import first_rows
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import order_by, rank_few, sum_by, top_k
@@ -51,7 +50,8 @@ def star_join(star: Tables) -> DataFrame:
 
 def with_status(groups: DataFrame) -> DataFrame:
     """Add ``total_attempts`` and ``update_status`` to groups that have both counts."""
-    return groups.withColumns({"total_attempts": total_attempts(), "update_status": update_status()})
+    derived = {"total_attempts": total_attempts(), "update_status": update_status()}
+    return groups.withColumns(derived)
 
 
 def platform_status(star: Tables) -> DataFrame:
@@ -113,14 +113,16 @@ def reports_from_log(log: DataFrame) -> DataFrame:
     systems = first_rows(log, DEVICE.key, DEVICE.attributes, ["seq"]).drop("seq")
     usage = checkpoint(lookup(placeless, systems, DEVICE.key))
     platforms = top_platforms(usage.withColumn("total_attempts", total_attempts()))
-    quarters = _ranked_quarters(usage).selectExpr("string(quarter)", "total_attempts", "quarter_rank")
+    quarters = _ranked_quarters(usage).selectExpr(
+        "string(quarter)", "total_attempts", "quarter_rank"
+    )
     reports = {
         "top_platforms": platforms.toDF("label", "total", "report_rank"),
         "quarter_ranking": quarters.toDF("label", "total", "report_rank"),
         "successes_by_os": sum_by(usage, ["os"], total="successes").toDF("label", "total"),
         "failures_by_os": sum_by(usage, ["os"], total="failures").toDF("label", "total"),
     }
-    return union_all(rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
+    return union_labelled(reports, "report")
 
 
 def _ranked_quarters(facts: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def outage_spells(log: DataFrame, min_failures: int = 5) -> DataFrame:
 
 
 def failure_streaks(log: DataFrame, min_length: int = 5) -> DataFrame:
-    """Runs of failures of one locality, device type and platform, and the success that ended each."""
+    """Runs of failures per locality, device type and platform, and the success that ended each."""
     attempts = log.where(f"{HAS_OUTCOME} AND {all_filled(VIEWER_KEY)}")
     found = runs(attempts, VIEWER_KEY, "seq", F.expr(FAILED), min_length, quantile_cuts(log, "seq"))
     return found.selectExpr(
@@ -103,7 +103,8 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
         after_end=F.expr("IF(quarter_over, attempts, 0)"),
     )
     period = "PARTITION BY year, quarter"
-    covers = f"sum(attempts) OVER ({period} ORDER BY delay) * 100 >= sum(attempts) OVER ({period}) * 99"
+    so_far = f"sum(attempts) OVER ({period} ORDER BY delay)"
+    covers = f"{so_far} * 100 >= sum(attempts) OVER ({period}) * 99"
     return (
         histogram.withColumn("covers_99", F.expr(covers))
         .groupBy("year", "quarter")

@@ -2,7 +2,7 @@
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` and is only read; jobs that write do so in
 a warehouse of their own inside the shared scratch folder. Where SQL can state a result, the
-constant ``<NAME>_SQL`` beside the function does, in DuckDB's dialect, and the tests compare the two.
+constant ``<NAME>_SQL`` beside the function does, in DuckDB's dialect, and the tests compare them.
 """
 
 from __future__ import annotations

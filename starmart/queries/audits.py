@@ -54,7 +54,8 @@ WITH checked AS (
 
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming texts and counts that do not fit the warehouse's column types."""
-    return audits.oversized_values(read_log(spark, data_dir), read(spark, data_dir, "usage_batches"))
+    counts = read(spark, data_dir, "usage_batches")
+    return audits.oversized_values(read_log(spark, data_dir), counts)
 
 
 CHECK_COLUMN_DOMAINS_SQL = f"""
@@ -109,7 +110,8 @@ def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 FIND_RESENT_FILES_SQL = """
 SELECT file_id, min(file_id) OVER (PARTITION BY content) AS original_file_id, row_count FROM (
     SELECT file_id, count(*) AS row_count,
-        list_sort(list([event_date, locality, platform, success::VARCHAR, device_type, os])) AS content
+        list_sort(list([event_date, locality, platform, success::VARCHAR, device_type, os]))
+            AS content
     FROM connection_log GROUP BY file_id
 ) QUALIFY file_id > original_file_id
 """

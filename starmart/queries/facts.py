@@ -50,7 +50,8 @@ def sum_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUM_FAILURES_SQL = f"""
-WITH {sql.LOG} SELECT {sql.GROUP}, count(*) FILTER (success = 0) AS failures FROM grouped GROUP BY ALL
+WITH {sql.LOG}
+SELECT {sql.GROUP}, count(*) FILTER (success = 0) AS failures FROM grouped GROUP BY ALL
 """
 
 
@@ -89,7 +90,8 @@ FROM location_feed LEFT JOIN dim_location USING (city, province) GROUP BY ALL
 def lookup_quarter_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt with its quarter and the one time id that stands for that quarter."""
     quarters = with_calendar(read_log(spark, data_dir)).select("seq", "quarter")
-    return joins.lookup_key(quarters, read(spark, data_dir, TIME.table), TIME.lookup, TIME.id_column)
+    days = read(spark, data_dir, TIME.table)
+    return joins.lookup_key(quarters, days, TIME.lookup, TIME.id_column)
 
 
 LOOKUP_QUARTER_KEY_SQL = f"""
@@ -149,7 +151,8 @@ WITH incoming AS (
         time_id IS NOT NULL AND time_id NOT IN (SELECT time_id FROM dim_time)
             OR location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM dim_location)
             OR platform_id IS NOT NULL AND platform_id NOT IN (SELECT platform_id FROM dim_platform)
-            OR device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM dim_device) AS orphan
+            OR device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM dim_device)
+            AS orphan
     FROM (SELECT DISTINCT * FROM usage_batches)
 ), verdicts AS (
     SELECT batch_id, count(*) AS row_count,

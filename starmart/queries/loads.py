@@ -34,7 +34,9 @@ keyed AS (
         GROUP BY ALL HAVING successes > 0
     )
     LEFT JOIN (SELECT quarter, min(time_id) AS time_id FROM times GROUP BY ALL) USING (quarter)
-    NATURAL JOIN (SELECT city, province, min(location_id) AS location_id FROM locations GROUP BY ALL)
+    NATURAL JOIN (
+        SELECT city, province, min(location_id) AS location_id FROM locations GROUP BY ALL
+    )
     NATURAL JOIN (SELECT platform, min(platform_id) AS platform_id FROM platforms GROUP BY ALL)
     NATURAL JOIN (SELECT device_type, min(device_id) AS device_id FROM devices GROUP BY ALL)
 ), old_fact AS {before("fact_usage")},
@@ -79,14 +81,14 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each run opens the warehouse anew, so it knows only what the one before has stored.
     """
-    source, name = LogFiles(read_log(spark, data_dir)), "connection_log"
+    source, named = LogFiles(read_log(spark, data_dir)), load.LoadOptions(name="connection_log")
     before = working_copy(spark, data_dir).current()
     location = before.warehouse.root.location
-    load.prepare_dimensions(Warehouse(spark, location), source, name)
+    load.prepare_dimensions(Warehouse(spark, location), source, named)
     if Warehouse(spark, location).current().tables != before.tables:
         raise RuntimeError("readers can see a load that was stopped halfway")
-    load.load_log(Warehouse(spark, location), source, name)
-    return load.load_log(Warehouse(spark, location), source, name)[FACT]
+    load.load_log(Warehouse(spark, location), source, named)
+    return load.load_log(Warehouse(spark, location), source, named)[FACT]
 
 
 RESTART_STOPPED_LOAD_SQL = f"WITH {sql.LOG}, {_loaded_sql('true')} SELECT * FROM loaded_fact"
@@ -103,7 +105,8 @@ WITH {sql.LOG}, writes AS (
     SELECT file_id, {sql.GROUP}, {sql.COUNTS} FROM accepted WHERE {sql.GROUP_FILLED}
     GROUP BY ALL HAVING successes > 0
 )
-SELECT {sql.GROUP}, arg_max(successes, file_id) AS successes, arg_max(failures, file_id) AS failures,
+SELECT {sql.GROUP},
+    arg_max(successes, file_id) AS successes, arg_max(failures, file_id) AS failures,
     min(file_id) AS first_file_id, max(file_id) AS last_file_id, count(*) AS loads
 FROM writes GROUP BY ALL
 """

@@ -82,7 +82,7 @@ NEWEST_COUNTS = f"""newest AS (
 
 
 def grown(stored: str, id_column: str, key: str, offered: str, attributes: str = "") -> str:
-    """The dimension ``stored`` plus the first ``offered`` row, by seq, of each key that it lacks."""
+    """The dimension ``stored`` plus the first ``offered`` row, by seq, of each key it lacks."""
     same = " AND ".join(f"d.{name} IS NOT DISTINCT FROM o.{name}" for name in key.split(", "))
     return f"""
     SELECT * FROM {stored}

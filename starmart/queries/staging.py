@@ -56,7 +56,8 @@ FROM parsed WHERE NOT (bad_date OR bad_locality OR long_text)
 
 def parse_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's date text beside the day that a load reads in it, null if none."""
-    return staging.with_event_day(read_log(spark, data_dir)).select("seq", "event_date", "event_day")
+    dated = staging.with_event_day(read_log(spark, data_dir))
+    return dated.select("seq", "event_date", "event_day")
 
 
 PARSE_EVENT_DATE_SQL = f"WITH {sql.LOG} SELECT seq, event_date, event_day FROM parsed"
@@ -92,7 +93,8 @@ FILTER_SUCCESSFUL_SQL = "SELECT * FROM connection_log WHERE success = 1"
 
 def failure_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's success value beside the 0 or 1 that it adds to the failures."""
-    return read_log(spark, data_dir).select("seq", "success", measures.failure_flag().alias("failed"))
+    failed = measures.failure_flag().alias("failed")
+    return read_log(spark, data_dir).select("seq", "success", failed)
 
 
 FAILURE_FLAG_SQL = "SELECT seq, success, if(success = 0, 1, 0) AS failed FROM connection_log"

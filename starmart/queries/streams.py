@@ -58,7 +58,10 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = read(spark, data_dir, "usage_batches")
     replay_rows(counts, partial(loads.upsert_counts, target), restart=True)
     return loads.versioned_facts(target.warehouse.current()).select(
-        F.when(was_stored, F.col(FACT_ID)).alias("stored_usage_id"), *FACT_KEY, *MEASURES, "last_seq"
+        F.when(was_stored, F.col(FACT_ID)).alias("stored_usage_id"),
+        *FACT_KEY,
+        *MEASURES,
+        "last_seq",
     )
 
 
@@ -116,8 +119,10 @@ def stream_top_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TOP_PLATFORMS_SQL = """
-SELECT *, rank() OVER (PARTITION BY month_start ORDER BY total_attempts DESC) AS platform_rank FROM (
-    SELECT date_trunc('month', received_at)::DATE AS month_start, platform, count(*) AS total_attempts
+SELECT *, rank() OVER (PARTITION BY month_start ORDER BY total_attempts DESC) AS platform_rank
+FROM (
+    SELECT date_trunc('month', received_at)::DATE AS month_start, platform,
+        count(*) AS total_attempts
     FROM connection_log WHERE platform IS NOT NULL AND success IN (0, 1) GROUP BY ALL
 ) QUALIFY row_number() OVER (PARTITION BY month_start ORDER BY total_attempts DESC, platform) <= 5
 """

@@ -23,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Database:
-    """A database by its JDBC ``url``. ``options`` are Spark's, such as ``user`` and ``password``."""
+    """A database by its JDBC ``url``. ``options`` are Spark's, like ``user`` and ``password``."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -32,6 +32,9 @@ class Database:
 
     def read(self, table: str, id_column: str) -> DataFrame:
         """The whole table, read over several connections by ranges of its integer ``id_column``."""
+        # The database may have folded the column's name to upper case.
+        names = self.spark.read.jdbc(self.url, table, properties=self._properties()).columns
+        id_column = {name.lower(): name for name in names}[id_column.lower()]
         with self._connect() as connection:
             column = _identifier(connection, id_column)
             span = connection.createStatement().executeQuery(

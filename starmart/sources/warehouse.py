@@ -9,6 +9,7 @@ There is one writer at a time; a second one is refused when it publishes.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -24,10 +25,13 @@ from starmart.schema import SCHEMAS, STAR_TABLES
 from starmart.sources.files import Folder
 from starmart.sources.tables import ParquetFolder, empty_table
 
+# A data folder is named for the release that it was written for, and made unique.
+_WRITE = re.compile(r"/_write=r(\d+)-([0-9a-f]+)")
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where the rows of one table lie. Rows in ``patches`` supersede those with the same ``key``."""
+    """Where the rows of a table lie. Rows in ``patches`` supersede those with the same ``key``."""
 
     schema: dict
     folders: Sequence[str] = ()
@@ -256,13 +260,13 @@ class Warehouse:
         published are not listed.
         """
         newest = self.current().number
-        kept = [self._listing(n) for n in range(max(newest - max(keep, 1), 0) + 1, newest + 1)]
-        needed = json.dumps(kept)
+        kept = range(max(newest - max(keep, 1), 0) + 1, newest + 1)
+        needed = set(_WRITE.findall("".join(self.root.read_text(_release_file(n)) for n in kept)))
+        writes = {folder: _WRITE.search(folder) for folder in self.root.glob("*/_write=r*")}
         return [
             self.root / folder
-            for folder in self.root.glob("*/_write=r*")
-            if (write := folder.rpartition("=r")[2]) not in needed
-            and int(write.partition("-")[0]) <= newest
+            for folder, write in writes.items()
+            if write and int(write[1]) <= newest and write.groups() not in needed
         ]
 
     def _listing(self, number: int) -> dict:

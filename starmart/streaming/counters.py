@@ -64,7 +64,7 @@ def track_outcomes_by_os(
 
 
 def track_top_platforms(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
-    """Keep ``monthly_top_platforms``: the five platforms with most attempts per month of receipt."""
+    """Keep ``monthly_top_platforms``: the five with the most attempts per month of receipt."""
     counts = (
         attempts.where(f"{HAS_OUTCOME} AND platform IS NOT NULL")
         .groupBy(F.trunc(F.to_date("received_at"), "month").alias("month_start"), "platform")

@@ -33,8 +33,8 @@ def watch_csv_folder(
 ) -> StreamingQuery:
     """Load each CSV log that appears under ``folder`` as a load of its own.
 
-    Files must be moved in whole and carry their id in their name. The greatest id decides a group's
-    counts, whichever file arrives first.
+    Files must be moved in whole and carry an id of their own in their name. The greatest id decides
+    a group's counts, whichever file arrives first; an id that the ledger lists is passed over.
     """
     with target.warehouse.draft() as draft:
         backlog.create_tables(draft)

@@ -31,7 +31,8 @@ def replay_rows(
     spark = rows.sparkSession
     with scratch_scope():
         folder = scratch_folder(spark, "replay")
-        _with_delivery(rows, order, deliveries).write.parquet(folder / "held", partitionBy="delivery")
+        dealt = _with_delivery(rows, order, deliveries)
+        dealt.write.partitionBy("delivery").parquet(folder / "held")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         _deliver(folder, lambda inbox: start(reader.parquet(inbox)), restart)
 

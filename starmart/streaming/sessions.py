@@ -28,7 +28,7 @@ _FIGURES = ("ended_at", "attempts", "failures", "last_attempt")
 def track_sessions(
     target: StreamTarget, attempts: DataFrame, max_pause_seconds: int = 600
 ) -> StreamingQuery:
-    """Keep ``attempt_sessions``. A pause of more than ``max_pause_seconds`` starts a new session."""
+    """Keep ``attempt_sessions``. A pause of over ``max_pause_seconds`` starts a new session."""
     counted = attempts.where(f"{HAS_OUTCOME} AND {all_filled(VIEWER_KEY)}").select(
         *VIEWER_KEY, "received_at", "seq", "success"
     )
@@ -80,7 +80,9 @@ def _within_reach(sessions: DataFrame, slots: DataFrame, pause: str) -> DataFram
     Its span of time lets the scan skip old files, and its keys are compared by hash to keep that
     side of the join small.
     """
-    reach = slots.selectExpr(f"string(min(started_at) - {pause})", f"string(max(ended_at) + {pause})")
+    reach = slots.selectExpr(
+        f"string(min(started_at) - {pause})", f"string(max(ended_at) + {pause})"
+    )
     earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in reach.first())
     near = sessions.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
     viewer = F.xxhash64(*VIEWER_KEY).alias("viewer")

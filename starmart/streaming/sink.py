@@ -51,7 +51,7 @@ class StreamTarget:
         return self._writer(name, stream).outputMode(output_mode).foreachBatch(handle).start()
 
     def append_rows(self, name: str, stream: DataFrame) -> StreamingQuery:
-        """Start a stream into Spark's own exactly-once Parquet sink, for a table that only grows."""
+        """Start a stream into Spark's exactly-once Parquet sink, for a table that only grows."""
         return self._writer(name, stream).format("parquet").start(self.warehouse.root / name)
 
     def appended_rows(self, name: str, like: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ GOOD_LOCALITIES = [
     "Alba,Norte", "Alba", "Brea", "Brea, ", ", Sur", ", ", "", None, "Brea,, Sur", "Brea,  Sur",
     "\uff5e, Sur", "\U0001f4fa, Sur", 'Ri"o\r\nAlto, Sur\r', f"{LONGEST}, {LONGEST}",
 ]
-BAD_LOCALITIES = ["Alba, Norte, Este", "Alba, Norte, ", ", , ", f"{TOO_LONG}, Sur", f"A, {TOO_LONG}"]
+BAD_LOCALITIES = [
+    "Alba, Norte, Este", "Alba, Norte, ", ", , ", f"{TOO_LONG}, Sur", f"A, {TOO_LONG}",
+]
 PLATFORMS = [
     "Uno", "uno", "Uno ", "Dos, Tres", 'Say "hi"', "", None, "\uff5e", "\U0001f4fa", "a\\", "#b\nc",
     "NULL", LONGEST,
@@ -90,7 +92,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for number, line in enumerate(lines)
     ]
     names = ["Alba", "Norte", "Sur", "Nueva", "Otra", "Lejos", "nueva", "", None]
-    tables["location_feed"] = [(5 * n - 40, rng.choice(names), rng.choice(names)) for n in range(150)]
+    tables["location_feed"] = [
+        (5 * n - 40, rng.choice(names), rng.choice(names)) for n in range(150)
+    ]
     tables["device_feed"] = [(900, "TV-A", None), (901, "TV-N", "OS-1"), (901, "TV-N", "OS-1")] + [
         (rng.choice([None, *range(-5, 45)]), rng.choice(DEVICES), rng.choice(SYSTEMS))
         for _ in range(50)

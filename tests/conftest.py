@@ -11,7 +11,11 @@ from tests.awkward_tables import awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving time shows up any result that depends on the session's zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -61,7 +61,8 @@ def test_a_long_archived_file_is_restored_in_pieces_that_read_as_one(spark, tmp_
 
     assert len(list(tmp_path.glob("logs/file_id=-9/part*"))) > 4
     rows = read_csv_logs(spark, str(tmp_path / "logs")).rows
-    assert bag(rows.select("file_id", "record_no", "success")) == bag((-9, n, n) for n in range(1, 160))
+    expected = [(-9, number, number) for number in range(1, 160)]
+    assert bag(rows.select("file_id", "record_no", "success")) == bag(expected)
 
 
 def test_file_ids_come_from_the_digits_of_their_names(spark, tmp_path):
@@ -102,7 +103,8 @@ def test_every_text_survives_an_export(spark, warehouse):
 def test_an_export_is_plain_csv_and_takes_the_place_of_the_one_before(spark, warehouse):
     for text in ("old", ' "new", too '):
         with warehouse.draft() as draft:
-            write_export(draft, "out", frame(spark, [(text, None)], "name string, n int").coalesce(1))
+            rows = frame(spark, [(text, None)], "name string, n int")
+            write_export(draft, "out", rows.coalesce(1))
     (part,) = Path(export_location(warehouse.current(), "out").removeprefix("file:")).glob("*.csv")
     with part.open(newline="", encoding="utf-8") as file:
         assert list(csv.reader(file)) == [["name", "n"], [' "new", too ', ""]]

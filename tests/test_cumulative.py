@@ -18,7 +18,8 @@ def test_files_add_up_and_count_once_however_often_they_are_offered(spark, wareh
 
 def test_a_late_attempt_rewrites_only_its_own_quarter(spark, warehouse):
     days = ["2023-01-05", "2023-04-05", "2024-01-05"]
-    before = cumulative.load_daily_fact(warehouse, log_of(spark, [attempt(event_date=d) for d in days]))
+    first = [attempt(event_date=day) for day in days]
+    before = cumulative.load_daily_fact(warehouse, log_of(spark, first))
     later = [
         attempt(file_id=2, event_date="2023-1-5", success=0),
         attempt(file_id=2, event_date="2023-04-05", locality="No province"),

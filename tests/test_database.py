@@ -27,7 +27,8 @@ def test_only_absent_ids_are_added_and_columns_go_by_name(spark, database):
     rows = frame(spark, [(1, "x")], PAIRS)
     database.create("pairs", rows, "id")
     database.append("pairs", rows)
-    more = frame(spark, [("changed", 1), ("y", -(2**63)), (None, 2**63 - 1)], "name string, id bigint")
+    offered = [("changed", 1), ("y", -(2**63)), (None, 2**63 - 1)]
+    more = frame(spark, offered, "name string, id bigint")
     database.append_missing("pairs", more, "id")
     assert bag(database.read("pairs", "id")) == bag([(1, "x"), (-(2**63), "y"), (2**63 - 1, None)])
 
@@ -50,7 +51,8 @@ def test_a_task_that_is_repeated_after_its_commit_doubles_nothing(spark, databas
 def test_the_address_and_credentials_come_from_the_session(spark, database, configure):
     assert configured_database(spark) is None
     # The user and the password are made up for the test.
-    settings = {"url": database.url, "user": "loader", "password": "not-a-secret", "connections": "2"}
+    login = {"user": "loader", "password": "not-a-secret"}
+    settings = {"url": database.url, "connections": "2", **login}
     configure({f"spark.starmart.jdbc.{name}": value for name, value in settings.items()})
     named = configured_database(spark)
 

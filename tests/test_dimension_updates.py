@@ -51,7 +51,7 @@ def test_an_unknown_way_to_match_is_refused(spark, places):
 
 
 def test_rows_that_would_break_the_senders_key_are_quarantined(spark, places):
-    offered = [(1, "B", "Y"), (1, "B", "Y"), (7, "A", "X"), (8, "C", "Y"), (8, "C", "Y"), (None,) * 3]
+    offered = [(1, "B", "Y"), (8, "C", "Y")] * 2 + [(7, "A", "X"), (None, None, None)]
     for _ in range(2):
         table = update_dimension_by_key(places, "places", frame(spark, offered, PLACES))
         assert sorted(listed(table)) == [STORED, (7, "A", "X")]

@@ -43,7 +43,8 @@ def test_platform_reach(spark, data_dir):
 
 def test_a_later_load_extends_the_stored_sketches(spark, warehouse):
     extend_reach_sketches(warehouse, log_of(spark, [attempt(locality=name) for name in ("A", "")]))
-    later = [attempt(locality="A"), attempt(locality="B"), attempt(locality="A", event_date="2020-7-1")]
+    later = [attempt(locality=name) for name in ("A", "B")]
+    later.append(attempt(locality="A", event_date="2020-7-1"))
     assert bag(platform_reach(extend_reach_sketches(warehouse, log_of(spark, later)))) == bag(
         [("Uno", "Q1", 4, 3), ("Uno", "Q3", 1, 1), ("Uno", "all", 5, 3)]
     )
@@ -72,7 +73,8 @@ def test_busiest_localities(spark, data_dir):
     exact, total = Counter(row[0] for row in named), len(named)
     found = listed(estimates.approx_busiest_localities(spark, data_dir))
 
-    assert {name for name, rows in exact.items() if rows >= total / 100} <= {row[0] for row in found}
+    busy = {name for name, rows in exact.items() if rows >= total / 100}
+    assert busy <= {row[0] for row in found}
     for locality, estimate, total_rows in found:
         assert exact[locality] >= total / 200 and total_rows == total
         assert abs(estimate - exact[locality]) <= ceil(total / 500)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart import LogFiles, Warehouse, load_log, run_etl
+from starmart import LoadOptions, LogFiles, Warehouse, load_log, run_etl
 from starmart.operators.constraints import ConstraintViolation
 from starmart.plans import load
 from starmart.plans.reports import STANDARD_REPORTS
@@ -35,6 +35,7 @@ FACT = [
     (5, 6, 3, 5, 3, 1, 0),
     (6, 6, 3, 6, 3, 1, 0),
 ]
+NIGHTLY = LoadOptions(name="nightly")
 
 
 def source(spark, rows):
@@ -133,6 +134,18 @@ def test_a_later_load_replaces_counts_and_never_changes_members(spark, first, lo
     assert star_contents(load_log(loaded, source(spark, later))) == expected
 
 
+def test_groups_that_only_failed_can_be_kept(spark, loaded):
+    release = load_log(loaded, source(spark, LOG), LoadOptions(keep_failure_only=True))
+    assert bag(release["fact_usage"]) == bag([*FACT, (7, 1, 4, 7, 4, 0, 2)])
+
+
+def test_a_strict_load_publishes_nothing_if_a_file_is_rejected(spark, warehouse):
+    log = LogFiles(log_of(spark, [attempt(), attempt(file_id=2, platform="x" * 256)]))
+    with pytest.raises(ConstraintViolation, match="rejected file.*long_text"):
+        load_log(warehouse, log, LoadOptions(strict=True))
+    assert warehouse.current().number == 0
+
+
 def test_a_crashed_load_is_invisible_and_goes_on_after_its_dimensions(
     spark, first, loaded, monkeypatch
 ):
@@ -143,18 +156,18 @@ def test_a_crashed_load_is_invisible_and_goes_on_after_its_dimensions(
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(load, "store_status_view", crash)
-        load_log(loaded, log, name="nightly")
+        load_log(loaded, log, NIGHTLY)
     reopened = Warehouse(spark, loaded.root.location)
     assert star_contents(reopened.current()) == star_contents(first)
 
     monkeypatch.setattr(load, "load_dimensions", crash)
-    release = load_log(reopened, log, name="nightly")
+    release = load_log(reopened, log, NIGHTLY)
     assert bag(release["fact_usage"]) == bag([*FACT, (7, 1, 6, 8, 5, 1, 0)])
 
 
 def test_a_broken_foreign_key_stops_the_publication(spark, loaded):
-    load.prepare_dimensions(loaded, source(spark, LOG), name="nightly")
+    load.prepare_dimensions(loaded, source(spark, LOG), NIGHTLY)
     other_log = source(spark, [("2025-02-01", "Nueva, Sur", "Alpha", 1, "TV-A", "OS-1")])
     with pytest.raises(ConstraintViolation, match="foreign key.*Nueva"):
-        load_log(loaded, other_log, name="nightly")
+        load_log(loaded, other_log, NIGHTLY)
     assert loaded.current().number == 1

@@ -63,7 +63,8 @@ def test_failure_risk_beats_the_training_share(spark, realistic_dir):
 
 def test_failure_risk_ignores_the_outcomes_that_it_scores(spark, awkward_dir):
     log, cutoff = read_log(spark, awkward_dir), date(2024, 7, 1)
-    flipped = log.withColumn("success", F.expr("IF(received_at < '2024-07-01', success, 1 - success)"))
+    later_flipped = F.expr("IF(received_at < '2024-07-01', success, 1 - success)")
+    flipped = log.withColumn("success", later_flipped)
     honest, misled = (failure_risk.backtest(rows, cutoff).drop("failed") for rows in (log, flipped))
     assert bag(honest) == bag(misled)
     alike = honest.join(log, "seq").groupBy("platform", "device_type", "os", "locality")
@@ -73,7 +74,8 @@ def test_failure_risk_ignores_the_outcomes_that_it_scores(spark, awkward_dir):
 @pytest.mark.parametrize("flags, chance", [([], 0.5), ([1, 1, None], 0.25), ([0, 0], 0.75)])
 def test_failure_risk_is_never_certain_without_both_outcomes(spark, flags, chance):
     training = log_of(spark, [attempt(success=flag) for flag in flags])
-    assert failure_risk.score_attempts(training, log_of(spark, [attempt()])).first().p_failure == chance
+    scored = failure_risk.score_attempts(training, log_of(spark, [attempt()]))
+    assert scored.first().p_failure == chance
 
 
 def test_predicted_systems_beat_the_first_seen_rule(spark, realistic_dir):
@@ -84,7 +86,7 @@ def test_predicted_systems_beat_the_first_seen_rule(spark, realistic_dir):
 
     assert bag(row[:2] for row in found) == bag((seq, os) for seq, _, os in asked)
     assert {row[2] for row in found} <= {os for seq, _, os in rows if seq % 10} - {None}
-    by_rule = sum(None not in (device, os) and first_seen.get(device) == os for _, device, os in asked)
+    by_rule = sum(first_seen.get(row[1]) == row[2] for row in asked if None not in row)
     assert sum(actual == predicted for _, actual, predicted in found) > by_rule
 
 
@@ -108,7 +110,8 @@ def test_the_forecast_beats_repeating_the_last_week_and_does_not_look_ahead(spar
     platforms = {platform for platform, day in daily if day < start} - {None}
     days = [start + timedelta(ahead) for ahead in range(28)]
     found = listed(models.forecast_platform_attempts(spark, realistic_dir))
-    assert bag(row[:3] for row in found) == bag((p, d, daily[p, d]) for p in platforms for d in days)
+    actual = [(platform, day, daily[platform, day]) for platform in platforms for day in days]
+    assert bag(row[:3] for row in found) == bag(actual)
 
     last_week = {day: start + timedelta((day - start).days % 7 - 7) for day in days}
     plain_error = sum((daily[p, last_week[day]] - actual) ** 2 for p, day, actual, _ in found)
@@ -120,9 +123,12 @@ def test_the_forecast_beats_repeating_the_last_week_and_does_not_look_ahead(spar
     assert bag(blind) == bag((*row[:2], row[3]) for row in found)
 
 
-@pytest.mark.parametrize("received, expected", [(datetime(2024, 11, 30), 1.0), (datetime(1, 1, 2), 0.0)])
+@pytest.mark.parametrize(
+    "received, expected", [(datetime(2024, 11, 30), 1.0), (datetime(1, 1, 2), 0.0)]
+)
 def test_a_forecast_from_a_single_attempt(spark, received, expected):
-    rows = forecast.forecast_attempts(log_of(spark, [attempt(received_at=received)]), date(2024, 12, 1))
+    log = log_of(spark, [attempt(received_at=received)])
+    rows = forecast.forecast_attempts(log, date(2024, 12, 1))
     assert [row.forecast_attempts for row in rows.collect()] == [expected] * 28
 
 
@@ -141,7 +147,8 @@ def test_segments_explain_a_good_part_of_the_platform_mix(spark, realistic_dir):
     profiles = np.array([counts[location_id] / total for location_id, total, _ in found])
     labels = np.array([row[2] for row in found])
     assert set(labels) == {0, 1, 2, 3}
-    spread = [((p - p.mean(0)) ** 2).sum() for p in (profiles, *(profiles[labels == s] for s in range(4)))]
+    groups = [profiles, *(profiles[labels == segment] for segment in range(4))]
+    spread = [((group - group.mean(0)) ** 2).sum() for group in groups]
     assert sum(spread[1:]) <= 0.85 * spread[0]
 
 

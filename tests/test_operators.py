@@ -48,7 +48,8 @@ def test_runs_do_not_depend_on_where_blocks_are_cut(spark, events, cuts, min_len
                 expected.append((key, seqs[0], seqs[-1], len(seqs), after[0]))
 
     rows = frame(spark, events, "key string, seq bigint, hit boolean")
-    assert bag(sequences.runs(rows, ["key"], "seq", F.col("hit"), min_length, cuts)) == bag(expected)
+    found = sequences.runs(rows, ["key"], "seq", F.col("hit"), min_length, cuts)
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("cuts", CUTS, ids=len)

@@ -13,7 +13,7 @@ from tests.helpers import executed_plan
 
 @pytest.fixture
 def skewed(spark, configure):
-    """Rows of which a third share one key, in a session that regards them as too many to broadcast."""
+    """Rows of which a third share one key, in a session that takes small tables for large ones."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -50,7 +50,7 @@ def test_broadcasts_stop_at_the_row_limit(spark, skewed):
     assert "BroadcastHashJoin" not in executed_plan(skewed.join(many, "key"))
 
 
-def test_the_fact_batch_takes_one_pruned_scan_one_parse_and_one_shuffle(spark, small_dir, configure):
+def test_the_fact_batch_takes_one_pruned_scan_and_one_shuffle(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(catalog()["merge_measures"](spark, small_dir))
 

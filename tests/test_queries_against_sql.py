@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,14 +24,36 @@ SPARK_TYPES = {
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases a few at a time; on such small tables one query leaves cores idle."""
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+
+    def run(name: str, data_dir: str):
+        # A session of its own keeps one case's views and settings from another's.
+        result = catalog()[name](spark.newSession(), data_dir)
+        return result, result.collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, name): pool.submit(run, name, request.getfixturevalue(f"{tables}_dir"))
+            for tables, name in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = catalog()[name](spark, data_dir)
-    expected = in_duckdb(data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(request, results, tables, name):
+    result, rows = results.pop((tables, name)).result()
+    expected = in_duckdb(request.getfixturevalue(f"{tables}_dir"), STATEMENTS[name])
 
     types = [SPARK_TYPES[str(kind)] for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    rows = result.collect()
     assert bag(rows) == bag(expected.fetchall())
     if name in SORTED:
         assert [tuple(row) for row in rows] == expected.fetchall()

@@ -62,7 +62,7 @@ def test_streamed_locations_are_the_unseen_ones(spark, data_dir, out_of_order):
         f"""WITH {LOG} SELECT city, province, min(seq) FROM parsed p
         WHERE NOT bad_locality AND greatest(0, length(city), length(province)) <= 255
             AND NOT EXISTS (FROM dim_location d
-                WHERE d.city IS NOT DISTINCT FROM p.city AND d.province IS NOT DISTINCT FROM p.province)
+                WHERE [d.city, d.province] IS NOT DISTINCT FROM [p.city, p.province])
         GROUP BY ALL""",
     )
     ((last_id,),) = fetch(data_dir, "SELECT coalesce(max(location_id), 0) FROM dim_location")
@@ -95,7 +95,8 @@ def test_fact_ids_never_change_and_null_ids_are_set_aside(spark, awkward_dir):
 def test_ingested_rows_equal_those_staged_in_one_batch(spark, awkward_dir, warehouse):
     target, log = StreamTarget(warehouse), read_log(spark, awkward_dir)
     replay_rows(log, partial(loads.ingest_log, target), restart=True)
-    for table, rows in ((loads.STAGED_ATTEMPTS, stage(log)), (loads.REFUSED_ATTEMPTS, faulty_rows(log))):
+    expected = {loads.STAGED_ATTEMPTS: stage(log), loads.REFUSED_ATTEMPTS: faulty_rows(log)}
+    for table, rows in expected.items():
         assert bag(target.appended_rows(table, rows)) == bag(rows)
 
 
@@ -110,7 +111,8 @@ def test_late_attempts_get_a_table_of_their_own(spark, warehouse):
 def test_a_late_attempt_bridges_two_sessions(spark, warehouse):
     noon = datetime(2024, 1, 5, 12)
     arrivals = [(1200, 1), (0, 0), (600, 0)]
-    log = log_of(spark, [attempt(received_at=noon + timedelta(0, s), success=ok) for s, ok in arrivals])
+    attempts = [attempt(received_at=noon + timedelta(0, s), success=ok) for s, ok in arrivals]
+    log = log_of(spark, attempts)
     inbox = warehouse.root / "inbox"
     target = StreamTarget(warehouse, {"availableNow": True})
 
@@ -120,7 +122,8 @@ def test_a_late_attempt_bridges_two_sessions(spark, warehouse):
         stream = spark.readStream.schema(log.schema).parquet(inbox)
         sessions.track_sessions(target, stream).awaitTermination()
         bursts.append([row[3:] for row in listed(sessions.retry_bursts(warehouse.current()))])
-    assert bursts == [[], [(noon, noon, 1, 1, False)], [(noon, noon + timedelta(0, 1200), 3, 2, True)]]
+    bridged = (noon, noon + timedelta(0, 1200), 3, 2, True)
+    assert bursts == [[], [(noon, noon, 1, 1, False)], [bridged]]
 
 
 def test_each_arriving_file_is_recorded_once(draining, tmp_path):
