@@ -14,10 +14,12 @@ from starmart.functions.measures import total_attempts
 from starmart.operators.columns import union_all
 from starmart.operators.joins import all_filled, broadcast_if_few
 from starmart.operators.ranking import sum_by
+from starmart.session import overridden
 from starmart.sources.scratch import checkpoint
 
 _KINDS = ("platform", "device", "location")
 _PAIR = ["platform_id", "device_id"]
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def failure_factors(fact: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -32,7 +34,8 @@ def failure_factors(fact: DataFrame, sweeps: int = 10) -> DataFrame:
     ids = [*_PAIR, "location_id"]
     usable = fact.where(f"{all_filled(ids)} AND successes >= 0 AND failures >= 0")
     cells = sum_by(usable, ids, attempts=total_attempts(), failures="failures")
-    cells = cells.repartition("location_id").sortWithinPartitions("location_id").persist()
+    with overridden(fact.sparkSession, _SIZE_CACHED_PARTITIONS):
+        cells = cells.repartition("location_id").sortWithinPartitions("location_id").persist()
     try:
         base, pair_count = cells.selectExpr(
             "coalesce(try_divide(sum(failures), sum(attempts)), 0)",

@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import leading_hash
 
 
-def quantile_cuts(rows: DataFrame, order: str, blocks: int | None = None) -> list[float]:
-    """Values that cut the numeric column ``order`` into blocks, one per shuffle partition."""
-    blocks = blocks or max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shares = [cut / blocks for cut in range(1, blocks)]
-    return sorted(set(rows.approxQuantile(order, shares, 0.1 / blocks)))
-
-
 def with_block(rows: DataFrame, order: str, cuts: Sequence[float], name: str) -> DataFrame:
     """Add ``name``, the number of ``cuts`` that ``order`` has reached; null for a null."""
     if not cuts:

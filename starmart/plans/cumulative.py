@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.dates import calendar_parts
-from starmart.functions.measures import HAS_OUTCOME, outcome_counts, outcome_sums
+from starmart.functions.measures import FAILED, HAS_OUTCOME, SUCCEEDED, outcome_sums
 from starmart.functions.text import is_city_and_province
 from starmart.operators.joins import all_filled, within, without
-from starmart.plans.facts import EXACTLY_TWO_PIECES, fact_groups
+from starmart.plans.facts import fact_groups
 from starmart.plans.reconciliation import stored_groups
-from starmart.plans.staging import with_calendar, with_event_day, with_place
+from starmart.plans.staging import only_placed, with_calendar
 from starmart.schema import FACT, GRAIN, MEASURES, VIEWER_KEY
 from starmart.sources.warehouse import Draft, Warehouse
 
@@ -43,13 +42,13 @@ def load_daily_fact(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     rewritten.
     """
     with warehouse.draft() as draft:
-        attempts = _claim_new_files(draft, DAILY_FACT, log).where(HAS_OUTCOME)
-        counts = _daily_counts(attempts)
+        offered = _claim_new_files(draft, DAILY_FACT, log)
+        attempts = offered.where(f"{HAS_OUTCOME} AND {all_filled(VIEWER_KEY)}")
+        counts = _as_daily_counts(attempts)
         if DAILY_FACT in draft:
-            stored = draft[DAILY_FACT].where(_in_quarters_of(attempts))
-            both = counts.unionByName(stored)
-            counts = both.groupBy(*DAILY_GRAIN, *_PERIOD).agg(*outcome_sums())
-        draft.replace_partitions(DAILY_FACT, counts, _PERIOD)
+            counts = counts.unionByName(draft[DAILY_FACT].where(_in_quarters_of(attempts)))
+        summed = counts.groupBy(*DAILY_GRAIN, *_PERIOD).agg(*outcome_sums())
+        draft.replace_partitions(DAILY_FACT, summed, _PERIOD)
     return warehouse.current()[DAILY_FACT]
 
 
@@ -61,21 +60,17 @@ def _claim_new_files(draft: Draft, table: str, log: DataFrame) -> DataFrame:
     return within(log, draft.append(applied, new_files), ["file_id"])
 
 
-def _daily_counts(attempts: DataFrame) -> DataFrame:
-    raw_grain = ["event_day", *VIEWER_KEY]
-    dated = with_event_day(attempts).where(all_filled(raw_grain))
-    return (
-        with_place(dated.groupBy(*raw_grain).agg(*outcome_counts()))
-        .where(EXACTLY_TWO_PIECES)
-        .withColumns(calendar_parts("event_day"))
-        .select(*DAILY_GRAIN, *MEASURES, *_PERIOD)
+def _as_daily_counts(attempts: DataFrame) -> DataFrame:
+    """Each dated attempt as a row of the daily fact, so that one shuffle sums new and stored."""
+    return only_placed(with_calendar(attempts).where("event_day IS NOT NULL")).selectExpr(
+        *DAILY_GRAIN, *_PERIOD, f"bigint({SUCCEEDED}) AS successes", f"bigint({FAILED}) AS failures"
     )
 
 
 def _in_quarters_of(attempts: DataFrame) -> str:
     """A partition filter for the quarters that gain counts; the calendar has under 40,000."""
-    counted = attempts.where(all_filled(VIEWER_KEY)).where(is_city_and_province())
-    days = with_calendar(counted.select("event_date").distinct()).where("event_day IS NOT NULL")
+    dates = attempts.where(is_city_and_province()).select("event_date").distinct()
+    days = with_calendar(dates).where("event_day IS NOT NULL")
     period = "year * 10 + quarter"
     touched = [str(row[0]) for row in days.selectExpr(period).distinct().collect()]
     return f"{period} IN ({', '.join(touched)})" if touched else "false"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import SUCCEEDED, total_attempts
 from starmart.functions.text import is_city_and_province
 from starmart.operators.joins import all_filled
+from starmart.operators.sketches import distinct_sketch, for_sketching
 from starmart.plans.facts import RAW_GRAIN
 from starmart.plans.staging import with_calendar
 from starmart.schema import DEVICE, FACT, LOCATION, MEASURES, PLATFORM, TIME
@@ -15,8 +16,6 @@ from starmart.sources.warehouse import Warehouse
 
 REACH_SKETCHES = "platform_reach_sketches"
 
-# 2**14 HyperLogLog registers: 16 kB at most, and a standard error of 0.8%.
-_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 # With this many counters, a frequent value's count is off by less than 0.04% of all rows.
@@ -26,30 +25,31 @@ _COUNTERS = 10_000
 def dimension_sizes(log: DataFrame) -> DataFrame:
     """For each ``target`` table, about how many rows a load of ``log`` into nothing would give."""
     sketches = {
-        LOCATION.table: _distinct_sketch("locality"),
-        PLATFORM.table: _distinct_sketch("platform"),
-        DEVICE.table: _distinct_sketch("device_type"),
-        TIME.table: _distinct_sketch("event_day"),
-        FACT: _distinct_sketch(*RAW_GRAIN, where=F.expr(SUCCEEDED) & is_city_and_province()),
+        LOCATION.table: distinct_sketch("locality"),
+        PLATFORM.table: distinct_sketch("platform"),
+        DEVICE.table: distinct_sketch("device_type"),
+        TIME.table: distinct_sketch("event_day"),
+        FACT: distinct_sketch(*RAW_GRAIN, where=F.expr(SUCCEEDED) & is_city_and_province()),
     }
     sizes = (F.hll_sketch_estimate(sketch).alias(table) for table, sketch in sketches.items())
-    return with_calendar(log).agg(*sizes).unpivot([], None, "target", "approx_rows")
+    return with_calendar(for_sketching(log)).agg(*sizes).unpivot([], None, "target", "approx_rows")
 
 
 def extend_reach_sketches(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Fold a log of new attempts into the stored sketch of localities per platform and quarter."""
-    connected = with_calendar(log.where(SUCCEEDED)).where(all_filled(["platform", "locality"]))
+    connected = for_sketching(log).where(SUCCEEDED).where(all_filled(["platform", "locality"]))
     # Sketch aggregates start to sort beyond 128 groups per task, so quarters begin as columns.
     quarters = (
         F.struct(
             F.lit(quarter).alias("quarter"),
             F.expr(f"count_if(quarter = {quarter}) AS successes"),
-            _distinct_sketch("locality", where=F.col("quarter") == quarter).alias("localities"),
+            distinct_sketch("locality", where=F.col("quarter") == quarter).alias("localities"),
         )
         for quarter in (1, 2, 3, 4)
     )
     sketches = (
-        connected.groupBy("platform")
+        with_calendar(connected)
+        .groupBy("platform")
         .agg(F.array(*quarters).alias("quarters"))
         .selectExpr("platform", "inline(quarters)")
         .where("successes > 0")
@@ -77,7 +77,8 @@ def attempt_quantiles(fact: DataFrame) -> DataFrame:
     """Per platform id, its number of ``facts`` and the median and tail of their attempts."""
     quantiles = F.percentile_approx(total_attempts(), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        fact.where(all_filled(["platform_id", *MEASURES]))
+        for_sketching(fact)
+        .where(all_filled(["platform_id", *MEASURES]))
         .groupBy("platform_id")
         .agg(F.expr("count(*) AS facts"), quantiles.alias("q"))
         .selectExpr("platform_id", "facts", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
@@ -89,7 +90,8 @@ def busiest_localities(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     cut = 0.75 * min_share
     counters = max(_COUNTERS, int(100 / min_share))
     return (
-        log.where("locality IS NOT NULL")
+        for_sketching(log)
+        .where("locality IS NOT NULL")
         .selectExpr(
             f"approx_top_k(locality, {int(2 / min_share)}, {counters}) AS leaders",
             "count(*) AS total_rows",
@@ -99,12 +101,6 @@ def busiest_localities(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def _distinct_sketch(*columns: str, where: Column | None = None) -> Column:
-    """A sketch of the fully non-null values. They are hashed first, or "" would be passed over."""
-    counted = F.expr(all_filled(columns)) if where is None else F.expr(all_filled(columns)) & where
-    return F.hll_sketch_agg(F.when(counted, F.xxhash64(*columns)), _REGISTER_BITS)
-
-
 def _merged_sketches() -> list[Column]:
     return [
         F.expr("sum(successes) AS successes"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starmart.functions.measures import HAS_OUTCOME, outcome_counts
 from starmart.operators.joins import all_filled, lookup_key
 from starmart.operators.upsert import Upsert
-from starmart.plans.staging import with_calendar, with_place
+from starmart.plans.staging import only_placed, with_calendar, with_place
 from starmart.schema import DIMENSIONS, FACT_ID, FACT_KEY, GRAIN, MEASURES
 from starmart.sources.tables import Tables
 
@@ -17,7 +17,6 @@ FACT_UPSERT = Upsert(FACT_ID, FACT_KEY, MEASURES)
 
 # The grain before the locality is split. A two-piece locality and its pair determine each other.
 RAW_GRAIN = ("device_type", "locality", "quarter", "platform")
-EXACTLY_TWO_PIECES = "province IS NOT NULL AND NOT extra_pieces"
 
 
 def count_groups(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +26,7 @@ def count_groups(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     dated = with_calendar(log).where(all_filled(RAW_GRAIN))
     counted = dated.groupBy(*per, *RAW_GRAIN).agg(*outcome_counts())
-    return with_place(counted).where(EXACTLY_TWO_PIECES).select(*per, *GRAIN, *MEASURES)
+    return only_placed(counted).select(*per, *GRAIN, *MEASURES)
 
 
 def fact_groups(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.measures import outcome_sums, total_attempts, update_status
 from starmart.operators.columns import union_labelled
 from starmart.operators.dimensions import first_rows
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_null_safe, lookup
 from starmart.operators.ranking import order_by, rank_few, sum_by, top_k
 from starmart.plans.facts import fact_groups
 from starmart.schema import (
@@ -24,7 +25,7 @@ from starmart.schema import (
     TIME,
     Dimension,
 )
-from starmart.sources.scratch import checkpoint
+from starmart.sources.scratch import checkpoint, materialize
 from starmart.sources.tables import Tables
 from starmart.sources.warehouse import Draft, Release
 
@@ -60,8 +61,7 @@ def platform_status(star: Tables) -> DataFrame:
     Each count is summed before the two are added, so a fact with one null count still gives its
     other one. The quarter ranking adds them fact by fact instead.
     """
-    groups = join_dimensions(star[FACT], star).groupBy(*VIEW_KEY).agg(*outcome_sums())
-    return with_status(groups).drop(*MEASURES)
+    return _status_per_group(join_dimensions(star[FACT], star))
 
 
 def store_status_view(draft: Draft) -> DataFrame:
@@ -69,6 +69,30 @@ def store_status_view(draft: Draft) -> DataFrame:
     return draft.materialize_view(STATUS_VIEW, platform_status(draft), STAR_TABLES)
 
 
+def refresh_status_view(draft: Draft, changed_keys: DataFrame) -> DataFrame:
+    """Store the view after the facts with ``changed_keys``, and nothing else, were upserted.
+
+    Only the groups of those keys are summed again; all other rows are copied. Returns the rows that
+    are new or differ, with ``is_new``, ``old_total`` and ``old_status``.
+    """
+    before = status_view(draft.base)
+    groups = materialize(join_dimensions(changed_keys, draft).select(*VIEW_KEY).distinct())
+    facts = join_null_safe(join_dimensions(draft[FACT], draft), groups, VIEW_KEY, "left_semi")
+    fresh = materialize(_status_per_group(facts))
+    unaffected = join_null_safe(before, groups, VIEW_KEY, "left_anti")
+    draft.materialize_view(STATUS_VIEW, unaffected.unionByName(fresh), STAR_TABLES)
+
+    old = join_null_safe(before, groups, VIEW_KEY, "left_semi").selectExpr(
+        *VIEW_KEY, "total_attempts AS old_total", "update_status AS old_status"
+    )
+    return (
+        join_null_safe(fresh, old, VIEW_KEY, "left")
+        .where("NOT (old_total <=> total_attempts AND old_status <=> update_status)")
+        .withColumn("is_new", F.isnull("old_status"))
+        .select(*VIEW_KEY, "is_new", "old_total", "old_status", "total_attempts", "update_status")
+    )
+
+
 def status_view(release: Release) -> DataFrame:
     """The stored view, or its definition if a job has changed the tables since it was stored."""
     return release[STATUS_VIEW] if STATUS_VIEW in release else platform_status(release)
@@ -125,6 +149,10 @@ def reports_from_log(log: DataFrame) -> DataFrame:
     return union_labelled(reports, "report")
 
 
+def _status_per_group(facts: DataFrame) -> DataFrame:
+    return with_status(facts.groupBy(*VIEW_KEY).agg(*outcome_sums())).drop(*MEASURES)
+
+
 def _ranked_quarters(facts: DataFrame) -> DataFrame:
     totals = sum_by(facts, ["quarter"], total_attempts=total_attempts())
     ranked = rank_few(totals, "total_attempts", "quarter_rank")

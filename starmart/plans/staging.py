@@ -42,6 +42,11 @@ def with_place(rows: DataFrame) -> DataFrame:
     )
 
 
+def only_placed(rows: DataFrame) -> DataFrame:
+    """The rows whose ``locality`` is exactly a ``city`` and a ``province``, with these two."""
+    return with_place(rows).where("province IS NOT NULL AND NOT extra_pieces").drop("extra_pieces")
+
+
 def with_faults(log: DataFrame) -> DataFrame:
     """Add ``bad_date``, ``bad_locality``, ``long_text`` and ``faulty``, which is any of them.
 

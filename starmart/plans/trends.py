@@ -15,7 +15,8 @@ from starmart.functions.dates import calendar_parts
 from starmart.functions.measures import FAILED, HAS_OUTCOME
 from starmart.operators.joins import all_filled
 from starmart.operators.ranking import rank_few, sum_by
-from starmart.operators.sequences import quantile_cuts, runs
+from starmart.operators.sequences import runs
+from starmart.operators.sketches import quantile_cuts
 from starmart.plans.staging import with_event_day
 from starmart.schema import VIEWER_KEY
 from starmart.sources.scratch import materialize

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.sequences import quantile_cuts
+from starmart.operators.sketches import quantile_cuts
 from starmart.plans import backlog, cumulative, load
 from starmart.plans.reports import join_dimensions
 from starmart.queries import shared_sql as sql

@@ -7,8 +7,9 @@ count. The state is therefore one row per group, like the table that it feeds.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +20,7 @@ from starmart.plans.reconciliation import credited_systems
 from starmart.plans.reports import top_platforms, with_status
 from starmart.plans.staging import with_event_day
 from starmart.schema import DEVICE, GRAIN
-from starmart.session import unless_configured
+from starmart.session import overridden, shuffle_partitions
 from starmart.streaming.sink import StreamTarget
 
 LIVE_STATUS = "live_platform_status"
@@ -28,20 +29,15 @@ MONTHLY_TOP_PLATFORMS = "monthly_top_platforms"
 DAILY_OUTCOMES = "daily_outcomes"
 LATE_ATTEMPTS = "late_attempts"
 
-# For state as large as the fact, which the default store would keep on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SMALL_STATE_PARTITIONS = 8
 
 
 def track_platform_status(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
     """Keep ``live_platform_status``. A group appears, earlier failures too, once it connects."""
     groups = with_status(fact_groups(attempts))
-    with unless_configured(attempts.sparkSession, _STATE_ON_DISK):
+    with _large_state(attempts.sparkSession):
         return _patch_changed_groups(target, LIVE_STATUS, groups, GRAIN)
 
 
@@ -93,16 +89,33 @@ def track_daily_outcomes(
         F.expr(f"count_if({FAILED} AND NOT late) AS failures"),
         F.expr("count_if(late) AS late_attempts"),
     )
-    return [
-        _patch_changed_groups(target, DAILY_OUTCOMES, counts, ["platform", "event_day"]),
-        target.append_rows(LATE_ATTEMPTS, dated.where("late").select(*attempts.columns)),
-    ]
+    late = dated.where("late").select(*attempts.columns)
+    with _small_state(attempts.sparkSession):
+        counting = _patch_changed_groups(target, DAILY_OUTCOMES, counts, ["platform", "event_day"])
+    return [counting, target.append_rows(LATE_ATTEMPTS, late)]
+
+
+def _large_state(spark: SparkSession) -> AbstractContextManager:
+    """Keep state as large as the fact off the heap, unless the session has chosen a store."""
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    chosen = spark.conf.get(f"{_STATE_STORE}.providerClass", None)
+    return overridden(spark, {} if chosen else settings)
+
+
+def _small_state(spark: SparkSession) -> AbstractContextManager:
+    """Every state partition commits a file per batch, so few groups get few partitions."""
+    partitions = min(shuffle_partitions(spark), _SMALL_STATE_PARTITIONS)
+    return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def _patch_changed_groups(
     target: StreamTarget, table: str, groups: DataFrame, key: Sequence[str]
 ) -> StreamingQuery:
-    """For many groups: each batch writes only those whose counts it changed."""
+    """Each batch writes only the groups whose counts it changed."""
     with target.warehouse.draft() as draft:
         draft.create(table, groups.schema)
     return target.publish_batches(
@@ -116,6 +129,7 @@ def _replace_report(
     """For few groups: each batch replaces the table with a ``report`` on all of them."""
     with target.warehouse.draft() as draft:
         draft.create(table, report(groups).schema)
-    return target.publish_batches(
-        table, groups, lambda draft, counts: draft.replace(table, report(counts)), "complete"
-    )
+    with _small_state(groups.sparkSession):
+        return target.publish_batches(
+            table, groups, lambda draft, counts: draft.replace(table, report(counts)), "complete"
+        )

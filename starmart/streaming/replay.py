@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.sequences import quantile_cuts, with_block
+from starmart.operators.sequences import with_block
+from starmart.operators.sketches import quantile_cuts
 from starmart.sources.files import Folder
 from starmart.sources.line_archive import restore_files
 from starmart.sources.scratch import scratch_folder, scratch_scope

@@ -15,7 +15,7 @@ from starmart.functions.measures import FAILED, HAS_OUTCOME
 from starmart.operators.columns import leading_hash, union_all
 from starmart.operators.joins import all_filled, within
 from starmart.schema import VIEWER_KEY
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import checkpoint, materialize
 from starmart.sources.warehouse import Draft, Release
 from starmart.streaming.sink import StreamTarget
 
@@ -39,7 +39,9 @@ def track_sessions(
     def apply(draft: Draft, batch: DataFrame) -> None:
         slots = materialize(_slots(batch, max_pause_seconds))
         stored = _within_reach(draft[SESSIONS], slots, pause)
-        draft.patch(SESSIONS, _merge(stored, slots, pause), _SESSION_KEY)
+        merged = checkpoint(_merge(stored, slots, pause))
+        draft.patch(SESSIONS, merged.where("was_stored").drop("was_stored"), _SESSION_KEY)
+        draft.append(SESSIONS, merged.where("NOT was_stored").drop("was_stored"))
 
     return target.publish_batches(SESSIONS, counted, apply)
 
@@ -90,7 +92,7 @@ def _within_reach(sessions: DataFrame, slots: DataFrame, pause: str) -> DataFram
 
 
 def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
-    """The rows to write: the sessions that ``slots`` create or change.
+    """The sessions that ``slots`` create or change, and whether a part of each ``was_stored``.
 
     A stored session that now begins earlier is written under its new start, and its old row is
     emptied: it keeps its key, and all else is null.
@@ -108,9 +110,9 @@ def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
         "viewer",
         *VIEWER_KEY,
         f"""stack(2,
-            session_start, is_new, struct({", ".join(_FIGURES)}),
-            IF(is_new OR started_at = session_start, NULL, started_at), true, NULL
-        ) AS (started_at, changed, piece)""",
+            session_start, is_new, NOT is_new, struct({", ".join(_FIGURES)}),
+            IF(is_new OR started_at = session_start, NULL, started_at), true, true, NULL
+        ) AS (started_at, changed, was_stored, piece)""",
     ).where("started_at IS NOT NULL")
     return (
         contributions.groupBy("viewer", *_SESSION_KEY)
@@ -120,7 +122,8 @@ def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
             F.expr("sum(piece.failures) AS failures"),
             F.expr("max(piece.last_attempt) AS last_attempt"),
             F.expr("max(changed) AS changed"),
+            F.expr("max(was_stored) AS was_stored"),
         )
         .where("changed")
-        .select(*_SESSION_KEY, *_FIGURES)
+        .select(*_SESSION_KEY, *_FIGURES, "was_stored")
     )

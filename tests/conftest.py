@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from starmart import Warehouse, build_session
+from starmart.session import overridden
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -24,19 +26,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Set Spark settings for the length of one test."""
-    earlier = {}
-
-    def set_all(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield set_all
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators import ranking, sequences
 from starmart.operators.components import connected_components
 from starmart.operators.numbering import number_rows
+from starmart.operators.sketches import quantile_cuts
 from tests.helpers import bag, frame, listed
 
 CUTS = [[], [300.0], [float(cut) for cut in range(-10, 620, 7)]]
@@ -66,7 +67,7 @@ def test_neighbours_do_not_depend_on_where_blocks_are_cut(spark, events, cuts):
 
 def test_blocks_are_even_despite_an_outlier(spark):
     rows = spark.range(8000).selectExpr("IF(id = 0, 9000000000000000000, id * id) AS seq")
-    blocked = sequences.with_block(rows, "seq", sequences.quantile_cuts(rows, "seq"), "block")
+    blocked = sequences.with_block(rows, "seq", quantile_cuts(rows, "seq"), "block")
     sizes = [row[1] for row in blocked.groupBy("block").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1300
 
