@@ -6,7 +6,7 @@ files are split over many tasks in both.
 
 A file's id is made of the digits in its name: ``log-2024-01-05.csv`` is file 20240105. A file too
 large to write in one go may come as a folder ``file_id=<id>`` of pieces that continue each other in
-name order.
+name order. Spark passes over files of no bytes and those whose names begin with ``_`` or ``.``.
 """
 
 from __future__ import annotations

@@ -83,6 +83,32 @@ class Database:
                     raise
                 _log.warning("writing %s failed; trying the missing rows again", table)
 
+    def update_changed(self, table: str, rows: DataFrame, id_column: str) -> None:
+        """Give the table's rows the values that ``rows`` has for their ids, in one transaction.
+
+        Spark finds the rows that differ and writes them to a staging table made for the purpose;
+        one statement then applies them.
+        """
+        values = [name for name in rows.columns if name != id_column]
+        stored = self.read(table, id_column).select(id_column, F.struct(*values).alias("_stored"))
+        differing = rows.join(stored, id_column).where(F.struct(*values) != F.col("_stored"))
+        changed = checkpoint(differing.drop("_stored"))
+        if changed.isEmpty():
+            return
+        staging = f"starmart_{uuid4().hex[:20]}"
+        self.create(staging, changed, id_column)
+        with self._connect() as connection:
+            key, *columns = (_identifier(connection, name) for name in (id_column, *values))
+            same_id = f"FROM {staging} s WHERE s.{key} = {table}.{key}"
+            assignments = ", ".join(f"{name} = (SELECT s.{name} {same_id})" for name in columns)
+            try:
+                self.append_missing(staging, changed, id_column)
+                connection.createStatement().execute(
+                    f"UPDATE {table} SET {assignments} WHERE {key} IN (SELECT {key} FROM {staging})"
+                )
+            finally:
+                connection.createStatement().execute(f"DROP TABLE {staging}")
+
     def _exists(self, table: str) -> bool:
         with self._connect() as connection:
             try:

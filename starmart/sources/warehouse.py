@@ -26,7 +26,7 @@ from starmart.sources.files import Folder
 from starmart.sources.tables import ParquetFolder, empty_table
 
 # A data folder is named for the release that it was written for, and made unique.
-_WRITE = re.compile(r"/_write=r(\d+)-([0-9a-f]+)")
+_WRITE = re.compile(r"/write_id=r(\d+)-([0-9a-f]+)")
 
 
 @dataclass(frozen=True)
@@ -187,7 +187,7 @@ class Draft(Release):
 
     def new_folder(self, name: str) -> str:
         """An unused folder for the next files of ``name``, relative to the warehouse's root."""
-        return f"{name}/_write=r{self.number}-{uuid4().hex}"
+        return f"{name}/write_id=r{self.number}-{uuid4().hex}"
 
     def save(self, label: str) -> None:
         """Keep the work so far, unpublished, for ``Warehouse.draft(label)`` to pick up."""
@@ -262,7 +262,7 @@ class Warehouse:
         newest = self.current().number
         kept = range(max(newest - max(keep, 1), 0) + 1, newest + 1)
         needed = set(_WRITE.findall("".join(self.root.read_text(_release_file(n)) for n in kept)))
-        writes = {folder: _WRITE.search(folder) for folder in self.root.glob("*/_write=r*")}
+        writes = {folder: _WRITE.search(folder) for folder in self.root.glob("*/write_id=r*")}
         return [
             self.root / folder
             for folder, write in writes.items()

@@ -1,8 +1,10 @@
 import pytest
 
 from starmart import ParquetFolder
+from starmart.plans.keyed_counts import upsert_counts
 from starmart.plans.publishing import publish_star, read_star
 from starmart.plans.reports import successes_by_os
+from starmart.queries.workspace import working_copy
 from starmart.sources.database import Database, configured_database, trial_database
 from tests.helpers import bag, frame, listed, star_contents
 
@@ -23,6 +25,14 @@ def test_the_star_reads_back_exactly_and_reports_run_on_it(spark, database, awkw
     assert listed(successes_by_os(copy)) == listed(successes_by_os(star))
 
 
+def test_replaced_counts_reach_a_database_that_has_the_facts(spark, database, awkward_dir):
+    draft = working_copy(spark, awkward_dir).draft()
+    publish_star(database, draft)
+    upserted = upsert_counts(draft, ParquetFolder(spark, awkward_dir)["usage_batches"])
+    publish_star(database, draft, update_facts=True)
+    assert bag(database.read("fact_usage", "usage_id")) == bag(upserted)
+
+
 def test_only_absent_ids_are_added_and_columns_go_by_name(spark, database):
     rows = frame(spark, [(1, "x")], PAIRS)
     database.create("pairs", rows, "id")
