@@ -3,8 +3,8 @@
 Adaptive execution splits an oversized partition of a shuffled join, but only if both sides come
 straight from a shuffle. A right side that was just grouped by the join key does not: the join
 would reuse the aggregate's partitioning and leave the hot key in one task. Comparing with ``<=>``
-gives the join a partitioning of its own, so every join here does, and removes null keys from the
-right side first where they must not match.
+gives the join a partitioning of its own, so the joins here do, and remove null keys from the right
+side first where they must not match.
 """
 
 from __future__ import annotations
@@ -38,6 +38,16 @@ def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], id_column
     return lookup(rows, smallest, on)
 
 
+def lookup_in_large(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A ``lookup`` for materialized ``rows``, one per key, that may be far fewer than ``table``'s.
+
+    A left join cannot broadcast its left side. So a semi join, which can broadcast these keys,
+    first cuts the table down as it is scanned, and it need not be shuffled whole.
+    """
+    key = list(on)
+    return rows.join(table.join(rows.select(*key), key, "left_semi"), key, "left")
+
+
 def within(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``; null equals null."""
     return join_null_safe(rows, _keys(other, on), on, "left_semi")

@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup_in_large
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.facts import FACT_UPSERT, fact_groups, with_dimension_ids
 from starmart.plans.reports import join_dimensions
@@ -65,7 +66,10 @@ def load_new_files(draft: Draft, source: LogFiles) -> None:
         lambda: load_dimensions(draft, log, order),
     )
 
-    batch = materialize(_with_history(with_dimension_ids(_last_writes(log), draft), draft))
+    writes = materialize(with_dimension_ids(_last_writes(log), draft))
+    batch = _with_history(writes, draft)
+    if draft.has_files(FACT_SOURCES):
+        batch = materialize(batch)
     fact, newer = draft[FACT], batch.where("is_newer")
     insert_order = ["first_file_id", *GRAIN]
     run_together(
@@ -95,7 +99,7 @@ def _last_writes(log: DataFrame) -> DataFrame:
 
 
 def _with_history(writes: DataFrame, draft: Draft) -> DataFrame:
-    return writes.join(draft[FACT_SOURCES], list(FACT_KEY), "left").selectExpr(
+    return lookup_in_large(writes, draft[FACT_SOURCES], FACT_KEY).selectExpr(
         *GRAIN,
         *FACT_KEY,
         *MEASURES,

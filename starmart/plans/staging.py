@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import text
 from starmart.functions.dates import calendar_parts, parse_date
 from starmart.functions.measures import failure_flag
 from starmart.operators.columns import with_computed
+from starmart.operators.constraints import reasons
 from starmart.operators.joins import within, without
 from starmart.session import run_together
 from starmart.sources.tables import LogFiles
@@ -61,12 +60,6 @@ def with_faults(log: DataFrame) -> DataFrame:
     return flagged.withColumn("faulty", F.expr("bad_date OR bad_locality OR long_text"))
 
 
-def reasons(conditions: Mapping[str, str]) -> Column:
-    """The array ``reasons``: the names of those SQL ``conditions`` that hold."""
-    named = (f"IF({condition}, '{name}', NULL)" for name, condition in conditions.items())
-    return F.expr(f"array_compact(array({', '.join(named)})) AS reasons")
-
-
 def faulty_rows(log: DataFrame) -> DataFrame:
     """The rows that a load refuses, unchanged, with their ``reasons``."""
     faults = {name: name for name in ("bad_date", "bad_locality", "long_text")}

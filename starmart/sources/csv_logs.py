@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starmart.functions import csv_fields
+from starmart.operators.constraints import reasons
 from starmart.operators.joins import broadcast_if_few
 from starmart.operators.numbering import number_rows
 from starmart.schema import ATTEMPT_COLUMNS
@@ -95,36 +96,47 @@ def parse_lines(
     return LogFiles(rows, ("file_id", "record_no"), _files(pieces, splits))
 
 
-def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
-    """One row per path: the file that it belongs to and where that file has each column."""
+def _openings(lines: DataFrame) -> DataFrame:
+    """One row per path with its ``opening``, the first line that is not blank, if it has one."""
     # Only a line that could be a header keeps its text, so all others collapse to one per split.
     possible_header = F.when(F.col("line").contains(HEADERS["event_date"]), F.col("line"))
-    first_lines = (
+    first_line = "min(struct(block_start, slot, line)) FILTER (WHERE slot IS NOT NULL)"
+    return (
         lines.withColumn("slot", F.monotonically_increasing_id())
         .groupBy("path", "block_start", possible_header.alias("line"))
         .agg(F.expr(f"min(slot) FILTER (WHERE {_NOT_BLANK}) AS slot"))
         .groupBy("path")
-        .agg(F.expr("min(struct(block_start, slot, line)) FILTER (WHERE slot >= 0) AS opening"))
+        .agg(F.expr(f"{first_line} AS opening"))
     )
-    named = first_lines.selectExpr(
-        "*",
-        r"regexp_replace(path, r'(/file_id=-?\d+)/[^/]+$', '$1') AS file_name",
-        r"""try_cast(coalesce(
-                nullif(regexp_extract(path, r'/file_id=(-?\d+)/[^/]+$', 1), ''),
-                regexp_replace(substring_index(path, '/', -1), r'%..|\.[a-z]\w*|\D', '')
-            ) AS BIGINT) AS number""",
+
+
+def _with_file_identity(paths: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``file_id``, which is null unless the name has a number of its own."""
+    piece = r"(/file_id=(-?\d+))/[^/]+$"
+    # Paths are URL-encoded, and neither %20 nor an extension like .bz2 is part of the number.
+    name_digits = F.regexp_replace(F.substring_index("path", "/", -1), r"%..|\.[a-z]\w*|\D", "")
+    digits = F.when(F.col("path").rlike(piece), F.regexp_extract("path", piece, 2))
+    named = paths.withColumns(
+        {
+            "file_name": F.regexp_replace("path", piece, "$1"),
+            "file_id": digits.otherwise(name_digits).try_cast("bigint"),
+        }
     )
+    same_id = "OVER (PARTITION BY coalesce(string(file_id), file_name))"
+    unshared = f"min(file_name) {same_id} = max(file_name) {same_id}"
+    return named.withColumn("file_id", F.expr(f"IF({unshared}, file_id, NULL)"))
+
+
+def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
+    """One row per path: the file that it belongs to and where that file has each column."""
     in_file = Window.partitionBy("file_name").orderBy(F.length("path"), "path")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opening = F.first("opening", ignorenulls=True).over(whole_file)
-    same_number = Window.partitionBy(F.expr("coalesce(string(number), file_name)"))
-    unshared = F.min("file_name").over(same_number) == F.max("file_name").over(same_number)
-    headed = named.select(
-        "path",
-        "file_name",
-        F.when(unshared, F.col("number")).alias("file_id"),
-        F.row_number().over(in_file).alias("piece_no"),
-        F.regexp_replace(opening["line"], "^\ufeff", "").alias("header"),
+    headed = _with_file_identity(_openings(lines)).withColumns(
+        {
+            "piece_no": F.row_number().over(in_file),
+            "header": F.regexp_replace(opening["line"], "^\ufeff", ""),
+        }
     )
     names = F.transform(csv_fields.raw_fields("header", dialect.separator), csv_fields.unquoted)
     places = {name: f"int(array_position(names, '{header}'))" for name, header in HEADERS.items()}
@@ -140,7 +152,10 @@ def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
 
 
 def _cells(lines: DataFrame, pieces: DataFrame, dialect: CsvFormat) -> DataFrame:
-    """The six columns of each line, headers included, and the line's faults."""
+    """The six columns and the faults of each line, headers included.
+
+    ``slot`` counts up by one from line to line within a split, from an arbitrary start.
+    """
     raw = (
         lines.where(_NOT_BLANK)
         .withColumn("slot", F.monotonically_increasing_id())
@@ -182,13 +197,10 @@ def _splits(cells: DataFrame) -> DataFrame:
 
 def _files(pieces: DataFrame, splits: DataFrame) -> DataFrame:
     files = pieces.where("piece_no = 1").join(splits.where("opens_file"), "file_id", "left")
-    return files.selectExpr(
-        "file_id",
-        "file_name",
-        """array_compact(array(
-            IF(file_id IS NULL, 'no_file_id', NULL),
-            IF(has_columns, NULL, 'missing_columns'),
-            IF(too_many_fields, 'too_many_fields', NULL),
-            IF(unclosed_quote, 'unclosed_quote', NULL)
-        )) AS reasons""",
-    )
+    faults = {
+        "no_file_id": "file_id IS NULL",
+        "missing_columns": "NOT has_columns",
+        "too_many_fields": "too_many_fields",
+        "unclosed_quote": "unclosed_quote",
+    }
+    return files.select("file_id", "file_name", reasons(faults))

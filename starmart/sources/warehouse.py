@@ -12,7 +12,6 @@ import json
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 from threading import Lock
 from uuid import uuid4
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.columns import union_all
 from starmart.operators.joins import join_null_safe
 from starmart.schema import SCHEMAS, STAR_TABLES
 from starmart.sources.files import Folder
@@ -65,6 +65,10 @@ class Release:
         untouched = join_null_safe(rows, patched_keys, table.key, "left_anti")
         return untouched.unionByName(self._newest_patch_rows(name))
 
+    def has_files(self, name: str) -> bool:
+        """Whether anything has been written to a table since it was created."""
+        return bool(self.tables[name].folders)
+
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Make the named tables, or all, readable by name from ``spark.sql``."""
         for name in names or self.tables:
@@ -92,7 +96,7 @@ class Release:
         )
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_patch"))
         return (
-            reduce(DataFrame.unionByName, numbered)
+            union_all(numbered)
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_patch", "_age")
@@ -161,7 +165,7 @@ class Draft(Release):
         Only the given rows are written, which suits frequent small changes to a large table.
         """
         folder = self._write(name, rows)
-        if self.tables[name].folders:
+        if self.has_files(name):
             self._change(name, patches=[*self.tables[name].patches, folder], key=list(key))
         else:
             self._change(name, folders=[folder])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.columns import union_all
-from starmart.operators.dimensions import new_members
-from starmart.operators.joins import all_filled, join_null_safe
+from starmart.operators.joins import all_filled, join_null_safe, lookup_in_large, without
+from starmart.operators.numbering import assign_surrogate_keys
 from starmart.plans import backlog
 from starmart.plans.dimensions import seen_locations
 from starmart.plans.facts import FACT_UPSERT
@@ -90,8 +90,8 @@ def upsert_counts(target: StreamTarget, counts: DataFrame) -> StreamingQuery:
             lambda: draft.append(REFUSED_COUNTS, batch.where(~keyed)),
         )
         applied = draft[FACT_VERSIONS].withColumnRenamed("last_seq", "applied_seq")
-        stale = applied.join(newest, list(FACT_KEY)).where("applied_seq >= last_seq")
-        changes = materialize(newest.join(stale.select(*FACT_KEY), list(FACT_KEY), "left_anti"))
+        compared = lookup_in_large(newest, applied, FACT_KEY)
+        changes = materialize(compared.where("applied_seq IS NULL OR applied_seq < last_seq"))
         fact = draft[FACT]
         run_together(
             draft.spark,
@@ -112,7 +112,6 @@ def grow_locations(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
 
     ``location_arrivals`` lists them with their ``first_seq``, which a late row can still lower.
     """
-    columns = [*LOCATION.key, "seq AS first_seq", LOCATION.id_column]
     with target.warehouse.draft() as draft:
         draft.create_star_schema()
         draft.create(
@@ -121,15 +120,18 @@ def grow_locations(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         seen = materialize(seen_locations(batch, ["seq"]))
-        new = new_members(draft[LOCATION.table], seen, LOCATION.key, LOCATION.id_column, ["seq"])
-        added = union_all([draft[LOCATION_ARRIVALS], new])
-        earlier = join_null_safe(added, seen, LOCATION.key, "inner").where(
-            "first_seq IS NULL OR seq < first_seq"
+        stored = draft[LOCATION.table]
+        known = join_null_safe(stored, seen, LOCATION.key, "left_semi")
+        unseen = without(seen, known, LOCATION.key)
+        new = assign_surrogate_keys(unseen, stored, LOCATION.id_column, ["seq"])
+        seen_again = join_null_safe(draft[LOCATION_ARRIVALS], seen, LOCATION.key, "inner")
+        arrivals = union_all([new, seen_again.where("seq < first_seq")]).selectExpr(
+            *LOCATION.key, "seq AS first_seq", LOCATION.id_column
         )
         run_together(
             draft.spark,
-            lambda: draft.append(LOCATION.table, new),
-            lambda: draft.patch(LOCATION_ARRIVALS, earlier.selectExpr(*columns), ["location_id"]),
+            lambda: draft.append(LOCATION.table, new.drop("seq")),
+            lambda: draft.patch(LOCATION_ARRIVALS, arrivals, [LOCATION.id_column]),
         )
 
     return target.publish_batches("grow_locations", attempts.select("seq", "locality"), apply)

@@ -18,7 +18,8 @@ class StreamTarget:
     """The warehouse that streams write to, and their ``trigger``, such as ``availableNow``.
 
     Each stream keeps its checkpoint under ``streams/<name>`` in the warehouse's folder, so one that
-    is started again goes on where it stopped.
+    is started again goes on where it stopped. A warehouse has one writer, so streams that publish
+    at the same time need a warehouse each.
     """
 
     warehouse: Warehouse
