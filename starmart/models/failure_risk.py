@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import HAS_OUTCOME, failure_flag
 from starmart.functions.text import province
-from starmart.sources.scratch import checkpoint
+from starmart.operators.columns import union_all
+from starmart.operators.joins import lookup
+from starmart.sources.scratch import checkpoint, materialize
 
 FEATURES = ("platform", "device_type", "os", "province")
 
@@ -39,19 +41,13 @@ def score_attempts(training: DataFrame, attempts: DataFrame) -> DataFrame:
     if failures in (0, total):
         return attempts.withColumn("p_failure", F.lit((failures + 1) / (total + 2)))
 
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    model = LogisticRegression(
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / total,
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-        rawPredictionCol="",
-        predictionCol="",
-    ).fit(hasher.transform(cells))
-    scored = model.transform(hasher.transform(attempts.withColumn("province", province())))
-    # Rounding hides the last bits, which depend on the order in which tasks finish.
-    chance, margin = F.round(vector_to_array("probability")[1], _DIGITS), 10.0**-_DIGITS
+    intercept, effects = _fit(cells, total)
+    scored, log_odds = attempts.withColumn("province", province()), F.lit(intercept)
+    for name in FEATURES:
+        scored = lookup(scored, effects.selectExpr(name, f"effect AS {name}_effect"), [name])
+        log_odds += F.coalesce(f"{name}_effect", F.lit(0.0))
+    # The last digits depend on the order in which tasks finish, so they are cut off.
+    chance, margin = F.round(1 / (1 + F.exp(-log_odds)), _DIGITS), 10.0**-_DIGITS
     never_certain = F.greatest(F.lit(margin), F.least(F.lit(1 - margin), chance))
     return scored.select(*attempts.columns, never_certain.alias("p_failure"))
 
@@ -61,3 +57,22 @@ def backtest(log: DataFrame, cutoff: date) -> DataFrame:
     before = F.to_date("received_at") < F.lit(cutoff)
     scored = score_attempts(log.where(before), log.where(~before).where(HAS_OUTCOME))
     return scored.select("seq", failure_flag().alias("failed"), "p_failure")
+
+
+def _fit(cells: DataFrame, total: int) -> tuple[float, DataFrame]:
+    """The intercept, and each seen value's ``effect`` on the log odds, in its feature's column.
+
+    Scoring by lookups in this table is several times faster than building a vector per attempt.
+    """
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
+    model = LogisticRegression(
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / total,
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
+    ).fit(hasher.transform(cells))
+    single_values = union_all(cells.select(name) for name in FEATURES).distinct()
+    effect = vector_to_array("rawPrediction")[1] - model.intercept
+    effects = model.transform(hasher.transform(single_values)).withColumn("effect", effect)
+    return model.intercept, materialize(effects.select(*FEATURES, "effect"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.columns import union_all
+from starmart.operators.columns import leading_hash, union_all
 from starmart.operators.joins import join_null_safe
 from starmart.schema import SCHEMAS, STAR_TABLES
 from starmart.sources.files import Folder
@@ -94,12 +94,12 @@ class Release:
             self._scan(name, [folder]).withColumn("_patch", F.lit(number))
             for number, folder in enumerate(table.patches)
         )
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_patch"))
+        same_key = Window.partitionBy(leading_hash(*table.key), *table.key)
         return (
             union_all(numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_patch", "_age")
+            .withColumn("_newest", F.max("_patch").over(same_key))
+            .where("_patch = _newest")
+            .drop("_patch", "_newest")
         )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.sequences import with_block
 from starmart.operators.sketches import quantile_cuts
+from starmart.session import overridden
 from starmart.sources.files import Folder
 from starmart.sources.line_archive import restore_files
 from starmart.sources.scratch import scratch_folder, scratch_scope
@@ -17,6 +18,9 @@ Started = StreamingQuery | Sequence[StreamingQuery]
 
 DELIVERIES = 3
 
+# A task reads whole row groups, so small ones let every core work on a delivery of a few files.
+_ROW_GROUP_ROWS = 100_000
+
 
 def replay_rows(
     rows: DataFrame,
@@ -33,7 +37,10 @@ def replay_rows(
     with scratch_scope():
         folder = scratch_folder(spark, "replay")
         dealt = _with_delivery(rows, order, deliveries)
-        dealt.write.partitionBy("delivery").parquet(folder / "held")
+        writer = dealt.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+        # With a file open for every delivery, the rows need not be sorted by it first.
+        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+            writer.partitionBy("delivery").parquet(folder / "held")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         _deliver(folder, lambda inbox: start(reader.parquet(inbox)), restart)
 

@@ -15,7 +15,7 @@ from starmart.functions.measures import FAILED, HAS_OUTCOME
 from starmart.operators.columns import leading_hash, union_all
 from starmart.operators.joins import all_filled, within
 from starmart.schema import VIEWER_KEY
-from starmart.sources.scratch import checkpoint, materialize
+from starmart.sources.scratch import checkpoint
 from starmart.sources.warehouse import Draft, Release
 from starmart.streaming.sink import StreamTarget
 
@@ -37,9 +37,8 @@ def track_sessions(
         draft.create(SESSIONS, _slots(counted, max_pause_seconds).schema)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        slots = materialize(_slots(batch, max_pause_seconds))
-        stored = _within_reach(draft[SESSIONS], slots, pause)
-        merged = checkpoint(_merge(stored, slots, pause))
+        stored = _within_reach(draft[SESSIONS], batch, pause)
+        merged = checkpoint(_merge(stored, _slots(batch, max_pause_seconds), pause))
         draft.patch(SESSIONS, merged.where("was_stored").drop("was_stored"), _SESSION_KEY)
         draft.append(SESSIONS, merged.where("NOT was_stored").drop("was_stored"))
 
@@ -76,19 +75,19 @@ def _slots(attempts: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def _within_reach(sessions: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
+def _within_reach(sessions: DataFrame, batch: DataFrame, pause: str) -> DataFrame:
     """The sessions that the batch may touch, and perhaps a few more.
 
     Its span of time lets the scan skip old files, and its keys are compared by hash to keep that
     side of the join small.
     """
-    reach = slots.selectExpr(
-        f"string(min(started_at) - {pause})", f"string(max(ended_at) + {pause})"
+    reach = batch.selectExpr(
+        f"string(min(received_at) - {pause})", f"string(max(received_at) + {pause})"
     )
     earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in reach.first())
     near = sessions.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
     viewer = F.xxhash64(*VIEWER_KEY).alias("viewer")
-    return within(near.select("*", viewer), slots.select(viewer), ["viewer"]).drop("viewer")
+    return within(near.select("*", viewer), batch.select(viewer), ["viewer"]).drop("viewer")
 
 
 def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
@@ -106,23 +105,19 @@ def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
     placed = pieces.withColumn("reached", reached).withColumn(
         "session_start", F.expr(f"max({opens})").over(in_time)
     )
-    contributions = placed.selectExpr(
-        "viewer",
-        *VIEWER_KEY,
-        f"""stack(2,
-            session_start, is_new, NOT is_new, struct({", ".join(_FIGURES)}),
-            IF(is_new OR started_at = session_start, NULL, started_at), true, true, NULL
-        ) AS (started_at, changed, was_stored, piece)""",
-    ).where("started_at IS NOT NULL")
+    # Such a session takes part twice: once in the merged session, and once to empty its old row.
+    roles = "IF(is_new OR started_at = session_start, array(true), array(true, false))"
     return (
-        contributions.groupBy("viewer", *_SESSION_KEY)
+        placed.withColumn("counts", F.expr(f"explode({roles})"))
+        .withColumn("started_at", F.expr("IF(counts, session_start, started_at)"))
+        .groupBy("viewer", *_SESSION_KEY)
         .agg(
-            F.expr("max(piece.ended_at) AS ended_at"),
-            F.expr("sum(piece.attempts) AS attempts"),
-            F.expr("sum(piece.failures) AS failures"),
-            F.expr("max(piece.last_attempt) AS last_attempt"),
-            F.expr("max(changed) AS changed"),
-            F.expr("max(was_stored) AS was_stored"),
+            F.expr("max(ended_at) FILTER (WHERE counts) AS ended_at"),
+            F.expr("sum(attempts) FILTER (WHERE counts) AS attempts"),
+            F.expr("sum(failures) FILTER (WHERE counts) AS failures"),
+            F.expr("max(last_attempt) FILTER (WHERE counts) AS last_attempt"),
+            F.expr("bool_or(is_new OR NOT counts) AS changed"),
+            F.expr("bool_or(NOT is_new) AS was_stored"),
         )
         .where("changed")
         .select(*_SESSION_KEY, *_FIGURES, "was_stored")

@@ -110,7 +110,7 @@ def test_late_attempts_get_a_table_of_their_own(spark, warehouse):
 
 def test_a_late_attempt_bridges_two_sessions(spark, warehouse):
     noon = datetime(2024, 1, 5, 12)
-    arrivals = [(1200, 1), (0, 0), (600, 0)]
+    arrivals = [(1200, 0), (0, 0), (600, 1)]
     attempts = [attempt(received_at=noon + timedelta(0, s), success=ok) for s, ok in arrivals]
     log = log_of(spark, attempts)
     inbox = warehouse.root / "inbox"
@@ -121,9 +121,10 @@ def test_a_late_attempt_bridges_two_sessions(spark, warehouse):
         log.where(log.seq == seq).write.parquet(inbox, mode="append")
         stream = spark.readStream.schema(log.schema).parquet(inbox)
         sessions.track_sessions(target, stream).awaitTermination()
-        bursts.append([row[3:] for row in listed(sessions.retry_bursts(warehouse.current()))])
-    bridged = (noon, noon + timedelta(0, 1200), 3, 2, True)
-    assert bursts == [[], [(noon, noon, 1, 1, False)], [bridged]]
+        bursts.append(sorted(row[3:] for row in listed(sessions.retry_bursts(warehouse.current()))))
+    later = noon + timedelta(0, 1200)
+    first, last = (noon, noon, 1, 1, False), (later, later, 1, 1, False)
+    assert bursts == [[last], [first, last], [(noon, later, 3, 2, False)]]
 
 
 def test_each_arriving_file_is_recorded_once(draining, tmp_path):
