@@ -68,6 +68,7 @@ def load_new_files(draft: Draft, source: LogFiles) -> None:
 
     writes = materialize(with_dimension_ids(_last_writes(log), draft))
     batch = _with_history(writes, draft)
+    # The batch is read several times below, and each time would scan the stored sources again.
     if draft.has_files(FACT_SOURCES):
         batch = materialize(batch)
     fact, newer = draft[FACT], batch.where("is_newer")

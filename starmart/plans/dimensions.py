@@ -107,13 +107,13 @@ def update_dimension_by_key(
     ``<table>_quarantine`` with their reason, or, if ``strict``, make the whole call fail.
     """
     with warehouse.draft() as draft:
-        judged = new_rows_by_key(data, draft[table], id_column)
-        refused = judged.where("reason IS NOT NULL")
+        unseen = new_rows_by_key(data, draft[table], id_column)
+        refused = unseen.where("reason IS NOT NULL")
         if strict:
             require_none({f"primary key of {table}": refused})
         run_together(
             draft.spark,
-            lambda: draft.append(table, judged.where("reason IS NULL").drop("reason")),
+            lambda: draft.append(table, unseen.where("reason IS NULL").drop("reason")),
             lambda: draft.replace(f"{table}_quarantine", refused),
         )
     return warehouse.current()[table]

@@ -90,7 +90,7 @@ def load_log(
 
 
 def prepare_dimensions(warehouse: Warehouse, source: LogFiles, options: LoadOptions) -> Draft:
-    """The first half of a load: judge the files and extend the dimensions, publishing nothing."""
+    """The first half of a load: check the files and extend the dimensions, publishing nothing."""
     draft = warehouse.draft(options.name)
     resumed = draft.changed
     if not resumed:

@@ -102,11 +102,11 @@ def file_records(source: LogFiles) -> DataFrame:
         "bad_locality": "bad_localities > 0",
         "long_text": "long_texts > 0",
     }
-    judged = file_verdicts(source.rows).select("file_id", reasons(faults))
+    checked = file_verdicts(source.rows).select("file_id", reasons(faults))
     if source.files is None:
-        files = judged.selectExpr("file_id", "string(NULL) AS file_name", "reasons")
+        files = checked.selectExpr("file_id", "string(NULL) AS file_name", "reasons")
     else:
-        both = source.files.join(judged.toDF("file_id", "faults"), "file_id", "left")
+        both = source.files.join(checked.toDF("file_id", "faults"), "file_id", "left")
         files = both.selectExpr("file_id", "file_name", "coalesce(faults, reasons) AS reasons")
     return files.withColumn("status", F.expr("IF(array_size(reasons) = 0, 'loaded', 'rejected')"))
 

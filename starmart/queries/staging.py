@@ -28,7 +28,7 @@ CSV_SCAN_SQL = f"WITH {sql.CSV_ROWS} SELECT * FROM csv_rows"
 
 
 def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each log file, quarantining faulty rows and setting the accepted files aside."""
+    """Check each log file, quarantining faulty rows and setting the accepted files aside."""
     return staging.validate_files(empty_warehouse(spark), read_log(spark, data_dir))
 
 
