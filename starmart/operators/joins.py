@@ -5,6 +5,9 @@ straight from a shuffle. A right side that was just grouped by the join key does
 would reuse the aggregate's partitioning and leave the hot key in one task. Comparing with ``<=>``
 gives the join a partitioning of its own, so the joins here do, and remove null keys from the right
 side first where they must not match.
+
+Adaptive execution goes by bytes, and many equal rows compress to almost none. Where a hot key is
+to be expected, ``join_balanced`` therefore counts rows and splits it itself.
 """
 
 from __future__ import annotations
@@ -15,9 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import quoted
+from starmart.session import estimated_bytes, shuffle_partitions, sql_settings
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Keys are counted by this many hash slots, which bounds what the search for hot ones collects.
+_KEY_SLOTS = 1 << 14
+
 
 def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join with null equal to null, keeping the key columns of ``rows``."""
@@ -32,6 +39,46 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return join_null_safe(rows, table.where(all_filled(on)), on, how)
 
 
+def join_balanced(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    row_count: int | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the frequent keys of ``rows`` over tasks.
+
+    A table that is broadcast, for its size or its counted ``row_count``, needs no such care.
+    Otherwise the keys of ``rows`` are counted first. A frequent one is dealt out by input partition,
+    and its rows in ``table`` are repeated for each share. A null matches nothing.
+    """
+    key = list(on)
+    if row_count is not None and row_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    if estimated_bytes(table) <= sql_settings(rows.sparkSession).autoBroadcastJoinThreshold():
+        return rows.join(table, key, how)
+    values = ", ".join(
+        f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in key
+    )
+    slot = f"xxhash64({values}) & {_KEY_SLOTS - 1}"
+    hot = _shares_of_hot_slots(rows, slot)
+    if not hot:
+        return rows.join(table, key, how)
+    shares = f"CASE {slot} {' '.join(f'WHEN {s} THEN {n}' for s, n in hot.items())} ELSE 1 END"
+    dealt = rows.withColumn("_share", F.expr(f"spark_partition_id() % {shares}"))
+    repeated = table.withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
+    return dealt.join(repeated, [*key, "_share"], how).drop("_share")
+
+
+def _shares_of_hot_slots(rows: DataFrame, slot: str) -> dict[int, int]:
+    """Into how many shares each slot must go so that none holds over a quarter of a task."""
+    counted = rows.groupBy(F.expr(slot).alias("slot")).count().toArrow().to_pydict()
+    parts = min(4 * shuffle_partitions(rows.sparkSession), _KEY_SLOTS // 4)
+    most = sum(counted["count"]) // parts + 1
+    sizes = zip(counted["slot"], counted["count"], strict=True)
+    return {slot: -(-size // most) for slot, size in sizes if size > most}
+
+
 def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], id_column: str) -> DataFrame:
     """Add the smallest ``id_column`` among the members that match on ``on``; null on a miss."""
     smallest = members.groupBy(*on).agg(F.min(id_column).alias(id_column))

@@ -9,7 +9,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on any of these; they only affect speed and housekeeping.
 DEFAULT_SETTINGS = {
@@ -54,6 +54,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sql_settings(spark: SparkSession) -> Any:
+    """The session's settings as Spark has parsed them, sizes in bytes."""
+    return spark._jsparkSession.sessionState().conf()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer assumes for ``rows``. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order.
 

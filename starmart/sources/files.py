@@ -42,11 +42,14 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
+        self.write_new_bytes(name, text.encode())
+
+    def write_new_bytes(self, name: str, content: bytes) -> None:
         """Make ``name`` appear complete or not at all; raise ``FileExistsError`` if it is taken."""
         pending = f"{name}.{uuid4().hex}.pending"
         stream = self._fs.create(self._path(pending), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(pending, name)

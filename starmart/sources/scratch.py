@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import overridden
 from starmart.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -22,9 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starmart-")
+        folder = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}", "starmart").location
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -62,6 +66,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint this tells the optimizer how large the result really is, so a small one is
     broadcast in later joins before the other side has been shuffled for nothing.
     """
-    location = scratch_folder(rows.sparkSession, "table") / "rows"
+    return _written(rows, scratch_folder(rows.sparkSession, "table") / "rows")
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of many steps and ``materialize`` its result, leaving nothing else on disk.
+
+    Each step's shuffle files go when the step ends, and the job's scratch tables when it does.
+    """
+    location = scratch_folder(spark, "result") / "rows"
+    with scratch_scope(), overridden(spark, _DROP_USED_SHUFFLES):
+        return _written(job(), location)
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
