@@ -5,20 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import HAS_OUTCOME, failure_flag
 from starmart.functions.text import province
+from starmart.models.convergence import fit_to_tolerance
 from starmart.operators.columns import union_all
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import checkpoint, materialize
 
 FEATURES = ("platform", "device_type", "os", "province")
 
-_HASHED_FEATURES = 2**15
 # Each effect on the log odds has a normal prior of this precision, a spread of about 0.35. It
 # keeps rarely seen values near the average and loses its say as attempts pile up.
 _PRIOR_PRECISION = 8.0
@@ -64,15 +64,20 @@ def _fit(cells: DataFrame, total: int) -> tuple[float, DataFrame]:
 
     Scoring by lookups in this table is several times faster than building a vector per attempt.
     """
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    model = LogisticRegression(
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / total,
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    ).fit(hasher.transform(cells))
-    single_values = union_all(cells.select(name) for name in FEATURES).distinct()
+    named = (F.concat(F.lit(f"{name}="), name) for name in FEATURES)
+    values = F.array_compact(F.array(*named)).alias("values")
+    single_values = materialize(
+        union_all(cells.select(name) for name in FEATURES).distinct().select("*", values)
+    )
+    # Every value gets a place of its own. The empty text keeps the index from having none.
+    indexer = CountVectorizer(
+        inputCol="values", outputCol="features", vocabSize=single_values.count() + 1
+    )
+    index = indexer.fit(single_values.withColumn("values", F.array_append("values", "")))
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4
+    )
+    model = fit_to_tolerance(regression, index.transform(cells.select("*", values)))
     effect = vector_to_array("rawPrediction")[1] - model.intercept
-    effects = model.transform(hasher.transform(single_values)).withColumn("effect", effect)
+    effects = model.transform(index.transform(single_values)).withColumn("effect", effect)
     return model.intercept, materialize(effects.select(*FEATURES, "effect"))

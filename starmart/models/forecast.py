@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from starmart.operators.ranking import sum_by
 from starmart.sources.scratch import checkpoint
 
-_HISTORY_DAYS = 52 * 7
 _LEVEL_HALF_LIFE_DAYS = 7
 _SHARE_HALF_LIFE_DAYS = 90
 
@@ -47,17 +46,19 @@ def forecast_attempts(log: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 
 def _weekday_totals(past: DataFrame) -> list[float]:
-    """All platforms' expected attempts on the first seven days ahead, from at most 364 totals."""
-    recent = past.where(F.col("ahead") >= -_HISTORY_DAYS)
-    totals = dict(sum_by(recent, ["ahead"], attempts="count").collect())
-    if not totals:
+    """All platforms' expected attempts on the first seven days ahead, from all days before."""
+    per_weekday = past.groupBy(F.expr("pmod(ahead, 7) AS weekday")).agg(
+        F.expr("sum(count) AS attempts"),
+        F.expr(f"sum(count * pow(2, ahead / {_LEVEL_HALF_LIFE_DAYS})) AS recent_attempts"),
+        F.expr("min(ahead) AS first_day"),
+    )
+    if not (totals := sorted(per_weekday.collect())):
         return [0.0] * 7
-    ahead = np.arange(min(totals), 0)
-    attempts = np.array([totals.get(day, 0) for day in ahead], dtype=float)
+    seen, attempts, recent_attempts, first_days = zip(*totals, strict=True)
+    ahead = np.arange(min(first_days), 0)
     weekday = ahead % 7
     # One average day is added to each weekday, so that a short history gives no weight of zero.
-    sums = np.bincount(weekday, attempts, minlength=7) + attempts.mean()
+    sums = np.bincount(seen, attempts, minlength=7) + sum(attempts) / len(ahead)
     rhythm = sums / (np.bincount(weekday, minlength=7) + 1)
-    recency = 2.0 ** (ahead / _LEVEL_HALF_LIFE_DAYS)
-    level = (recency @ attempts) / (recency @ rhythm[weekday])
+    level = sum(recent_attempts) / (2.0 ** (ahead / _LEVEL_HALF_LIFE_DAYS) @ rhythm[weekday])
     return (level * rhythm).tolist()

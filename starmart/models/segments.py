@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.convergence import fit_to_tolerance
 from starmart.operators.joins import broadcast_if_few
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import sum_by
@@ -28,9 +29,8 @@ def segment_locations(fact: DataFrame, segments: int = 4) -> DataFrame:
     if profiles.isEmpty():
         return profiles.selectExpr("location_id", "total_successes", "0 AS segment")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    fits = (
-        partial(KMeans(k=segments, seed=seed, maxIter=12, tol=0.005).fit, points) for seed in _SEEDS
-    )
+    starts = (KMeans(k=segments, seed=seed, tol=0.005) for seed in _SEEDS)
+    fits = (partial(fit_to_tolerance, start, points) for start in starts)
     best = min(run_together(fact.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
     assigned = best.setPredictionCol("segment").transform(points)
     return fill_empty_segments(assigned, segments).drop("profile", "features")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.models import failure_risk, forecast, missing_os, segments
+from starmart.models import convergence, failure_risk, forecast, missing_os, segments
 from starmart.queries import models
 from starmart.queries.workspace import read_log
 from tests.helpers import attempt, bag, fetch, frame, listed, log_of
@@ -173,3 +173,38 @@ def test_equal_mixes_share_a_segment_and_rare_ones_still_get_their_own(spark, mi
 )
 def test_no_rows_give_no_predictions(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_day_five_hundred_days_back_changes_the_weekday_rhythm(spark):
+    start = datetime(2024, 12, 1)
+    steady = [attempt(received_at=start - timedelta(back)) for back in range(1, 505)]
+    busy_day = start - timedelta(500)
+    log = log_of(spark, steady + [attempt(received_at=busy_day)] * 72)
+
+    week = forecast.forecast_attempts(log, start.date(), days=7).collect()
+    busiest, *others = sorted(week, key=lambda row: -row.forecast_attempts)
+    assert busiest.forecast_day.weekday() == busy_day.weekday()
+    assert busiest.forecast_attempts == pytest.approx(2 * others[0].forecast_attempts, rel=0.02)
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [(failure_risk, models.predict_connection_failure), (segments, models.segment_locations)],
+    ids=["regression", "clustering"],
+)
+def test_fits_end_by_tolerance_and_raise_at_the_guard(spark, small_dir, monkeypatch, module, query):
+    summaries = []
+
+    def watched(estimator, rows):
+        model = convergence.fit_to_tolerance(estimator, rows)
+        summaries.append(model.summary)
+        return model
+
+    monkeypatch.setattr(module, "fit_to_tolerance", watched)
+    query(spark, small_dir)
+    steps = [each.numIter if module is segments else each.totalIterations for each in summaries]
+    assert 1 < max(steps) < convergence.ITERATION_GUARD / 5
+
+    monkeypatch.setattr(convergence, "ITERATION_GUARD", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, small_dir)
