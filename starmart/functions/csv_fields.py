@@ -33,7 +33,9 @@ def has_unclosed_quote(line: str, fields: str, separator: str) -> Column:
 def unquoted(field: Column) -> Column:
     """The text of a raw field. A quote that does not open the field is plain text."""
     stretches = F.regexp_replace(field, r'\G"([^"]*)(?:(")(?=")|")', "$1$2")
-    return F.when(field.startswith('"'), stretches).otherwise(field)
+    bare = F.replace(field, F.lit('"'))
+    only_enclosed = field.endswith('"') & (F.octet_length(field) - F.octet_length(bare) == 2)
+    return F.when(~field.startswith('"'), field).when(only_enclosed, bare).otherwise(stretches)
 
 
 def null_if_missing(text: str, tokens: Sequence[str]) -> Column:
@@ -44,4 +46,5 @@ def null_if_missing(text: str, tokens: Sequence[str]) -> Column:
 
 def whole_number(text: str) -> Column:
     """The 32-bit integer that the column ``text`` holds, written like 1 or 1.0; otherwise null."""
-    return F.expr(rf"try_cast(regexp_extract({text}, r'^([+-]?\d+)(?:\.0+)?\z', 1) AS INT)")
+    digits = rf"regexp_extract({text}, r'^([+-]?\d+)(?:\.0+)?\z', 1)"
+    return F.expr(f"try_cast(IF({text} IN ('0', '1'), {text}, {digits}) AS INT)")

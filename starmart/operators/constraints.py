@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,20 @@ def check_unique(rows: DataFrame, key: Sequence[str], primary: bool = False) ->
     return counted.where(f"row_count > 1 AND {all_filled(key)}")
 
 
+def check_all_unique(keys: Mapping[str, DataFrame], primary: Collection[str] = ()) -> DataFrame:
+    """``check_unique`` in one aggregate for several named tables that hold just their key."""
+    as_text = {
+        name: (rows if name in primary else rows.where(all_filled(rows.columns))).selectExpr(
+            *(f"string({quoted(column)}) AS key_{n}" for n, column in enumerate(rows.columns, 1)),
+            f"{all_filled(rows.columns)} AS filled",
+        )
+        for name, rows in keys.items()
+    }
+    together = union_labelled(as_text, "key_of")
+    counted = together.groupBy(*together.columns).agg(F.expr("count(*) AS row_count"))
+    return counted.where("row_count > 1 OR NOT filled").drop("filled")
+
+
 def with_key_problems(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``<id>_problem`` for each id column in ``members``: "null_id", "orphan" or null."""
     for id_column, table in members.items():

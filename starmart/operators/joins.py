@@ -45,17 +45,20 @@ def join_balanced(
     on: Sequence[str],
     how: str = "inner",
     row_count: int | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the frequent keys of ``rows`` over tasks.
 
-    A table that is broadcast, for its size or its counted ``row_count``, needs no such care.
-    Otherwise the keys of ``rows`` are counted first. A frequent one is dealt out by input partition,
-    and its rows in ``table`` are repeated for each share. A null matches nothing.
+    That is needless if a side is small enough to broadcast, by its size or the table's counted
+    ``row_count``. Otherwise the keys of ``rows`` are counted first. A frequent one is dealt out by
+    the columns ``spread_by``, or else by input partition, and its rows in ``table`` are repeated
+    for each share. A null matches nothing.
     """
     key = list(on)
     if row_count is not None and row_count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
-    if estimated_bytes(table) <= sql_settings(rows.sparkSession).autoBroadcastJoinThreshold():
+    small = sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    if estimated_bytes(table) <= small or estimated_bytes(rows) <= small:
         return rows.join(table, key, how)
     values = ", ".join(
         f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in key
@@ -65,7 +68,8 @@ def join_balanced(
     if not hot:
         return rows.join(table, key, how)
     shares = f"CASE {slot} {' '.join(f'WHEN {s} THEN {n}' for s, n in hot.items())} ELSE 1 END"
-    dealt = rows.withColumn("_share", F.expr(f"spark_partition_id() % {shares}"))
+    variety = F.hash(*spread_by) if spread_by else F.spark_partition_id()
+    dealt = rows.withColumn("_share", F.pmod(variety, F.expr(shares)))
     repeated = table.withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
     return dealt.join(repeated, [*key, "_share"], how).drop("_share")
 
@@ -79,20 +83,22 @@ def _shares_of_hot_slots(rows: DataFrame, slot: str) -> dict[int, int]:
     return {slot: -(-size // most) for slot, size in sizes if size > most}
 
 
-def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], id_column: str) -> DataFrame:
-    """Add the smallest ``id_column`` among the members that match on ``on``; null on a miss."""
-    smallest = members.groupBy(*on).agg(F.min(id_column).alias(id_column))
-    return lookup(rows, smallest, on)
-
-
-def lookup_in_large(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A ``lookup`` for materialized ``rows``, one per key, that may be far fewer than ``table``'s.
+def lookup_key(
+    rows: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    id_column: str,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add the smallest ``id_column`` among the members that match on ``on``; null on a miss.
 
-    A left join cannot broadcast its left side. So a semi join, which can broadcast these keys,
-    first cuts the table down as it is scanned, and it need not be shuffled whole.
+    For rows that were not aggregated first, ``spread_by`` makes this a ``join_balanced``.
     """
-    key = list(on)
-    return rows.join(table.join(rows.select(*key), key, "left_semi"), key, "left")
+    smallest = members.groupBy(*on).agg(F.min(id_column).alias(id_column))
+    if not spread_by:
+        return lookup(rows, smallest, on)
+    found = join_balanced(rows, smallest, on, "left", spread_by=spread_by)
+    return found.select(*rows.columns, id_column)
 
 
 def within(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -26,6 +26,13 @@ def number_rows(
     these sizes are collected. Ties are cut by input partition, so that many copies of one row do
     not end up in one task.
     """
+    return count_on(rows, order, name, 0, weight)[0]
+
+
+def count_on(
+    rows: DataFrame, order: Sequence[Column | str], name: str, last: int, weight: str | None = None
+) -> tuple[DataFrame, int]:
+    """``number_rows`` from the number after ``last`` on, and the last number then used."""
     placed = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
         .orderBy(*order, "_origin")
@@ -39,9 +46,10 @@ def number_rows(
     else:
         size, position = "count(*)", f"(_slot & {2**_POSITION_BITS - 1})"
     sizes = dict(placed.groupBy(F.expr(partition)).agg(F.expr(size)).collect())
-    firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
+    firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=last + 1)
     first_number = f"array({', '.join(f'{first}L' for first in firsts)})[{partition}]"
-    return placed.withColumn(name, F.expr(f"{first_number} + {position}")).drop("_slot")
+    numbered = placed.withColumn(name, F.expr(f"{first_number} + {position}")).drop("_slot")
+    return numbered, last + sum(sizes.values())
 
 
 def greatest_id(table: DataFrame, id_column: str) -> int:

@@ -1,111 +1,124 @@
 """Loading files as if each were a load of its own, without running a load per file.
 
-A file's counts for a group replace those of files with a smaller id, in whatever order the files
-turn up. Two tables make that hold across runs: ``file_ledger`` lists every file dealt with, and
-``fact_sources`` says for each fact key which files have written it.
+A file's counts for a group replace those of files with smaller numbers in their names, in whatever
+order the files turn up. That holds across runs because ``file_ledger`` lists every file dealt with,
+and each fact notes the ``first_file`` and ``last_file`` that wrote it and how many ``loads`` did.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup_in_large
+from starmart.operators.columns import union_all
+from starmart.operators.joins import lookup
+from starmart.operators.upsert import Upsert
 from starmart.plans.dimensions import load_dimensions
-from starmart.plans.facts import FACT_UPSERT, fact_groups, with_dimension_ids
+from starmart.plans.fact_writes import upsert_fact
+from starmart.plans.facts import fact_groups, with_dimension_ids
 from starmart.plans.reports import join_dimensions
-from starmart.plans.staging import file_records
+from starmart.plans.staging import file_records, loaded_rows, with_file_status
 from starmart.schema import FACT, FACT_ID, FACT_KEY, GRAIN, MEASURES
 from starmart.session import run_together
 from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import LogFiles
-from starmart.sources.warehouse import Draft, Release, Warehouse
+from starmart.sources.warehouse import DEFAULT_BUCKETS, Draft, Release, Warehouse
 
 FILE_LEDGER = "file_ledger"
-FACT_SOURCES = "fact_sources"
 
-_SOURCE_COLUMNS = ("first_file_id", "last_file_id", "loads")
+_LEDGER_COLUMNS = "file_name string, numbers array<bigint>, reasons array<string>, status string"
+_GREATER_FILE_WINS = Upsert(
+    FACT_ID,
+    FACT_KEY,
+    (*MEASURES, "first_file", "last_file", "loads"),
+    {
+        **{name: f"IF(last_file > incoming.last_file, {name}, incoming.{name})" for name in MEASURES},
+        "first_file": "least(first_file, incoming.first_file)",
+        "last_file": "greatest(last_file, incoming.last_file)",
+        "loads": "coalesce(loads, 0) + incoming.loads",
+    },
+)
 
 
 def create_tables(draft: Draft) -> None:
-    """Add the star schema, the ledger and the fact's sources where they are missing."""
+    """Add the star schema, the ledger and the fact's columns about files where they are missing."""
     draft.create_star_schema()
-    draft.create(
-        FILE_LEDGER, "file_id bigint, file_name string, reasons array<string>, status string"
-    )
-    draft.create(FACT_SOURCES, ", ".join(f"{c} bigint" for c in (*FACT_KEY, *_SOURCE_COLUMNS)))
+    draft.create(FILE_LEDGER, _LEDGER_COLUMNS)
+    draft.add_columns(FACT, "first_file array<bigint>, last_file array<bigint>, loads bigint")
 
 
-def load_backlog(warehouse: Warehouse, source: LogFiles) -> Release:
+def load_backlog(warehouse: Warehouse, source: LogFiles, buckets: int = DEFAULT_BUCKETS) -> Release:
     """Load the files of ``source`` that the ledger does not list yet, and publish the result."""
     with scratch_scope():
         draft = warehouse.draft()
         create_tables(draft)
-        load_new_files(draft, source)
+        load_new_files(draft, source, buckets)
         return draft.publish()
 
 
-def load_new_files(draft: Draft, source: LogFiles) -> None:
-    """Record each unlisted file as loaded or rejected, and apply the loaded ones to ``draft``."""
-    ledger = draft[FILE_LEDGER]
-    unlisted = replace(source, rows=source.rows.join(ledger, "file_id", "left_anti"))
-    # A file that was refused for having no id is known by its name.
-    known_as = F.expr("coalesce(string(file_id), file_name) AS known_as")
-    offered, listed = (files.select("*", known_as) for files in (file_records(unlisted), ledger))
-    records = materialize(offered.join(listed, "known_as", "left_anti").drop("known_as"))
+def load_new_files(draft: Draft, source: LogFiles, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Record each unlisted file as loaded or rejected, and apply the loaded ones to ``draft``.
+
+    A file is known by its path. One that was rejected is judged anew if it is offered again.
+    Besides for its content, a file is rejected if its name has ``no_number`` to rank it by, or a
+    ``repeated_number``: that of a file loaded before, or of a sound one earlier by name.
+    """
+    records = materialize(_new_records(file_records(source), draft[FILE_LEDGER]))
     if records.isEmpty():
         return
-
-    log = source.rows.join(records.where("status = 'loaded'"), "file_id", "left_semi")
+    log = loaded_rows(source, records)
     order = ["file_id", *(name for name in source.order if name != "file_id")]
-    run_together(
+    *_, groups = run_together(
         draft.spark,
-        lambda: draft.append(FILE_LEDGER, records),
+        lambda: draft.append(FILE_LEDGER, records.drop("file_id")),
         lambda: load_dimensions(draft, log, order),
+        lambda: materialize(_last_writes(log, records)),
     )
-
-    writes = materialize(with_dimension_ids(_last_writes(log), draft))
-    batch = _with_history(writes, draft)
-    # The batch is read several times below, and each time would scan the stored sources again.
-    if draft.has_files(FACT_SOURCES):
-        batch = materialize(batch)
-    fact, newer = draft[FACT], batch.where("is_newer")
-    insert_order = ["first_file_id", *GRAIN]
-    run_together(
-        draft.spark,
-        lambda: draft.patch(FACT, FACT_UPSERT.touched(fact, newer, insert_order), [FACT_ID]),
-        lambda: draft.patch(FACT_SOURCES, batch.select(*FACT_KEY, *_SOURCE_COLUMNS), FACT_KEY),
-    )
+    writes = materialize(with_dimension_ids(groups, draft))
+    upsert_fact(draft, writes, ["first_file_id", *GRAIN], _GREATER_FILE_WINS, buckets)
 
 
 def loaded_groups(release: Release) -> DataFrame:
     """The facts that files wrote: member values, counts, first and last file, number of loads."""
-    facts = release[FACT].join(release[FACT_SOURCES], list(FACT_KEY))
-    return join_dimensions(facts, release).select(*GRAIN, *MEASURES, *_SOURCE_COLUMNS)
+    facts = join_dimensions(release[FACT].where("loads > 0"), release)
+    return facts.select(*GRAIN, *MEASURES, "first_file", "last_file", "loads")
+
+
+def _new_records(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``offered`` files of which the ledger does not say the same, or that they are loaded."""
+    namesakes = "PARTITION BY namesake"
+    same_file = f"{namesakes}, file_name"
+    owner = f"min(IF(status = 'loaded', (is_new, file_name), NULL)) OVER ({namesakes})"
+    refusal = """CASE WHEN numbers IS NULL THEN array('no_number')
+                      WHEN status = 'loaded' AND owner.file_name != file_name
+                      THEN array('repeated_number')
+                      ELSE array() END"""
+    settled = f"""any(NOT is_new AND status = 'loaded') OVER ({same_file})
+                  OR any(NOT is_new) OVER ({same_file}, reasons)"""
+    return with_file_status(
+        union_all([offered.withColumn("is_new", F.lit(True)), ledger])
+        .fillna(False, "is_new")
+        .withColumn("namesake", F.expr("coalesce(string(numbers), file_name)"))
+        .withColumn("owner", F.expr(owner))
+        .withColumn("reasons", F.expr(f"concat(reasons, {refusal})"))
+        .withColumn("settled", F.expr(settled))
+        .where("NOT settled")
+        .select("file_id", "file_name", "numbers", "reasons")
+    )
 
 
-def _last_writes(log: DataFrame) -> DataFrame:
-    return (
+def _last_writes(log: DataFrame, records: DataFrame) -> DataFrame:
+    groups = (
         fact_groups(log, per=["file_id"])
         .groupBy(*GRAIN)
         .agg(
             *(F.max_by(measure, "file_id").alias(measure) for measure in MEASURES),
-            F.expr("min(file_id) AS first_new"),
-            F.expr("max(file_id) AS last_new"),
-            F.expr("count(*) AS new_loads"),
+            F.expr("min(file_id) AS first_file_id"),
+            F.expr("max(file_id) AS last_file_id"),
+            F.expr("count(*) AS loads"),
         )
     )
-
-
-def _with_history(writes: DataFrame, draft: Draft) -> DataFrame:
-    return lookup_in_large(writes, draft[FACT_SOURCES], FACT_KEY).selectExpr(
-        *GRAIN,
-        *FACT_KEY,
-        *MEASURES,
-        "(last_file_id > last_new) IS NOT TRUE AS is_newer",
-        "least(first_file_id, first_new) AS first_file_id",
-        "greatest(last_file_id, last_new) AS last_file_id",
-        "coalesce(loads, 0) + new_loads AS loads",
-    )
+    for end in ("first_file", "last_file"):
+        numbers = records.selectExpr(f"file_id AS {end}_id", f"numbers AS {end}")
+        groups = lookup(groups, numbers, [f"{end}_id"])
+    return groups

@@ -21,7 +21,7 @@ ACCUMULATED = "accumulated_usage"
 DAILY_FACT = "daily_usage"
 DAILY_GRAIN = ("event_day", "city", "province", "platform", "device_type")
 
-_PERIOD = ("year", "quarter")
+_PERIOD = {"year": "year", "quarter": "quarter"}
 
 
 def accumulate(warehouse: Warehouse, log: DataFrame) -> DataFrame:
@@ -45,10 +45,12 @@ def load_daily_fact(warehouse: Warehouse, log: DataFrame) -> DataFrame:
         offered = _claim_new_files(draft, DAILY_FACT, log)
         attempts = offered.where(f"{HAS_OUTCOME} AND {all_filled(VIEWER_KEY)}")
         counts = _as_daily_counts(attempts)
-        if DAILY_FACT in draft:
-            counts = counts.unionByName(draft[DAILY_FACT].where(_in_quarters_of(attempts)))
-        summed = counts.groupBy(*DAILY_GRAIN, *_PERIOD).agg(*outcome_sums())
-        draft.replace_partitions(DAILY_FACT, summed, _PERIOD)
+        draft.create(DAILY_FACT, counts.schema)
+
+        def add_to(stored: DataFrame) -> DataFrame:
+            return counts.unionByName(stored).groupBy(*DAILY_GRAIN, *_PERIOD).agg(*outcome_sums())
+
+        draft.rewrite_partitions(DAILY_FACT, _PERIOD, _counted_days(attempts), add_to)
     return warehouse.current()[DAILY_FACT]
 
 
@@ -67,10 +69,7 @@ def _as_daily_counts(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _in_quarters_of(attempts: DataFrame) -> str:
-    """A partition filter for the quarters that gain counts; the calendar has under 40,000."""
+def _counted_days(attempts: DataFrame) -> DataFrame:
+    """The days that gain counts. Only distinct date texts are parsed."""
     dates = attempts.where(is_city_and_province()).select("event_date").distinct()
-    days = with_calendar(dates).where("event_day IS NOT NULL")
-    period = "year * 10 + quarter"
-    touched = [str(row[0]) for row in days.selectExpr(period).distinct().collect()]
-    return f"{period} IN ({', '.join(touched)})" if touched else "false"
+    return with_calendar(dates).where("event_day IS NOT NULL")

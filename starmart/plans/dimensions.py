@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import any_too_long
+from starmart.operators.columns import union_all, union_labelled
 from starmart.operators.constraints import require_none
 from starmart.operators.dimensions import (
     first_rows,
@@ -21,10 +22,13 @@ from starmart.operators.dimensions import (
     new_rows_by_key,
     new_rows_by_value,
 )
-from starmart.operators.numbering import assign_surrogate_keys
+from starmart.operators.joins import without
+from starmart.operators.numbering import assign_surrogate_keys, number_rows
 from starmart.plans.staging import with_calendar, with_place
 from starmart.schema import DEVICE, DIMENSIONS, LOCATION, PLATFORM, TIME, Dimension
 from starmart.session import run_together
+from starmart.sources.database import Database
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Warehouse
 
 
@@ -55,6 +59,14 @@ def seen_days(log: DataFrame, order: Sequence[str]) -> DataFrame:
 
 _SEEN = {TIME: seen_days, LOCATION: seen_locations, PLATFORM: seen_platforms, DEVICE: seen_devices}
 
+# The log column that tells a dimension's members apart, and the one that gives their attribute.
+_SOURCES = {
+    TIME: ("event_date",),
+    LOCATION: ("locality",),
+    PLATFORM: ("platform", "success"),
+    DEVICE: ("device_type", "os"),
+}
+
 
 def load_dimension(
     draft: Draft, dimension: Dimension, log: DataFrame, order: Sequence[str] = ("seq",)
@@ -66,8 +78,43 @@ def load_dimension(
 
 
 def load_dimensions(draft: Draft, log: DataFrame, order: Sequence[str]) -> None:
-    """Load all four dimensions side by side; each reads only its own columns of the log."""
-    run_together(draft.spark, *(partial(load_dimension, draft, d, log, order) for d in DIMENSIONS))
+    """Load all four dimensions from one pass over the log, numbering their members in one sort."""
+    values = materialize(_distinct_values(log, order))
+    seen, stored = {}, {}
+    for dimension, columns in _SOURCES.items():
+        own = values.where(F.col("table") == dimension.table).selectExpr(
+            *(f"value_{place} AS {name}" for place, name in enumerate(columns)), *order
+        )
+        members = _SEEN[dimension](own, order)
+        seen[dimension.table] = members.select(*dimension.key, *dimension.attributes, *order)
+        stored[dimension.table] = draft[dimension.table].withColumnRenamed(dimension.id_column, "id")
+
+    known = union_labelled(stored, "table")
+    key = ["table", *(name for dimension in DIMENSIONS for name in dimension.key)]
+    new = number_rows(without(union_labelled(seen, "table"), known, key), ["table", *order], "place")
+    shifts = (
+        union_all([new.select("table", "place"), known.select("table", "id")])
+        .groupBy("table")
+        .agg(F.expr("coalesce(max(id), 0) + 1 - min(place) AS shift"))
+    )
+    shift_of = dict(shifts.where("shift IS NOT NULL").collect())
+
+    def append(dimension: Dimension) -> None:
+        ids = (F.col("place") + shift_of[dimension.table]).alias(dimension.id_column)
+        own = new.where(F.col("table") == dimension.table)
+        draft.append(dimension.table, own.select(ids, *dimension.key, *dimension.attributes))
+
+    run_together(draft.spark, *(partial(append, d) for d in DIMENSIONS if d.table in shift_of))
+
+
+def _distinct_values(log: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per ``table``, the distinct texts of its source columns, each with its first ``order``."""
+    parts = (
+        f"'{dimension.table}', {name}, string({attribute[0] if attribute else 'NULL'})"
+        for dimension, (name, *attribute) in _SOURCES.items()
+    )
+    stacked = f"stack({len(_SOURCES)}, {', '.join(parts)}) AS (table, value_0, value_1)"
+    return first_rows(log.selectExpr(stacked, *order), ["table", "value_0", "value_1"], (), order)
 
 
 def update_dimension(
@@ -87,12 +134,7 @@ def update_dimension(
     with warehouse.draft() as draft:
         stored = draft[table]
         columns = [name for name in data.columns if name not in (id_column, order)]
-        if match == "row":
-            fresh = new_rows(data, stored, columns, order)
-        elif match == "value":
-            fresh = new_rows_by_value(data, stored.drop(id_column), columns)
-        else:
-            raise ValueError(f"match must be 'row' or 'value', not {match!r}")
+        fresh = _fresh_rows(data, stored.drop(id_column), columns, match, order)
         numbered = assign_surrogate_keys(fresh, stored, id_column, [order] if order else columns)
         draft.append(table, numbered.select(id_column, *columns))
     return warehouse.current()[table]
@@ -114,6 +156,42 @@ def update_dimension_by_key(
         run_together(
             draft.spark,
             lambda: draft.append(table, unseen.where("reason IS NULL").drop("reason")),
-            lambda: draft.replace(f"{table}_quarantine", refused),
+            lambda: draft.append_unlisted(f"{table}_quarantine", refused),
         )
     return warehouse.current()[table]
+
+
+def update_database_dimension(
+    database: Database,
+    table: str,
+    data: DataFrame,
+    id_column: str = "id",
+    match: Literal["row", "value"] = "row",
+) -> DataFrame:
+    """``update_dimension`` for a database table that generates its ids. All rows are added or none.
+
+    Rows are compared in Spark, so text is exact whatever the database's collation.
+    """
+    columns = [name for name in data.columns if name != id_column]
+    stored = database.read(table, id_column).drop(id_column)
+    database.append(table, _fresh_rows(data, stored, columns, match).select(*columns))
+    return database.read(table, id_column)
+
+
+def update_database_dimension_by_key(
+    database: Database, table: str, data: DataFrame, id_column: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """``update_dimension_by_key`` for a database table: the whole table, and the refused rows."""
+    unseen = materialize(new_rows_by_key(data, database.read(table, id_column), id_column))
+    database.append(table, unseen.where("reason IS NULL").drop("reason"))
+    return database.read(table, id_column), unseen.where("reason IS NOT NULL")
+
+
+def _fresh_rows(
+    data: DataFrame, stored: DataFrame, columns: Sequence[str], match: str, order: str | None = None
+) -> DataFrame:
+    if match == "row":
+        return new_rows(data, stored, columns, order)
+    if match == "value":
+        return new_rows_by_value(data, stored, columns)
+    raise ValueError(f"match must be 'row' or 'value', not {match!r}")

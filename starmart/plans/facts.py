@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.measures import HAS_OUTCOME, outcome_counts
 from starmart.operators.joins import all_filled, lookup_key
-from starmart.operators.upsert import Upsert
 from starmart.plans.staging import only_placed, with_calendar, with_place
-from starmart.schema import DIMENSIONS, FACT_ID, FACT_KEY, GRAIN, MEASURES
+from starmart.schema import DIMENSIONS, FACT_KEY, GRAIN, MEASURES
 from starmart.sources.tables import Tables
 
-FACT_UPSERT = Upsert(FACT_ID, FACT_KEY, MEASURES)
-
 # The grain before the locality is split. A two-piece locality and its pair determine each other.
 RAW_GRAIN = ("device_type", "locality", "quarter", "platform")
 
@@ -37,14 +34,15 @@ def fact_groups(
     return groups if keep_failure_only else groups.where("successes > 0")
 
 
-def with_dimension_ids(rows: DataFrame, star: Tables) -> DataFrame:
+def with_dimension_ids(rows: DataFrame, star: Tables, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the four ids to rows that have the grain's values; null where no member matches.
 
     The time id is the smallest of the quarter. It stays the same as the dimension grows, so a later
     load of a group meets the fact that an earlier one stored.
     """
     for dimension in DIMENSIONS:
-        rows = lookup_key(rows, star[dimension.table], dimension.lookup, dimension.id_column)
+        members = star[dimension.table]
+        rows = lookup_key(rows, members, dimension.lookup, dimension.id_column, spread_by)
     return rows
 
 
@@ -63,4 +61,4 @@ def tag_attempts(log: DataFrame, star: Tables) -> DataFrame:
         "platform",
         "device_type",
     )
-    return with_dimension_ids(described, star).select("seq", *FACT_KEY)
+    return with_dimension_ids(described, star, ["seq"]).select("seq", *FACT_KEY)

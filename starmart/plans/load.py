@@ -7,17 +7,21 @@ published in one release, and loading the same files again changes no row and no
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.constraints import check_foreign_keys, check_unique, require_none
+from starmart.operators.constraints import check_all_unique, require_none
+from starmart.operators.joins import all_filled
 from starmart.plans.dimensions import load_dimensions
-from starmart.plans.facts import FACT_UPSERT, build_fact
-from starmart.plans.reconciliation import reconcile_totals
+from starmart.plans.fact_writes import upsert_fact
+from starmart.plans.facts import build_fact
+from starmart.plans.reconciliation import compare_totals
 from starmart.plans.reports import store_status_view
-from starmart.plans.staging import file_records
-from starmart.schema import DIMENSIONS, FACT, FACT_ID, FACT_KEY, GRAIN
+from starmart.plans.staging import file_records, loaded_rows
+from starmart.schema import DIMENSIONS, FACT_KEY, GRAIN, PRIMARY_KEYS, TIME
 from starmart.session import run_together
 from starmart.sources.csv_export import write_export
 from starmart.sources.csv_logs import CsvFormat, read_csv_logs
@@ -34,14 +38,17 @@ USAGE_EXPORT = "usage_export"
 class LoadOptions:
     """How a load runs.
 
-    A load that has a ``name`` and was stopped goes on after its dimensions when it is run again. A
-    ``strict`` one fails, and publishes nothing, if any file is rejected. ``keep_failure_only`` also
-    stores the groups that never connected.
+    A load that has a ``name`` and was stopped goes on after its dimensions when it is run again on
+    the same files, and starts over if they have changed. A ``strict`` one fails, and publishes
+    nothing, if any file is rejected. ``keep_failure_only`` also stores the groups that never
+    connected. With an ``export_folder``, a load that has been published exports its batch there.
     """
 
     name: str | None = None
     strict: bool = False
     keep_failure_only: bool = False
+    export_folder: str | None = None
+    export_headers: Mapping[str, str] | None = None
 
 
 def run_etl(
@@ -54,7 +61,7 @@ def run_etl(
     """Load all CSV logs under ``csv_folder`` into the warehouse, which is created if need be.
 
     Besides the star schema and its status view, the release holds ``last_load_files`` (each file's
-    status and reasons), ``last_load_totals`` and the CSV export ``usage_export``.
+    status and reasons), ``last_load_totals`` and a CSV export in its ``export_folder``.
     """
     with scratch_scope():
         source = read_csv_logs(spark, csv_folder, dialect)
@@ -70,59 +77,69 @@ def load_log(
     """Load ``source`` and publish the result; with ``account``, also its totals and CSV export."""
     with scratch_scope():
         draft = prepare_dimensions(warehouse, source, options)
-        log = _accepted_rows(draft, source)
+        log = loaded_rows(source, draft[LOAD_FILES])
         batch = materialize(build_fact(log, draft, options.keep_failure_only))
 
         def write_fact() -> None:
-            fact = draft.replace(FACT, FACT_UPSERT.merged(draft[FACT], batch, GRAIN))
+            upsert_fact(draft, batch, GRAIN)
             run_together(
                 draft.spark,
                 lambda: store_status_view(draft),
-                lambda: require_none({"fact id": check_unique(fact, [FACT_ID], primary=True)}),
+                lambda: require_none(_broken_keys(draft, batch)),
             )
 
-        jobs = [write_fact, lambda: require_none(_broken_keys(draft, batch))]
-        if account:
-            jobs.append(lambda: draft.replace(LOAD_TOTALS, reconcile_totals(log, batch)))
-            jobs.append(lambda: write_export(draft, USAGE_EXPORT, batch))
-        run_together(draft.spark, *jobs)
-        return draft.publish()
+        def write_account() -> None:
+            loaded = draft[LOAD_FILES].where("status = 'loaded'")
+            draft.replace(LOAD_TOTALS, compare_totals(loaded, batch))
+            draft.notes[USAGE_EXPORT] = draft.new_folder(USAGE_EXPORT)
+            write_export(batch, export_folder(draft), options.export_headers)
+
+        run_together(draft.spark, write_fact, *([write_account] if account else []))
+        release = draft.publish()
+        if options.export_folder:
+            write_export(batch, options.export_folder, options.export_headers)
+        return release
+
+
+def export_folder(release: Release) -> str:
+    """The folder, inside the warehouse, with the export of the release's last ``run_etl``."""
+    return release.warehouse.root / release.notes[USAGE_EXPORT]
 
 
 def prepare_dimensions(warehouse: Warehouse, source: LogFiles, options: LoadOptions) -> Draft:
-    """The first half of a load: check the files and extend the dimensions, publishing nothing."""
-    draft = warehouse.draft(options.name)
-    resumed = draft.changed
-    if not resumed:
-        draft.create_star_schema()
-        draft.replace(LOAD_FILES, file_records(source))
+    """The first half of a load: check the files and extend the dimensions, publishing nothing.
+
+    The files are always checked. Saved work is labelled with a digest of their records, so it is
+    taken up only for the very same files.
+    """
+    draft = warehouse.draft()
+    draft.create_star_schema()
+    records = draft.replace(LOAD_FILES, file_records(source))
     if options.strict:
-        require_none({"rejected file": _rejected_files(draft)})
-    if not resumed:
-        load_dimensions(draft, _accepted_rows(draft, source), source.order)
-        if options.name:
-            draft.save(options.name)
+        require_none({"rejected file": records.where("status = 'rejected'")})
+    label = options.name and f"{options.name}-{_digest(records)}"
+    if label and (saved := warehouse.saved_draft(label)):
+        return saved
+    load_dimensions(draft, loaded_rows(source, records), source.order)
+    if label:
+        draft.save(label)
     return draft
 
 
-def _rejected_files(draft: Draft) -> DataFrame:
-    return draft[LOAD_FILES].where("status = 'rejected'")
-
-
-def _accepted_rows(draft: Draft, source: LogFiles) -> DataFrame:
-    return source.rows.join(_rejected_files(draft), "file_id", "left_anti")
+def _digest(records: DataFrame) -> str:
+    return records.select(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0] or "0"
 
 
 def _broken_keys(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
-    """Checks of what this load brings. Repeats that earlier loads left must not block it."""
-    members = {dimension.id_column: draft[dimension.table] for dimension in DIMENSIONS}
-    # A day stored without its quarter is never repaired by a load, so a time id may be missing.
-    unresolved = check_foreign_keys(batch, members, GRAIN).where(
-        "id_column != 'time_id' OR problem = 'orphan'"
-    )
-    checks = {"fact key": check_unique(batch, FACT_KEY), "foreign key": unresolved}
-    for dimension in DIMENSIONS:
-        table, id_column = dimension.table, dimension.id_column
-        checks[f"{table} id"] = check_unique(members[id_column], [id_column], primary=True)
-        checks[f"{table} key"] = check_unique(draft.added(table), dimension.key)
-    return checks
+    """Checks of what this load brings. Repeats that earlier loads left must not block it.
+
+    The batch's ids were read from the dimensions, so only a missing one can break a foreign key. A
+    day stored without its quarter is never repaired by a load, so a time id may be missing.
+    """
+    ids = {f"{table} id": draft[table].select(key) for table, key in PRIMARY_KEYS.items()}
+    members = {d.table: draft.added(d.table).select(*d.key) for d in DIMENSIONS}
+    required = [name for name in FACT_KEY if name != TIME.id_column]
+    return {
+        "unique key": check_all_unique({**ids, **members, "batch": batch.select(*FACT_KEY)}, ids),
+        "foreign key": batch.where(f"NOT ({all_filled(required)})"),
+    }

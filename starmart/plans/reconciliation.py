@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import FAILED, HAS_OUTCOME, SUCCEEDED, outcome_counts, outcome_sums
 from starmart.functions.text import has_extra_pieces
-from starmart.operators.columns import union_all
+from starmart.operators.columns import union_all, union_labelled
 from starmart.operators.dimensions import first_rows
-from starmart.operators.joins import all_filled, lookup
+from starmart.operators.joins import all_filled, join_balanced, lookup
 from starmart.operators.ranking import sum_by
 from starmart.plans.facts import RAW_GRAIN, fact_groups
 from starmart.plans.reports import join_dimensions
 from starmart.plans.staging import with_calendar
 from starmart.schema import DEVICE, FACT, GRAIN, MEASURES
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
 
@@ -25,12 +26,13 @@ def grand_totals(log: DataFrame) -> DataFrame:
 
 def reconcile_totals(log: DataFrame, batch: DataFrame) -> DataFrame:
     """One row: each count in the ``source`` log, in its fact ``batch``, and ``lost`` between."""
-    sides = union_all(
-        [
-            grand_totals(log).selectExpr("'source' AS side", *MEASURES),
-            batch.selectExpr("'batch' AS side", *MEASURES),
-        ]
-    )
+    return compare_totals(grand_totals(log), batch)
+
+
+def compare_totals(source_counts: DataFrame, batch: DataFrame) -> DataFrame:
+    """``reconcile_totals`` for a log whose ``successes`` and ``failures`` are counted already."""
+    counts = {"source": source_counts.select(*MEASURES), "batch": batch.select(*MEASURES)}
+    sides = union_labelled(counts, "side")
     columns = []
     for measure in MEASURES:
         source, kept = (
@@ -48,7 +50,8 @@ def reconcile_totals(log: DataFrame, batch: DataFrame) -> DataFrame:
 def reconcile_by_cause(log: DataFrame) -> DataFrame:
     """Per file, its rows by the first ``cause`` that keeps them out of the batch, or "counted".
 
-    Only a failure's fate depends on other rows, so only failures are joined to their groups.
+    The log is read once, into counts per file, cause and group. Only a failure's fate depends on
+    other rows, so only the counts of failures are joined to their groups.
     """
     own_cause = (
         F.when(F.expr("event_day IS NULL"), "bad_date")
@@ -58,15 +61,19 @@ def reconcile_by_cause(log: DataFrame) -> DataFrame:
         .when(F.expr(FAILED), "failure_only")
         .otherwise("odd_flag")
     )
-    rows = with_calendar(log).withColumn("cause", own_cause)
-    connected = rows.where(SUCCEEDED).select(*RAW_GRAIN, F.lit(True).alias("connected")).distinct()
-    failures = lookup(rows.where(FAILED), connected, RAW_GRAIN).withColumn(
-        "cause", F.expr("IF(cause = 'failure_only' AND connected, 'counted', cause)")
+    counts = materialize(
+        with_calendar(log)
+        .groupBy("file_id", own_cause.alias("cause"), *RAW_GRAIN)
+        .agg(F.expr("count(*) AS row_count"), *outcome_counts())
+    )
+    connected = counts.where("cause = 'counted'").selectExpr(*RAW_GRAIN, "cause AS fate").distinct()
+    failures = join_balanced(
+        counts.where("cause = 'failure_only'"), connected, RAW_GRAIN, "left", spread_by=["file_id"]
     )
     return (
-        union_all([failures, rows.where(f"({FAILED}) IS NOT TRUE")])
-        .groupBy("file_id", "cause")
-        .agg(F.expr("count(*) AS row_count"), *outcome_counts())
+        union_all([failures, counts.where("cause != 'failure_only'")])
+        .groupBy("file_id", F.coalesce("fate", "cause").alias("cause"))
+        .agg(F.expr("sum(row_count) AS row_count"), *outcome_sums())
     )
 
 

@@ -9,9 +9,17 @@ from starmart.functions.measures import outcome_sums
 from starmart.functions.text import plain_spelling
 from starmart.operators.components import connected_components
 from starmart.operators.constraints import check_unique, require_none
-from starmart.operators.joins import all_filled, join_null_safe, lookup, lookup_key, without
+from starmart.operators.joins import (
+    all_filled,
+    join_balanced,
+    join_null_safe,
+    lookup,
+    lookup_key,
+    without,
+)
 from starmart.operators.upsert import alone_unless_filled
-from starmart.schema import FACT, FACT_ID, FACT_KEY, LOCATION, MEASURES, TIME
+from starmart.plans.fact_writes import HISTORY_AGGREGATES
+from starmart.schema import FACT, FACT_ID, FACT_KEY, LOCATION, LOCATION_ARRIVALS, MEASURES, TIME
 from starmart.session import run_together
 from starmart.sources.scratch import checkpoint, materialize
 from starmart.sources.warehouse import Warehouse
@@ -19,11 +27,14 @@ from starmart.sources.warehouse import Warehouse
 
 def merge_equal_keys(facts: DataFrame) -> DataFrame:
     """Sum facts with the same four ids into the one with the smallest id; count ``merged_rows``."""
-    return (
-        facts.groupBy(*FACT_KEY, alone_unless_filled(FACT_KEY, FACT_ID))
-        .agg(F.min(FACT_ID).alias(FACT_ID), *outcome_sums(), F.expr("count(*) AS merged_rows"))
-        .select(FACT_ID, *FACT_KEY, *MEASURES, "merged_rows")
+    history = [name for name in HISTORY_AGGREGATES if name in facts.columns]
+    merged = facts.groupBy(*FACT_KEY, alone_unless_filled(FACT_KEY, FACT_ID)).agg(
+        F.min(FACT_ID).alias(FACT_ID),
+        *outcome_sums(),
+        *(F.expr(f"{HISTORY_AGGREGATES[name]}({name}) AS {name}") for name in history),
+        F.expr("count(*) AS merged_rows"),
     )
+    return merged.select(FACT_ID, *FACT_KEY, *MEASURES, *history, "merged_rows")
 
 
 def compact_fact(warehouse: Warehouse) -> DataFrame:
@@ -46,6 +57,14 @@ def compact_fact(warehouse: Warehouse) -> DataFrame:
     return compacted
 
 
+def gather_appended(warehouse: Warehouse) -> None:
+    """Rewrite as one folder each table to which jobs have appended several."""
+    with warehouse.draft() as draft:
+        for name, table in draft.base.tables.items():
+            if len(table.folders) > 1 and not table.layout:
+                draft.replace(name, draft[name])
+
+
 def merge_location_spellings(warehouse: Warehouse) -> DataFrame:
     """Merge locations that differ only in case, accents or outer spaces into their smallest id.
 
@@ -63,6 +82,9 @@ def merge_location_spellings(warehouse: Warehouse) -> DataFrame:
             lambda: draft.replace(LOCATION.table, without(locations, moves, ["location_id"])),
             lambda: draft.replace(FACT, merge_equal_keys(moved).drop("merged_rows")),
         )
+        if LOCATION_ARRIVALS in draft:
+            surviving = without(draft[LOCATION_ARRIVALS], moves, ["location_id"])
+            draft.replace(LOCATION_ARRIVALS, surviving)
     uses = fact.groupBy("location_id").agg(F.expr("count(*) AS facts_moved"))
     members = locations.join(moves.join(uses, "location_id", "left"), "location_id", "left")
     outcomes = members.selectExpr(
@@ -82,7 +104,7 @@ def fill_missing_province(log: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.count_distinct("province").alias("candidates"), F.min("province").alias("only"))
     )
     bare = log.where("NOT contains(locality, ', ')").selectExpr("seq", "locality AS city")
-    return lookup(bare, provinces, ["city"]).selectExpr(
+    return join_balanced(bare, provinces, ["city"], "left", spread_by=["seq"]).selectExpr(
         "seq",
         "city",
         "coalesce(candidates, 0) AS candidates",

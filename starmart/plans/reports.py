@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import outcome_sums, total_attempts, update_status
 from starmart.operators.columns import union_labelled
 from starmart.operators.dimensions import first_rows
-from starmart.operators.joins import join_null_safe, lookup
+from starmart.operators.joins import join_balanced, join_null_safe, lookup, within
 from starmart.operators.ranking import order_by, rank_few, sum_by, top_k
 from starmart.plans.facts import fact_groups
 from starmart.schema import (
@@ -18,7 +18,9 @@ from starmart.schema import (
     DIMENSIONS,
     FACT,
     FACT_ID,
+    FACT_KEY,
     GRAIN,
+    LOCATION,
     MEASURES,
     STAR_TABLES,
     STATUS_VIEW,
@@ -36,9 +38,14 @@ TOP_PLATFORMS = 5
 def join_dimensions(
     facts: DataFrame, star: Tables, dimensions: Sequence[Dimension] = DIMENSIONS, how: str = "inner"
 ) -> DataFrame:
-    """Add the members' columns to ``facts``. A null or unknown id drops the fact, unless "left"."""
+    """Add the members' columns to ``facts``. A null or unknown id drops the fact, unless "left".
+
+    Where a dimension is too large to broadcast, a busy member's facts are spread by their other ids.
+    """
+    ids = [name for name in FACT_KEY if name in facts.columns]
     for dimension in dimensions:
-        facts = facts.join(star[dimension.table], dimension.id_column, how)
+        members = star[dimension.table]
+        facts = join_balanced(facts, members, [dimension.id_column], how, spread_by=ids)
     return facts
 
 
@@ -76,8 +83,14 @@ def refresh_status_view(draft: Draft, changed_keys: DataFrame) -> DataFrame:
     are new or differ, with ``is_new``, ``old_total`` and ``old_status``.
     """
     before = status_view(draft.base)
-    groups = materialize(join_dimensions(changed_keys, draft).select(*VIEW_KEY).distinct())
-    facts = join_null_safe(join_dimensions(draft[FACT], draft), groups, VIEW_KEY, "left_semi")
+    keys = materialize(changed_keys.distinct())
+    groups = materialize(join_dimensions(keys, draft).select(*VIEW_KEY).distinct())
+    # Members with equal names share a group, so the places are found again by name.
+    places = materialize(within(draft[LOCATION.table], groups, LOCATION.key))
+    members = {dimension.table: draft[dimension.table] for dimension in DIMENSIONS}
+    places_first = sorted(DIMENSIONS, key=lambda dimension: dimension != LOCATION)
+    nearby = join_dimensions(draft[FACT], members | {LOCATION.table: places}, places_first)
+    facts = join_null_safe(nearby, groups, VIEW_KEY, "left_semi")
     fresh = materialize(_status_per_group(facts))
     unaffected = join_null_safe(before, groups, VIEW_KEY, "left_anti")
     draft.materialize_view(STATUS_VIEW, unaffected.unionByName(fresh), STAR_TABLES)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import text
 from starmart.functions.dates import calendar_parts, parse_date
-from starmart.functions.measures import failure_flag
+from starmart.functions.measures import failure_flag, outcome_counts
 from starmart.operators.columns import with_computed
 from starmart.operators.constraints import reasons
 from starmart.operators.joins import within, without
+from starmart.schema import ATTEMPT_COLUMNS, MEASURES
 from starmart.session import run_together
 from starmart.sources.tables import LogFiles
 from starmart.sources.warehouse import Warehouse
@@ -78,51 +79,71 @@ def stage(log: DataFrame) -> DataFrame:
 
 
 def stage_with_quarantine(warehouse: Warehouse, log: DataFrame) -> DataFrame:
-    """Store the log's faulty rows as ``log_quarantine`` and return the others, staged."""
+    """Add the log's faulty rows to ``log_quarantine`` and return the others, staged."""
     with warehouse.draft() as draft:
-        draft.replace(QUARANTINE, faulty_rows(log))
+        draft.append_unlisted(QUARANTINE, faulty_rows(log))
     return stage(log)
 
 
-def file_verdicts(log: DataFrame) -> DataFrame:
-    """Per file, its rows, its faults by kind and whether it is ``accepted``: free of any."""
+def file_verdicts(log: DataFrame, *more: Column) -> DataFrame:
+    """Per file: its rows, its faults by kind, any ``more`` aggregates, and if it is ``accepted``."""
     counted = with_faults(log).groupBy("file_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(bad_date) AS bad_dates"),
         F.expr("count_if(bad_locality) AS bad_localities"),
         F.expr("count_if(long_text) AS long_texts"),
+        *more,
     )
     return counted.withColumn("accepted", F.expr("bad_dates + bad_localities + long_texts = 0"))
 
 
 def file_records(source: LogFiles) -> DataFrame:
-    """``file_id``, ``file_name``, ``reasons`` and ``status``, "loaded" or "rejected", per file."""
+    """One row per file, from one pass over the rows.
+
+    It has the columns of ``LogFiles.files``, the ``status`` "loaded" or "rejected", the file's
+    ``successes`` and ``failures``, and a ``digest`` that changes with its rows.
+    """
     faults = {
         "bad_date": "bad_dates > 0",
         "bad_locality": "bad_localities > 0",
         "long_text": "long_texts > 0",
     }
-    checked = file_verdicts(source.rows).select("file_id", reasons(faults))
+    # A hash passes over nulls, so each value is hashed by itself first to keep its place.
+    digest = F.bit_xor(F.xxhash64(*source.order, *map(F.xxhash64, ATTEMPT_COLUMNS)))
+    checked = file_verdicts(source.rows, *outcome_counts(), digest.alias("digest")).select(
+        "file_id", reasons(faults).alias("faults"), *MEASURES, "digest"
+    )
     if source.files is None:
-        files = checked.selectExpr("file_id", "string(NULL) AS file_name", "reasons")
+        named = ["string(NULL) AS file_name", "array(file_id) AS numbers", "faults AS reasons"]
     else:
-        both = source.files.join(checked.toDF("file_id", "faults"), "file_id", "left")
-        files = both.selectExpr("file_id", "file_name", "coalesce(faults, reasons) AS reasons")
-    return files.withColumn("status", F.expr("IF(array_size(reasons) = 0, 'loaded', 'rejected')"))
+        checked = source.files.join(checked, "file_id", "left")
+        named = ["file_name", "numbers", "coalesce(faults, reasons) AS reasons"]
+    return with_file_status(checked.selectExpr("file_id", *named, *MEASURES, "digest"))
+
+
+def with_file_status(files: DataFrame) -> DataFrame:
+    """Set ``status`` by whether there are ``reasons`` to reject a file."""
+    return files.withColumn("status", F.expr("IF(size(reasons) = 0, 'loaded', 'rejected')"))
+
+
+def loaded_rows(source: LogFiles, records: DataFrame) -> DataFrame:
+    """The rows of the files that ``records`` has as loaded, and of no file that it lacks."""
+    return source.rows.join(records.where("status = 'loaded'"), "file_id", "left_semi")
 
 
 def validate_files(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Store and return the ``file_verdicts``.
 
-    With them are published ``log_quarantine``, the faulty rows, and ``accepted_log``, all rows of
-    the accepted files.
+    With them are published ``log_quarantine``, which gains the faulty rows, and ``accepted_log``,
+    all rows of the accepted files.
     """
     with warehouse.draft() as draft:
         verdicts = draft.replace(VERDICTS, file_verdicts(log))
         rejected = verdicts.where("NOT accepted")
+        faulty = faulty_rows(within(log, rejected, ["file_id"]))
         run_together(
             draft.spark,
-            lambda: draft.replace(QUARANTINE, faulty_rows(within(log, rejected, ["file_id"]))),
+            lambda: draft.append_unlisted(QUARANTINE, faulty),
             lambda: draft.replace(ACCEPTED_LOG, without(log, rejected, ["file_id"])),
         )
     return verdicts

@@ -78,7 +78,7 @@ FROM (SELECT * REPLACE (if(bad_locality, NULL, city) AS city) FROM parsed) g
 def lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the location feed with the id of its stored pair, null on a miss."""
     feed, stored = read(spark, data_dir, "location_feed"), read(spark, data_dir, LOCATION.table)
-    return joins.lookup_key(feed, stored, LOCATION.lookup, LOCATION.id_column)
+    return joins.lookup_key(feed, stored, LOCATION.lookup, LOCATION.id_column, ["seq"])
 
 
 LOOKUP_KEY_SQL = """

@@ -97,7 +97,9 @@ RESTART_STOPPED_LOAD_SQL = f"WITH {sql.LOG}, {_loaded_sql('true')} SELECT * FROM
 def load_files_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each log file as a load of its own; every group with the files that wrote it."""
     source = LogFiles(read_log(spark, data_dir))
-    return backlog.loaded_groups(backlog.load_backlog(empty_warehouse(spark), source))
+    groups = backlog.loaded_groups(backlog.load_backlog(empty_warehouse(spark), source))
+    files = ["first_file[0] AS first_file_id", "last_file[0] AS last_file_id", "loads"]
+    return groups.selectExpr(*GRAIN, *MEASURES, *files)
 
 
 LOAD_FILES_IN_ORDER_SQL = f"""

@@ -23,7 +23,7 @@ def stream_csv_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read(spark, data_dir, "csv_lines")
     replay_files(lines, partial(loads.watch_csv_folder, target), restart=True)
     groups = loaded_groups(target.warehouse.current())
-    return groups.selectExpr(*GRAIN, "last_file_id AS file_id", *MEASURES)
+    return groups.selectExpr(*GRAIN, "last_file[0] AS file_id", *MEASURES)
 
 
 STREAM_CSV_LOADS_SQL = f"""
@@ -57,7 +57,7 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     was_stored = F.col(FACT_ID) <= greatest_id(target.warehouse.current()[FACT], FACT_ID)
     counts = read(spark, data_dir, "usage_batches")
     replay_rows(counts, partial(loads.upsert_counts, target), restart=True)
-    return loads.versioned_facts(target.warehouse.current()).select(
+    return target.warehouse.current()[FACT].select(
         F.when(was_stored, F.col(FACT_ID)).alias("stored_usage_id"),
         *FACT_KEY,
         *MEASURES,
@@ -145,10 +145,10 @@ WHERE platform IS NOT NULL AND success IN (0, 1) AND NOT bad_date GROUP BY ALL
 
 
 def stream_retry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of retries in the stream, and whether each ended in a connection."""
+    """Bursts of retries in the stream, kept by week, and whether each ended in a connection."""
     target = StreamTarget(empty_warehouse(spark))
     attempts = read_log(spark, data_dir).drop("file_id", "event_date", "os")
-    replay_rows(attempts, partial(sessions.track_sessions, target))
+    replay_rows(attempts, partial(sessions.track_sessions, target, period_days=7))
     return sessions.retry_bursts(target.warehouse.current())
 
 

@@ -70,7 +70,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     A small table leaves most of a cluster idle while it is written, so loads write their tables
     side by side. If a job fails, the others finish first and then its error is raised.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]

@@ -1,17 +1,20 @@
 """CSV exports that read back exactly as they were written.
 
-An export goes to a new subfolder and takes the place of the previous one when its release is
-published, so a reader never meets a half-written or a mixed export.
+The library deletes nothing under a folder that it is given. A new export takes the place of the
+earlier ones by its name instead: they are the subfolders ``export-0000000001`` and so on, and the
+current one is the last by name that holds a ``_SUCCESS`` file. Any reader can find it that way, and
+never meets a half-written or a mixed export.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.sources.warehouse import Draft, Release
+from starmart.sources.files import Folder
 
 # Quotes are doubled and nothing is trimmed. A null is an empty field; an empty text is "".
 _FORMAT = {
@@ -23,26 +26,38 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_PREFIX = "export-"
+_EXPORTS = _PREFIX + "[0-9]" * 10
+_COMPLETE = "_SUCCESS"
 
 
-def write_export(draft: Draft, name: str, rows: DataFrame) -> None:
-    """Write ``rows`` as the export ``name``: a folder of CSV files, each with a header."""
-    folder = draft.new_folder(name)
-    rows.write.csv(draft.warehouse.root / folder, **_FORMAT)
-    draft.notes[f"export:{name}"] = {"folder": folder, "schema": rows.schema.jsonValue()}
+def write_export(rows: DataFrame, folder: str, headers: Mapping[str, str] | None = None) -> str:
+    """Make ``rows`` the current export in ``folder`` and return where its CSV files are.
 
+    Each file has a header line, in which ``headers`` may rename columns.
+    """
+    exports = Folder(rows.sparkSession, folder)
+    last = max((int(name.removeprefix(_PREFIX)) for name in exports.glob(_EXPORTS)), default=0)
+    name = f"{_PREFIX}{last + 1:010d}"
+    rows.withColumnsRenamed(dict(headers or {})).write.csv(exports / name, **_FORMAT)
+    if not exports.exists(f"{name}/{_COMPLETE}"):
+        exports.write_new_text(f"{name}/{_COMPLETE}", "")
+    return exports / name
 
-def export_location(release: Release, name: str) -> str:
-    """The folder that holds the release's export ``name``."""
-    return release.warehouse.root / release.notes[f"export:{name}"]["folder"]
 
+def current_export(spark: SparkSession, folder: str) -> str:
+    """Where the files of the current export in ``folder`` are."""
+    exports = Folder(spark, folder)
+    if not (complete := exports.glob(f"{_EXPORTS}/{_COMPLETE}")):
+        raise FileNotFoundError(f"there is no export in {folder}")
+    return exports / complete[-1].removesuffix(f"/{_COMPLETE}")
 
-def read_export(release: Release, name: str) -> DataFrame:
-    """The rows of the export ``name``, with the types that they were written with."""
-    schema = StructType.fromJson(release.notes[f"export:{name}"]["schema"])
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the current export in ``folder``. Columns are matched by place."""
     # Spark reads an empty field as its null marker. With the default marker, "" is null as well.
-    return release.spark.read.csv(
-        export_location(release, name),
+    return spark.read.csv(
+        current_export(spark, folder),
         schema,
         nullValue=uuid4().hex,
         multiLine=True,

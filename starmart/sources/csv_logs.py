@@ -1,12 +1,13 @@
 """Reading a folder of CSV connection logs whose files differ in their columns.
 
 Spark's CSV source binds all files to one column order and passes over unclosed quotes, so the files
-are read as lines. One pass finds each file's header, a second cuts the lines into fields. Large
-files are split over many tasks in both.
+are read as lines, once, and cut into fields. A large file is split over many tasks. Which field is
+which column is settled afterwards, from one row per split.
 
-A file's id is made of the digits in its name: ``log-2024-01-05.csv`` is file 20240105. A file too
-large to write in one go may come as a folder ``file_id=<id>`` of pieces that continue each other in
-name order. Spark passes over files of no bytes and those whose names begin with ``_`` or ``.``.
+Files are ordered by the numbers in their names, compared one by one, and then by name:
+``log-2024-1-15.csv`` comes before ``log-2024-2-1.csv``, and names without a number come last. A file
+too large to write in one go may come as a folder ``file_id=<id>`` of pieces that continue each other
+in name order.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starmart.functions import csv_fields
+from starmart.operators.columns import union_all, with_computed
 from starmart.operators.constraints import reasons
 from starmart.operators.joins import broadcast_if_few
 from starmart.operators.numbering import number_rows
 from starmart.schema import ATTEMPT_COLUMNS
+from starmart.sources.files import Folder
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import LogFiles
 
@@ -36,9 +40,8 @@ HEADERS = {
     "os": "Sistema Operativo",
 }
 
-# What one task reads of one piece of a file.
-_SPLIT = ["file_id", "piece_no", "block_start"]
-_NOT_BLANK = "ltrim(line) != ''"
+_PIECE = r"(/file_id=(-?\d+))/[^/]+$"
+_MARKERS = ("_SUCCESS",)
 
 
 @dataclass(frozen=True)
@@ -49,15 +52,9 @@ class CsvFormat:
     missing_tokens: Sequence[str] = csv_fields.MISSING_TOKENS
 
 
-def read_csv_logs(
-    spark: SparkSession, folder: str, dialect: CsvFormat = CsvFormat(), number_by_name: bool = True
-) -> LogFiles:
-    """The rows of all well-formed files under ``folder``, and what is wrong with the others.
-
-    Unless every file has an id of its own in its name, all are numbered in name order. A job that
-    remembers files by id turns ``number_by_name`` off, and such files are then refused.
-    """
-    return parse_lines(file_lines(spark.read, folder), dialect, number_by_name)
+def read_csv_logs(spark: SparkSession, folder: str, dialect: CsvFormat = CsvFormat()) -> LogFiles:
+    """The rows of all well-formed files under ``folder``, and what is wrong with the others."""
+    return parse_lines(file_lines(spark.read, folder), folder, dialect)
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -69,138 +66,150 @@ def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def parse_lines(
-    lines: DataFrame, dialect: CsvFormat = CsvFormat(), number_by_name: bool = False
-) -> LogFiles:
+def parse_lines(lines: DataFrame, folder: str, dialect: CsvFormat = CsvFormat()) -> LogFiles:
     """Turn the ``file_lines`` of whole files into typed rows, numbered by ``record_no``.
 
-    A malformed file gives no rows. Its reasons are among ``missing_columns``, ``too_many_fields``,
-    ``unclosed_quote`` and, unless ``number_by_name`` is set, ``no_file_id``.
-    """
-    pieces = materialize(_pieces(lines, dialect))
-    piece_count, unidentified = pieces.selectExpr("count(*)", "count_if(file_id IS NULL)").first()
-    if unidentified and number_by_name:
-        ids = number_rows(pieces.select("file_name").distinct(), ["file_name"], "file_id")
-        pieces = materialize(pieces.drop("file_id").join(ids, "file_name"))
-
-    readable = pieces.where("has_columns AND file_id IS NOT NULL")
-    cells = materialize(_cells(lines, broadcast_if_few(readable, piece_count), dialect))
-    splits = materialize(_splits(cells))
+    A malformed file gives no rows. Its reasons are among ``not_utf8``, ``missing_columns``,
+    ``too_many_fields`` and ``unclosed_quote``. The files in ``folder`` that Spark does not read are
+    listed too, as ``empty_file`` or, for a leading ``_`` or ``.``, as ``hidden_name``.
 
-    sound = splits.where("NOT too_many_fields AND NOT unclosed_quote").select(*_SPLIT, "shift")
+    ``file_id`` is the number in a file's name if each well-formed file has just one, of its own.
+    Otherwise it is the file's place among them. The order is the same either way.
+    """
+    cells = materialize(_cells(lines, dialect))
+    splits = materialize(_splits(cells, _unread_files(lines.sparkSession, folder), dialect))
+    sound = "size(reasons) = 0"
+    count, unnumbered = splits.where(sound).selectExpr("count(*)", "any(file_id IS NULL)").first()
+    if unnumbered:
+        names = splits.where(f"opens_file AND {sound}").select("file_name", "numbers")
+        places = number_rows(names, [F.asc_nulls_last("numbers"), "file_name"], "file_id")
+        splits = materialize(splits.drop("file_id").join(places.drop("numbers"), "file_name", "left"))
+
+    keys = splits.where(sound).select("split", "file_id", "shift", *(f"{n}_at" for n in HEADERS))
+    picked = (
+        cells.join(broadcast_if_few(keys, count), "split")
+        .where("slot + shift > 0")
+        .selectExpr(
+            "file_id",
+            "slot + shift AS record_no",
+            *(f"get(fields, {name}_at - 1) AS {name}" for name in HEADERS),
+        )
+    )
     rows = (
-        cells.join(broadcast_if_few(sound, splits.count()), _SPLIT)
-        .selectExpr("file_id", "slot + shift AS record_no", *ATTEMPT_COLUMNS)
-        .where("record_no > 0")
+        picked.withColumns({name: csv_fields.unquoted(F.col(name)) for name in HEADERS})
+        .withColumns({n: csv_fields.null_if_missing(n, dialect.missing_tokens) for n in HEADERS})
+        .withColumn("success", csv_fields.whole_number("success"))
     )
-    return LogFiles(rows, ("file_id", "record_no"), _files(pieces, splits))
+    return LogFiles(
+        with_computed(rows, **{name: F.col(name) for name in ATTEMPT_COLUMNS}),
+        ("file_id", "record_no"),
+        splits.where("opens_file").select("file_id", "file_name", "numbers", "reasons"),
+    )
+
 
+def _cells(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
+    """The raw ``fields`` and the faults of each line, headers included.
 
-def _openings(lines: DataFrame) -> DataFrame:
-    """One row per path with its ``opening``, the first line that is not blank, if it has one."""
-    # Only a line that could be a header keeps its text, so all others collapse to one per split.
-    possible_header = F.when(F.col("line").contains(HEADERS["event_date"]), F.col("line"))
-    first_line = "min(struct(block_start, slot, line)) FILTER (WHERE slot IS NOT NULL)"
+    ``slot`` counts up by one from line to line within a split, from an arbitrary start, and is null
+    for blank lines. Only a line that could be a header keeps its text, as ``heading``.
+    """
     return (
-        lines.withColumn("slot", F.monotonically_increasing_id())
-        .groupBy("path", "block_start", possible_header.alias("line"))
-        .agg(F.expr(f"min(slot) FILTER (WHERE {_NOT_BLANK}) AS slot"))
-        .groupBy("path")
-        .agg(F.expr(f"{first_line} AS opening"))
+        lines.withColumn("slot", F.expr("IF(ltrim(line) = '', NULL, monotonically_increasing_id())"))
+        .withColumn("fields", csv_fields.raw_fields("line", dialect.separator))
+        .withColumns(
+            {
+                "split": F.xxhash64("path", "block_start"),
+                "heading": F.when(F.col("line").contains(HEADERS["event_date"]), F.col("line")),
+                "width": F.array_size("fields"),
+                "unclosed": csv_fields.has_unclosed_quote("line", "fields", dialect.separator),
+                "garbled": ~F.is_valid_utf8("line"),
+            }
+        )
+        .drop("line")
     )
 
 
+def _unread_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` of each file that Spark passes over, and why it is ``unread``."""
+    folder, found = Folder(spark, location), {}
+    for name, size in folder.file_sizes().items():
+        parts = name.split("/")
+        hidden = any(part[0] == "." or part[0] == "_" and "=" not in part for part in parts)
+        if (hidden or not size) and parts[-1] not in _MARKERS:
+            found[folder / name] = "hidden_name" if hidden else "empty_file"
+    columns = {"path": list(found), "unread": list(found.values())}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+
+
 def _with_file_identity(paths: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``file_id``, which is null unless the name has a number of its own."""
-    piece = r"(/file_id=(-?\d+))/[^/]+$"
-    # Paths are URL-encoded, and neither %20 nor an extension like .bz2 is part of the number.
-    name_digits = F.regexp_replace(F.substring_index("path", "/", -1), r"%..|\.[a-z]\w*|\D", "")
-    digits = F.when(F.col("path").rlike(piece), F.regexp_extract("path", piece, 2))
-    named = paths.withColumns(
-        {
-            "file_name": F.regexp_replace("path", piece, "$1"),
-            "file_id": digits.otherwise(name_digits).try_cast("bigint"),
-        }
-    )
-    same_id = "OVER (PARTITION BY coalesce(string(file_id), file_name))"
-    unshared = f"min(file_name) {same_id} = max(file_name) {same_id}"
-    return named.withColumn("file_id", F.expr(f"IF({unshared}, file_id, NULL)"))
-
-
-def _pieces(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
-    """One row per path: the file that it belongs to and where that file has each column."""
-    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), "path")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = F.first("opening", ignorenulls=True).over(whole_file)
-    headed = _with_file_identity(_openings(lines)).withColumns(
-        {
-            "piece_no": F.row_number().over(in_file),
-            "header": F.regexp_replace(opening["line"], "^\ufeff", ""),
-        }
-    )
-    names = F.transform(csv_fields.raw_fields("header", dialect.separator), csv_fields.unquoted)
-    places = {name: f"int(array_position(names, '{header}'))" for name, header in HEADERS.items()}
-    return headed.withColumn("names", names).selectExpr(
-        "path",
-        "file_name",
-        "file_id",
-        "piece_no",
-        "array_size(names) AS width",
-        f"(least({', '.join(places.values())}) > 0) IS TRUE AS has_columns",
-        *(f"{place} AS {name}_at" for name, place in places.items()),
+    """Add ``file_name`` and the ``numbers`` in it, null if it has none that fit 64 bits."""
+    in_pieces = F.col("path").rlike(_PIECE) & F.expr("unread IS DISTINCT FROM 'hidden_name'")
+    # The digit of an extension like .bz2 is no number.
+    stem = F.regexp_replace(F.substring_index("path", "/", -1), r"\.[a-z]\w*", "")
+    groups = F.when(in_pieces, F.array(F.regexp_extract("path", _PIECE, 2))).otherwise(
+        F.regexp_extract_all(stem, F.lit(r"\d+"), 0)
     )
+    name = F.when(in_pieces, F.regexp_replace("path", _PIECE, "$1")).otherwise(F.col("path"))
+    usable = "size(numbers) > 0 AND size(array_compact(numbers)) = size(numbers)"
+    return paths.withColumns(
+        {"file_name": name, "numbers": groups.try_cast("array<bigint>")}
+    ).withColumn("numbers", F.expr(f"IF({usable}, numbers, NULL)"))
 
 
-def _cells(lines: DataFrame, pieces: DataFrame, dialect: CsvFormat) -> DataFrame:
-    """The six columns and the faults of each line, headers included.
+def _splits(cells: DataFrame, unread: DataFrame, dialect: CsvFormat) -> DataFrame:
+    """One row per split: its file, that file's columns and faults, and a ``shift``.
 
-    ``slot`` counts up by one from line to line within a split, from an arbitrary start.
+    The shift leads from ``slot`` to the record number. ``file_id`` is null if the name gives none.
     """
-    raw = (
-        lines.where(_NOT_BLANK)
-        .withColumn("slot", F.monotonically_increasing_id())
-        .join(pieces, "path")
-        .withColumn("fields", csv_fields.raw_fields("line", dialect.separator))
-        .withColumn("unclosed", csv_fields.has_unclosed_quote("line", "fields", dialect.separator))
-        .selectExpr(
-            *_SPLIT,
-            "slot",
-            "array_size(fields) > width AS too_many_fields",
-            "unclosed AS unclosed_quote",
-            *(f"get(fields, {name}_at - 1) AS {name}" for name in HEADERS),
+    stretches = (
+        cells.groupBy("path", "block_start", "split", "heading")
+        .agg(
+            F.expr("count(slot) AS lines"),
+            F.expr("min(slot) AS first_slot"),
+            *(F.max(name).alias(name) for name in ("width", "unclosed", "garbled")),
         )
+        .withColumn("path", F.expr("url_decode(replace(path, '+', '%2B'))"))
     )
-    return (
-        raw.withColumns({name: csv_fields.unquoted(F.col(name)) for name in HEADERS})
-        .withColumns({n: csv_fields.null_if_missing(n, dialect.missing_tokens) for n in HEADERS})
-        .withColumn("success", csv_fields.whole_number("success"))
-    )
-
-
-def _splits(cells: DataFrame) -> DataFrame:
-    """One row per split: its file's faults, and the ``shift`` from ``slot`` to record number."""
-    sized = cells.groupBy(*_SPLIT).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(slot) AS first_slot"),
-        F.expr("max(too_many_fields) AS too_many_fields"),
-        F.expr("max(unclosed_quote) AS unclosed_quote"),
-    )
-    so_far = "PARTITION BY file_id ORDER BY piece_no, block_start"
-    return sized.selectExpr(
-        *_SPLIT,
-        f"sum(lines) OVER ({so_far}) - lines - first_slot AS shift",
-        f"row_number() OVER ({so_far}) = 1 AS opens_file",
-        "max(too_many_fields) OVER (PARTITION BY file_id) AS too_many_fields",
-        "max(unclosed_quote) OVER (PARTITION BY file_id) AS unclosed_quote",
+    namesakes = "PARTITION BY namesake"
+    file = f"{namesakes}, file_name"
+    in_order = f"{file} ORDER BY length(path), path, block_start, first_slot NULLS LAST"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    described = (
+        _with_file_identity(union_all([stretches, unread]))
+        .withColumn("namesake", F.expr("coalesce(string(numbers), file_name)"))
+        .selectExpr(
+            "split",
+            "file_name",
+            "numbers",
+            f"min(file_name) OVER ({namesakes}) = max(file_name) OVER ({namesakes}) AS unshared",
+            f"sum(lines) OVER ({in_order}) - lines - first_slot AS shift",
+            f"row_number() OVER ({in_order}) = 1 AS opens_file",
+            f"lag(split) OVER ({in_order}) IS DISTINCT FROM split AS opens_split",
+            f"first(IF(lines > 0, coalesce(heading, ''), NULL), true) OVER ({whole}) AS header",
+            f"IF(count(split) OVER ({whole}) = 0, unread, NULL) AS unread",
+            *(f"max({name}) OVER ({whole}) AS {name}" for name in ("width", "unclosed", "garbled")),
+        )
+        .where("opens_file OR opens_split")
+        .withColumn("header", F.regexp_replace("header", "^\ufeff", ""))
     )
-
-
-def _files(pieces: DataFrame, splits: DataFrame) -> DataFrame:
-    files = pieces.where("piece_no = 1").join(splits.where("opens_file"), "file_id", "left")
+    names = F.transform(csv_fields.raw_fields("header", dialect.separator), csv_fields.unquoted)
+    places = {name: f"int(array_position(names, '{header}'))" for name, header in HEADERS.items()}
+    has_columns = f"(least({', '.join(places.values())}) > 0) IS TRUE"
     faults = {
-        "no_file_id": "file_id IS NULL",
-        "missing_columns": "NOT has_columns",
-        "too_many_fields": "too_many_fields",
-        "unclosed_quote": "unclosed_quote",
+        "hidden_name": "unread = 'hidden_name'",
+        "empty_file": "unread = 'empty_file'",
+        "not_utf8": "garbled",
+        "missing_columns": f"unread IS NULL AND NOT {has_columns}",
+        "too_many_fields": f"{has_columns} AND width > size(names)",
+        "unclosed_quote": f"{has_columns} AND unclosed",
     }
-    return files.select("file_id", "file_name", reasons(faults))
+    return described.select("*", names.alias("names")).select(
+        "split",
+        "file_name",
+        "numbers",
+        "shift",
+        "opens_file",
+        F.expr("IF(unshared AND size(numbers) = 1, numbers[0], NULL) AS file_id"),
+        *(F.expr(f"{place} AS {name}_at") for name, place in places.items()),
+        reasons(faults),
+    )

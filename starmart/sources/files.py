@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_STATUS = re.compile(r"path=(.*?); isDirectory=(true|false)(?:; length=(\d+))?", re.DOTALL)
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         given = self._new_path(str(location))
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(given)
@@ -31,8 +35,22 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString()[len(self.location) + 1 :] for status in found)
+        return sorted(self._sizes(pattern))
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of every file at any depth, those that Spark passes over included."""
+        sizes, pattern = {}, "*"
+        while level := self._sizes(pattern):
+            sizes |= {name: size for name, size in level.items() if size is not None}
+            pattern += "/*"
+        return sizes
+
+    def _sizes(self, pattern: str) -> dict[str, int | None]:
+        """None for a folder. The listing comes as one text; a JVM call per file would be slow."""
+        found = self._fs.globStatus(self._path(pattern))
+        listing = _STATUS.findall(self._jvm.org.apache.commons.lang3.ArrayUtils.toString(found))
+        start = len(self.location) + 1
+        return {path[start:]: None if kind == "true" else int(size) for path, kind, size in listing}
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))

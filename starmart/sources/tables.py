@@ -39,8 +39,8 @@ class LogFiles:
     """Delivered connection logs, ready to load.
 
     ``rows`` holds ``file_id``, the six attempt columns and the ``order`` columns, which define
-    "first seen". A source that knows of files without readable rows lists all of its files in
-    ``files``: ``file_id``, ``file_name`` and ``reasons``, empty unless the file is malformed.
+    "first seen". A source of real files lists them all, read or not, in ``files``: ``file_id``,
+    ``file_name``, the ``numbers`` in that name, and ``reasons``, empty unless the file is malformed.
     """
 
     rows: DataFrame

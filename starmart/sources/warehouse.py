@@ -3,24 +3,24 @@
 Jobs only ever write to new folders. A small JSON file, ``releases/<number>.json``, lists the
 folders of every table and is written last; readers follow the newest one. A job that stops halfway
 therefore changes nothing, and no job overwrites files that a plan is still reading.
-There is one writer at a time; a second one is refused when it publishes.
+A table is just the Parquet files in its folders. There is one writer at a time; a second one is
+refused when it publishes.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.columns import leading_hash, union_all
-from starmart.operators.joins import join_null_safe
 from starmart.schema import SCHEMAS, STAR_TABLES
 from starmart.sources.files import Folder
 from starmart.sources.tables import ParquetFolder, empty_table
@@ -29,16 +29,27 @@ from starmart.sources.tables import ParquetFolder, empty_table
 _WRITE = re.compile(r"/write_id=r(\d+)-([0-9a-f]+)")
 
 
+# The names of a table's partition folders, each with the SQL that gives a row's whole number there.
+Layout = Mapping[str, str]
+
+# Enough for a few gigabytes. Give a larger table so many that one bucket is quickly rewritten.
+DEFAULT_BUCKETS = 16
+
+
+def hash_buckets(key: Sequence[str], buckets: int) -> Layout:
+    """A layout that deals a table's keys evenly into ``buckets`` partitions."""
+    return {"bucket": f"pmod(xxhash64({', '.join(key)}), {buckets:d})"}
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """Where the rows of a table lie. Rows in ``patches`` supersede those with the same ``key``."""
+    """Where the rows of a table lie. ``greatest_id`` is known if its last writer has noted it."""
 
     schema: dict
     folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    layout: Layout = field(default_factory=dict)
     derived_from: Sequence[str] = ()
+    greatest_id: int | None = None
 
 
 class Release:
@@ -57,17 +68,7 @@ class Release:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise KeyError(f"no table {name!r} in the warehouse at {self.warehouse.root.location}")
-        table = self.tables[name]
-        rows = self._scan(name, table.folders)
-        if not table.patches:
-            return rows
-        patched_keys = self._scan(name, table.patches).select(*table.key)
-        untouched = join_null_safe(rows, patched_keys, table.key, "left_anti")
-        return untouched.unionByName(self._newest_patch_rows(name))
-
-    def has_files(self, name: str) -> bool:
-        """Whether anything has been written to a table since it was created."""
-        return bool(self.tables[name].folders)
+        return self._scan(name, self.tables[name].folders)
 
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Make the named tables, or all, readable by name from ``spark.sql``."""
@@ -82,26 +83,10 @@ class Release:
         # Adopted files are listed by URI, the warehouse's own relative to its root.
         paths = [folder if ":/" in folder else root / folder for folder in folders]
         reader = self.spark.read.schema(schema)
-        if table.partition_by:
+        if table.layout:
             return reader.option("basePath", root / name).parquet(*paths).to(schema)
         return reader.parquet(*paths)
 
-    def _newest_patch_rows(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        if len(table.patches) == 1:
-            return self._scan(name, table.patches)
-        numbered = (
-            self._scan(name, [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        )
-        same_key = Window.partitionBy(leading_hash(*table.key), *table.key)
-        return (
-            union_all(numbered)
-            .withColumn("_newest", F.max("_patch").over(same_key))
-            .where("_patch = _newest")
-            .drop("_patch", "_newest")
-        )
-
 
 class Draft(Release):
     """The next release in the making. It reads its own writes; nobody else sees them yet.
@@ -109,10 +94,6 @@ class Draft(Release):
     As a context manager it publishes when the block ends without an error.
     """
 
-    # Every patch and every appended folder makes reading dearer; beyond these a table is rewritten.
-    MAX_PATCHES = 16
-    MAX_FOLDERS = 256
-
     def __init__(self, base: Release, listing: dict):
         super().__init__(base.warehouse, base.number + 1, listing)
         self.base = base
@@ -142,46 +123,61 @@ class Draft(Release):
         for name in STAR_TABLES:
             self.create(name, SCHEMAS[name])
 
+    def add_columns(self, name: str, columns: str) -> None:
+        """Give a table those of the DDL ``columns`` that it lacks; stored rows read them as null."""
+        schema = StructType.fromJson(self.tables[name].schema)
+        if new := [each for each in StructType.fromDDL(columns) if each.name not in schema.names]:
+            wider = StructType([*schema, *new]).jsonValue()
+            with self._lock:
+                self.tables[name] = replace(self.tables[name], schema=wider)
+
     def adopt(self, source: ParquetFolder, names: Iterable[str]) -> None:
         """Take over existing Parquet tables without copying them. Their files are only read."""
         for name in names:
             self.create(name, SCHEMAS.get(name) or source[name].schema)
-            self._change(name, folders=[Folder(self.spark, source.path(name)).location], patches=[])
+            self._change(name, folders=[Folder(self.spark, source.path(name)).location], layout={})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        self._change(name, folders=[self._write(name, rows)], patches=[])
+        self._change(name, folders=self._write(name, rows), layout={})
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows``, matching columns by name, and return just these rows as read back."""
-        folder = self._write(name, rows)
-        self._change(name, folders=[*self.tables[name].folders, folder])
-        return self._scan(name, [folder])
+        written = self._write(name, rows, self.tables[name].layout if name in self else {})
+        self._change(name, folders=[*self.tables[name].folders, *written])
+        return self._scan(name, written)
 
-    def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add ``rows``, one per ``key``, in place of stored rows with the same key.
+    def append_unlisted(self, name: str, rows: DataFrame) -> None:
+        """Add those of ``rows`` that the table does not hold as often yet, as to a quarantine."""
+        self.append(name, rows.exceptAll(self[name].select(*rows.columns)) if name in self else rows)
 
-        Only the given rows are written, which suits frequent small changes to a large table.
+    def rewrite_partitions(
+        self, name: str, layout: Layout, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions in which ``changes`` fall by what ``merge`` makes of their rows.
+
+        No other partition is read or written, unless the table first has to be given this layout.
         """
-        folder = self._write(name, rows)
-        if self.has_files(name):
-            self._change(name, patches=[*self.tables[name].patches, folder], key=list(key))
-        else:
-            self._change(name, folders=[folder])
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that ``rows`` fall in; the files of all others stay in use."""
-        folder = self._write(name, rows, partition_by)
-        pattern = "/".join([folder, *(f"{column}=*" for column in partition_by)])
-        written = self.warehouse.root.glob(pattern)
-        replaced = tuple(path.removeprefix(folder) for path in written)
-        kept = [path for path in self.tables[name].folders if not path.endswith(replaced)]
-        self._change(name, folders=kept + written, partition_by=list(partition_by))
+        touched = tuple(
+            "".join(f"/{column}={value}" for column, value in zip(layout, values, strict=True))
+            for values in changes.selectExpr(*layout.values()).distinct().collect()
+        )
+        if not touched:
+            return
+        table = self.tables[name]
+        kept = {f for f in table.folders if table.layout == layout and not f.endswith(touched)}
+        rows = merge(self._scan(name, sorted(set(table.folders) - kept)))
+        self._change(name, folders=[*sorted(kept), *self._write(name, rows, layout)], layout=layout)
+
+    def note_greatest_id(self, name: str, greatest_id: int) -> None:
+        """Spare the next writer a scan for it. Any other change to the table forgets it again."""
+        with self._lock:
+            self.tables[name] = replace(self.tables[name], greatest_id=greatest_id)
 
     def materialize_view(self, name: str, rows: DataFrame, sources: Sequence[str]) -> DataFrame:
         """Store a query result. It is dropped, not left stale, when one of ``sources`` changes."""
-        self._change(name, folders=[self._write(name, rows)], derived_from=list(sources))
+        self._change(name, folders=self._write(name, rows), derived_from=list(sources))
         return self[name]
 
     def added(self, name: str) -> DataFrame:
@@ -194,40 +190,37 @@ class Draft(Release):
         return f"{name}/write_id=r{self.number}-{uuid4().hex}"
 
     def save(self, label: str) -> None:
-        """Keep the work so far, unpublished, for ``Warehouse.draft(label)`` to pick up."""
+        """Keep the work so far, unpublished, for ``Warehouse.saved_draft`` to pick up."""
         self.warehouse.root.write_new_text(_draft_file(label, self.number), self._listing())
 
     def publish(self) -> Release:
         """Make all changes visible at once. A draft without changes publishes nothing."""
         if self.changed:
-            self._rewrite_scattered_tables()
             self.warehouse.root.write_new_text(_release_file(self.number), self._listing())
         return self.warehouse.current()
 
-    def _rewrite_scattered_tables(self) -> None:
-        for name, table in self.tables.items():
-            appended = 0 if table.partition_by else len(table.folders)
-            if len(table.patches) > self.MAX_PATCHES or appended > self.MAX_FOLDERS:
-                folder = self._write(name, self[name])
-                self.tables[name] = replace(table, folders=[folder], patches=[])
-
     def _listing(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        return json.dumps({"notes": self.notes, "tables": tables}, sort_keys=True)
+        return json.dumps({"notes": self.notes, "tables": tables})
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> list[str]:
+        """The new folders that hold ``rows``: one, or one per partition."""
         self.create(name, rows.schema)
         schema = StructType.fromJson(self.tables[name].schema)
         if unknown := set(rows.columns) - set(schema.names):
             raise ValueError(f"{name} has no columns {sorted(unknown)}")
-        folder = self.new_folder(name)
-        rows.to(schema).write.partitionBy(*partition_by).parquet(self.warehouse.root / folder)
-        return folder
-
-    def _change(self, name: str, **fields: Sequence[str]) -> None:
+        folder, root = self.new_folder(name), self.warehouse.root
+        if not layout:
+            rows.to(schema).write.parquet(root / folder)
+            return [folder]
+        placed = rows.to(schema).withColumns({part: F.expr(sql) for part, sql in layout.items()})
+        placed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(root / folder)
+        return root.glob("/".join([folder, *(f"{part}=*" for part in layout)]))
+
+    def _change(self, name: str, **fields: Any) -> None:
         with self._lock:
             tables = {n: t for n, t in self.tables.items() if name not in t.derived_from}
-            self.tables = tables | {name: replace(tables[name], **fields)}
+            self.tables = tables | {name: replace(tables[name], greatest_id=None, **fields)}
 
 
 class Warehouse:
@@ -249,14 +242,19 @@ class Warehouse:
         """An earlier release, for as long as its folders are kept."""
         return Release(self, number, self._listing(number))
 
-    def draft(self, label: str | None = None) -> Draft:
-        """Begin the next release, or go on with the one saved as ``label`` since the last."""
+    def draft(self) -> Draft:
+        """Begin the next release."""
         base = self.current()
-        saved = label and _draft_file(label, base.number + 1)
-        if saved and self.root.exists(saved):
-            return Draft(base, json.loads(self.root.read_text(saved)))
         return Draft(base, self._listing(base.number))
 
+    def saved_draft(self, label: str) -> Draft | None:
+        """The draft that was saved as ``label`` since the last release, if there is one."""
+        base = self.current()
+        saved = _draft_file(label, base.number + 1)
+        if not self.root.exists(saved):
+            return None
+        return Draft(base, json.loads(self.root.read_text(saved)))
+
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The data folders that none of the newest ``keep`` releases needs, for a retention job.
 

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.measures import FAILED, HAS_OUTCOME, SUCCEEDED, outcome_counts, outcome_sums
-from starmart.operators.joins import all_filled, lookup
+from starmart.operators.joins import all_filled, join_null_safe, lookup
 from starmart.plans.facts import fact_groups
 from starmart.plans.reconciliation import credited_systems
 from starmart.plans.reports import top_platforms, with_status
 from starmart.plans.staging import with_event_day
 from starmart.schema import DEVICE, GRAIN
 from starmart.session import overridden, shuffle_partitions
+from starmart.sources.scratch import materialize
+from starmart.sources.warehouse import Draft, hash_buckets
 from starmart.streaming.sink import StreamTarget
 
 LIVE_STATUS = "live_platform_status"
@@ -31,14 +33,13 @@ LATE_ATTEMPTS = "late_attempts"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SMALL_STATE_PARTITIONS = 8
 
 
 def track_platform_status(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
     """Keep ``live_platform_status``. A group appears, earlier failures too, once it connects."""
     groups = with_status(fact_groups(attempts))
     with _large_state(attempts.sparkSession):
-        return _patch_changed_groups(target, LIVE_STATUS, groups, GRAIN)
+        return _store_changed_groups(target, LIVE_STATUS, groups, GRAIN)
 
 
 def track_outcomes_by_os(
@@ -90,8 +91,8 @@ def track_daily_outcomes(
         F.expr("count_if(late) AS late_attempts"),
     )
     late = dated.where("late").select(*attempts.columns)
-    with _small_state(attempts.sparkSession):
-        counting = _patch_changed_groups(target, DAILY_OUTCOMES, counts, ["platform", "event_day"])
+    with _small_state(target, attempts.sparkSession):
+        counting = _store_changed_groups(target, DAILY_OUTCOMES, counts, ["platform", "event_day"])
     return [counting, target.append_rows(LATE_ATTEMPTS, late)]
 
 
@@ -106,21 +107,29 @@ def _large_state(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, {} if chosen else settings)
 
 
-def _small_state(spark: SparkSession) -> AbstractContextManager:
+def _small_state(target: StreamTarget, spark: SparkSession) -> AbstractContextManager:
     """Every state partition commits a file per batch, so few groups get few partitions."""
-    partitions = min(shuffle_partitions(spark), _SMALL_STATE_PARTITIONS)
+    partitions = min(shuffle_partitions(spark), target.small_state_partitions)
     return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
-def _patch_changed_groups(
+def _store_changed_groups(
     target: StreamTarget, table: str, groups: DataFrame, key: Sequence[str]
 ) -> StreamingQuery:
-    """Each batch writes only the groups whose counts it changed."""
+    """Each batch rewrites only the buckets of the groups whose counts it changed."""
     with target.warehouse.draft() as draft:
         draft.create(table, groups.schema)
-    return target.publish_batches(
-        table, groups, lambda draft, changed: draft.patch(table, changed, key), "update"
-    )
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        changed = materialize(batch)
+        draft.rewrite_partitions(
+            table,
+            hash_buckets(key, target.buckets),
+            changed,
+            lambda stored: join_null_safe(stored, changed, key, "left_anti").unionByName(changed),
+        )
+
+    return target.publish_batches(table, groups, apply, "update")
 
 
 def _replace_report(
@@ -129,7 +138,7 @@ def _replace_report(
     """For few groups: each batch replaces the table with a ``report`` on all of them."""
     with target.warehouse.draft() as draft:
         draft.create(table, report(groups).schema)
-    with _small_state(groups.sparkSession):
+    with _small_state(target, groups.sparkSession):
         return target.publish_batches(
             table, groups, lambda draft, counts: draft.replace(table, report(counts)), "complete"
         )

@@ -1,4 +1,4 @@
-"""Streams that load the warehouse's own tables. A batch writes only the rows that it changes."""
+"""Streams that load the warehouse's own tables. A batch rewrites only what it touches."""
 
 from __future__ import annotations
 
@@ -7,25 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.columns import union_all
-from starmart.operators.joins import all_filled, join_null_safe, lookup_in_large, without
+from starmart.operators.joins import all_filled, join_null_safe, without
 from starmart.operators.numbering import assign_surrogate_keys
+from starmart.operators.upsert import Upsert
 from starmart.plans import backlog
 from starmart.plans.dimensions import seen_locations
-from starmart.plans.facts import FACT_UPSERT
+from starmart.plans.fact_writes import upsert_fact
 from starmart.plans.keyed_counts import newest_counts
 from starmart.plans.staging import faulty_rows, stage
-from starmart.schema import FACT, FACT_ID, FACT_KEY, LOCATION
+from starmart.schema import FACT, FACT_ID, FACT_KEY, LOCATION, LOCATION_ARRIVALS, MEASURES
 from starmart.session import run_together
 from starmart.sources.csv_logs import CsvFormat, file_lines, parse_lines
 from starmart.sources.scratch import materialize
-from starmart.sources.warehouse import Draft, Release
+from starmart.sources.warehouse import Draft, hash_buckets
 from starmart.streaming.sink import StreamTarget
 
 STAGED_ATTEMPTS = "staged_attempts"
 REFUSED_ATTEMPTS = "refused_attempts"
 REFUSED_COUNTS = "refused_counts"
-FACT_VERSIONS = "fact_versions"
-LOCATION_ARRIVALS = "location_arrivals"
+
+_VERSIONED = (*MEASURES, "last_seq")
+_GREATER_SEQ_WINS = Upsert(
+    FACT_ID,
+    FACT_KEY,
+    _VERSIONED,
+    {name: f"IF(last_seq >= incoming.last_seq, {name}, incoming.{name})" for name in _VERSIONED},
+)
 
 
 def watch_csv_folder(
@@ -33,16 +40,18 @@ def watch_csv_folder(
 ) -> StreamingQuery:
     """Load each CSV log that appears under ``folder`` as a load of its own.
 
-    Files must be moved in whole and carry an id of their own in their name. The greatest id decides
-    a group's counts, whichever file arrives first; an id that the ledger lists is passed over.
+    Files must be moved in whole and carry numbers of their own in their names. The greatest decide
+    a group's counts, whichever file arrives first. Every file gets a row in the ledger; one that
+    Spark does not read, as for a hidden name, gets it with the next batch.
     """
     with target.warehouse.draft() as draft:
         backlog.create_tables(draft)
-    return target.publish_batches(
-        "csv_loads",
-        file_lines(target.warehouse.spark.readStream, folder),
-        lambda draft, lines: backlog.load_new_files(draft, parse_lines(lines, dialect)),
-    )
+
+    def apply(draft: Draft, lines: DataFrame) -> None:
+        backlog.load_new_files(draft, parse_lines(lines, folder, dialect), target.buckets)
+
+    arriving = file_lines(target.warehouse.spark.readStream, folder)
+    return target.publish_batches("csv_loads", arriving, apply)
 
 
 def ingest_log(target: StreamTarget, attempts: DataFrame) -> list[StreamingQuery]:
@@ -75,12 +84,12 @@ def ingest_summary(target: StreamTarget, like: DataFrame) -> DataFrame:
 def upsert_counts(target: StreamTarget, counts: DataFrame) -> StreamingQuery:
     """Apply keyed counts to the fact so that the greatest ``seq`` wins, whenever it arrives.
 
-    ``fact_versions`` keeps each key's winning ``last_seq``. Rows with a null id go to
+    Each fact keeps the ``last_seq`` that set its counts. Rows with a null id go to
     ``refused_counts``.
     """
     with target.warehouse.draft() as draft:
         draft.create_star_schema()
-        draft.create(FACT_VERSIONS, counts.selectExpr(*FACT_KEY, "seq AS last_seq").schema)
+        draft.add_columns(FACT, "last_seq bigint")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         keyed = F.expr(all_filled(FACT_KEY))
@@ -89,24 +98,11 @@ def upsert_counts(target: StreamTarget, counts: DataFrame) -> StreamingQuery:
             lambda: materialize(newest_counts(batch.where(keyed))),
             lambda: draft.append(REFUSED_COUNTS, batch.where(~keyed)),
         )
-        applied = draft[FACT_VERSIONS].withColumnRenamed("last_seq", "applied_seq")
-        compared = lookup_in_large(newest, applied, FACT_KEY)
-        changes = materialize(compared.where("applied_seq IS NULL OR applied_seq < last_seq"))
-        fact = draft[FACT]
-        run_together(
-            draft.spark,
-            lambda: draft.patch(FACT, FACT_UPSERT.touched(fact, changes, ["first_seq"]), [FACT_ID]),
-            lambda: draft.patch(FACT_VERSIONS, changes.select(*FACT_KEY, "last_seq"), FACT_KEY),
-        )
+        upsert_fact(draft, newest, ["first_seq"], _GREATER_SEQ_WINS, target.buckets)
 
     return target.publish_batches("upsert_counts", counts, apply)
 
 
-def versioned_facts(release: Release) -> DataFrame:
-    """The fact with the ``last_seq`` that set each row's counts; null if no stream touched it."""
-    return release[FACT].join(release[FACT_VERSIONS], list(FACT_KEY), "left")
-
-
 def grow_locations(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
     """Add the stream's unseen locations to the dimension, each under one id for good.
 
@@ -124,14 +120,16 @@ def grow_locations(target: StreamTarget, attempts: DataFrame) -> StreamingQuery:
         known = join_null_safe(stored, seen, LOCATION.key, "left_semi")
         unseen = without(seen, known, LOCATION.key)
         new = assign_surrogate_keys(unseen, stored, LOCATION.id_column, ["seq"])
-        seen_again = join_null_safe(draft[LOCATION_ARRIVALS], seen, LOCATION.key, "inner")
-        arrivals = union_all([new, seen_again.where("seq < first_seq")]).selectExpr(
-            *LOCATION.key, "seq AS first_seq", LOCATION.id_column
-        )
+
+        def note_arrivals(earlier: DataFrame) -> DataFrame:
+            both = union_all([join_null_safe(earlier, seen, LOCATION.key, "left"), new])
+            return both.withColumn("first_seq", F.least("first_seq", "seq")).drop("seq")
+
+        layout = hash_buckets(LOCATION.key, target.buckets)
         run_together(
             draft.spark,
             lambda: draft.append(LOCATION.table, new.drop("seq")),
-            lambda: draft.patch(LOCATION_ARRIVALS, arrivals, [LOCATION.id_column]),
+            lambda: draft.rewrite_partitions(LOCATION_ARRIVALS, layout, seen, note_arrivals),
         )
 
     return target.publish_batches("grow_locations", attempts.select("seq", "locality"), apply)

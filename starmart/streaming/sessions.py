@@ -1,8 +1,9 @@
 """Bursts of retries: attempts of one locality, device type and platform without a long pause.
 
 Spark's session windows either drop rows behind a watermark or emit every session after every
-batch. Here the stored table is the state instead. Each batch is merged with just the sessions that
-it can touch, so a row that comes months late still extends or bridges them.
+batch. Here the stored table is the state instead. It is partitioned by period, a day unless chosen
+otherwise, and holds sessions cut at the ends of periods. A batch so rewrites just the periods of
+its own attempts, however late these are, and readers join the few pieces that lie at the cuts.
 """
 
 from __future__ import annotations
@@ -12,49 +13,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.measures import FAILED, HAS_OUTCOME
-from starmart.operators.columns import leading_hash, union_all
-from starmart.operators.joins import all_filled, within
+from starmart.operators.columns import leading_hash
+from starmart.operators.joins import all_filled
 from starmart.schema import VIEWER_KEY
-from starmart.sources.scratch import checkpoint
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Release
 from starmart.streaming.sink import StreamTarget
 
 SESSIONS = "attempt_sessions"
 
-_SESSION_KEY = (*VIEWER_KEY, "started_at")
-_FIGURES = ("ended_at", "attempts", "failures", "last_attempt")
+_COLUMNS = (*VIEWER_KEY, "started_at", "ended_at", "attempts", "failures", "last_attempt")
 
 
 def track_sessions(
-    target: StreamTarget, attempts: DataFrame, max_pause_seconds: int = 600
+    target: StreamTarget, attempts: DataFrame, max_pause_seconds: int = 600, period_days: int = 1
 ) -> StreamingQuery:
     """Keep ``attempt_sessions``. A pause of over ``max_pause_seconds`` starts a new session."""
     counted = attempts.where(f"{HAS_OUTCOME} AND {all_filled(VIEWER_KEY)}").select(
         *VIEWER_KEY, "received_at", "seq", "success"
     )
     pause = f"INTERVAL {max_pause_seconds:d} SECONDS"
+    period = _period("started_at", period_days)
     with target.warehouse.draft() as draft:
         draft.create(SESSIONS, _slots(counted, max_pause_seconds).schema)
+        if draft.notes.setdefault(SESSIONS, [pause, period_days]) != [pause, period_days]:
+            raise ValueError(f"the stored sessions have the pause and days {draft.notes[SESSIONS]}")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        stored = _within_reach(draft[SESSIONS], batch, pause)
-        merged = checkpoint(_merge(stored, _slots(batch, max_pause_seconds), pause))
-        draft.patch(SESSIONS, merged.where("was_stored").drop("was_stored"), _SESSION_KEY)
-        draft.append(SESSIONS, merged.where("NOT was_stored").drop("was_stored"))
+        slots = materialize(_slots(batch, max_pause_seconds))
+        draft.rewrite_partitions(
+            SESSIONS,
+            {"period": period},
+            slots,
+            lambda stored: _joined(stored.unionByName(slots), pause, period),
+        )
 
     return target.publish_batches(SESSIONS, counted, apply)
 
 
 def retry_bursts(release: Release) -> DataFrame:
-    """The sessions that had a failure, and whether their last attempt ``recovered``."""
+    """The whole sessions that had a failure, and whether their last attempt ``recovered``."""
+    pieces, (pause, days) = release[SESSIONS], release.notes[SESSIONS]
+    inside = f"{_period(f'started_at - {pause}', days)} = {_period(f'ended_at + {pause}', days)}"
     return (
-        release[SESSIONS]
+        pieces.where(inside)
+        .unionByName(_joined(pieces.where(f"NOT ({inside})"), pause))
         .where("failures > 0")
         .withColumn("recovered", F.expr("last_attempt.success = 1"))
         .drop("last_attempt")
     )
 
 
+def _period(moment: str, days: int) -> str:
+    return f"floor(unix_date(date({moment})) / {days:d})"
+
+
 def _slots(attempts: DataFrame, seconds: int) -> DataFrame:
     """Attempts summed per stretch of time too short to hold a pause.
 
@@ -71,54 +84,28 @@ def _slots(attempts: DataFrame, seconds: int) -> DataFrame:
             F.expr(f"count_if({FAILED}) AS failures"),
             F.expr("max(struct(received_at, seq, success)) AS last_attempt"),
         )
-        .select(*_SESSION_KEY, *_FIGURES)
+        .select(*_COLUMNS)
     )
 
 
-def _within_reach(sessions: DataFrame, batch: DataFrame, pause: str) -> DataFrame:
-    """The sessions that the batch may touch, and perhaps a few more.
-
-    Its span of time lets the scan skip old files, and its keys are compared by hash to keep that
-    side of the join small.
-    """
-    reach = batch.selectExpr(
-        f"string(min(received_at) - {pause})", f"string(max(received_at) + {pause})"
-    )
-    earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in reach.first())
-    near = sessions.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
-    viewer = F.xxhash64(*VIEWER_KEY).alias("viewer")
-    return within(near.select("*", viewer), batch.select(viewer), ["viewer"]).drop("viewer")
-
-
-def _merge(stored: DataFrame, slots: DataFrame, pause: str) -> DataFrame:
-    """The sessions that ``slots`` create or change, and whether a part of each ``was_stored``.
-
-    A stored session that now begins earlier is written under its new start, and its old row is
-    emptied: it keeps its key, and all else is null.
-    """
-    pieces = union_all(
-        [stored.withColumn("is_new", F.lit(False)), slots.withColumn("is_new", F.lit(True))]
-    ).withColumn("viewer", leading_hash(*VIEWER_KEY))
-    in_time = Window.partitionBy("viewer", *VIEWER_KEY).orderBy("started_at")
+def _joined(pieces: DataFrame, pause: str, period: str = "0") -> DataFrame:
+    """Join a viewer's pieces that are within ``pause`` of each other in one ``period``."""
+    group = ["viewer", *VIEWER_KEY, "period"]
+    in_time = Window.partitionBy(*group).orderBy("started_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = f"IF(started_at <= reached + {pause}, NULL, started_at)"
-    placed = pieces.withColumn("reached", reached).withColumn(
-        "session_start", F.expr(f"max({opens})").over(in_time)
-    )
-    # Such a session takes part twice: once in the merged session, and once to empty its old row.
-    roles = "IF(is_new OR started_at = session_start, array(true), array(true, false))"
     return (
-        placed.withColumn("counts", F.expr(f"explode({roles})"))
-        .withColumn("started_at", F.expr("IF(counts, session_start, started_at)"))
-        .groupBy("viewer", *_SESSION_KEY)
+        pieces.withColumn("period", F.expr(period))
+        .withColumn("viewer", leading_hash(*VIEWER_KEY, "period"))
+        .withColumn("reached", reached)
+        .withColumn("session_start", F.expr(f"max({opens})").over(in_time))
+        .groupBy(*group, "session_start")
         .agg(
-            F.expr("max(ended_at) FILTER (WHERE counts) AS ended_at"),
-            F.expr("sum(attempts) FILTER (WHERE counts) AS attempts"),
-            F.expr("sum(failures) FILTER (WHERE counts) AS failures"),
-            F.expr("max(last_attempt) FILTER (WHERE counts) AS last_attempt"),
-            F.expr("bool_or(is_new OR NOT counts) AS changed"),
-            F.expr("bool_or(NOT is_new) AS was_stored"),
+            F.expr("max(ended_at) AS ended_at"),
+            F.expr("sum(attempts) AS attempts"),
+            F.expr("sum(failures) AS failures"),
+            F.expr("max(last_attempt) AS last_attempt"),
         )
-        .where("changed")
-        .select(*_SESSION_KEY, *_FIGURES, "was_stored")
+        .withColumnRenamed("session_start", "started_at")
+        .select(*_COLUMNS)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.sources.scratch import scratch_scope
-from starmart.sources.warehouse import Draft, Warehouse
+from starmart.sources.warehouse import DEFAULT_BUCKETS, Draft, Warehouse
 
 
 @dataclass(frozen=True)
@@ -20,10 +20,16 @@ class StreamTarget:
     Each stream keeps its checkpoint under ``streams/<name>`` in the warehouse's folder, so one that
     is started again goes on where it stopped. A warehouse has one writer, so streams that publish
     at the same time need a warehouse each.
+
+    Tables whose rows change are kept in ``buckets`` partitions by a hash of their key, and a batch
+    rewrites only those that it touches. Counters with few groups keep their state in at most
+    ``small_state_partitions``, because each of these commits a file per batch.
     """
 
     warehouse: Warehouse
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"processingTime": "0 seconds"})
+    buckets: int = DEFAULT_BUCKETS
+    small_state_partitions: int = 8
 
     def publish_batches(
         self,

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,7 +56,7 @@ def listed(rows: DataFrame) -> list[tuple]:
 
 
 def star_contents(star) -> dict[str, Counter]:
-    return {name: bag(star[name]) for name in STAR_TABLES}
+    return {name: bag(star[name].select(*SCHEMAS[name].names)) for name in STAR_TABLES}
 
 
 def in_duckdb(data_dir: str, statement: str):
@@ -82,6 +83,27 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def watch_plans(
+    monkeypatch, see: Callable[[str], None], wanted: Callable[[DataFrame], bool] = lambda _: True
+) -> None:
+    """Hand ``see`` the physical plan of all ``wanted`` rows that are written or checkpointed."""
+
+    def watch(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            if wanted(rows):
+                see(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(ClassicDataFrame, "checkpoint")
+    for name in ("parquet", "csv", "text", "jdbc"):
+        watch(DataFrameWriter, name)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return round(value, 9)

@@ -2,9 +2,12 @@ import random
 
 import pytest
 
-from starmart import LogFiles, Warehouse, load_backlog, load_log
+from starmart import LogFiles, Warehouse, load_backlog, load_log, read_csv_logs
 from starmart.plans.backlog import FILE_LEDGER, loaded_groups
-from tests.helpers import attempt, bag, log_of, star_contents
+from starmart.plans.fact_writes import HISTORY_AGGREGATES
+from starmart.plans.repairs import merge_location_spellings
+from starmart.schema import MEASURES
+from tests.helpers import attempt, bag, listed, log_of, star_contents, write_csv
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +37,7 @@ def test_one_pass_equals_a_load_per_file_ids_included(spark, log, warehouse, tmp
     release = load_backlog(warehouse, LogFiles(log))
     assert star_contents(release) == star_contents(one_by_one.current())
     assert bag(release[FILE_LEDGER].drop("file_name")) == bag(
-        [(15, ["bad_date"], "rejected"), *((file_id, [], "loaded") for file_id in (10, 20, 30))]
+        [([15], ["bad_date"], "rejected"), *(([file_id], [], "loaded") for file_id in (10, 20, 30))]
     )
     assert load_backlog(warehouse, LogFiles(log)).number == release.number
 
@@ -46,5 +49,28 @@ def test_a_late_file_does_not_undo_a_greater_one_or_change_an_id(spark, log, war
     at_once = load_backlog(Warehouse(spark, str(tmp_path / "at_once")), LogFiles(log))
     assert bag(loaded_groups(late)) == bag(loaded_groups(at_once))
     for name in star_contents(early):
-        before, after = (bag(r[name].drop("successes", "failures")) for r in (early, late))
+        before, after = (bag(r[name].drop(*MEASURES, *HISTORY_AGGREGATES)) for r in (early, late))
         assert before <= after
+
+
+def test_a_merged_group_still_belongs_to_its_greatest_file(spark, warehouse):
+    first = [attempt(file_id=5, platform="Dos"), *[attempt(file_id=9, locality="ALBA, Norte")] * 7]
+    load_backlog(warehouse, LogFiles(log_of(spark, first)))
+    merge_location_spellings(warehouse)
+    release = load_backlog(warehouse, LogFiles(log_of(spark, [attempt(file_id=1)])))
+    assert listed(loaded_groups(release).where("platform = 'Uno'")) == [
+        ("TV-A", "Alba", "Norte", 1, "Uno", 7, 0, [1], [9], 2)
+    ]
+
+
+def test_a_rejected_file_is_loaded_once_it_is_put_right(spark, warehouse, tmp_path):
+    def catch_up():
+        return load_backlog(warehouse, read_csv_logs(spark, str(tmp_path / "in")))
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").touch()
+    catch_up()
+    write_csv(tmp_path / "in" / "1.csv", [attempt()[2:]])
+    release = catch_up()
+    assert bag(release[FILE_LEDGER].select("reasons")) == bag([(["empty_file"],), ([],)])
+    assert loaded_groups(release).count() == 1

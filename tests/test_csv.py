@@ -4,12 +4,11 @@ import csv
 import gzip
 import itertools
 import random
-from pathlib import Path
 
 import pytest
 
 from starmart import CsvFormat, read_csv_logs
-from starmart.sources.csv_export import export_location, read_export, write_export
+from starmart.sources.csv_export import read_export, write_export
 from starmart.sources.line_archive import restore_files
 from tests.awkward_tables import CSV_FILES, HEADER, LINE
 from tests.helpers import bag, frame, listed, write_csv
@@ -65,22 +64,46 @@ def test_a_long_archived_file_is_restored_in_pieces_that_read_as_one(spark, tmp_
     assert bag(rows.select("file_id", "record_no", "success")) == bag(expected)
 
 
-def test_file_ids_come_from_the_digits_of_their_names(spark, tmp_path):
-    write_csv(tmp_path / "in 3" / "log 2024-01-05.csv", [ROW])
+def test_a_single_number_in_a_name_is_the_file_id(spark, tmp_path):
+    write_csv(tmp_path / "in 3" / "log+% 20240105.csv", [ROW])
     (tmp_path / "v2.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{LINE}".encode()))
-    assert bag(read_csv_logs(spark, str(tmp_path)).rows) == bag([(2, 1, *ROW), (20240105, 1, *ROW)])
+    (tmp_path / "README.txt").write_text("Logs of January")
+    logs = read_csv_logs(spark, str(tmp_path))
+    assert bag(logs.rows) == bag([(2, 1, *ROW), (20240105, 1, *ROW)])
+    assert "log+% 20240105.csv" in reasons(logs)
 
 
-def test_files_without_an_id_of_their_own_are_numbered_by_name_or_refused(spark, tmp_path):
-    names = ["east-1.csv", "north.csv", "south-5.csv", "west-1.csv"]
+@pytest.mark.parametrize("stray", [[], ["README.txt"]], ids=["alone", "beside a stray file"])
+def test_files_are_ordered_by_their_numbers_one_by_one(spark, tmp_path, stray):
+    names = [
+        "east-1.csv", "west-1.csv", "log-1-100.csv", "log-2.csv", "log-10.csv", "log-2024-1-15.csv",
+        "log-2024-2-1.csv", "log-2024-11-5.csv", "north.csv",
+    ]
     for name in names:
         write_csv(tmp_path / name, [(*ROW[:-1], name)])
+    for name in stray:
+        (tmp_path / name).write_text("Logs of 2024")
+
+    rows = read_csv_logs(spark, str(tmp_path)).rows
+    assert sorted(listed(rows.select("file_id", "os"))) == list(enumerate(names, 1))
 
-    numbered = read_csv_logs(spark, str(tmp_path)).rows
-    assert sorted(listed(numbered.select("file_id", "os"))) == list(enumerate(names, 1))
-    strict = read_csv_logs(spark, str(tmp_path), number_by_name=False)
-    assert listed(strict.rows.select("file_id", "os")) == [(5, "south-5.csv")]
-    assert reasons(strict) == dict.fromkeys(names, ["no_file_id"]) | {"south-5.csv": []}
+
+def test_files_that_cannot_be_read_as_they_are_get_a_reason(spark, tmp_path):
+    for name in ("1.csv", "_2.csv", "_upload/5.csv"):
+        write_csv(tmp_path / name, [ROW])
+    for name in ("3.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+    (tmp_path / "4.csv").write_bytes(f"{HEADER}\n{LINE.replace('Alba', 'Paraná')}".encode("latin-1"))
+
+    logs = read_csv_logs(spark, str(tmp_path))
+    assert listed(logs.rows) == [(1, 1, *ROW)]
+    assert reasons(logs) == {
+        "1.csv": [],
+        "_2.csv": ["hidden_name"],
+        "3.csv": ["empty_file"],
+        "4.csv": ["not_utf8"],
+        "5.csv": ["hidden_name"],
+    }
 
 
 def test_another_separator_and_other_missing_tokens(spark, tmp_path):
@@ -91,20 +114,22 @@ def test_another_separator_and_other_missing_tokens(spark, tmp_path):
         read_csv_logs(spark, str(tmp_path), CsvFormat("||"))
 
 
-def test_every_text_survives_an_export(spark, warehouse):
+def test_every_text_survives_an_export(spark, tmp_path):
     characters = ["", "a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "\0", "ñ", "\U0001f4fa"]
     texts = [None, "NULL", "x" * 5000, *map("".join, itertools.product(characters, repeat=3))]
     rows = [(text, None if n % 2 else n, text) for n, text in enumerate(texts)] + [(None,) * 3]
-    with warehouse.draft() as draft:
-        write_export(draft, "texts", frame(spark, rows, "first string, n bigint, last string"))
-    assert bag(read_export(warehouse.current(), "texts")) == bag(rows)
+    schema = "first string, n bigint, last string"
+    write_export(frame(spark, rows, schema), str(tmp_path))
+    assert bag(read_export(spark, str(tmp_path), schema)) == bag(rows)
 
 
-def test_an_export_is_plain_csv_and_takes_the_place_of_the_one_before(spark, warehouse):
+def test_any_reader_finds_only_the_last_complete_export(spark, tmp_path):
     for text in ("old", ' "new", too '):
-        with warehouse.draft() as draft:
-            rows = frame(spark, [(text, None)], "name string, n int")
-            write_export(draft, "out", rows.coalesce(1))
-    (part,) = Path(export_location(warehouse.current(), "out").removeprefix("file:")).glob("*.csv")
+        rows = frame(spark, [(text, None)], "name string, n int").coalesce(1)
+        write_export(rows, str(tmp_path), {"name": "Nombre"})
+    (tmp_path / "export-0000000003").mkdir()
+
+    (part,) = max(tmp_path.glob("export-*/_SUCCESS")).parent.glob("*.csv")
     with part.open(newline="", encoding="utf-8") as file:
-        assert list(csv.reader(file)) == [["name", "n"], [' "new", too ', ""]]
+        assert list(csv.reader(file)) == [["Nombre", "n"], [' "new", too ', ""]]
+    assert listed(read_export(spark, str(tmp_path), rows.schema)) == listed(rows)

@@ -6,8 +6,8 @@ from starmart import LoadOptions, LogFiles, Warehouse, load_log, run_etl
 from starmart.operators.constraints import ConstraintViolation
 from starmart.plans import load
 from starmart.plans.reports import STANDARD_REPORTS
-from starmart.sources.csv_export import read_export
-from tests.helpers import attempt, bag, listed, log_of, star_contents, write_csv
+from starmart.sources.csv_export import current_export
+from tests.helpers import attempt, bag, frame, listed, log_of, star_contents, write_csv
 
 # Each attempt with the number of times that it comes.
 LOG = [
@@ -103,7 +103,8 @@ def test_everything_is_published_in_one_release(first):
     assert first.number == 1
     assert first["platform_status"].count() == len(FACT)
     assert listed(first[load.LOAD_TOTALS]) == [(23, 22, 1, 11, 9, 2)]
-    exported = sorted(listed(read_export(first, load.USAGE_EXPORT)))
+    export = current_export(first.spark, load.export_folder(first))
+    exported = sorted(listed(first.spark.read.csv(export, header=True, inferSchema=True)))
     assert len(exported) == len(FACT)
     assert exported[0] == ("TV-A", "Paraná", "Entre Ríos", 1, "Alpha", 6, 4, 1, 1, 1, 1)
 
@@ -165,9 +166,50 @@ def test_a_crashed_load_is_invisible_and_goes_on_after_its_dimensions(
     assert bag(release["fact_usage"]) == bag([*FACT, (7, 1, 6, 8, 5, 1, 0)])
 
 
-def test_a_broken_foreign_key_stops_the_publication(spark, loaded):
-    load.prepare_dimensions(loaded, source(spark, LOG), NIGHTLY)
-    other_log = source(spark, [("2025-02-01", "Nueva, Sur", "Alpha", 1, "TV-A", "OS-1")])
+def test_files_that_arrive_while_a_load_is_stopped_are_checked_too(spark, warehouse, tmp_path):
+    early = [attempt()]
+    # The bad date is made up for the test.
+    late = [
+        attempt(file_id=2, event_date="never"),
+        attempt(file_id=2),
+        attempt(file_id=3, event_date="2024-07-01", locality="Nueva, Sur"),
+    ]
+    load.prepare_dimensions(warehouse, LogFiles(log_of(spark, early)), NIGHTLY)
+    all_files = LogFiles(log_of(spark, early + late))
+    with pytest.raises(ConstraintViolation, match="bad_date"):
+        load_log(warehouse, all_files, LoadOptions(NIGHTLY.name, strict=True))
+
+    resumed = load_log(warehouse, all_files, NIGHTLY)
+    unbroken = load_log(Warehouse(spark, str(tmp_path / "unbroken")), all_files)
+    assert star_contents(resumed) == star_contents(unbroken)
+    assert bag(resumed[load.LOAD_FILES]) == bag(unbroken[load.LOAD_FILES])
+    assert bag(resumed["fact_usage"]) == bag([(1, 1, 1, 1, 1, 1, 0), (2, 2, 2, 1, 1, 1, 0)])
+
+
+def test_a_group_without_a_time_id_is_not_doubled_by_a_rerun(spark, warehouse):
+    days = [(1, 5, 1, 2024, None), (2, 5, 4, 2024, None)]
+    with warehouse.draft() as draft:
+        draft.replace("dim_time", frame(spark, days, "dim_time"))
+        draft.replace("fact_usage", frame(spark, [(1, None, 1, 1, 1, 9, 9)], "fact_usage"))
+    log = LogFiles(log_of(spark, [attempt(), *[attempt(event_date="2024-04-05")] * 2]))
+
+    once, twice = (star_contents(load_log(warehouse, log)) for _ in range(2))
+    assert once == twice
+    assert once["fact_usage"] == bag(
+        [(1, None, 1, 1, 1, 9, 9), (2, None, 1, 1, 1, 1, 0), (3, None, 1, 1, 1, 2, 0)]
+    )
+
+
+def test_a_broken_foreign_key_stops_the_publication(spark, loaded, monkeypatch):
+    monkeypatch.setattr(load, "load_dimensions", lambda *_: None)
+    log = source(spark, [("2025-02-01", "Nueva, Sur", "Alpha", 1, "TV-A", "OS-1")])
     with pytest.raises(ConstraintViolation, match="foreign key.*Nueva"):
-        load_log(loaded, other_log, NIGHTLY)
+        load_log(loaded, log)
     assert loaded.current().number == 1
+
+
+def test_a_repeated_id_stops_the_publication(spark, loaded):
+    with loaded.draft() as draft:
+        draft.append("dim_device", frame(spark, [(4, "TV-Z", None)], "dim_device"))
+    with pytest.raises(ConstraintViolation, match="unique key.*dim_device id"):
+        load_log(loaded, source(spark, LOG))

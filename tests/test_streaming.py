@@ -1,7 +1,9 @@
 """Streams end the same whatever the arrival order, and survive a crash at any point."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,6 +37,17 @@ def draining(warehouse):
     return StreamTarget(warehouse, {"availableNow": True})
 
 
+def deliver(target, start, batches):
+    """Hand each batch to a draining stream; the release after each."""
+    inbox, releases = target.warehouse.root / "inbox", []
+    for batch in batches:
+        batch.write.parquet(inbox, mode="append")
+        stream = batch.sparkSession.readStream.schema(batch.schema).parquet(inbox)
+        start(target, stream).awaitTermination()
+        releases.append(target.warehouse.current())
+    return releases
+
+
 def history(warehouse, table, columns):
     """The rows of ``table`` in every release so far."""
     numbers = range(1, warehouse.current().number + 1)
@@ -108,40 +121,122 @@ def test_late_attempts_get_a_table_of_their_own(spark, warehouse):
     assert listed(target.appended_rows(counters.LATE_ATTEMPTS, log)) == listed(log.where("seq = 2"))
 
 
-def test_a_late_attempt_bridges_two_sessions(spark, warehouse):
+def test_a_late_attempt_bridges_two_sessions(spark, draining):
     noon = datetime(2024, 1, 5, 12)
     arrivals = [(1200, 0), (0, 0), (600, 1)]
     attempts = [attempt(received_at=noon + timedelta(0, s), success=ok) for s, ok in arrivals]
     log = log_of(spark, attempts)
-    inbox = warehouse.root / "inbox"
-    target = StreamTarget(warehouse, {"availableNow": True})
-
-    bursts = []
-    for seq in (1, 2, 3):
-        log.where(log.seq == seq).write.parquet(inbox, mode="append")
-        stream = spark.readStream.schema(log.schema).parquet(inbox)
-        sessions.track_sessions(target, stream).awaitTermination()
-        bursts.append(sorted(row[3:] for row in listed(sessions.retry_bursts(warehouse.current()))))
+    batches = [log.where(log.seq == seq) for seq in (1, 2, 3)]
+    bursts = [
+        sorted(row[3:] for row in listed(sessions.retry_bursts(release)))
+        for release in deliver(draining, sessions.track_sessions, batches)
+    ]
     later = noon + timedelta(0, 1200)
     first, last = (noon, noon, 1, 1, False), (later, later, 1, 1, False)
     assert bursts == [[last], [first, last], [(noon, later, 3, 2, False)]]
 
 
-def test_each_arriving_file_is_recorded_once(draining, tmp_path):
-    row = attempt()[2:]
-    write_csv(tmp_path / "in" / "2.csv", [row])
-    write_csv(tmp_path / "in" / "unnumbered.csv", [row])
-    loads.watch_csv_folder(draining, str(tmp_path / "in")).awaitTermination()
-    write_csv(tmp_path / "in" / "again" / "2.csv", [row, row])
+def test_a_session_runs_on_over_midnight_and_a_late_attempt_opens_only_its_day(spark, draining):
+    midnight = datetime(2024, 3, 1)
+    moments = [midnight + timedelta(0, s) for s in (-900, -300, 300, 901, 86400 * 40)]
+    batches = [moments, [datetime(2024, 1, 5, 12), midnight + timedelta(41)]]
+    releases = deliver(
+        draining,
+        sessions.track_sessions,
+        [log_of(spark, [attempt(received_at=at, success=0) for at in batch]) for batch in batches],
+    )
+
+    first, second = (set(release[sessions.SESSIONS].inputFiles()) for release in releases)
+    assert first < second and len(second - first) == 2
+    bursts = sorted(row[3:6] for row in listed(sessions.retry_bursts(releases[0])))
+    assert bursts == [(moments[0], moments[2], 3), *((at, at, 1) for at in moments[3:])]
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, draining):
+    many = frame(spark, [(n, 1, 1, n, 1, 1, 5, 0) for n in range(1, 101)], "usage_batches")
+    (before,) = deliver(draining, loads.upsert_counts, [many])
+    fact = before["fact_usage"]
+    (own_file,) = fact.where("location_id = 7").select("_metadata.file_path").first()
+    others = {Path(urlparse(name).path) for name in fact.inputFiles()} - {Path(urlparse(own_file).path)}
+    # The other buckets are made unreadable for the length of the batch.
+    contents = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    one = frame(spark, [(200, 2, 1, 7, 1, 1, 9, 9)], "usage_batches")
+    (after,) = deliver(draining, loads.upsert_counts, [one])
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    assert len(others) == draining.buckets - 1
+    assert len(set(after["fact_usage"].inputFiles()) - set(fact.inputFiles())) == 1
+    assert bag(after["fact_usage"]) - bag(fact) == bag([(7, 1, 7, 1, 1, 9, 9, 200)])
+
+
+def test_the_monthly_ranking_is_replaced_after_each_batch(spark, draining):
+    first = [attempt(platform=name) for name in "FEDCBAA"] + [attempt(platform="F", success=2)]
+    second = [*[attempt(platform="F", success=0)] * 2, attempt(received_at=datetime(2023, 12, 31))]
+    batches = [log_of(spark, first), log_of(spark, second)]
+    releases = deliver(draining, counters.track_top_platforms, batches)
+
+    january = date(2024, 1, 1)
+    assert [bag(release[counters.MONTHLY_TOP_PLATFORMS]) for release in releases] == [
+        bag([(january, "A", 2, 1), *((january, name, 1, 2) for name in "BCDE")]),
+        bag([(january, "F", 3, 1), (january, "A", 2, 2), *((january, n, 1, 3) for n in "BCD")])
+        + bag([(date(2023, 12, 1), "Uno", 1, 1)]),
+    ]
+
+
+def test_the_status_table_is_updated_after_each_batch(spark, draining):
+    flags = [[0], [1] * 6, [0] * 4]
+    batches = [log_of(spark, [attempt(success=flag) for flag in batch]) for batch in flags]
+    releases = deliver(draining, counters.track_platform_status, batches)
+    assert [[row[5:] for row in listed(r[counters.LIVE_STATUS])] for r in releases] == [
+        [],
+        [(6, 1, 7, "Actualizado")],
+        [(6, 5, 11, "No actualizado")],
+    ]
+
+
+def test_streamed_outcomes_go_to_the_stored_system(spark, draining):
+    members = [(2, "TV-A", "late"), (1, "TV-A", "stored"), (3, "TV-B", None)]
+    devices = frame(spark, members, "dim_device")
+    outcomes = [("TV-A", 1), ("TV-A", 0), ("TV-A", 2), ("TV-B", 1), ("TV-C", 0), (None, 0)]
+    log = log_of(spark, [attempt(device_type=kind, success=flag) for kind, flag in outcomes])
+    (release,) = deliver(draining, partial(counters.track_outcomes_by_os, dim_device=devices), [log])
+    assert bag(release[counters.OUTCOMES_BY_OS]) == bag(
+        [(True, "stored", 1, 1), (True, None, 1, 0), (False, None, 0, 2)]
+    )
+
+
+def test_every_arriving_file_is_recorded_once_with_its_reason(draining, tmp_path):
+    row, inbox = attempt()[2:], tmp_path / "in"
+    for name in ("east-2.csv", "west-2.csv", "unnumbered.csv", "_4.csv"):
+        write_csv(inbox / name, [row])
+    write_csv(inbox / "log-2024-1-15.csv", [row] * 2)
+    loads.watch_csv_folder(draining, str(inbox)).awaitTermination()
+    write_csv(inbox / "again" / "east-2.csv", [row, row])
+    write_csv(inbox / "log-2024-11-5.csv", [row] * 3)
+    write_csv(inbox / "log-2024-2-1.csv", [row] * 4)
     # A bad date, made up for the test.
-    write_csv(tmp_path / "in" / "3.csv", [("someday", *row[1:])])
-    loads.watch_csv_folder(draining, str(tmp_path / "in")).awaitTermination()
+    write_csv(inbox / "3.csv", [("someday", *row[1:])])
+    (inbox / "5.csv").touch()
+    loads.watch_csv_folder(draining, str(inbox)).awaitTermination()
 
     release = draining.warehouse.current()
-    assert bag(release[FILE_LEDGER].drop("file_name")) == bag(
-        [(2, [], "loaded"), (None, ["no_file_id"], "rejected"), (3, ["bad_date"], "rejected")]
-    )
-    assert listed(release["fact_usage"]) == [(1, 1, 1, 1, 1, 1, 0)]
+    ledger = release[FILE_LEDGER].selectExpr("substring_index(file_name, '/in/', -1)", "reasons")
+    assert sorted(listed(ledger)) == [
+        ("3.csv", ["bad_date"]),
+        ("5.csv", ["empty_file"]),
+        ("_4.csv", ["hidden_name"]),
+        ("again/east-2.csv", ["repeated_number"]),
+        ("east-2.csv", []),
+        ("log-2024-1-15.csv", []),
+        ("log-2024-11-5.csv", []),
+        ("log-2024-2-1.csv", []),
+        ("unnumbered.csv", ["no_number"]),
+        ("west-2.csv", ["repeated_number"]),
+    ]
+    assert listed(release["fact_usage"]) == [(1, 1, 1, 1, 1, 3, 0, [2], [2024, 11, 5], 4)]
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])

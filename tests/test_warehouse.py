@@ -5,8 +5,8 @@ import pytest
 
 from starmart import Warehouse
 from starmart.plans.publishing import create_star_schema
+from starmart.plans.repairs import gather_appended
 from starmart.sources.scratch import materialize, scratch_scope, shared_folder
-from starmart.sources.warehouse import Draft
 from tests.helpers import bag, frame, listed
 
 PAIRS = "id bigint, name string"
@@ -52,23 +52,55 @@ def test_appends_match_columns_by_name_and_keep_the_stored_types(spark, warehous
         draft.append("a", frame(spark, [(3, "y")], "id int, nmae string"))
 
 
-def test_patches_supersede_rows_before_and_after_they_are_folded_in(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(Draft, "MAX_PATCHES", 2)
-    expected = {}
-    for step in range(6):
-        rows = {step: "new", step // 2: f"set in {step}", None: f"null in {step}"}
-        expected |= rows
-        with warehouse.draft() as draft:
-            draft.patch("a", frame(spark, rows.items(), PAIRS), ["id"])
-        assert bag(warehouse.current()["a"]) == bag(expected.items())
-        assert len(warehouse.current().tables["a"].patches) <= 2
+def test_only_the_partitions_of_the_changes_are_read_and_rewritten(spark, warehouse):
+    draft, layout, read = warehouse.draft(), {"tens": "id DIV 10"}, []
+    draft.replace("a", frame(spark, [(1, "x"), (11, "y"), (12, "y"), (21, "z")], PAIRS))
+
+    def rename(changed_id: int) -> set[str]:
+        def merge(stored):
+            read.append(sorted(row.id for row in stored.collect()))
+            return stored.selectExpr("id", f"IF(id = {changed_id}, 'new', name) AS name")
+
+        draft.rewrite_partitions("a", layout, spark.range(changed_id, changed_id + 1), merge)
+        return set(draft["a"].inputFiles())
+
+    assert {name.split("/")[-2] for name in rename(1) ^ rename(12)} == {"tens=1"}
+    assert read == [[1, 11, 12, 21], [11, 12]]
+    draft.append("a", frame(spark, [(22, "w")], PAIRS))
+    as_plain_parquet = spark.read.parquet(*rename(22))
+    assert bag(as_plain_parquet) == bag([(1, "new"), (11, "y"), (12, "new"), (21, "z"), (22, "new")])
+
+
+def test_added_columns_are_null_in_stored_rows(spark, warehouse):
+    draft = warehouse.draft()
+    draft.replace("a", frame(spark, [(1, "x")], PAIRS))
+    draft.add_columns("a", "name string, size int")
+    draft.append("a", frame(spark, [(2, "y", 5)], f"{PAIRS}, size int"))
+    assert bag(draft["a"]) == bag([(1, "x", None), (2, "y", 5)])
+
+
+def test_a_quarantine_keeps_earlier_rows_and_takes_none_twice(spark, warehouse):
+    draft = warehouse.draft()
+    for rows in ([(1, None)] * 2, [(2, "y")], [(1, None)] * 2):
+        draft.append_unlisted("a", frame(spark, rows, PAIRS))
+    assert bag(draft["a"]) == {(1, None): 2, (2, "y"): 1}
+
+
+def test_a_noted_greatest_id_is_forgotten_when_another_job_writes(spark, warehouse):
+    draft = warehouse.draft()
+    draft.replace("a", spark.range(3))
+    draft.note_greatest_id("a", 2)
+    assert draft.publish().tables["a"].greatest_id == 2
+    draft = warehouse.draft()
+    draft.append("a", spark.range(3, 5))
+    assert draft.tables["a"].greatest_id is None
 
 
-def test_many_appends_are_gathered_into_one_folder(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(Draft, "MAX_FOLDERS", 2)
+def test_many_appends_are_gathered_into_one_folder(spark, warehouse):
     for step in range(3):
         with warehouse.draft() as draft:
             draft.append("a", spark.range(step, step + 1))
+    gather_appended(warehouse)
     assert sorted(listed(warehouse.current()["a"])) == [(0,), (1,), (2,)]
     assert len(warehouse.current().tables["a"].folders) == 1
 
