@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from starmart.schema import MAX_TEXT_LENGTH
 from starmart.sources.scratch import checkpoint
 
 SETTING_PREFIX = "spark.starmart.jdbc."
@@ -20,102 +24,259 @@ SETTING_PREFIX = "spark.starmart.jdbc."
 _WRITE_ATTEMPTS = 3
 _log = logging.getLogger(__name__)
 
+# Derby calls the index of a unique key non-unique if the key's columns may be null.
+_DERBY_UNIQUE_INDEXES = """
+SELECT conglomeratename FROM sys.sysconstraints JOIN sys.syskeys USING (constraintid)
+    JOIN sys.sysconglomerates USING (conglomerateid) WHERE type = 'U'
+"""
+
+
+class _Column(NamedTuple):
+    """A column as the database has it."""
+
+    name: str
+    identifier: str
+    type_name: str
+    size: int
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database by its JDBC ``url``. ``options`` are Spark's, like ``user`` and ``password``."""
+    """A database by its JDBC ``url``. ``options`` are Spark's, like ``user`` and ``password``.
+
+    ``names`` says what the database calls those tables and columns that it names differently. The
+    case of its column names does not matter.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    names: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def exists(self, table: str) -> bool:
+        with self._connect() as connection:
+            try:
+                connection.createStatement().executeQuery(self._no_rows(table))
+            except Py4JJavaError:
+                return False
+        return True
 
     def read(self, table: str, id_column: str) -> DataFrame:
         """The whole table, read over several connections by ranges of its integer ``id_column``."""
-        # The database may have folded the column's name to upper case.
-        names = self.spark.read.jdbc(self.url, table, properties=self._properties()).columns
-        id_column = {name.lower(): name for name in names}[id_column.lower()]
+        columns = self._columns(table)
+        key = columns[id_column.lower()]
         with self._connect() as connection:
-            column = _identifier(connection, id_column)
             span = connection.createStatement().executeQuery(
-                f"SELECT min({column}), max({column}) FROM {table}"
+                f"SELECT min({key.identifier}), max({key.identifier}) FROM {self._name(table)}"
             )
             span.next()
-            low, high = span.getLong(1), span.getLong(2)
-        return self.spark.read.jdbc(
-            self.url, table, id_column, low, high, self.connections, properties=self._properties()
+            bounds = span.getLong(1), span.getLong(2)
+        rows = self.spark.read.jdbc(
+            self.url, self._name(table), key.name, *bounds, self.connections, None, self._properties()
         )
+        return rows.toDF(*columns)
 
-    def create(self, table: str, like: DataFrame, id_column: str) -> None:
-        """Create ``table`` with the columns of ``like`` and a primary key, unless it exists."""
-        if self._exists(table):
+    def create(
+        self, table: str, like: DataFrame, id_column: str, generate_from: int | None = None
+    ) -> None:
+        """Create ``table`` with the columns of ``like`` and a primary key, unless it exists.
+
+        With ``generate_from`` the database gives ids from that number on to rows without one.
+        """
+        if self.exists(table):
             return
-        # Spark chooses the product's column types, and says NOT NULL for what cannot be null.
-        empty = like.limit(0).withColumn(id_column, F.lit(0).cast("long"))
-        empty.write.jdbc(self.url, table, "error", self._properties())
-        with self._connect() as connection:
-            key = _identifier(connection, id_column)
-            connection.createStatement().execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({key})")
+        types = self._column_types(like)
+        if generate_from is not None:
+            types[id_column] += f" GENERATED BY DEFAULT AS IDENTITY (START WITH {generate_from:d})"
+        types[id_column] += " NOT NULL PRIMARY KEY"
+        columns = ", ".join(f"{self._quote(self._name(n))} {kind}" for n, kind in types.items())
+        self._execute(f"CREATE TABLE {self._name(table)} ({columns})")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert ``rows``, matching columns by name. Each connection commits on its own."""
-        writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, table, "append", self._properties())
+        """Insert ``rows``, matching columns by name, all of them or none."""
+        numbered = checkpoint(rows.withColumn("starmart_row", F.monotonically_increasing_id()))
+        if not numbered.isEmpty():
+            with self._staged(numbered, "starmart_row") as staging:
+                self._execute(self._insert_statement(table, staging, rows.columns))
 
     def append_missing(self, table: str, rows: DataFrame, id_column: str) -> None:
-        """Insert the rows whose id the table lacks, so that doing it again doubles nothing.
+        """Insert the rows whose id the table lacks, so that doing it again doubles nothing."""
+        if any(isinstance(each.dataType, StringType) for each in rows.schema):
+            # Spark sends null texts as large objects, which not every product takes for a VARCHAR.
+            self.append(table, self._missing(table, rows, id_column))
+        else:
+            self._fill(table, rows, id_column)
+
+    def sync(self, table: str, rows: DataFrame, id_column: str) -> DataFrame:
+        """Insert the ``rows`` that the table lacks and update those that differ, all or none.
+
+        Spark finds these rows and only they are sent. Returns their ids, each with its
+        ``sync_action``, "inserted" or "updated".
+        """
+        values = [name for name in rows.columns if name != id_column]
+        stored = self.read(table, id_column).select(id_column, F.struct(*values).alias("_stored"))
+        changed = checkpoint(
+            rows.join(stored, id_column, "left")
+            .where(~F.struct(*values).eqNullSafe(F.col("_stored")))
+            .select(*rows.columns, F.expr("IF(_stored IS NULL, 'inserted', 'updated') AS sync_action"))
+        )
+        if not changed.isEmpty():
+            flagged = changed.select(*rows.columns, F.expr("int(sync_action = 'inserted') AS is_new"))
+            with self._staged(flagged, id_column) as staging:
+                is_new, staged_id = self._quote("is_new"), self._quote(self._name(id_column))
+                name, key = self._name(table), self._columns(table)[id_column.lower()].identifier
+                assignments = ", ".join(
+                    f"{column} = (SELECT {value} FROM {staging} s WHERE s.{staged_id} = {name}.{key})"
+                    for column, value in self._staged_values(table, staging, values).items()
+                )
+                self._execute(
+                    f"UPDATE {name} SET {assignments} "
+                    f"WHERE {key} IN (SELECT {staged_id} FROM {staging} WHERE {is_new} = 0)",
+                    f"{self._insert_statement(table, staging, rows.columns)} WHERE {is_new} = 1",
+                )
+        return changed.select(id_column, "sync_action")
+
+    def declare_key(self, table: str, key: Sequence[str], refers_to: str | None = None) -> None:
+        """Add a unique key, or a foreign key to a table's primary one. A refusal is only logged."""
+        columns = self._columns(table)
+        listed = ", ".join(columns[name].identifier for name in key)
+        clause = f"UNIQUE ({listed})"
+        if refers_to:
+            clause = f"FOREIGN KEY ({listed}) REFERENCES {self._name(refers_to)}"
+        try:
+            self._execute(f"ALTER TABLE {self._name(table)} ADD {clause}")
+        except Py4JJavaError as refusal:
+            _log.warning("%s refused %s: %s", table, clause, refusal.java_exception.getMessage())
+
+    def enforced_keys(self, table: str, foreign: bool = False) -> set[frozenset[str]]:
+        """The columns of each unique or ``foreign`` key that the database's catalog lists."""
+        own_name = {column.name: name for name, column in self._columns(table).items()}
+        keys: dict[str, set[str]] = {}
+        with self._connect() as connection:
+            catalog, name = connection.getMetaData(), self._name(table)
+            folded = name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()
+            schema, _, bare = folded.rpartition(".")
+            place = None, schema or connection.getSchema(), bare
+            if foreign:
+                listed = _texts(catalog.getImportedKeys(*place), "FK_NAME", "FKCOLUMN_NAME")
+            else:
+                listed = _unique_index_columns(connection, place)
+            for key, column in listed:
+                keys.setdefault(key, set()).add(own_name.get(column, column))
+        return set(map(frozenset, keys.values()))
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, id_column: str) -> Iterator[str]:
+        """A table made for the length of the block and filled with ``rows`` in parallel."""
+        staging = f"starmart_{uuid4().hex[:20]}"
+        # Spark chooses the product's column types, and says NOT NULL for what cannot be null.
+        empty = rows.limit(0).withColumn(id_column, F.lit(0).cast("long"))
+        empty.toDF(*map(self._name, rows.columns)).write.jdbc(
+            self.url, staging, "error", self._properties()
+        )
+        try:
+            key = self._quote(self._name(id_column))
+            self._execute(f"ALTER TABLE {staging} ADD PRIMARY KEY ({key})")
+            self._fill(staging, rows, id_column)
+            yield staging
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _fill(self, table: str, rows: DataFrame, id_column: str) -> None:
+        """Insert the missing rows over several connections, each of which commits on its own.
 
         If an executor is lost just after its commit, the repeated task runs into the primary key
         and fails the write. What is still missing is then worked out anew.
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
-            present = self.read(table, id_column).select(id_column)
             # Each connection fills its own stretch of the key's index, in order.
             missing = checkpoint(
-                rows.join(present, id_column, "left_anti")
+                self._missing(table, rows, id_column)
                 .repartitionByRange(self.connections, id_column)
                 .sortWithinPartitions(id_column)
             )
             try:
-                return self.append(table, missing)
+                return self._write(table, missing)
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:
                     raise
                 _log.warning("writing %s failed; trying the missing rows again", table)
 
-    def update_changed(self, table: str, rows: DataFrame, id_column: str) -> None:
-        """Give the table's rows the values that ``rows`` has for their ids, in one transaction.
+    def _write(self, table: str, rows: DataFrame) -> None:
+        writer = rows.toDF(*map(self._name, rows.columns)).write
+        writer.jdbc(self.url, self._name(table), "append", self._properties())
 
-        Spark finds the rows that differ and writes them to a staging table made for the purpose;
-        one statement then applies them.
-        """
-        values = [name for name in rows.columns if name != id_column]
-        stored = self.read(table, id_column).select(id_column, F.struct(*values).alias("_stored"))
-        differing = rows.join(stored, id_column).where(F.struct(*values) != F.col("_stored"))
-        changed = checkpoint(differing.drop("_stored"))
-        if changed.isEmpty():
-            return
-        staging = f"starmart_{uuid4().hex[:20]}"
-        self.create(staging, changed, id_column)
+    def _missing(self, table: str, rows: DataFrame, id_column: str) -> DataFrame:
+        return rows.join(self.read(table, id_column).select(id_column), id_column, "left_anti")
+
+    def _insert_statement(self, table: str, staging: str, columns: Sequence[str]) -> str:
+        values = self._staged_values(table, staging, columns)
+        listed, selected = ", ".join(values), ", ".join(values.values())
+        return f"INSERT INTO {self._name(table)} ({listed}) SELECT {selected} FROM {staging} s"
+
+    def _staged_values(self, table: str, staging: str, columns: Sequence[str]) -> dict[str, str]:
+        """Per column of ``table``, the SQL for its value in the staging table called ``s``."""
+        targets, sources, values = self._columns(table), self._columns(staging), {}
+        for name in map(str.lower, columns):
+            target, value = targets[name], f"s.{sources[name].identifier}"
+            if sources[name].type_name == "CLOB" != target.type_name:
+                # The cast is one too wide, so that a text that does not fit is refused and not cut.
+                value = f"CAST({value} AS VARCHAR({target.size + 1}))"
+            values[target.identifier] = value
+        return values
+
+    def _columns(self, table: str) -> dict[str, _Column]:
+        """The table's columns by the caller's names for them, in lower case."""
+        own_name = {theirs.lower(): own for own, theirs in self.names.items()}
         with self._connect() as connection:
-            key, *columns = (_identifier(connection, name) for name in (id_column, *values))
-            same_id = f"FROM {staging} s WHERE s.{key} = {table}.{key}"
-            assignments = ", ".join(f"{name} = (SELECT s.{name} {same_id})" for name in columns)
-            try:
-                self.append_missing(staging, changed, id_column)
-                connection.createStatement().execute(
-                    f"UPDATE {table} SET {assignments} WHERE {key} IN (SELECT {key} FROM {staging})"
-                )
-            finally:
-                connection.createStatement().execute(f"DROP TABLE {staging}")
+            found = connection.createStatement().executeQuery(self._no_rows(table)).getMetaData()
+            described = [
+                (found.getColumnName(at), found.getColumnTypeName(at), found.getPrecision(at))
+                for at in range(1, found.getColumnCount() + 1)
+            ]
+        return {
+            own_name.get(name.lower(), name.lower()): _Column(name, self._quote(name), kind, size)
+            for name, kind, size in described
+        }
+
+    def _column_types(self, like: DataFrame) -> dict[str, str]:
+        """The product's types, but VARCHAR for texts, since large objects cannot be part of a key."""
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        types = {
+            each.name(): jdbc.getJdbcType(each.dataType(), self._dialect).databaseTypeDefinition()
+            for each in like._jdf.schema().fields()
+        }
+        if texts := [each.name for each in like.schema if isinstance(each.dataType, StringType)]:
+            longest = like.select(*(F.max(F.length(name)) for name in texts)).first()
+            # Some products count in UTF-16 units, of which a character may take two.
+            for name, length in zip(texts, longest, strict=True):
+                types[name] = f"VARCHAR({2 * max(length or 0, MAX_TEXT_LENGTH)})"
+        return types
 
-    def _exists(self, table: str) -> bool:
+    def _execute(self, *statements: str) -> None:
+        """Run ``statements`` as one transaction."""
         with self._connect() as connection:
+            connection.setAutoCommit(False)
             try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-        return True
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _name(self, name: str) -> str:
+        return self.names.get(name, name)
+
+    def _no_rows(self, table: str) -> str:
+        return f"SELECT * FROM {self._name(table)} WHERE 1 = 0"
+
+    def _quote(self, name: str) -> str:
+        return self._dialect.quoteIdentifier(name)
+
+    @cached_property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _properties(self) -> dict[str, str]:
         return {"batchsize": "10000", "fetchsize": "10000", **self.options}
@@ -163,6 +324,26 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
-def _identifier(connection, name: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{name}{quote}"
+def given_or_trial_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The ``configured_database``, or else a ``trial_database``."""
+    given = configured_database(spark)
+    return nullcontext(given) if given else trial_database(spark)
+
+
+def _unique_index_columns(connection, table: tuple) -> list[tuple]:
+    catalog, also_unique = connection.getMetaData(), []
+    if catalog.getDatabaseProductName() == "Apache Derby":
+        found = connection.createStatement().executeQuery(_DERBY_UNIQUE_INDEXES)
+        also_unique = [index for (index,) in _texts(found, "conglomeratename")]
+
+    def columns(only_unique: bool) -> list[tuple]:
+        return _texts(catalog.getIndexInfo(*table, only_unique, True), "INDEX_NAME", "COLUMN_NAME")
+
+    return columns(True) + [row for row in columns(False) if row[0] in also_unique]
+
+
+def _texts(result, *columns: str) -> list[tuple]:
+    rows = []
+    while result.next():
+        rows.append(tuple(map(result.getString, columns)))
+    return rows

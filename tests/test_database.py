@@ -1,11 +1,15 @@
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from starmart import ParquetFolder
+from starmart import ParquetFolder, update_database_dimension, update_database_dimension_by_key
+from starmart.operators.constraints import ConstraintViolation
 from starmart.plans.keyed_counts import upsert_counts
-from starmart.plans.publishing import publish_star, read_star
+from starmart.plans.publishing import declare_keys, publish_star, read_star, sync_star
+from starmart.plans.repairs import compact_fact
 from starmart.plans.reports import successes_by_os
 from starmart.queries.workspace import working_copy
 from starmart.sources.database import Database, configured_database, trial_database
+from starmart.sources.spanish_names import with_spanish_names
 from tests.helpers import bag, frame, listed, star_contents
 
 PAIRS = "id bigint, name string"
@@ -25,12 +29,68 @@ def test_the_star_reads_back_exactly_and_reports_run_on_it(spark, database, awkw
     assert listed(successes_by_os(copy)) == listed(successes_by_os(star))
 
 
-def test_replaced_counts_reach_a_database_that_has_the_facts(spark, database, awkward_dir):
+def test_replaced_counts_reach_a_database_with_spanish_names(spark, database, awkward_dir):
     draft = working_copy(spark, awkward_dir).draft()
-    publish_star(database, draft)
+    publish_star(with_spanish_names(database), draft)
     upserted = upsert_counts(draft, ParquetFolder(spark, awkward_dir)["usage_batches"])
-    publish_star(database, draft, update_facts=True)
-    assert bag(database.read("fact_usage", "usage_id")) == bag(upserted)
+    sync_star(with_spanish_names(database), draft)
+    assert bag(database.read("consumo", "id_consumo")) == bag(upserted)
+
+
+def test_a_sync_that_would_count_merged_facts_twice_is_refused(spark, database, awkward_dir):
+    warehouse = working_copy(spark, awkward_dir)
+    before = warehouse.current()
+    sync_star(database, before)
+    compact_fact(warehouse)
+    with pytest.raises(ConstraintViolation, match="fact_usage row only in the database"):
+        sync_star(database, warehouse.current())
+    assert star_contents(read_star(database)) == star_contents(before)
+
+
+def test_keys_that_hold_are_enforced_and_a_refused_sync_changes_nothing(spark, database):
+    rows = {
+        "dim_time": [(1, 5, 1, 2024, 1)],
+        "dim_location": [(1, "Alba", None), (2, "Alba", None)],
+        "dim_platform": [(1, "Uno", "1")],
+        "dim_device": [(1, "TV-A", None), (2, "TV-A", "OS-1")],
+        "fact_usage": [(1, 1, 1, 1, 1, 5, 0), (2, None, 9, 1, 1, 5, 0)],
+    }
+    publish_star(database, {name: frame(spark, rows[name], name) for name in rows})
+    report = listed(declare_keys(database))
+    assert len(report) == 9
+    assert [row for row in report if row[3:] != (0, True)] == [
+        ("dim_device", "unique", "device_type", 2, False),
+        ("fact_usage", "foreign", "location_id", 1, False),
+    ]
+
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append("dim_platform", frame(spark, [(2, "Uno", "0")], "dim_platform"))
+    with_orphan = frame(spark, [(1, 1, 1, 1, 1, 6, 6), (3, 7, 1, 1, 1, 1, 0)], "fact_usage")
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.sync("fact_usage", with_orphan, "usage_id")
+    assert bag(database.read("fact_usage", "usage_id")) == bag(rows["fact_usage"])
+
+
+def test_any_database_table_gains_only_its_unseen_rows(spark, database):
+    stored = frame(spark, [(7, "x"), (8, None)], PAIRS)
+    database.create("pairs", stored, "id", generate_from=9)
+    database.append("pairs", stored)
+
+    names = frame(spark, [("x",), ("x ",), ("x ",), (None,)], "name string")
+    for _ in range(2):
+        grown = bag(update_database_dimension(database, "pairs", names))
+        assert grown == bag([(7, "x"), (8, None), (9, "x ")])
+    keyed = frame(spark, [(7, "changed"), (20, "y"), (21, "a"), (21, "b"), (None, "z")], PAIRS)
+    table, refused = update_database_dimension_by_key(database, "pairs", keyed)
+    assert bag(table) == grown + bag([(20, "y")])
+    assert bag(refused.select("reason")) == {("repeated_id",): 2, ("null_id",): 1}
+
+
+def test_a_text_that_does_not_fit_stops_the_whole_append(spark, database):
+    database.create("pairs", frame(spark, [], PAIRS), "id")
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        database.append("pairs", frame(spark, [(1, "x"), (2, "x" * 600)], PAIRS))
+    assert database.read("pairs", "id").count() == 0
 
 
 def test_only_absent_ids_are_added_and_columns_go_by_name(spark, database):
@@ -46,14 +106,14 @@ def test_only_absent_ids_are_added_and_columns_go_by_name(spark, database):
 def test_a_task_that_is_repeated_after_its_commit_doubles_nothing(spark, database, monkeypatch):
     rows = frame(spark, [(n, "x") for n in range(20)], PAIRS)
     database.create("pairs", rows, "id")
-    append = Database.append
+    append = Database._write
 
     def commit_some_then_start_over(self, table, missing):
         monkeypatch.undo()
         append(self, table, missing.where("id < 5"))
         append(self, table, missing)
 
-    monkeypatch.setattr(Database, "append", commit_some_then_start_over)
+    monkeypatch.setattr(Database, "_write", commit_some_then_start_over)
     database.append_missing("pairs", rows, "id")
     assert bag(database.read("pairs", "id")) == bag(rows)
 
