@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starmart.operators import joins
 from starmart.operators.upsert import Upsert
 from starmart.queries import catalog
+from starmart.queries.workspace import read
+from starmart.schema import SCHEMAS
 from starmart.sources.scratch import materialize
-from tests.helpers import executed_plan
+from tests.helpers import bag, executed_plan, watch_plans
 
 
 @pytest.fixture
@@ -43,6 +47,69 @@ def test_a_hot_key_is_split_over_tasks(spark, skewed, join):
     assert "skew=true" in executed_plan(join(skewed, other))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_gives_the_rows_of_a_plain_one(spark, skewed, how):
+    rows = skewed.where("id < 3000").withColumn("key", F.expr("nullif(key, 7)"))
+    table = spark.range(600).selectExpr("int(nullif(id % 500, 8)) AS key", "id AS member")
+    assert bag(joins.join_balanced(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
+
+
+@pytest.fixture(scope="module")
+def hot_location_dir(spark, sample_dir, tmp_path_factory):
+    """The sample tables with a third of all facts, counts and attempts in one location."""
+    folder = tmp_path_factory.mktemp("hot")
+    hot = read(spark, sample_dir, "dim_location").dropna().first()
+    values = {"location_id": hot.location_id, "locality": f"{hot.city}, {hot.province}"}
+    for name in SCHEMAS:
+        path = folder / f"{name}.parquet"
+        if name not in ("fact_usage", "usage_batches", "connection_log"):
+            path.symlink_to(f"{sample_dir}/{name}.parquet")
+            continue
+        rows = read(spark, sample_dir, name)
+        (column,) = values.keys() & set(rows.columns)
+        moved = F.when(F.hash(rows.columns[0]) % 3 == 0, values[column]).otherwise(rows[column])
+        rows.withColumn(column, moved).write.parquet(str(path))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["platform_status", "refresh_platform_status", "lookup_dimension_keys"]
+)
+def test_a_hot_location_is_spread_without_adaptive_execution(
+    spark, hot_location_dir, configure, monkeypatch, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    join, task_sizes = DataFrame.join, []
+
+    def measured(rows, table, on=None, how=None):
+        if {"location_id", "city"} <= set(table.columns):
+            # This is how Spark deals the rows of a shuffled join to its eight tasks.
+            tasks = rows.groupBy(F.pmod(F.hash(*on), F.lit(8))).count().collect()
+            task_sizes.append([task["count"] for task in tasks])
+        return join(rows, table, on, how)
+
+    monkeypatch.setattr(DataFrame, "join", measured)
+    catalog()[name](spark, hot_location_dir)
+    assert task_sizes and all(max(sizes) < 2 * sum(sizes) / 8 for sizes in task_sizes)
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans"),
+    [
+        ("reconcile_by_cause", {"event_date#": 1}),
+        ("initial_load", {"event_date#": 3}),
+        ("run_etl", {"value#": 1, "fields#": 3}),
+    ],
+)
+def test_the_log_is_read_no_more_often_than_needed(spark, small_dir, monkeypatch, name, most_scans):
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    plans.append(executed_plan(catalog()[name](spark, small_dir)))
+    scans = re.findall(r"FileScan \w+ \[(.*?)\]", "".join(plans))
+    for column, most in most_scans.items():
+        assert 1 <= sum(column in scan for scan in scans) <= most
+
+
 def test_broadcasts_stop_at_the_row_limit(spark, skewed):
     other = spark.range(5).toDF("key")
     few, many = (joins.broadcast_if_few(other, n) for n in (5, joins.MAX_BROADCAST_ROWS + 1))

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from starmart.queries import catalog
-from tests.helpers import bag, in_duckdb
+from tests.helpers import bag, in_duckdb, watch_plans
 
 STATEMENTS = {
     name: statement
@@ -22,6 +22,11 @@ SPARK_TYPES = {
     "DOUBLE": "double", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
 }
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+TABLES_SETTING = "spark.starmart.test.tables"
+
+
+def check_plan(plan: str) -> None:
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
 @pytest.fixture(scope="module")
@@ -33,14 +38,20 @@ def results(request, spark):
         if item.module is request.module
     ]
 
-    def run(name: str, data_dir: str):
+    def run(name: str, tables: str, data_dir: str):
         # A session of its own keeps one case's views and settings from another's.
-        result = catalog()[name](spark.newSession(), data_dir)
+        session = spark.newSession()
+        session.conf.set(TABLES_SETTING, tables)
+        result = catalog()[name](session, data_dir)
         return result, result.collect()
 
-    with ThreadPoolExecutor(4) as pool:
+    def is_watched(rows) -> bool:
+        return rows.sparkSession.conf.get(TABLES_SETTING, None) == "awkward"
+
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(4) as pool:
+        watch_plans(monkeypatch, check_plan, is_watched)
         yield {
-            (tables, name): pool.submit(run, name, request.getfixturevalue(f"{tables}_dir"))
+            (tables, name): pool.submit(run, name, tables, request.getfixturevalue(f"{tables}_dir"))
             for tables, name in cases
         }
         pool.shutdown(cancel_futures=True)
@@ -57,5 +68,4 @@ def test_query_matches_its_sql(request, results, tables, name):
     assert bag(rows) == bag(expected.fetchall())
     if name in SORTED:
         assert [tuple(row) for row in rows] == expected.fetchall()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    check_plan(result._jdf.queryExecution().executedPlan().toString())
