@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -25,7 +26,9 @@ from starmart.sources.scratch import shared_folder
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 9
 
+_ARCHIVE = "starmart-sources.zip"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 class Words:
@@ -103,16 +106,16 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
-    context = spark.sparkContext
-    if context in _shipped_to:
-        return
-    package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    with _shipping:
+        # A package that is no folder came as an archive, which executors have been given too.
+        if context in _shipped_to or not package.is_dir():
+            return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         folder = TemporaryFolder(spark, shared_folder(spark), "starmart-code")
-        folder.write_new_bytes("starmart.zip", content.getvalue())
-        context.addPyFile(folder / "starmart.zip")
-    _shipped_to.add(context)
+        folder.write_new_bytes(_ARCHIVE, content.getvalue())
+        context.addPyFile(folder / _ARCHIVE)
+        _shipped_to.add(context)

@@ -75,6 +75,15 @@ def drop_contaminated(
     return without_documents(docs, find_leaks(docs, benchmark, matching))
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ids each of their lines that has ``min_words`` or more.
+
+    This finds what is left of an item in a corpus from which some lines have been removed.
+    """
+    lines = benchmark.selectExpr("item_id", r"explode(split(text, '\n')) AS text")
+    return benchmark.select("item_id", "text").union(lines.where(f"size({_WORDS}) >= {min_words:d}"))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching) -> DataFrame:
     items = materialize(_items(benchmark, matching.stride))
     words = with_computed(

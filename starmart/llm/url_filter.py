@@ -145,13 +145,13 @@ def _shrunk(level: DataFrame, strength: float) -> DataFrame:
 
 
 def beta_quantile(a: Column, b: Column, probability: float) -> Column:
-    """An approximate quantile for ``a, b >= 1`` (Abramowitz and Stegun, 26.5.22)."""
-    z = NormalDist().inv_cdf(1 - probability)
-    shape = (z * z - 3) / 6
-    over_a, over_b = 1 / (2 * a - 1), 1 / (2 * b - 1)
-    h = 2 / (over_a + over_b)
-    w = z * F.sqrt(h + shape) / h - (over_b - over_a) * (shape + 5 / 6 - 2 / (3 * h))
-    return a / (a + b * F.exp(2 * w))
+    """A low quantile for ``a, b >= 1``, by the cube-root approximation of Paulson (1942)."""
+    z = NormalDist().inv_cdf(probability)
+    spread_a, spread_b = 1 / (9 * a), 1 / (9 * b)
+    mean_a, mean_b = 1 - spread_a, 1 - spread_b
+    room = F.greatest(mean_a**2 - spread_a * z**2, F.lit(0.0))
+    root = room / (mean_a * mean_b - z * F.sqrt(spread_b * room + spread_a * mean_b**2))
+    return a * root**3 / (a * root**3 + b)
 
 
 def _host() -> Column:
