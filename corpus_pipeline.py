@@ -6,12 +6,10 @@ A stage is a function of ``(spark, docs, sf_dir)``. ``sf_dir`` holds ``documents
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.decontamination import drop_contaminated
+from starmart.llm.decontamination import drop_contaminated, with_long_lines
 from starmart.llm.line_dedup import drop_repeated_lines
 from starmart.llm.packing import pack_pieces
 from starmart.llm.quality_rules import drop_low_quality, fit_quality_model
@@ -40,8 +38,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    """Drop documents with a benchmark item or a long line of one. Null and empty texts stay."""
+    return drop_contaminated(docs, with_long_lines(read(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each to the Parquet table that the one before wrote."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, each to the Parquet table that the one before wrote.
+
+    That table is removed as soon as the next one is complete.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_result(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
