@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import broadcast_if_few, lookup
 from starmart.sources.scratch import checkpoint
 
+# So few edges are quicker to handle where they are than to shuffle.
+_EDGES_FOR_ONE_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it is connected to.
@@ -22,29 +25,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     oriented = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     edges = checkpoint(oriented.where("high > low").distinct())
-    while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+    count, unsettled = _progress(edges)
+    while unsettled:
+        edges = checkpoint(_small_star(_large_star(_gathered(edges, count), count), count))
+        count, unsettled = _progress(_gathered(edges, count))
     return edges.toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _gathered(edges: DataFrame, count: int) -> DataFrame:
+    return edges.coalesce(1) if count <= _EDGES_FOR_ONE_TASK else edges
+
+
+def _with_lowest_neighbour(edges: DataFrame, of: str, count: int) -> DataFrame:
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF(of, "lowest")
+    return lookup(edges, broadcast_if_few(lowest, count), [of])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Hand each node's greater neighbours to its lowest one."""
-    moved = lookup(edges, _lowest_neighbours(edges).toDF("low", "lowest"), ["low"])
+    moved = _with_lowest_neighbour(edges, "low", count)
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
-    moved = lookup(edges, _lowest_neighbours(edges), ["high"])
+    moved = _with_lowest_neighbour(edges, "high", count)
     return moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
+def _progress(edges: DataFrame) -> tuple[int, int]:
+    """The number of edges, and of nodes that have a smaller neighbour and yet another one."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.expr("max(is_high) AND count(*) > 1 AS unsettled"))
-    return degrees.where("unsettled").count() == 0
+    degrees = ends.groupBy("node").agg(F.expr("max(is_high) AS is_high"), F.expr("count(*) AS n"))
+    return degrees.selectExpr("sum(n) DIV 2", "count_if(is_high AND n > 1)").first()
