@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import texts_of
 from starmart.llm.identity import TEXT_HASH, unused_name, with_verdict
 from starmart.llm.similar_lines import LineSimilarity, line_components
-from starmart.operators.joins import join_balanced
+from starmart.operators.columns import union_all
+from starmart.operators.joins import MAX_BROADCAST_ROWS, join_balanced
 from starmart.sources.scratch import materialize, materialize_result
 
 _LINES = r"split(text, '\n')"
@@ -59,11 +60,19 @@ def _repeated_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .where(F.col("line").rlike(_NOT_BLANK))
         .withColumn("line_id", F.xxhash64("line"))
     )
-    components = materialize(line_components(lines, similarity))
     found = materialize(lines.withColumn("check", F.hash("line")).drop("line"))
+    repeats = materialize(
+        found.groupBy("line_id")
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("holder"))
+        .where("copies > 1")
+    )
+    components = line_components(_without_copies(lines, repeats), similarity)
+    groups = materialize(
+        union_all([components, repeats]).groupBy("line_id").agg(F.max("component").alias("component"))
+    )
     # Lines without a link are taken for equal only if a second hash agrees too.
     places = materialize(
-        join_balanced(found, components, ["line_id"], "left").selectExpr(
+        join_balanced(found, groups, ["line_id"], row_count=groups.count()).selectExpr(
             "coalesce(component, line_id) AS component",
             "IF(component IS NULL, check, 0) AS check",
             "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, number) AS place",
@@ -82,6 +91,16 @@ def _repeated_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
+def _without_copies(lines: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Every distinct line, but a frequent one from a single document, so that it is hashed once.
+
+    Frequent is more than one in ``MAX_BROADCAST_ROWS`` of all copies, which bounds the broadcast.
+    """
+    total = repeats.agg(F.sum("copies")).first()[0] or 0
+    frequent = F.broadcast(repeats.where(F.col("copies") > total // MAX_BROADCAST_ROWS))
+    return lines.join(frequent, "line_id", "left").where("copies IS NULL OR doc_id <=> holder")
+
+
 def _text_without(removed: str) -> str:
     """The outer ``transform`` only names the lines, so that the text is split once."""
     staying = f"array_except(sequence(0, size(lines) - 1), {removed})"

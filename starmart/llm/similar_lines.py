@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
 from starmart.operators.joins import broadcast_if_few, join_balanced
+from starmart.session import overridden
 from starmart.sources.scratch import materialize
 
 _FIRST_REACH = 8
 _REACH_GROWTH = 32
 _TILE_SIDE = 256
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 _BITMAP = [f"bits_{word}" for word in range(16)]
 
 
@@ -52,17 +53,22 @@ class LineSimilarity:
     def shingle(self, chars: str, start: str) -> str:
         return f"xxhash64(substring({chars}, {start}, {2 * self.shingle_chars}))"
 
-    def shingles(self, chars: str) -> str:
-        starts = f"sequence(1, {self.last_start(chars)}, 2)"
-        return f"transform({starts}, start -> {self.shingle(chars, 'start')})"
+    def shingles(self, line: str) -> str:
+        """The outer ``transform`` only names the bytes; a column's would be copied at every use."""
+        starts = f"sequence(1, {self.last_start('chars')}, 2)"
+        hashes = f"transform({starts}, start -> {self.shingle('chars', 'start')})"
+        return f"transform(array({_fixed_width(line)}), chars -> {hashes})[0]"
 
 
 def line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``line_id`` and ``component`` of the lines that share a bucket; all others stand alone.
 
-    ``lines`` has each ``line`` with its hash ``line_id``, as often as it occurs.
+    ``lines`` has each ``line`` with its hash ``line_id``, once or more often.
     """
-    members = _shared_buckets(materialize(band_keys(lines, similarity)))
+    # Hashes are meant to wrap around.
+    with overridden(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        keys = materialize(_band_keys(lines, similarity))
+    members = _shared_buckets(keys)
     wanted = materialize(members.groupBy("line_id").agg(F.max("members").alias("members")))
     count, largest = wanted.selectExpr("count(*)", "coalesce(max(members), 0)").first()
     texts = materialize(
@@ -75,17 +81,18 @@ def line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     while settled < largest:
         unsettled = members.where(f"members > {settled}").join(sets, "line_id")
         pairs = materialize(_promising_pairs(materialize(unsettled), reach, similarity))
-        roots = connected_components(_verified(pairs, texts, similarity))
-        sets = materialize(
-            join_balanced(sets, materialize(roots.toDF("component", "root")), ["component"], "left")
-            .withColumn("component", F.coalesce("root", "component"))
-            .drop("root")
-        )
         settled, reach = reach, reach * _REACH_GROWTH
+        if found := pairs.count():
+            roots = connected_components(_verified(pairs, texts, similarity)).toDF("component", "root")
+            sets = materialize(
+                join_balanced(sets, roots, ["component"], "left", row_count=found)
+                .withColumn("component", F.coalesce("root", "component"))
+                .drop("root")
+            )
     return sets.select("line_id", "component")
 
 
-def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct ``line_id`` with its ``buckets``, one per band.
 
     Shingles are generated and reduced to minima within one compiled stage, several to a row so that
@@ -97,7 +104,7 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     starts = f"sequence(1, last, {2 * _SHINGLES_PER_ROW})"
     hashes = [similarity.shingle("chars", f"least(start + {2 * at}, last)") for at in places]
     minima = [
-        f"min(least({', '.join(f'hash_{at} * {factor} & {2**32 - 1}' for at in places)})) AS min_{n}"
+        f"min(least({', '.join(f'hash_{at} * {factor}' for at in places)})) AS min_{n}"
         for n, factor in enumerate(factors)
     ]
     bands = [
@@ -108,9 +115,7 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         lines.selectExpr("line_id", f"{_fixed_width('line')} AS chars")
         .selectExpr("*", f"{similarity.last_start('chars')} AS last")
         .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr(
-            "line_id", *(f"shiftrightunsigned({hashes[at]}, 32) AS hash_{at}" for at in places)
-        )
+        .selectExpr("line_id", *(f"int({hashes[at]}) AS hash_{at}" for at in places))
         .groupBy("line_id")
         .agg(*map(F.expr, minima))
         .selectExpr("line_id", f"array({', '.join(bands)}) AS buckets")
@@ -146,8 +151,7 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.expr(f"bit_xor(IF(word = {word}, bit, 0L)) AS {name}") for word, name in enumerate(_BITMAP)
     ]
     return (
-        texts.selectExpr("line_id", f"{_fixed_width('line')} AS chars")
-        .selectExpr("line_id", f"{similarity.shingles('chars')} AS hashes")
+        texts.selectExpr("line_id", f"{similarity.shingles('line')} AS hashes")
         .selectExpr("line_id", "explode(array_distinct(hashes)) AS shingle")
         .selectExpr(
             "line_id",
@@ -173,7 +177,7 @@ def _promising_pairs(members: DataFrame, reach: int, similarity: LineSimilarity)
             f"ceil(least(members, {reach}) / {_TILE_SIDE}) AS tile_columns",
         )
     )
-    open_members = join_balanced(members, mixed, ["bucket"])
+    open_members = join_balanced(members, mixed, ["bucket"], row_count=mixed.count())
     carried = ["line_id", "component", "shingles"]
     outsiders = open_members.where("component != largest").selectExpr(
         "bucket",
@@ -191,14 +195,18 @@ def _promising_pairs(members: DataFrame, reach: int, similarity: LineSimilarity)
     )
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
     widest_gap = (1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9
-    one, other = (F.struct(*(F.col(side + n).alias(n) for n in carried)) for side in ("", "other_"))
+    smaller_first = [
+        f"IF(line_id {sign} other_line_id, {name}, other_{name}) AS {name}_{end}"
+        for end, sign in enumerate("<>")
+        for name in carried
+    ]
     return (
         outsiders.join(partners, ["bucket", "tile_row", "tile_column"])
         .withColumn("gap", F.expr(f"({differing}) / (shingles + other_shingles)"))
         .where(F.expr("component != other_component") & (F.col("gap") <= widest_gap))
-        .groupBy("line_id", F.expr("IF(settles, other_line_id, NULL)"))
-        .agg(F.min(F.struct("gap", F.array_sort(F.array(one, other)).alias("ends"))).alias("best"))
-        .selectExpr(*(f"best.ends[{end}].{n} AS {n}_{end}" for end in (0, 1) for n in carried))
+        .groupBy(*carried, F.expr("IF(settles, other_line_id, NULL)"))
+        .agg(*(F.min_by(f"other_{name}", "gap").alias(f"other_{name}") for name in carried))
+        .selectExpr(*smaller_first)
         .distinct()
     )
 
@@ -208,10 +216,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     for end in (0, 1):
         named = texts.toDF(f"line_id_{end}", f"line_{end}")
         pairs = join_balanced(pairs, named, [f"line_id_{end}"], "left")
-    first, second = (similarity.shingles(f"chars_{end}") for end in (0, 1))
+    first, second = (similarity.shingles(f"line_{end}") for end in (0, 1))
     return (
-        pairs.selectExpr("*", *(f"{_fixed_width(f'line_{end}')} AS chars_{end}" for end in (0, 1)))
-        .selectExpr("*", f"explode(array(size(array_union({first}, {second})))) AS either")
+        pairs.selectExpr("*", f"explode(array(size(array_union({first}, {second})))) AS either")
         .where(F.expr("(shingles_0 + shingles_1 - either) / either") >= similarity.threshold)
         .select("component_0", "component_1")
     )
