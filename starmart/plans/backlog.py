@@ -32,7 +32,7 @@ _GREATER_FILE_WINS = Upsert(
     FACT_KEY,
     (*MEASURES, "first_file", "last_file", "loads"),
     {
-        **{name: f"IF(last_file > incoming.last_file, {name}, incoming.{name})" for name in MEASURES},
+        **{n: f"IF(last_file > incoming.last_file, {n}, incoming.{n})" for n in MEASURES},
         "first_file": "least(first_file, incoming.first_file)",
         "last_file": "greatest(last_file, incoming.last_file)",
         "loads": "coalesce(loads, 0) + incoming.loads",

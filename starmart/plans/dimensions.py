@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import any_too_long
-from starmart.operators.columns import union_all, union_labelled
+from starmart.operators.columns import leading_hash, union_all, union_labelled
 from starmart.operators.constraints import require_none
 from starmart.operators.dimensions import (
     first_rows,
@@ -66,6 +66,7 @@ _SOURCES = {
     PLATFORM: ("platform", "success"),
     DEVICE: ("device_type", "os"),
 }
+_MEMBER_KEY = ("table", *(name for dimension in DIMENSIONS for name in dimension.key))
 
 
 def load_dimension(
@@ -78,20 +79,11 @@ def load_dimension(
 
 
 def load_dimensions(draft: Draft, log: DataFrame, order: Sequence[str]) -> None:
-    """Load all four dimensions from one pass over the log, numbering their members in one sort."""
-    values = materialize(_distinct_values(log, order))
-    seen, stored = {}, {}
-    for dimension, columns in _SOURCES.items():
-        own = values.where(F.col("table") == dimension.table).selectExpr(
-            *(f"value_{place} AS {name}" for place, name in enumerate(columns)), *order
-        )
-        members = _SEEN[dimension](own, order)
-        seen[dimension.table] = members.select(*dimension.key, *dimension.attributes, *order)
-        stored[dimension.table] = draft[dimension.table].withColumnRenamed(dimension.id_column, "id")
-
+    """Load all four dimensions from one pass over a log without faults, numbered in one sort."""
+    stored = {d.table: draft[d.table].withColumnRenamed(d.id_column, "id") for d in DIMENSIONS}
     known = union_labelled(stored, "table")
-    key = ["table", *(name for dimension in DIMENSIONS for name in dimension.key)]
-    new = number_rows(without(union_labelled(seen, "table"), known, key), ["table", *order], "place")
+    unseen = without(_seen_members(log, order), known, _MEMBER_KEY)
+    new = number_rows(unseen, ["table", *order], "place")
     shifts = (
         union_all([new.select("table", "place"), known.select("table", "id")])
         .groupBy("table")
@@ -107,14 +99,27 @@ def load_dimensions(draft: Draft, log: DataFrame, order: Sequence[str]) -> None:
     run_together(draft.spark, *(partial(append, d) for d in DIMENSIONS if d.table in shift_of))
 
 
-def _distinct_values(log: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per ``table``, the distinct texts of its source columns, each with its first ``order``."""
+def _seen_members(log: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The members of each ``table`` as first seen. The columns of the other tables are null."""
     parts = (
         f"'{dimension.table}', {name}, string({attribute[0] if attribute else 'NULL'})"
         for dimension, (name, *attribute) in _SOURCES.items()
     )
     stacked = f"stack({len(_SOURCES)}, {', '.join(parts)}) AS (table, value_0, value_1)"
-    return first_rows(log.selectExpr(stacked, *order), ["table", "value_0", "value_1"], (), order)
+    values = first_rows(log.selectExpr(stacked, *order), ["table", "value_0", "value_1"], (), order)
+    own_columns = (
+        f"IF(table = '{dimension.table}', value_{place}, NULL) AS {name}"
+        for dimension, names in _SOURCES.items()
+        for place, name in enumerate(names)
+    )
+    attributes = [name for dimension in DIMENSIONS for name in dimension.attributes]
+    return (
+        with_place(with_calendar(values.selectExpr("table", *own_columns, *order)))
+        .withColumnRenamed("success", "connection")
+        .groupBy(leading_hash(*_MEMBER_KEY), *_MEMBER_KEY)
+        .agg(F.min(F.struct(*order, *attributes)).alias("first"))
+        .select(*_MEMBER_KEY, "first.*")
+    )
 
 
 def update_dimension(

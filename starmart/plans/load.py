@@ -17,7 +17,7 @@ from starmart.operators.constraints import check_all_unique, require_none
 from starmart.operators.joins import all_filled
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.fact_writes import upsert_fact
-from starmart.plans.facts import build_fact
+from starmart.plans.facts import fact_groups, with_dimension_ids
 from starmart.plans.reconciliation import compare_totals
 from starmart.plans.reports import store_status_view
 from starmart.plans.staging import file_records, loaded_rows
@@ -76,9 +76,14 @@ def load_log(
 ) -> Release:
     """Load ``source`` and publish the result; with ``account``, also its totals and CSV export."""
     with scratch_scope():
-        draft = prepare_dimensions(warehouse, source, options)
-        log = loaded_rows(source, draft[LOAD_FILES])
-        batch = materialize(build_fact(log, draft, options.keep_failure_only))
+        checked = _with_file_records(warehouse, source, options)
+        log = loaded_rows(source, checked[LOAD_FILES])
+        draft, groups = run_together(
+            warehouse.spark,
+            lambda: _with_dimensions(checked, source, options),
+            lambda: materialize(fact_groups(log, keep_failure_only=options.keep_failure_only)),
+        )
+        batch = materialize(with_dimension_ids(groups, draft))
 
         def write_fact() -> None:
             upsert_fact(draft, batch, GRAIN)
@@ -107,18 +112,24 @@ def export_folder(release: Release) -> str:
 
 
 def prepare_dimensions(warehouse: Warehouse, source: LogFiles, options: LoadOptions) -> Draft:
-    """The first half of a load: check the files and extend the dimensions, publishing nothing.
+    """The first half of a load: check the files and extend the dimensions, publishing nothing."""
+    return _with_dimensions(_with_file_records(warehouse, source, options), source, options)
 
-    The files are always checked. Saved work is labelled with a digest of their records, so it is
-    taken up only for the very same files.
-    """
+
+def _with_file_records(warehouse: Warehouse, source: LogFiles, options: LoadOptions) -> Draft:
     draft = warehouse.draft()
     draft.create_star_schema()
-    records = draft.replace(LOAD_FILES, file_records(source))
+    records = draft.replace(LOAD_FILES, file_records(source, with_digest=bool(options.name)))
     if options.strict:
         require_none({"rejected file": records.where("status = 'rejected'")})
+    return draft
+
+
+def _with_dimensions(draft: Draft, source: LogFiles, options: LoadOptions) -> Draft:
+    """Saved work is labelled with a digest of the file records, and serves only those files."""
+    records = draft[LOAD_FILES]
     label = options.name and f"{options.name}-{_digest(records)}"
-    if label and (saved := warehouse.saved_draft(label)):
+    if label and (saved := draft.warehouse.saved_draft(label)):
         return saved
     load_dimensions(draft, loaded_rows(source, records), source.order)
     if label:

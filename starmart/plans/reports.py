@@ -40,7 +40,7 @@ def join_dimensions(
 ) -> DataFrame:
     """Add the members' columns to ``facts``. A null or unknown id drops the fact, unless "left".
 
-    Where a dimension is too large to broadcast, a busy member's facts are spread by their other ids.
+    If a dimension is too large to broadcast, a busy member's facts are spread by their other ids.
     """
     ids = [name for name in FACT_KEY if name in facts.columns]
     for dimension in dimensions:

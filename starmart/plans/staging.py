@@ -86,7 +86,7 @@ def stage_with_quarantine(warehouse: Warehouse, log: DataFrame) -> DataFrame:
 
 
 def file_verdicts(log: DataFrame, *more: Column) -> DataFrame:
-    """Per file: its rows, its faults by kind, any ``more`` aggregates, and if it is ``accepted``."""
+    """Per file: its rows, its faults by kind, ``more`` aggregates, and if it is ``accepted``."""
     counted = with_faults(log).groupBy("file_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(bad_date) AS bad_dates"),
@@ -97,11 +97,11 @@ def file_verdicts(log: DataFrame, *more: Column) -> DataFrame:
     return counted.withColumn("accepted", F.expr("bad_dates + bad_localities + long_texts = 0"))
 
 
-def file_records(source: LogFiles) -> DataFrame:
+def file_records(source: LogFiles, with_digest: bool = False) -> DataFrame:
     """One row per file, from one pass over the rows.
 
     It has the columns of ``LogFiles.files``, the ``status`` "loaded" or "rejected", the file's
-    ``successes`` and ``failures``, and a ``digest`` that changes with its rows.
+    ``successes`` and ``failures``, and if asked for a ``digest`` that changes with its rows.
     """
     faults = {
         "bad_date": "bad_dates > 0",
@@ -109,7 +109,8 @@ def file_records(source: LogFiles) -> DataFrame:
         "long_text": "long_texts > 0",
     }
     # A hash passes over nulls, so each value is hashed by itself first to keep its place.
-    digest = F.bit_xor(F.xxhash64(*source.order, *map(F.xxhash64, ATTEMPT_COLUMNS)))
+    row_hash = F.xxhash64(*source.order, *map(F.xxhash64, ATTEMPT_COLUMNS))
+    digest = F.bit_xor(F.when(F.lit(with_digest), row_hash))
     checked = file_verdicts(source.rows, *outcome_counts(), digest.alias("digest")).select(
         "file_id", reasons(faults).alias("faults"), *MEASURES, "digest"
     )

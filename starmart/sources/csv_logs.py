@@ -5,9 +5,9 @@ are read as lines, once, and cut into fields. A large file is split over many ta
 which column is settled afterwards, from one row per split.
 
 Files are ordered by the numbers in their names, compared one by one, and then by name:
-``log-2024-1-15.csv`` comes before ``log-2024-2-1.csv``, and names without a number come last. A file
-too large to write in one go may come as a folder ``file_id=<id>`` of pieces that continue each other
-in name order.
+``log-2024-1-15.csv`` comes before ``log-2024-2-1.csv``, and names without a number come last. A
+file too large to write in one go may come as a folder ``file_id=<id>`` of pieces that continue each
+other in name order.
 """
 
 from __future__ import annotations
@@ -83,7 +83,8 @@ def parse_lines(lines: DataFrame, folder: str, dialect: CsvFormat = CsvFormat())
     if unnumbered:
         names = splits.where(f"opens_file AND {sound}").select("file_name", "numbers")
         places = number_rows(names, [F.asc_nulls_last("numbers"), "file_name"], "file_id")
-        splits = materialize(splits.drop("file_id").join(places.drop("numbers"), "file_name", "left"))
+        ids = places.select("file_name", "file_id")
+        splits = materialize(splits.drop("file_id").join(ids, "file_name", "left"))
 
     keys = splits.where(sound).select("split", "file_id", "shift", *(f"{n}_at" for n in HEADERS))
     picked = (
@@ -114,7 +115,7 @@ def _cells(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
     for blank lines. Only a line that could be a header keeps its text, as ``heading``.
     """
     return (
-        lines.withColumn("slot", F.expr("IF(ltrim(line) = '', NULL, monotonically_increasing_id())"))
+        lines.selectExpr("*", "IF(ltrim(line) = '', NULL, monotonically_increasing_id()) AS slot")
         .withColumn("fields", csv_fields.raw_fields("line", dialect.separator))
         .withColumns(
             {

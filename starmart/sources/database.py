@@ -72,9 +72,8 @@ class Database:
             )
             span.next()
             bounds = span.getLong(1), span.getLong(2)
-        rows = self.spark.read.jdbc(
-            self.url, self._name(table), key.name, *bounds, self.connections, None, self._properties()
-        )
+        reader = self.spark.read.options(**self._properties())
+        rows = reader.jdbc(self.url, self._name(table), key.name, *bounds, self.connections)
         return rows.toDF(*columns)
 
     def create(
@@ -119,15 +118,15 @@ class Database:
         changed = checkpoint(
             rows.join(stored, id_column, "left")
             .where(~F.struct(*values).eqNullSafe(F.col("_stored")))
-            .select(*rows.columns, F.expr("IF(_stored IS NULL, 'inserted', 'updated') AS sync_action"))
+            .select(*rows.columns, F.expr("int(_stored IS NULL) AS is_new"))
         )
         if not changed.isEmpty():
-            flagged = changed.select(*rows.columns, F.expr("int(sync_action = 'inserted') AS is_new"))
-            with self._staged(flagged, id_column) as staging:
+            with self._staged(changed, id_column) as staging:
                 is_new, staged_id = self._quote("is_new"), self._quote(self._name(id_column))
                 name, key = self._name(table), self._columns(table)[id_column.lower()].identifier
+                same_id = f"FROM {staging} s WHERE s.{staged_id} = {name}.{key}"
                 assignments = ", ".join(
-                    f"{column} = (SELECT {value} FROM {staging} s WHERE s.{staged_id} = {name}.{key})"
+                    f"{column} = (SELECT {value} {same_id})"
                     for column, value in self._staged_values(table, staging, values).items()
                 )
                 self._execute(
@@ -135,7 +134,8 @@ class Database:
                     f"WHERE {key} IN (SELECT {staged_id} FROM {staging} WHERE {is_new} = 0)",
                     f"{self._insert_statement(table, staging, rows.columns)} WHERE {is_new} = 1",
                 )
-        return changed.select(id_column, "sync_action")
+        action = F.expr("IF(is_new = 1, 'inserted', 'updated') AS sync_action")
+        return changed.select(id_column, action)
 
     def declare_key(self, table: str, key: Sequence[str], refers_to: str | None = None) -> None:
         """Add a unique key, or a foreign key to a table's primary one. A refusal is only logged."""
@@ -241,7 +241,7 @@ class Database:
         }
 
     def _column_types(self, like: DataFrame) -> dict[str, str]:
-        """The product's types, but VARCHAR for texts, since large objects cannot be part of a key."""
+        """The product's types, but VARCHAR for texts, as a large object cannot be in a key."""
         jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
         types = {
             each.name(): jdbc.getJdbcType(each.dataType(), self._dialect).databaseTypeDefinition()

@@ -40,7 +40,7 @@ class LogFiles:
 
     ``rows`` holds ``file_id``, the six attempt columns and the ``order`` columns, which define
     "first seen". A source of real files lists them all, read or not, in ``files``: ``file_id``,
-    ``file_name``, the ``numbers`` in that name, and ``reasons``, empty unless the file is malformed.
+    ``file_name``, the ``numbers`` in that name, and ``reasons``, empty unless it is malformed.
     """
 
     rows: DataFrame

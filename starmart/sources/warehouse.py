@@ -124,7 +124,7 @@ class Draft(Release):
             self.create(name, SCHEMAS[name])
 
     def add_columns(self, name: str, columns: str) -> None:
-        """Give a table those of the DDL ``columns`` that it lacks; stored rows read them as null."""
+        """Give a table those of the DDL ``columns`` that it lacks; they are null in stored rows."""
         schema = StructType.fromJson(self.tables[name].schema)
         if new := [each for each in StructType.fromDDL(columns) if each.name not in schema.names]:
             wider = StructType([*schema, *new]).jsonValue()
@@ -150,7 +150,8 @@ class Draft(Release):
 
     def append_unlisted(self, name: str, rows: DataFrame) -> None:
         """Add those of ``rows`` that the table does not hold as often yet, as to a quarantine."""
-        self.append(name, rows.exceptAll(self[name].select(*rows.columns)) if name in self else rows)
+        unlisted = rows.exceptAll(self[name].select(*rows.columns)) if name in self else rows
+        self.append(name, unlisted)
 
     def rewrite_partitions(
         self, name: str, layout: Layout, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]

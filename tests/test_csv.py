@@ -93,7 +93,7 @@ def test_files_that_cannot_be_read_as_they_are_get_a_reason(spark, tmp_path):
         write_csv(tmp_path / name, [ROW])
     for name in ("3.csv", "_SUCCESS"):
         (tmp_path / name).touch()
-    (tmp_path / "4.csv").write_bytes(f"{HEADER}\n{LINE.replace('Alba', 'Paraná')}".encode("latin-1"))
+    (tmp_path / "4.csv").write_text(f"{HEADER}\n{LINE.replace('Alba', 'Paraná')}", "latin-1")
 
     logs = read_csv_logs(spark, str(tmp_path))
     assert listed(logs.rows) == [(1, 1, *ROW)]

@@ -180,7 +180,7 @@ def test_files_that_arrive_while_a_load_is_stopped_are_checked_too(spark, wareho
         load_log(warehouse, all_files, LoadOptions(NIGHTLY.name, strict=True))
 
     resumed = load_log(warehouse, all_files, NIGHTLY)
-    unbroken = load_log(Warehouse(spark, str(tmp_path / "unbroken")), all_files)
+    unbroken = load_log(Warehouse(spark, str(tmp_path / "unbroken")), all_files, NIGHTLY)
     assert star_contents(resumed) == star_contents(unbroken)
     assert bag(resumed[load.LOAD_FILES]) == bag(unbroken[load.LOAD_FILES])
     assert bag(resumed["fact_usage"]) == bag([(1, 1, 1, 1, 1, 1, 0), (2, 2, 2, 1, 1, 1, 0)])

@@ -17,7 +17,7 @@ from starmart.queries.workspace import read, read_log, working_copy
 from starmart.streaming import counters, loads, replay, sessions
 from starmart.streaming.replay import replay_rows
 from starmart.streaming.sink import StreamTarget
-from tests.helpers import attempt, bag, fetch, listed, log_of, write_csv
+from tests.helpers import attempt, bag, fetch, frame, listed, log_of, write_csv
 
 
 @pytest.fixture
@@ -156,8 +156,9 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, draining):
     many = frame(spark, [(n, 1, 1, n, 1, 1, 5, 0) for n in range(1, 101)], "usage_batches")
     (before,) = deliver(draining, loads.upsert_counts, [many])
     fact = before["fact_usage"]
-    (own_file,) = fact.where("location_id = 7").select("_metadata.file_path").first()
-    others = {Path(urlparse(name).path) for name in fact.inputFiles()} - {Path(urlparse(own_file).path)}
+    (own_file,) = fact.where("location_id = 7").select(F.input_file_name()).first()
+    others = {Path(urlparse(name).path) for name in fact.inputFiles()}
+    others.remove(Path(urlparse(own_file).path))
     # The other buckets are made unreadable for the length of the batch.
     contents = {path: path.read_bytes() for path in others}
     for path in others:
@@ -202,7 +203,8 @@ def test_streamed_outcomes_go_to_the_stored_system(spark, draining):
     devices = frame(spark, members, "dim_device")
     outcomes = [("TV-A", 1), ("TV-A", 0), ("TV-A", 2), ("TV-B", 1), ("TV-C", 0), (None, 0)]
     log = log_of(spark, [attempt(device_type=kind, success=flag) for kind, flag in outcomes])
-    (release,) = deliver(draining, partial(counters.track_outcomes_by_os, dim_device=devices), [log])
+    start = partial(counters.track_outcomes_by_os, dim_device=devices)
+    (release,) = deliver(draining, start, [log])
     assert bag(release[counters.OUTCOMES_BY_OS]) == bag(
         [(True, "stored", 1, 1), (True, None, 1, 0), (False, None, 0, 2)]
     )

@@ -67,8 +67,8 @@ def test_only_the_partitions_of_the_changes_are_read_and_rewritten(spark, wareho
     assert {name.split("/")[-2] for name in rename(1) ^ rename(12)} == {"tens=1"}
     assert read == [[1, 11, 12, 21], [11, 12]]
     draft.append("a", frame(spark, [(22, "w")], PAIRS))
-    as_plain_parquet = spark.read.parquet(*rename(22))
-    assert bag(as_plain_parquet) == bag([(1, "new"), (11, "y"), (12, "new"), (21, "z"), (22, "new")])
+    plain = spark.read.parquet(*rename(22))
+    assert bag(plain) == bag([(1, "new"), (11, "y"), (12, "new"), (21, "z"), (22, "new")])
 
 
 def test_added_columns_are_null_in_stored_rows(spark, warehouse):

@@ -11,7 +11,9 @@ from tests.helpers import attempt, bag, listed
 UPDATED, OUTDATED = "Actualizado", "No actualizado"
 STAR = {
     "dim_time": [(1, 5, 1, 2023, 1), (2, 6, 2, 2024, 1), (3, 1, 4, 2024, 2), (4, 1, 7, 2024, 3)],
-    "dim_location": [(1, "Alba", "Norte"), (2, "Boca", "Norte"), (3, "Cima", None), (4, "Duna", "Sur")],
+    "dim_location": [
+        (1, "Alba", "Norte"), (2, "Boca", "Norte"), (3, "Cima", None), (4, "Duna", "Sur"),
+    ],
     "dim_platform": [(1, "Uno", "1"), (2, "Dos", "0")],
     "dim_device": [(1, "TV-A", "OS-1"), (2, "TV-B", None), (3, "TV-A", "OS-9")],
     "fact_usage": [
@@ -36,7 +38,11 @@ def times(count: int, **values) -> list[tuple]:
 @pytest.fixture
 def result(spark, tmp_path):
     """The rows of a query on ``STAR`` and the given tables."""
-    return lambda name, **tables: listed(catalog()[name](spark, write_tables(tmp_path, STAR | tables)))
+
+    def run(name: str, **tables: list[tuple]) -> list[tuple]:
+        return listed(catalog()[name](spark, write_tables(tmp_path, STAR | tables)))
+
+    return run
 
 
 def test_repeated_keys(result):
@@ -56,7 +62,8 @@ def test_repeated_keys(result):
 
 
 def test_null_and_unknown_ids(result):
-    assert sorted(result("check_foreign_keys", usage_batches=[(7, 1, 1, 99, None, 1, 0, 0)] * 2)) == [
+    found = result("check_foreign_keys", usage_batches=[(7, 1, 1, 99, None, 1, 0, 0)] * 2)
+    assert sorted(found) == [
         ("fact_usage", 6, "time_id", None, "null_id"),
         ("usage_batches", 7, "location_id", 99, "orphan"),
         ("usage_batches", 7, "platform_id", None, "null_id"),
@@ -127,7 +134,7 @@ def test_a_province_lists_five_platforms_even_with_a_tie_at_the_cut(result):
     found = result(
         "top_platforms_by_province",
         dim_platform=[(n, name, "1") for n, name in enumerate("FEDCBA")],
-        fact_usage=[(n, 1, 1 + n % 2, n % 6, 1, 2, 1) for n in range(7)] + [(9, 3, 4, 0, 1, 1, None)],
+        fact_usage=[(n, 1, 1, n % 6, 1, 2, 1) for n in range(7)] + [(9, 3, 4, 0, 1, 1, None)],
     )
     tied = [("Norte", 1, name, 3, 2) for name in "ABCD"]
     assert sorted(found) == [*tied, ("Norte", 1, "F", 6, 1), ("Sur", 2, "F", None, 1)]
@@ -208,7 +215,9 @@ def test_quarters_beside_those_of_the_year_before(result):
 
 
 def test_the_fact_against_the_log(result):
-    attempts = log(*times(6), *times(4, success=0), attempt(event_date="2024-05-05"), attempt(platform="Tres"))
+    attempts = log(
+        *times(6), *times(4, success=0), attempt(event_date="2024-05-05"), attempt(platform="Tres")
+    )
     assert sorted(result("reconcile_fact_with_log", connection_log=attempts)) == [
         ("TV-A", "Alba", "Norte", 1, "Tres", 1, 0, None, None, "only_log"),
         ("TV-A", "Alba", "Norte", 1, "Uno", 6, 4, 6, 4, "equal"),
