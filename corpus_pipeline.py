@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of ``(spark, docs, sf_dir)``. ``sf_dir`` holds ``documents``, ``labels`` and
-``benchmark`` as ``<name>.parquet``. All stages but the last return the columns that they were given.
+``benchmark`` as ``<name>.parquet``. All stages but the last return the columns of ``docs``.
 """
 
 from __future__ import annotations
