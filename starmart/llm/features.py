@@ -61,7 +61,7 @@ def hashed_ngrams(texts: pa.Array, bits: int) -> SparseRows:
     spaced = " ".join(["", *texts.to_pylist(), ""])
     codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).copy()
     codes[(codes >= 9) & (codes <= 13)] = _SPACE
-    # Position i stands for the character codes[i + 1]; a text's positions end with the space after it.
+    # Triple i is centred on codes[i + 1], and a text's last one on the space after that text.
     triples = _mixed(codes[:-2], codes[1:-1], codes[2:])
     lengths = pc.utf8_length(texts).to_numpy()
     text_ends = np.cumsum(lengths + 1)
@@ -78,10 +78,11 @@ def hashed_ngrams(texts: pa.Array, bits: int) -> SparseRows:
     key_type = np.uint32 if len(texts) << bits < 1 << 32 else np.uint64
     first_key = np.arange(len(texts) + 1, dtype=key_type) << key_type(bits)
     to_slot = np.uint32(32 - bits)
+    within_texts = np.delete(triples, text_ends[:-1] - 1)
     keys, counts = np.unique(
         np.concatenate(
             [
-                np.repeat(first_key[:-1], lengths) | np.delete(triples, text_ends[:-1] - 1) >> to_slot,
+                np.repeat(first_key[:-1], lengths) | within_texts >> to_slot,
                 first_key[word_owner] | words >> to_slot,
                 first_key[pair_owner] | pairs >> to_slot,
                 first_key[repeat_owner] | _REPEAT_SLOT,
@@ -92,7 +93,8 @@ def hashed_ngrams(texts: pa.Array, bits: int) -> SparseRows:
     bounds = np.searchsorted(keys, first_key)
     totals = np.diff(np.append(0, counts.cumsum())[bounds]).astype(np.float32)
     values = np.sqrt(counts.astype(np.float32) / np.repeat(totals, np.diff(bounds)))
-    return SparseRows(bounds, (keys & key_type((1 << bits) - 1)).astype(np.int32), values, 1 << bits)
+    slots = (keys & key_type((1 << bits) - 1)).astype(np.int32)
+    return SparseRows(bounds, slots, values, 1 << bits)
 
 
 def labelled_sample(

@@ -71,14 +71,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         map_texts(
             texts_of(docs, "doc_id"),
             lambda texts: _score_as_if_rare_were_unseen(texts, vocabulary.value, maxent.value),
-            "n_tokens long, n_frequent long, log_counts double, log_rest double, rare array<string>",
+            "n_tokens long, n_frequent long, log_counts double, log_rest double, "
+            "rare array<string>",
         ).withColumn("row", F.monotonically_increasing_id())
     )
     rare = scored.select("row", F.explode("rare").alias("token"))
+    gain = F.log10(1 + F.col("count") / PSEUDO_COUNT)
     seen = (
         join_balanced(rare, model.rare_counts, ["token"])
         .groupBy("row")
-        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(1 + count / {PSEUDO_COUNT}D)) AS gain"))
+        .agg(F.expr("count(*) AS n_rare"), F.sum(gain).alias("gain"))
     )
     log_total = log10(vocabulary.value.total + PSEUDO_COUNT * (vocabulary.value.size + 1))
     log_counts = F.expr("log_counts + coalesce(gain, 0)")
@@ -110,7 +112,7 @@ def _score_as_if_rare_were_unseen(texts: pa.Array, vocabulary: Vocabulary, maxen
 def _mix(
     texts: DataFrame, vocabulary: Broadcast[Vocabulary], start: Broadcast[MaxEnt], rate: float
 ) -> MaxEnt:
-    """The model after all tasks have learnt from ``texts``, each counting by its visits to a row."""
+    """The mean of what all tasks learn from ``texts``, each counting by its visits to a row."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         local = start.value.copy()

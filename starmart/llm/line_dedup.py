@@ -40,7 +40,7 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
 def drop_repeated_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
-    """``docs`` with all their columns, less the ``repeated_lines`` and rows that they leave blank."""
+    """``docs`` with all their columns, less the ``repeated_lines`` and the rows so left blank."""
     name = unused_name(docs, "removed")
     removed = repeated_lines(docs, similarity).withColumnRenamed("removed", name)
     is_left = F.expr(f"{name} IS NULL OR size({name}) < regexp_count(text, r'{_NOT_BLANK}[^\\n]*')")
@@ -68,7 +68,9 @@ def _repeated_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     components = line_components(_without_copies(lines, repeats), similarity)
     groups = materialize(
-        union_all([components, repeats]).groupBy("line_id").agg(F.max("component").alias("component"))
+        union_all([components, repeats])
+        .groupBy("line_id")
+        .agg(F.max("component").alias("component"))
     )
     # Lines without a link are taken for equal only if a second hash agrees too.
     places = materialize(

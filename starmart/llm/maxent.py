@@ -39,7 +39,7 @@ class MaxEnt:
     @classmethod
     def unigram(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
         """The model that gives each symbol its share of ``masses`` in any context."""
-        levels = [masses.reshape(FAN_OUT**level, FAN_OUT, -1).sum(axis=2) for level in range(LEVELS)]
+        levels = [masses.reshape(FAN_OUT**n, FAN_OUT, -1).sum(axis=2) for n in range(LEVELS)]
         nodes = np.vstack(levels) + 1e-12
         priors = np.log(nodes / nodes.sum(axis=1, keepdims=True)).astype(np.float32)
         rows = 1 << hash_bits

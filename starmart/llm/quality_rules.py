@@ -58,9 +58,10 @@ def fit_quality_model(
     hash_bits: int = 18,
     penalty: float = 0.1,
 ) -> QualityModel:
-    """Learn from at most ``max_rows`` documents; ``labels`` has ``doc_id`` and ``label``, 1 if good.
+    """Learn from at most ``max_rows`` labelled documents.
 
-    Without labels of both kinds every text gets the same probability: a half without any.
+    ``labels`` has ``doc_id`` and ``label``, 1 if good. With labels of one kind only, all texts lean
+    that way; without any, all get the probability one half.
     """
     rows, good = labelled_sample(docs, labels, max_rows, hash_bits)
     cut = int(len(rows) * _CALIBRATION_SHARE)
@@ -76,7 +77,7 @@ def judge_quality(
     """Per row, whatever its id: ``doc_id``, five counts, the verdicts and the ``probability``.
 
     Words are cut at ASCII white space; a null text has none. ``word_chars`` counts their code
-    points and ``n_symbols`` the ``SYMBOLS``. ``n_dup_lines`` counts lines that have a word and equal
+    points and ``n_symbols`` the ``SYMBOLS``. ``n_dup_lines`` counts lines with a word that equal
     an earlier line, ``n_repeat_words`` the words in runs of three that the text has more than once.
     ``base_failed`` is the verdict of the first two limits and ``kept`` that of all three.
     """

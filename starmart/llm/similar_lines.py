@@ -83,7 +83,8 @@ def line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         pairs = materialize(_promising_pairs(materialize(unsettled), reach, similarity))
         settled, reach = reach, reach * _REACH_GROWTH
         if found := pairs.count():
-            roots = connected_components(_verified(pairs, texts, similarity)).toDF("component", "root")
+            links = _verified(pairs, texts, similarity)
+            roots = connected_components(links).toDF("component", "root")
             sets = materialize(
                 join_balanced(sets, roots, ["component"], "left", row_count=found)
                 .withColumn("component", F.coalesce("root", "component"))
@@ -147,9 +148,7 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Two bitmaps differ in no more bits than the sets do in shingles (Sandes et al., 2017), which
     rules out most dissimilar pairs and never a similar one.
     """
-    words = [
-        F.expr(f"bit_xor(IF(word = {word}, bit, 0L)) AS {name}") for word, name in enumerate(_BITMAP)
-    ]
+    bits = [F.expr(f"bit_xor(IF(word = {n}, bit, 0L)) AS {name}") for n, name in enumerate(_BITMAP)]
     return (
         texts.selectExpr("line_id", f"{similarity.shingles('line')} AS hashes")
         .selectExpr("line_id", "explode(array_distinct(hashes)) AS shingle")
@@ -159,7 +158,7 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
             "shiftleft(1L, int(shingle & 63)) AS bit",
         )
         .groupBy("line_id")
-        .agg(F.count("*").alias("shingles"), *words)
+        .agg(F.count("*").alias("shingles"), *bits)
     )
 
 

@@ -78,7 +78,7 @@ def judge_urls(
 def host_reputation(
     pages: DataFrame, outcomes: DataFrame, policy: ReputationPolicy = ReputationPolicy()
 ) -> DataFrame:
-    """Each ``host`` of either input with its posterior ``bad_rate`` and lower ``bad_rate_bound``."""
+    """Each ``host`` of either input, its posterior ``bad_rate`` and lower ``bad_rate_bound``."""
     return materialize_result(pages.sparkSession, lambda: _reputation(pages, outcomes, policy))
 
 
@@ -99,12 +99,9 @@ def _reputation(pages: DataFrame, outcomes: DataFrame, policy: ReputationPolicy)
     for level, parents, key in ((domains, suffixes, "suffix"), (hosts, domains, "domain")):
         priors = shrunk.selectExpr(key, "a / (a + b) AS prior")
         shrunk = _shrunk(join_balanced(level, priors, [key]), _prior_strength(parents))
-    return shrunk.select(
-        "host",
-        F.expr("a / (a + b) AS bad_rate"),
-        # One more page of each kind keeps the bound wary of a prior near 0 or 1.
-        beta_quantile(F.col("a") + 1, F.col("b") + 1, 1 - policy.confidence).alias("bad_rate_bound"),
-    )
+    # One more page of each kind keeps the bound wary of a prior near 0 or 1.
+    bound = beta_quantile(F.col("a") + 1, F.col("b") + 1, 1 - policy.confidence)
+    return shrunk.select("host", F.expr("a / (a + b) AS bad_rate"), bound.alias("bad_rate_bound"))
 
 
 def _pooled(level: DataFrame, *parent: str) -> DataFrame:
@@ -175,6 +172,7 @@ def _registration(two_label_suffixes: Sequence[str]) -> dict[str, Column]:
 
     suffix = F.when(is_address, "").otherwise(last_labels(1))
     domain = F.when(is_address, name).otherwise(last_labels(2))
+    # With its suffix in its key, a domain has one suffix even among malformed hosts.
     return {"domain": F.concat_ws(" ", domain, suffix), "suffix": suffix}
 
 

@@ -86,7 +86,7 @@ def spelling(tokens: pa.Array) -> np.ndarray:
 def count_tokens(
     texts: DataFrame, symbols: int, max_frequent: int
 ) -> tuple[Vocabulary, DataFrame]:
-    """A vocabulary of at most ``max_frequent`` tokens, and ``token`` and ``count`` of all others."""
+    """A vocabulary of at most ``max_frequent`` tokens, and each other ``token``'s ``count``."""
     partial = map_batches(texts, _partial_counts, "token string, spelling int, count long")
     summed = partial.groupBy("token", "spelling").agg(F.sum("count").alias("count"))
     counts = materialize_result(texts.sparkSession, lambda: summed)
@@ -99,7 +99,8 @@ def count_tokens(
     by_band = summary.groupby("band")["distinct"].sum().sort_index(ascending=False)
     too_many = (band for band, n in zip(by_band.index, accumulate(by_band)) if n > max_frequent)
     is_frequent = F.expr(f"{_COUNT_BAND} > {next(too_many, -1)}")
-    top = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    commonest_first = [("count", "descending"), ("token", "ascending")]
+    top = counts.where(is_frequent).toArrow().sort_by(commonest_first)
 
     own = top.slice(0, symbols - SPELLINGS)
     masses = np.zeros(symbols)
@@ -117,7 +118,8 @@ def count_tokens(
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for group in batched(map(_chunk_counts, chunks(batches)), _CHUNKS_PER_COUNT):
-        summed = pa.concat_tables(group).group_by("token", use_threads=False).aggregate([("n", "sum")])
+        by_token = pa.concat_tables(group).group_by("token", use_threads=False)
+        summed = by_token.aggregate([("n", "sum")])
         tokens = summed["token"].combine_chunks()
         yield [tokens, spelling(tokens), summed["n_sum"].combine_chunks()]
 

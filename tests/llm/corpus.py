@@ -14,8 +14,8 @@ from tests.helpers import frame
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
-    "text_hash", "_doc_id", "fingerprint", "component", "kept", "removed", "line", "lines", "number",
-    "words", "size", "start", "row", "label", "score", "count", "place",
+    "text_hash", "_doc_id", "fingerprint", "component", "kept", "removed", "line", "lines",
+    "number", "words", "size", "start", "row", "label", "score", "count", "place",
 )
 
 

@@ -78,7 +78,7 @@ def test_a_copy_of_any_size_is_found_at_any_place(spark):
     items = [(size, f"item{size} {prose(1000 + size, size - 1)}") for size in sizes]
     places = [0, 1, 2, 3, 39, 40, 185, 187, 188, 189, 700]
     docs = [
-        (1000 * size + place, f"{prose(place, place)}\n«{text.upper()}»!! {prose(7, place % 2 * 9)}")
+        (1000 * size + place, f"{prose(place, place)}\n«{text.upper()}»!! {prose(7, place % 2)}")
         for size, text in items
         for place in places
     ]

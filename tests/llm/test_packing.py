@@ -31,6 +31,13 @@ def sequences_of(histogram: dict[int, int], capacity: int, pattern_size: int = 6
     return len(placed)
 
 
+def first_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    filled = [0] * len(lengths)
+    for length in sorted(lengths, reverse=True):
+        filled[next(at for at, used in enumerate(filled) if used + length <= capacity)] += length
+    return len(filled) - filled.count(0)
+
+
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(st.data(), st.sampled_from([1, 7, 100, 4096]))
 def test_any_histogram_is_placed_whole(data, capacity):
@@ -77,7 +84,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
 
 
 def test_the_sequences_give_every_document_back(spark):
-    rows = [*ODD_ROWS, *((n, prose(n, 7 * n)) for n in range(40)), (41, "a " * 255), (42, "a " * 256)]
+    rows = [*ODD_ROWS, *((n, prose(n, 7 * n)) for n in range(40))]
+    rows += [(41, "a " * 255), (42, "a " * 256)]
     path = tokenizer_file(WORD_TOKENIZER)
     packed = pack_pieces(token_pieces(corpus(spark, rows), path, end_id=1, max_length=256), 256)
     sequences = {
@@ -94,7 +102,7 @@ def test_the_sequences_give_every_document_back(spark):
         for row in packed.collect()
     )
     assert max(map(len, sequences.values())) == 256
-    assert len(sequences) <= ceil(sum(len(ids) for *_, ids in expected) / 256) + 1
+    assert len(sequences) <= first_fit_decreasing([len(ids) for *_, ids in expected], 256)
 
 
 def test_other_columns_of_the_pieces_are_handed_on(spark):

@@ -39,7 +39,8 @@ LEADING_COLUMNS = {
 def write_tables(folder, **rows: list[tuple]) -> str:
     for name, columns in TABLES.items():
         records = [dict(zip(columns, row, strict=False)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -70,7 +70,8 @@ def test_crowded_buckets_are_tiled_without_losing_a_link(spark, configure):
     links = hamming.link_close_fingerprints(table, radius=4, slice_rows=8)
 
     smallest = {value: min(group) for value, group in groups_of(values, close(values, 4)).items()}
-    assert dict(listed(connected_components(links))) == {a: b for a, b in smallest.items() if a != b}
+    expected = {value: root for value, root in smallest.items() if value != root}
+    assert dict(listed(connected_components(links))) == expected
 
 
 def test_groups_equal_those_from_comparing_all_pairs(spark):
@@ -94,7 +95,8 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 2000), prose(2, 50)
-    rows = [(3, text), (3, text), (4, edited(text, 7)), (None, text), (4, other), (5, None), (6, "")]
+    rows = [(3, text), (3, text), (4, edited(text, 7)), (None, text)]
+    rows += [(4, other), (5, None), (6, "")]
     assert bag(drop_near_duplicates(corpus(spark, rows))) == bag(
         with_extras([(3, text), (4, other), (5, None)])
     )

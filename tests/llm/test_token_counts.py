@@ -31,8 +31,9 @@ def test_counts_equal_those_of_walking_through_each_file(spark, tmp_path, id_typ
         np.array(ids, id_type).tofile(tmp_path / name)
     listing = list_token_files(spark, str(tmp_path))
     odd_listing = listing.union(listing).union(frame(spark, [(None, 8)], "file string, bytes long"))
+    clashing = odd_listing.selectExpr("*", "1 AS total")
 
-    found = count_document_tokens(odd_listing.selectExpr("*", "1 AS total"), END, id_type, block_tokens)
+    found = count_document_tokens(clashing, END, id_type, block_tokens)
     by_name = found.selectExpr("url_decode(substring_index(file, '/', -1))", *found.columns[1:])
     assert bag(by_name) == bag((name, *row) for name, ids in files.items() for row in walk(ids))
 

@@ -26,7 +26,7 @@ def test_urls_are_cut_as_written_and_the_longest_rule_wins(spark, only_spark_sql
         None: ("", "", None, "allow"),
     }
     rows = [*enumerate(cases), (None, None), (1, "http://magnet/"), (1, "http://magnet/")]
-    pages = frame(spark, rows, PAGES).withColumns(dict.fromkeys(["host", "bad", "n"], F.lit("extra")))
+    pages = frame(spark, rows, PAGES).selectExpr("*", "1 AS host", "1 AS bad", "1 AS n")
     found = judge_urls(pages, frame(spark, [], OUTCOMES), URL_RULES)
     assert bag(found.drop("bad_rate", "bad_rate_bound")) == bag((n, *cases[url]) for n, url in rows)
 
@@ -35,7 +35,11 @@ def test_hosts_with_few_labels_take_after_their_registered_domain(spark):
     counts = {f"h{n}.good{n % 4}.co.uk": (20, 1) for n in range(12)}
     counts |= {f"h{n}.spam.co.uk": (20, 18 + n % 2) for n in range(4)}
     counts |= {"hacked.good0.co.uk": (30, 27), "unlucky.good1.co.uk": (1, 1), "10.0.0.1": (9, 9)}
-    outcomes = [(f"http://{host}/{n}", n < bad) for host, (all_, bad) in counts.items() for n in range(all_)]
+    outcomes = [
+        (f"http://{host}/{page}", page < bad)
+        for host, (labelled, bad) in counts.items()
+        for page in range(labelled)
+    ]
     expected = {
         "h0.good0.co.uk": "allow",
         "hacked.good0.co.uk": "block",
