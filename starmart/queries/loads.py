@@ -10,7 +10,7 @@ from starmart.plans import backlog, cumulative, load
 from starmart.plans.reports import join_dimensions
 from starmart.queries import shared_sql as sql
 from starmart.queries.workspace import empty_warehouse, read, read_log, working_copy
-from starmart.schema import FACT, FACT_ID, GRAIN, MEASURES
+from starmart.schema import FACT, FACT_ID, FACT_KEY, GRAIN, MEASURES
 from starmart.sources.line_archive import restore_files
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.tables import LogFiles
@@ -88,7 +88,8 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if Warehouse(spark, location).current().tables != before.tables:
         raise RuntimeError("readers can see a load that was stopped halfway")
     load.load_log(Warehouse(spark, location), source, named)
-    return load.load_log(Warehouse(spark, location), source, named)[FACT]
+    rerun = load.load_log(Warehouse(spark, location), source, named)
+    return rerun[FACT].select(FACT_ID, *FACT_KEY, *MEASURES)
 
 
 RESTART_STOPPED_LOAD_SQL = f"WITH {sql.LOG}, {_loaded_sql('true')} SELECT * FROM loaded_fact"

@@ -135,7 +135,7 @@ def _unread_files(spark: SparkSession, location: str) -> DataFrame:
     folder, found = Folder(spark, location), {}
     for name, size in folder.file_sizes().items():
         parts = name.split("/")
-        hidden = any(part[0] == "." or part[0] == "_" and "=" not in part for part in parts)
+        hidden = any(part[:1] == "." or (part[:1] == "_" and "=" not in part) for part in parts)
         if (hidden or not size) and parts[-1] not in _MARKERS:
             found[folder / name] = "hidden_name" if hidden else "empty_file"
     columns = {"path": list(found), "unread": list(found.values())}
