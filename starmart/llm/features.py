@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from starmart.sources.scratch import materialize
 
 _SPACE = ord(" ")
 _REPEAT_SLOT = 0
+_BLOCK_ROWS = 256
 # Odd 32-bit multipliers with well-mixed bits.
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -37,14 +39,23 @@ class SparseRows:
         cells = slice(bounds[0], bounds[-1])
         return SparseRows(bounds - bounds[0], self.slots[cells], self.values[cells], self.width)
 
+    def blocks(self) -> Iterator[tuple[slice, SparseRows]]:
+        """A few rows at a time, which keeps temporary arrays small."""
+        for start in range(0, len(self), _BLOCK_ROWS):
+            yield slice(start, start + _BLOCK_ROWS), self.rows(start, start + _BLOCK_ROWS)
+
     def times(self, vector: np.ndarray) -> np.ndarray:
-        products = np.append(vector.astype(np.float32).take(self.slots) * self.values, 0)
-        return np.where(np.diff(self.bounds), np.add.reduceat(products, self.bounds[:-1]), 0.0)
+        sums = np.zeros(len(self))
+        for rows, block in self.blocks():
+            products = np.append(vector.take(block.slots) * block.values, 0)
+            sums[rows] = np.add.reduceat(products, block.bounds[:-1])
+        return np.where(np.diff(self.bounds), sums, 0)
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        weights = np.repeat(vector, np.diff(self.bounds))
-        weights *= self.values
-        return np.bincount(self.slots, weights, self.width)
+        sums = np.zeros(self.width)
+        for rows, block in self.blocks():
+            np.add.at(sums, block.slots, vector[rows].repeat(np.diff(block.bounds)) * block.values)
+        return sums
 
     def dense(self) -> np.ndarray:
         matrix = np.zeros((len(self), self.width), np.float32)
@@ -128,11 +139,18 @@ def labelled_sample(
         return [pa.ListArray.from_arrays(bounds, cells) for cells in (rows.slots, rows.values)]
 
     sample = map_texts(texts, as_lists, "slots array<int>, shares array<float>")
-    table = sample.toArrow().sort_by("place")
-    slots, shares = (table[name].combine_chunks() for name in ("slots", "shares"))
-    bounds = np.append(0, slots.value_lengths().to_numpy().cumsum())
-    rows = SparseRows(bounds, slots.flatten().to_numpy(), shares.flatten().to_numpy(), 1 << bits)
-    return rows, table["label"].to_numpy()
+    table = sample.toArrow()
+    order = table["place"].to_numpy().argsort()
+    slots, shares = (
+        [table[name][row].values.to_numpy() for row in order] for name in ("slots", "shares")
+    )
+    rows = SparseRows(
+        np.cumsum([0, *map(len, slots)]),
+        np.concatenate([np.empty(0, np.int32), *slots]),
+        np.concatenate([np.empty(0, np.float32), *shares]),
+        1 << bits,
+    )
+    return rows, table["label"].to_numpy()[order]
 
 
 def _mixed(*parts: np.ndarray) -> np.ndarray:

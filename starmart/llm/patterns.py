@@ -54,8 +54,11 @@ def fit_patterns(
     patterns = list(_sums_to(full, present, pattern_size))
     if not patterns:
         return []
-    uses = np.array([np.bincount(pattern, minlength=full + 1) for pattern in patterns], float).T
-    repeats = np.rint(nnls(uses[present], wanted[present]))
+    uses = np.zeros((full + 1, len(patterns)))
+    for column, pattern in enumerate(patterns):
+        uses[:, column] = np.bincount(pattern, minlength=full + 1)
+    # The pieces of class 0 are too short to plan for; they fill gaps as residuals.
+    repeats = np.rint(nnls(uses[1:], wanted[1:]))
     return [(patterns[at], int(repeats[at])) for at in np.flatnonzero(repeats)]
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from starmart.llm.batches import map_texts, texts_of
 from starmart.llm.features import SparseRows, hashed_ngrams, labelled_sample
 
-_DENSE_ROWS = 256
 _VOTERS_PER_BLOCK = 2048
 _POWER_STEPS = 3
 # The weight of the overall share of good labels; it decides only if no neighbour is similar.
@@ -102,4 +101,4 @@ def _unit_vectors(rows: SparseRows, basis: np.ndarray) -> np.ndarray:
 
 
 def _dense_blocks(rows: SparseRows) -> Iterator[np.ndarray]:
-    return (rows.rows(at, at + _DENSE_ROWS).dense() for at in range(0, len(rows), _DENSE_ROWS))
+    return (block.dense() for _, block in rows.blocks())
