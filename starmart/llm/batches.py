@@ -26,6 +26,7 @@ from starmart.sources.scratch import shared_folder
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 9
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "starmart-sources.zip"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
@@ -74,7 +75,7 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a ``function`` that yields each batch as a sequence of columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
@@ -104,7 +105,17 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package and, unless the session has chosen a size, small batches.
+
+    Spark's own size keeps some hundred megabytes of long texts per task outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     with _shipping:

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Words, as_bytes, chunks, map_texts, ship_library, spread, texts_of
+from starmart.llm.batches import (
+    Words,
+    as_bytes,
+    chunks,
+    map_texts,
+    prepare_workers,
+    spread,
+    texts_of,
+)
 from starmart.llm.features import SparseRows, hashed_ngrams, labelled_sample
 
 SYMBOLS = b"#*$%&|<>"
@@ -93,7 +101,7 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("boolean")

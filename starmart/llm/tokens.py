@@ -6,7 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from starmart.llm.batches import as_bytes, chunks, map_batches, texts_of
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
+_TEXTS_PER_CALL = 256
 _WHITE_SPACE_PROBE = " It's  two\twords,\n\n12 . \x0b\x0cAnd\r\nmore ! "
 
 
@@ -55,8 +56,11 @@ class Encoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", text.ids).tobytes() for text in encoded]
+        return [
+            array("I", text.ids).tobytes()
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for text in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
 
 
 @lru_cache(maxsize=1)
