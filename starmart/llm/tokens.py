@@ -6,7 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _WordCache(dict[bytes, bytes]):
+    """The ids of the words that came first, mostly the frequent ones, and of the latest others."""
+
+    def learn(self, new: dict[bytes, bytes]) -> None:
+        self._latest = new
+        self.update(islice(new.items(), _CACHED_WORDS - len(self)))
+
+    def __missing__(self, word: bytes) -> bytes:
+        return self._latest[word]
+
+
 class Encoder:
     """A tokenizer that encodes each word only once, if its tokens never hold white space."""
 
@@ -38,7 +49,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._known: dict[bytes, bytes] = {}
+        self._known = _WordCache()
         by_word = b"".join(self._encode(_WHITE_SPACE_PROBE.split()))
         self._drops_white_space = [by_word] == self._encode([_WHITE_SPACE_PROBE])
 
@@ -47,12 +58,9 @@ class Encoder:
         if not self._drops_white_space:
             return self._encode(texts.to_pylist())
         known = self._known
-        # The words that came first are mostly the frequent ones, so the newest make room.
-        while len(known) > _CACHED_WORDS:
-            known.popitem()
         split = [text.split() for text in as_bytes(texts)]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, self._encode([word.decode() for word in new]), strict=True))
+        new = list(filterfalse(known.__contains__, set(chain.from_iterable(split))))
+        known.learn(dict(zip(new, self._encode([word.decode() for word in new]), strict=True)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _encode(self, texts: list[str]) -> list[bytes]:

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from starmart.llm import tokens
 from starmart.llm.packing import assemble_sequences, pack_pieces
 from starmart.llm.patterns import fit_patterns, nnls, plan_runs
-from starmart.llm.tokens import ID_TYPE, encoder, token_pieces, tokenizer_file
+from starmart.llm.tokens import ID_TYPE, Encoder, token_pieces, tokenizer_file
 from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_ROWS, corpus, prose
 
@@ -74,12 +75,13 @@ def test_the_least_squares_fit_meets_the_conditions_of_an_optimum():
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 100)
     rng = np.random.default_rng(4)
     parts = [*" \t\n\x0b\x1c\x85\u00a0\u0301\u3000'sΣİe1.,\"", "<|endoftext|>", "'re", "\U0001f4fa"]
     texts = ["".join(rng.choice(parts, 12)) for _ in range(500)] + ["", prose(1, 50)]
     plain = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
-    found = encoder(tokenizer_file(name)).encode(pa.array(texts))
+    found = Encoder(tokenizer_file(name), special_as_text=False).encode(pa.array(texts))
     assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == [text.ids for text in plain]
 
 
