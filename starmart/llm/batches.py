@@ -23,7 +23,7 @@ from starmart.sources.scratch import shared_folder
 
 # A chunk ends with the text that passes this many bytes, or at this many rows. Working arrays then
 # stay small whatever batch size the session uses.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1 << 9
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -64,7 +64,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is smaller than one file split, which one task would get whole."""
     spark = rows.sparkSession
     size = estimated_bytes(rows)
-    parts = min(spark.sparkContext.defaultParallelism, 4 * size // CHUNK_BYTES)
+    parts = min(spark.sparkContext.defaultParallelism, size // CHUNK_BYTES)
     is_one_split = size <= sql_settings(spark).filesMaxPartitionBytes()
     return rows.repartition(parts) if is_one_split and parts > 1 else rows
 
@@ -111,7 +111,7 @@ def prepare_workers(spark: SparkSession) -> None:
     Spark's own size keeps some hundred megabytes of long texts per task outside the heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, 16 * CHUNK_BYTES)
     _ship_library(spark)
 
 

@@ -26,7 +26,7 @@ PSEUDO_COUNT = 0.5
 SPELLINGS = 256
 
 _COUNT_BAND = "int(8 * log2(count))"
-_CHUNKS_PER_COUNT = 16
+_CHUNKS_PER_COUNT = 64
 
 
 class Tokens:
