@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-FAN_OUT = 16
+_DIGIT_BITS = 4
+FAN_OUT = 1 << _DIGIT_BITS
 LEVELS = 3
 SYMBOLS = FAN_OUT**LEVELS
 
@@ -23,7 +24,7 @@ FEATURES = ((1,), (1, 2), (2,))
 _BATCH_TOKENS = 2048
 _BEFORE_START = SYMBOLS
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_PLACE_VALUES = (FAN_OUT ** np.arange(LEVELS - 1, -1, -1, dtype=np.uint32))[:, None]
+_SHIFTS = (_DIGIT_BITS * np.arange(LEVELS - 1, -1, -1, dtype=np.uint32))[:, None]
 _FIRST_NODES = ((FAN_OUT ** np.arange(LEVELS, dtype=np.uint32) - 1) // (FAN_OUT - 1))[:, None]
 _ONES = np.ones(FAN_OUT, np.float32)
 
@@ -51,7 +52,7 @@ class MaxEnt:
     def log10_probabilities(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Of each symbol after those before it in its text. Texts begin at ``starts``."""
         parts = [
-            np.log10(self._softmax(rows, nodes).ravel()[chosen], dtype=np.float64).sum(axis=0)
+            np.log10(self._softmax(rows, nodes)[chosen].prod(axis=0, dtype=np.float64))
             for rows, nodes, chosen in self._batches(symbols, starts)
         ]
         return np.concatenate(parts)
@@ -59,26 +60,31 @@ class MaxEnt:
     def learn(self, symbols: np.ndarray, starts: np.ndarray, rate: float) -> None:
         """One gradient step per batch. A row's steps shrink with the root of its visits."""
         # Two weights are added at once as one complex number, which halves the scattered writes.
-        cells, pairs = self.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        cells, width = self.weights.view(np.complex64).ravel(), FAN_OUT // 2
+        columns = np.tile(np.arange(width), LEVELS * _BATCH_TOKENS)
         for rows, nodes, chosen in self._batches(symbols, starts):
-            gradient = -self._softmax(rows, nodes)
-            gradient.ravel()[chosen] += 1
-            before = self.visits[rows]
-            np.add.at(self.visits, rows.ravel(), 1)
-            after = self.visits[rows]
+            errors = self._softmax(rows, nodes)
+            errors[chosen] -= 1
+            before = self.visits.take(rows)
+            np.add.at(self.visits, rows.ravel(), np.ones(rows.size, np.int64))
+            after = self.visits.take(rows)
             # A row that the batch meets often moves by no more than the mean of its gradients.
-            steps = np.minimum(rate / np.sqrt(after), 1 / (after - before)).astype(np.float32)
+            met = (after - before).astype(np.float32)
+            steps = -1 / np.maximum(np.sqrt(after.astype(np.float32)) / rate, met)
             for row, step in zip(rows, steps, strict=True):
-                change = (gradient * step[..., None]).view(np.complex64)
-                np.add.at(cells, (row[..., None] * len(pairs) + pairs).ravel(), change.ravel())
+                places, changes = np.repeat(row * width, width), np.repeat(step, FAN_OUT)
+                places += columns[: len(places)]
+                changes *= errors
+                np.add.at(cells, places, changes.view(np.complex64))
 
     def _softmax(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        scores = self.priors.take(nodes, axis=0)
+        """The probabilities by level, token and digit, as a flat array."""
+        scores = self.priors.take(nodes.ravel(), axis=0)
         for row in rows:
-            scores += self.weights.take(row, axis=0)
+            scores += self.weights.take(row.ravel(), axis=0)
         np.exp(scores, out=scores)
-        scores /= (scores @ _ONES)[..., None]
-        return scores
+        scores *= (1 / (scores @ _ONES))[:, None]
+        return scores.ravel()
 
     def _batches(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         """Per batch: weight rows by feature, level and token; nodes; and the true digits' cells."""
@@ -86,8 +92,8 @@ class MaxEnt:
         to_row = np.uint32(33 - len(self.weights).bit_length())
         for at in range(0, len(symbols), _BATCH_TOKENS):
             batch = slice(at, at + _BATCH_TOKENS)
-            prefix, digit = np.divmod(symbols[batch] // _PLACE_VALUES, np.uint32(FAN_OUT))
-            nodes = _FIRST_NODES + prefix
+            leading = symbols[batch] >> _SHIFTS
+            nodes, digit = _FIRST_NODES + (leading >> _DIGIT_BITS), leading & (FAN_OUT - 1)
             rows = (_mixed(contexts[:, None, batch], nodes) >> to_row).astype(np.intp)
             yield rows, nodes, np.arange(digit.size).reshape(digit.shape) * FAN_OUT + digit
 
