@@ -20,20 +20,19 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import texts_of
 from starmart.llm.identity import TEXT_HASH, without_documents
-from starmart.llm.window_hashes import (
-    MAX_SEGMENT_WORDS,
-    MAX_STRIDE,
-    MAX_WINDOW_WORDS,
-    window_fingerprints,
-)
+from starmart.llm.window_hashes import MAX_STRIDE, MAX_WINDOW_WORDS, window_fingerprints
 from starmart.operators.columns import union_all, with_computed
 from starmart.operators.joins import join_balanced
+from starmart.session import overridden
 from starmart.sources.scratch import materialize, materialize_result
 
 # Case and punctuation do not count. Capitals spell "ß" as "SS".
 _WORDS = r"regexp_extract_all(replace(lower(text), 'ß', 'ss'), r'[\p{L}\p{M}\p{N}]+', 0)"
+_SEGMENT_STEPS = 127
 _BLOCKS = 4
 _BLOCK_BITS = 16
+# No sum here can overflow, and checking each takes a quarter of the time. ICU is slow to load.
+_FAST_SETTINGS = {"spark.sql.ansi.enabled": "false", "spark.sql.icu.caseMappings.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,8 @@ def find_leaks(
     shorter than a shingle must be there whole. Texts without words, null ones too, match nothing.
     Rows with the same id and text are one document or item.
     """
-    return materialize_result(docs.sparkSession, lambda: _leaks(docs, benchmark, matching))
+    with overridden(docs.sparkSession, _FAST_SETTINGS):
+        return materialize_result(docs.sparkSession, lambda: _leaks(docs, benchmark, matching))
 
 
 def drop_contaminated(
@@ -141,8 +141,8 @@ def _candidates(
     Texts are cut into overlapping segments, each with ``margin`` more words on either side, which
     is as far as an item reaches beyond its window. A hit so has its passage at hand.
     """
-    starts = min(MAX_SEGMENT_WORDS - sizes[-1], 4 * sizes[-1]) // stride * stride
-    length = starts + sizes[-1] - stride
+    length = _SEGMENT_STEPS * stride
+    starts = length - sizes[-1] + stride
     segments = (
         texts.selectExpr("*", f"explode(sequence(0, size(words), {starts})) AS origin")
         .where(f"size(words) - origin >= {sizes[0]}")
@@ -193,10 +193,12 @@ def _index(items: DataFrame, stride: int, radius: int) -> DataFrame:
 
 def _by_block(windows: DataFrame) -> DataFrame:
     """A row per block of each fingerprint, with a ``key`` of the size, the block and its bits."""
-    bits = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}"
-    return with_computed(windows, fingerprint=F.col("fingerprint")).selectExpr(
-        "*", f"explode(sequence(0, {_BLOCKS - 1})) AS block"
-    ).selectExpr("*", f"shiftleft(size * {_BLOCKS} + block, {_BLOCK_BITS}) | ({bits}) AS key")
+    keys = (
+        f"shiftleft(size * {_BLOCKS} + {block}, {_BLOCK_BITS})"
+        f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})"
+        for block in range(_BLOCKS)
+    )
+    return windows.selectExpr("*", f"explode(array({', '.join(keys)})) AS key")
 
 
 def _shingle_weights(items: DataFrame, matching: LeakMatching) -> DataFrame:

@@ -1,23 +1,26 @@
 """SimHash fingerprints of sliding windows of words, in Spark SQL alone.
 
 A fingerprint has the bits that are set in over half of its words' hashes. The 64 running counts
-are packed, a byte each, into eight numbers, so a window of any size takes eight subtractions.
+are packed, a byte each, into eight numbers, so a window of any size takes eight subtractions. The
+running counts overflow their bytes and wrap around, but their differences come out right.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A byte must hold the count of a whole segment, and that of a window below its two top bits.
-MAX_SEGMENT_WORDS = 255
+from starmart.operators.columns import with_computed
+from starmart.session import overridden
+
+# A window's count must leave the top bit of its byte free.
 MAX_WINDOW_WORDS = 64
-# The words between two window starts are first added up in half-bytes, short of the sign bit.
-MAX_STRIDE = 7
+# The words between two window starts are first added up in half-bytes.
+MAX_STRIDE = 15
 
 _EACH_BYTE = f"{0x0101010101010101}L"
 _EACH_HALF_BYTE = f"{0x1111111111111111}L"
 _LOW_HALVES = f"{0x0F0F0F0F0F0F0F0F}L"
-_SMALLEST_LONG = f"{-(2**63)}L"
 
 
 def window_fingerprints(segments: DataFrame, stride: int, starts: int, sizes: str) -> DataFrame:
@@ -27,45 +30,53 @@ def window_fingerprints(segments: DataFrame, stride: int, starts: int, sizes: st
     ``stride`` below ``starts``. ``sizes`` is an SQL array of multiples of it too.
     """
     kept = [name for name in segments.columns if name != "words"]
-    majorities = [
-        f"shiftleft(shiftright(sums_{bit}[stop] - sums_{bit}[step] + bias, 6) & {_EACH_BYTE}, {bit})"
-        for bit in range(8)
-    ]
-    return (
-        segments.where(f"size(words) >= {stride}")
-        .selectExpr(
-            *kept,
-            "transform(words, word -> xxhash64(word)) AS hashes",
-            f"sequence(0, size(words) - {stride}, {stride}) AS steps",
-        )
-        .selectExpr(*kept, "size(steps) AS length", *(_step_counts(n, stride) for n in range(4)))
-        .selectExpr(*kept, "length", *map(_running_counts, range(8)))
-        .selectExpr("*", f"explode(sequence(0, least(length - 1, {(starts - 1) // stride}))) AS step")
-        .selectExpr("*", f"explode({sizes}) AS size")
-        .selectExpr(
-            "*",
-            f"step + int(size DIV {stride}) AS stop",
-            f"(63 - shiftright(size, 1)) * {_EACH_BYTE} AS bias",
+    steps = f"sequence(0, least(length - 1, {(starts - 1) // stride}))"
+    from_start = {f"from_start_{bit}": F.expr(f"sums_{bit}[step]") for bit in range(8)}
+    majorities = " | ".join(map(_majorities, range(8)))
+    with overridden(segments.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        window_starts = (
+            segments.selectExpr(*kept, "transform(words, word -> xxhash64(word)) AS hashes")
+            .selectExpr("*", f"int(size(hashes) DIV {stride}) AS length")
+            .selectExpr(*kept, "length", *(_step_counts(bit, stride) for bit in range(4)))
+            .selectExpr(*kept, "length", *map(_counts_to_the_end, range(8)))
+            .selectExpr("*", f"explode(IF(length > 0, {steps}, NULL)) AS step")
         )
-        .where("stop <= length")
-        .selectExpr(
-            *kept, f"step * {stride} AS start", "size", f"{' | '.join(majorities)} AS fingerprint"
+        return (
+            with_computed(window_starts, **from_start)
+            .selectExpr("*", f"explode({sizes}) AS size")
+            .selectExpr(
+                "*",
+                f"step + int(size DIV {stride}) AS stop",
+                f"(63 - shiftright(size, 1)) * {_EACH_BYTE} AS bias",
+            )
+            .where("stop <= length")
+            # Spark would compute a fingerprint that may be null twice, once just to test for that.
+            .selectExpr(
+                *kept, f"step * {stride} AS start", "size", f"nvl({majorities}, 0) AS fingerprint"
+            )
         )
-    )
 
 
 def _step_counts(bit: int, stride: int) -> str:
-    """Per step, how often every fourth bit from ``bit`` on is set."""
+    """Per step, how often every fourth bit from ``bit`` on is set; and 0 after the last step."""
     terms = (
         f"(shiftrightunsigned(hashes[at + {word}], {bit}) & {_EACH_HALF_BYTE})"
         for word in range(stride)
     )
-    return f"transform(steps, at -> {' + '.join(terms)}) AS counts_{bit}"
+    starts = f"sequence(0, length * {stride}, {stride})"
+    return f"transform({starts}, at -> coalesce({' + '.join(terms)}, 0)) AS counts_{bit}"
+
+
+def _counts_to_the_end(bit: int) -> str:
+    """The same for every eighth bit and from each step on, by adding ever longer stretches."""
+    half = f"shiftrightunsigned(packed, {bit // 4 * 4}) & {_LOW_HALVES}"
+    single = f"transform(counts_{bit % 4}, packed -> {half})"
+    reaches = "transform(sequence(0, int(log2(length + 0.5))), level -> shiftleft(1, level))"
+    doubled = "transform(sums, (sum, at) -> sum + coalesce(get(sums, at + reach), 0))"
+    return f"aggregate({reaches}, {single}, (sums, reach) -> {doubled}) AS sums_{bit}"
 
 
-def _running_counts(bit: int) -> str:
-    """The same for every eighth bit, summed up from the smallest number so that none overflows."""
-    added = f"(shiftrightunsigned(packed, {bit // 4 * 4}) & {_LOW_HALVES})"
-    extended = f"concat(sums, array(element_at(sums, -1) + {added}))"
-    folded = f"aggregate(counts_{bit % 4}, array({_SMALLEST_LONG}), (sums, packed) -> {extended})"
-    return f"{folded} AS sums_{bit}"
+def _majorities(bit: int) -> str:
+    """Every eighth bit of the fingerprint. The bias lifts a count of over half to 64 or more."""
+    counts = f"from_start_{bit} - sums_{bit}[stop]"
+    return f"shiftleft(shiftright({counts} + bias, 6) & {_EACH_BYTE}, {bit})"
