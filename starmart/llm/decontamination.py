@@ -3,12 +3,15 @@
 Windows as long as the items slide over every document, and their SimHash fingerprints are looked up
 in an index of the items'. The index is multi-index hashing (Norouzi et al., 2012): a fingerprint
 within the radius is within a quarter of it in one of four blocks, and the index lists all such
-values of each block, so none is missed. The words under a hit are then compared with the whole item.
+values of each block, so none is missed. The words under a hit are compared with the whole item.
 
 To save work, windows begin at every ``stride``-th word only. An item's window is therefore a few
 words shorter than the item and is indexed at each place where it fits, so that one of them lines up
 with any copy. With a stride of 1, windows have exactly the items' sizes. Items of over 64 words
 have windows of that size.
+
+The index is broadcast, so windows are never shuffled. A benchmark too large for that is dealt into
+parts, and the corpus is read once for each.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from starmart.llm.batches import texts_of
 from starmart.llm.identity import TEXT_HASH, without_documents
 from starmart.llm.window_hashes import MAX_STRIDE, MAX_WINDOW_WORDS, window_fingerprints
 from starmart.operators.columns import union_all, with_computed
-from starmart.operators.joins import join_balanced
+from starmart.operators.joins import MAX_BROADCAST_ROWS, join_balanced
 from starmart.session import overridden
 from starmart.sources.scratch import materialize, materialize_result
 
@@ -31,7 +34,7 @@ _WORDS = r"regexp_extract_all(replace(lower(text), 'ß', 'ss'), r'[\p{L}\p{M}\p{
 _SEGMENT_STEPS = 127
 _BLOCKS = 4
 _BLOCK_BITS = 16
-# No sum here can overflow, and checking each takes a quarter of the time. ICU is slow to load.
+# Checking each sum for overflow would take a quarter of the time, and ICU is slow to load.
 _FAST_SETTINGS = {"spark.sql.ansi.enabled": "false", "spark.sql.icu.caseMappings.enabled": "false"}
 
 
@@ -48,9 +51,15 @@ class LeakMatching:
         if not 1 <= self.stride <= MAX_STRIDE:
             raise ValueError(f"the stride must be from 1 to {MAX_STRIDE}")
 
+    def flips(self) -> list[int]:
+        """The ways in which fingerprints within the radius may differ in their closest block."""
+        most = self.radius // _BLOCKS
+        return [bits for bits in range(1 << _BLOCK_BITS) if bits.bit_count() <= most]
+
     def shingles(self, words: str) -> str:
         starts = f"sequence(1, greatest(size({words}) - {self.shingle_words - 1}, 1))"
-        return f"transform({starts}, at -> array_join(slice({words}, at, {self.shingle_words}), ' '))"
+        shingle = f"array_join(slice({words}, at, {self.shingle_words}), ' ')"
+        return f"transform({starts}, at -> {shingle})"
 
 
 def find_leaks(
@@ -81,23 +90,24 @@ def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
     This finds what is left of an item in a corpus from which some lines have been removed.
     """
     lines = benchmark.selectExpr("item_id", r"explode(split(text, '\n')) AS text")
-    return benchmark.select("item_id", "text").union(lines.where(f"size({_WORDS}) >= {min_words:d}"))
+    long_lines = lines.where(f"size({_WORDS}) >= {min_words:d}")
+    return benchmark.select("item_id", "text").union(long_lines)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching) -> DataFrame:
-    items = materialize(_items(benchmark, matching.stride))
+    items = _in_parts(materialize(_items(benchmark, matching.stride)), matching)
     words = with_computed(
         texts_of(docs, "doc_id"), text_hash=F.expr(TEXT_HASH), words=F.expr(_WORDS)
     ).drop("text")
-    scans = items.groupBy("stride").agg(
+    scans = items.groupBy("part", "stride").agg(
         F.sort_array(F.collect_set("window")), F.expr("max(size(words) - window)")
     )
-    passages = materialize(
-        union_all(
-            _candidates(words, items.where(f"stride = {stride}"), stride, sizes, margin, matching)
-            for stride, sizes, margin in scans.collect() or [(1, [1], 0)]
-        ).distinct()
-    )
+    found = []
+    for part, stride, sizes, margin in scans.collect() or [(0, 1, [1], 0)]:
+        sought = items.where(f"part = {part} AND stride = {stride}")
+        hits = _candidates(words, sought, stride, sizes, margin, matching)
+        found.append(materialize(hits.distinct()))
+    passages = union_all(found)
     weights = materialize(_shingle_weights(items, matching))
     shingles = passages.withColumn(
         "shingle", F.explode(F.array_distinct(F.expr(matching.shingles("passage"))))
@@ -116,7 +126,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching) -> Dat
 
 
 def _items(benchmark: DataFrame, stride: int) -> DataFrame:
-    """Each item's ``words`` and ``window`` size. One too short for the stride gets a stride of 1."""
+    """Each item's ``words`` and ``window`` size. A very short item gets a stride of 1."""
     fitting = f"least(size(words) - stride + 1, {MAX_WINDOW_WORDS})"
     return (
         benchmark.select("item_id", "text")
@@ -128,6 +138,13 @@ def _items(benchmark: DataFrame, stride: int) -> DataFrame:
     )
 
 
+def _in_parts(items: DataFrame, matching: LeakMatching) -> DataFrame:
+    """Add ``part``, so that the index of one has about three quarters of what may be broadcast."""
+    windows = items.selectExpr("coalesce(sum(size(words) - window + 1), 0)").first()[0]
+    parts = windows * _BLOCKS * len(matching.flips()) // (3 * MAX_BROADCAST_ROWS // 4) + 1
+    return items.withColumn("part", F.pmod("item", F.lit(parts)))
+
+
 def _candidates(
     texts: DataFrame,
     items: DataFrame,
@@ -157,7 +174,7 @@ def _candidates(
         )
     )
     windows = window_fingerprints(segments, stride, starts, f"array({', '.join(map(str, sizes))})")
-    index = materialize(_index(items, stride, matching.radius))
+    index = materialize(_index(items, stride, matching.flips()))
     return (
         join_balanced(_by_block(windows), index, ["key"], row_count=index.count())
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {matching.radius}")
@@ -172,16 +189,16 @@ def _candidates(
     )
 
 
-def _index(items: DataFrame, stride: int, radius: int) -> DataFrame:
+def _index(items: DataFrame, stride: int, flips: list[int]) -> DataFrame:
     """Each window of each item under every ``key`` that a close fingerprint's block may have."""
-    shifted = items.selectExpr("*", "explode(sequence(0, size(words) - window)) AS shift").selectExpr(
+    shifts = items.selectExpr("*", "explode(sequence(0, size(words) - window)) AS shift")
+    shifted = shifts.selectExpr(
         "item",
         "shift",
         "window",
         "size(words) AS item_words",
         "slice(words, shift + 1, window) AS words",
     )
-    flips = [bits for bits in range(1 << _BLOCK_BITS) if bits.bit_count() <= radius // _BLOCKS]
     return (
         _by_block(window_fingerprints(shifted, stride, 1, "array(window)"))
         .selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
@@ -204,7 +221,7 @@ def _by_block(windows: DataFrame) -> DataFrame:
 def _shingle_weights(items: DataFrame, matching: LeakMatching) -> DataFrame:
     """``item``, ``shingle`` and ``weight``, by frequency and rarity; an item's add up to 1."""
     counts = (
-        items.select("item", "item_id", F.explode(F.expr(matching.shingles("words"))).alias("shingle"))
+        items.selectExpr("item", "item_id", f"explode({matching.shingles('words')}) AS shingle")
         .groupBy("item", "item_id", "shingle")
         .count()
     )

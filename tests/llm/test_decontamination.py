@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from starmart.llm import decontamination
 from starmart.llm.decontamination import (
     LeakMatching,
     drop_contaminated,
@@ -49,7 +50,7 @@ def brute_force_leaks(docs: list[tuple], items: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize("stride", [1, 7])
 def test_window_fingerprints_are_the_majority_bits(spark, stride):
-    segments = [prose(1, 100).split(), ["same"] * 252, ["short"], []]
+    segments = [prose(1, 100).split(), ["same"] * 700, ["short"], []]
     table = frame(spark, enumerate(segments), "segment int, words array<string>")
     found = window_fingerprints(table, stride, 200, "array(14, 63)").collect()
     assert bag((*row[:3], row.fingerprint % 2**64) for row in found) == bag(
@@ -73,10 +74,12 @@ def test_every_window_within_the_radius_is_found_and_weighed(spark, only_spark_s
     assert bag(found.select("doc_id", "item_id", "similarity")) == bag(expected)
 
 
-def test_a_copy_of_any_size_is_found_at_any_place(spark):
+def test_a_copy_of_any_size_is_found_at_any_place(spark, monkeypatch):
+    # The index then has to be searched in two parts.
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 16_000)
     sizes = [1, 4, 10, 11, 12, 13, 14, 37, 67, 68, 300]
     items = [(size, f"item{size} {prose(1000 + size, size - 1)}") for size in sizes]
-    places = [0, 1, 2, 3, 39, 40, 185, 187, 188, 189, 700]
+    places = [0, 1, 2, 3, 117, 118, 445, 447, 448, 449, 1000]
     docs = [
         (1000 * size + place, f"{prose(place, place)}\n«{text.upper()}»!! {prose(7, place % 2)}")
         for size, text in items
