@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import texts_of
 from starmart.llm.identity import TEXT_HASH, without_documents
-from starmart.llm.window_hashes import MAX_STRIDE, MAX_WINDOW_WORDS, window_fingerprints
+from starmart.llm.window_hashes import MAX_WINDOW_WORDS, window_fingerprints
 from starmart.operators.columns import union_all, with_computed
 from starmart.operators.joins import MAX_BROADCAST_ROWS, join_balanced
 from starmart.session import overridden
@@ -48,8 +48,8 @@ class LeakMatching:
     stride: int = 4
 
     def __post_init__(self) -> None:
-        if not 1 <= self.stride <= MAX_STRIDE:
-            raise ValueError(f"the stride must be from 1 to {MAX_STRIDE}")
+        if not 1 <= self.stride <= MAX_WINDOW_WORDS:
+            raise ValueError(f"the stride must be from 1 to {MAX_WINDOW_WORDS}")
 
     def flips(self) -> list[int]:
         """The ways in which fingerprints within the radius may differ in their closest block."""
@@ -173,8 +173,8 @@ def _candidates(
             f"slice(words, origin + 1, {length}) AS words",
         )
     )
-    windows = window_fingerprints(segments, stride, starts, f"array({', '.join(map(str, sizes))})")
-    index = materialize(_index(items, stride, matching.flips()))
+    windows = window_fingerprints(segments, stride, starts, sizes)
+    index = materialize(_index(items, sizes, matching.flips()))
     return (
         join_balanced(_by_block(windows), index, ["key"], row_count=index.count())
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {matching.radius}")
@@ -189,7 +189,7 @@ def _candidates(
     )
 
 
-def _index(items: DataFrame, stride: int, flips: list[int]) -> DataFrame:
+def _index(items: DataFrame, sizes: list[int], flips: list[int]) -> DataFrame:
     """Each window of each item under every ``key`` that a close fingerprint's block may have."""
     shifts = items.selectExpr("*", "explode(sequence(0, size(words) - window)) AS shift")
     shifted = shifts.selectExpr(
@@ -200,7 +200,7 @@ def _index(items: DataFrame, stride: int, flips: list[int]) -> DataFrame:
         "slice(words, shift + 1, window) AS words",
     )
     return (
-        _by_block(window_fingerprints(shifted, stride, 1, "array(window)"))
+        _by_block(window_fingerprints(shifted, 1, 1, sizes).where("size = window"))
         .selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
         .selectExpr(
             "key ^ flip AS key", "fingerprint AS item_fingerprint", "item", "shift", "item_words"
@@ -210,12 +210,11 @@ def _index(items: DataFrame, stride: int, flips: list[int]) -> DataFrame:
 
 def _by_block(windows: DataFrame) -> DataFrame:
     """A row per block of each fingerprint, with a ``key`` of the size, the block and its bits."""
-    keys = (
-        f"shiftleft(size * {_BLOCKS} + {block}, {_BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})"
-        for block in range(_BLOCKS)
+    bits = f"shiftright(fingerprint, block * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}"
+    blocks = windows.selectExpr("*", f"explode(sequence(0, {_BLOCKS - 1})) AS block")
+    return blocks.selectExpr(
+        "*", f"shiftleft(size * {_BLOCKS} + block, {_BLOCK_BITS}) | ({bits}) AS key"
     )
-    return windows.selectExpr("*", f"explode(array({', '.join(keys)})) AS key")
 
 
 def _shingle_weights(items: DataFrame, matching: LeakMatching) -> DataFrame:

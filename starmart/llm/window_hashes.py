@@ -1,82 +1,91 @@
 """SimHash fingerprints of sliding windows of words, in Spark SQL alone.
 
-A fingerprint has the bits that are set in over half of its words' hashes. The 64 running counts
-are packed, a byte each, into eight numbers, so a window of any size takes eight subtractions. The
-running counts overflow their bytes and wrap around, but their differences come out right.
+A fingerprint has the bits that are set in over half of its words' hashes. The 64 counts are packed,
+a byte each, into eight numbers. From each start one window grows a few words at a time and leaves a
+fingerprint at every wanted size. That is plain arithmetic on columns, which Spark compiles, whereas
+it interprets functions over arrays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from itertools import pairwise
 
-from starmart.operators.columns import with_computed
-from starmart.session import overridden
+from pyspark.sql import DataFrame
 
 # A window's count must leave the top bit of its byte free.
 MAX_WINDOW_WORDS = 64
-# The words between two window starts are first added up in half-bytes.
-MAX_STRIDE = 15
+# New words are first added up in half-bytes, whose top bits must stay free too.
+_WORDS_AT_ONCE = 7
 
-_EACH_BYTE = f"{0x0101010101010101}L"
-_EACH_HALF_BYTE = f"{0x1111111111111111}L"
-_LOW_HALVES = f"{0x0F0F0F0F0F0F0F0F}L"
+_EACH_BYTE = 0x0101010101010101
+_EACH_HALF_BYTE = 0x1111111111111111
+_LOW_HALVES = 0x0F0F0F0F0F0F0F0F
+_COUNTS = [f"counts_{bit}" for bit in range(8)]
 
 
-def window_fingerprints(segments: DataFrame, stride: int, starts: int, sizes: str) -> DataFrame:
+def window_fingerprints(
+    segments: DataFrame, stride: int, starts: int, sizes: Sequence[int]
+) -> DataFrame:
     """Add a row with ``start``, ``size`` and ``fingerprint`` for each window that fits.
 
     ``segments`` has arrays of ``words``, which are dropped. Windows begin at the multiples of
-    ``stride`` below ``starts``. ``sizes`` is an SQL array of multiples of it too.
+    ``stride`` below ``starts``. ``sizes`` must ascend.
     """
     kept = [name for name in segments.columns if name != "words"]
-    steps = f"sequence(0, least(length - 1, {(starts - 1) // stride}))"
-    from_start = {f"from_start_{bit}": F.expr(f"sums_{bit}[step]") for bit in range(8)}
-    majorities = " | ".join(map(_majorities, range(8)))
-    with overridden(segments.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        window_starts = (
-            segments.selectExpr(*kept, "transform(words, word -> xxhash64(word)) AS hashes")
-            .selectExpr("*", f"int(size(hashes) DIV {stride}) AS length")
-            .selectExpr(*kept, "length", *(_step_counts(bit, stride) for bit in range(4)))
-            .selectExpr(*kept, "length", *map(_counts_to_the_end, range(8)))
-            .selectExpr("*", f"explode(IF(length > 0, {steps}, NULL)) AS step")
-        )
-        return (
-            with_computed(window_starts, **from_start)
-            .selectExpr("*", f"explode({sizes}) AS size")
-            .selectExpr(
-                "*",
-                f"step + int(size DIV {stride}) AS stop",
-                f"(63 - shiftright(size, 1)) * {_EACH_BYTE} AS bias",
-            )
-            .where("stop <= length")
-            # Spark would compute a fingerprint that may be null twice, once just to test for that.
-            .selectExpr(
-                *kept, f"step * {stride} AS start", "size", f"nvl({majorities}, 0) AS fingerprint"
-            )
-        )
-
-
-def _step_counts(bit: int, stride: int) -> str:
-    """Per step, how often every fourth bit from ``bit`` on is set; and 0 after the last step."""
-    terms = (
-        f"(shiftrightunsigned(hashes[at + {word}], {bit}) & {_EACH_HALF_BYTE})"
-        for word in range(stride)
+    last_start = f"least(greatest(length - {sizes[0]}, 0), {starts - 1})"
+    windows = (
+        _fenced(segments)
+        .selectExpr(*kept, "size(words) AS length", "transform(words, w -> xxhash64(w)) AS hashes")
+        .selectExpr("*", f"explode(sequence(0, {last_start}, {stride})) AS start")
+        .selectExpr("*", *(f"0L AS {name}" for name in _COUNTS))
+    )
+    for reached, size in pairwise([0, *sizes]):
+        for first in range(reached, size, _WORDS_AT_ONCE):
+            windows = _grown(_fenced(windows), range(first, min(first + _WORDS_AT_ONCE, size)))
+        windows = windows.selectExpr("*", f"{_majorities(size)} AS fingerprint_{size}")
+    fingerprints = ", ".join(f"fingerprint_{size}" for size in sizes)
+    return (
+        windows.selectExpr("*", f"posexplode(array({fingerprints})) AS (which, fingerprint)")
+        .selectExpr("*", f"array({', '.join(map(str, sizes))})[which] AS size")
+        .where("start + size <= length")
+        .select(*kept, "start", "size", "fingerprint")
+    )
+
+
+def _grown(windows: DataFrame, places: range) -> DataFrame:
+    """Add the words at ``places`` from the start. ``counts_n`` is of every eighth bit from n on."""
+    carried = [name for name in windows.columns if name not in _COUNTS]
+
+    def every_fourth(bit: int) -> str:
+        terms = (f"(shiftright(hash_{place}, {bit}) & {_EACH_HALF_BYTE}L)" for place in places)
+        return f"{' + '.join(terms)} AS added_{bit}"
+
+    def every_eighth(bit: int) -> str:
+        added = f"shiftright(added_{bit % 4}, {bit // 4 * 4}) & {_LOW_HALVES}L"
+        return f"counts_{bit} + ({added}) AS counts_{bit}"
+
+    hashes = (f"coalesce(get(hashes, start + {place}), 0L) AS hash_{place}" for place in places)
+    return (
+        windows.selectExpr("*", *hashes)
+        .selectExpr(*carried, *_COUNTS, *map(every_fourth, range(4)))
+        .selectExpr(*carried, *map(every_eighth, range(8)))
     )
-    starts = f"sequence(0, length * {stride}, {stride})"
-    return f"transform({starts}, at -> coalesce({' + '.join(terms)}, 0)) AS counts_{bit}"
 
 
-def _counts_to_the_end(bit: int) -> str:
-    """The same for every eighth bit and from each step on, by adding ever longer stretches."""
-    half = f"shiftrightunsigned(packed, {bit // 4 * 4}) & {_LOW_HALVES}"
-    single = f"transform(counts_{bit % 4}, packed -> {half})"
-    reaches = "transform(sequence(0, int(log2(length + 0.5))), level -> shiftleft(1, level))"
-    doubled = "transform(sums, (sum, at) -> sum + coalesce(get(sums, at + reach), 0))"
-    return f"aggregate({reaches}, {single}, (sums, reach) -> {doubled}) AS sums_{bit}"
+def _majorities(size: int) -> str:
+    """The fingerprint of ``size`` words. The bias lifts a count of over half to 64 or more."""
+    bias = (63 - size // 2) * _EACH_BYTE
+    return " | ".join(
+        f"shiftleft(shiftright({counts} + {bias}L, 6) & {_EACH_BYTE}L, {bit})"
+        for bit, counts in enumerate(_COUNTS)
+    )
+
 
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, through a generator of one row each.
 
-def _majorities(bit: int) -> str:
-    """Every eighth bit of the fingerprint. The bias lifts a count of over half to 64 or more."""
-    counts = f"from_start_{bit} - sums_{bit}[stop]"
-    return f"shiftleft(shiftright({counts} + bias, 6) & {_EACH_BYTE}, {bit})"
+    Spark merges no projections across it and compiles what follows into a method of its own. One
+    method for all sizes would pass the 8,000 bytes beyond which the JVM only interprets.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS fence").drop("fence")

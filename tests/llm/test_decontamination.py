@@ -52,11 +52,11 @@ def brute_force_leaks(docs: list[tuple], items: list[tuple]) -> list[tuple]:
 def test_window_fingerprints_are_the_majority_bits(spark, stride):
     segments = [prose(1, 100).split(), ["same"] * 700, ["short"], []]
     table = frame(spark, enumerate(segments), "segment int, words array<string>")
-    found = window_fingerprints(table, stride, 200, "array(14, 63)").collect()
+    found = window_fingerprints(table, stride, 200, [1, 14, 63, 64]).collect()
     assert bag((*row[:3], row.fingerprint % 2**64) for row in found) == bag(
         (number, start, size, fingerprint(words[start : start + size]))
         for number, words in enumerate(segments)
-        for size in (14, 63)
+        for size in (1, 14, 63, 64)
         for start in range(0, min(200, len(words) - size + 1), stride)
     )
 
