@@ -2,60 +2,68 @@
 
 Training mixes parameters (McDonald et al., 2010): the documents are dealt into a few shares, and
 for each share in turn every task descends from the broadcast weights on its own texts, after which
-Spark averages the changes. Every training token is so used once. Only the weight table and the
-frequent tokens, both of fixed size, are ever collected; all other counts stay a table.
+Spark averages the changes. Every training token is so used once. Only the model, which grows with
+the vocabulary, and the frequent tokens are ever collected; all other tokens stay a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import log10
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.llm.batches import chunks, map_batches, map_texts, texts_of
-from starmart.llm.maxent import FAN_OUT, SYMBOLS, MaxEnt
-from starmart.llm.vocabulary import PSEUDO_COUNT, Tokens, Vocabulary, count_tokens
-from starmart.operators.joins import join_balanced
-from starmart.sources.scratch import materialize, materialize_result
+from starmart.llm.batches import chunks, map_batches, texts_of
+from starmart.llm.maxent import FAN_OUT, MaxEnt
+from starmart.llm.vocabulary import PSEUDO_COUNT, Vocabulary, count_tokens, encode_texts
+from starmart.sources.scratch import materialize_result, scratch_scope
 
-_CHANGES = [f"change_{output}" for output in range(FAN_OUT)]
+# Changes to the weights travel in blocks of rows, at half precision.
+_BLOCK_ROWS = 1 << 10
+_BLOCKS_PER_COLLECT = 1 << 10
+_UPDATES = "block int, rows binary, visits binary, changes binary"
+_SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The broadcast parts of a model, and the ``token`` and ``count`` of its infrequent tokens."""
+    """The broadcast parts of a model, and the ``token`` and ``symbol`` of its infrequent tokens."""
 
     vocabulary: Broadcast[Vocabulary]
     maxent: Broadcast[MaxEnt]
-    rare_counts: DataFrame
+    rare_symbols: DataFrame
 
 
 def train_language_model(
     docs: DataFrame,
     shares: int = 3,
     rate: float = 0.5,
-    hash_bits: int = 17,
+    hash_bits: int | None = None,
     max_frequent: int = 1 << 18,
 ) -> LanguageModel:
     """Learn from every row of ``docs``, repeated ones as often as they come.
 
-    The weights have ``2 ** hash_bits`` rows, and at most ``max_frequent`` tokens are broadcast.
+    The weights have ``2 ** hash_bits`` rows, by default in proportion to the vocabulary. At most
+    ``max_frequent`` tokens are broadcast; the others are modelled just the same.
     """
-    context = docs.sparkSession.sparkContext
-    counted, rare_counts = count_tokens(texts_of(docs), SYMBOLS, max_frequent)
+    spark, context = docs.sparkSession, docs.sparkSession.sparkContext
+    counted, rare_symbols = count_tokens(texts_of(docs), max_frequent)
     vocabulary = context.broadcast(counted)
-    maxent = context.broadcast(MaxEnt.unigram(counted.masses, hash_bits))
-    for share in range(shares):
-        texts = texts_of(docs.where(f"pmod(xxhash64(doc_id), {shares}) = {share}"))
-        earlier, maxent = maxent, context.broadcast(_mix(texts, vocabulary, maxent, rate))
-        earlier.unpersist()
-    return LanguageModel(vocabulary, maxent, rare_counts)
+    maxent = MaxEnt.unigram(counted.masses(), hash_bits)
+    with scratch_scope():
+        texts = texts_of(docs, "xxhash64(doc_id) AS lot")
+        encoded = materialize_result(spark, lambda: encode_texts(texts, vocabulary, rare_symbols))
+        for share in range(shares):
+            _mix(encoded.where(f"pmod(lot, {shares}) = {share}"), vocabulary, maxent, rate)
+    return LanguageModel(vocabulary, context.broadcast(maxent), rare_symbols)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -67,71 +75,75 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     each scored by themselves.
     """
     vocabulary, maxent = model.vocabulary, model.maxent
-    scored = materialize(
-        map_texts(
-            texts_of(docs, "doc_id"),
-            lambda texts: _score_as_if_rare_were_unseen(texts, vocabulary.value, maxent.value),
-            "n_tokens long, n_frequent long, log_counts double, log_rest double, "
-            "rare array<string>",
-        ).withColumn("row", F.monotonically_increasing_id())
-    )
-    rare = scored.select("row", F.explode("rare").alias("token"))
-    gain = F.log10(1 + F.col("count") / PSEUDO_COUNT)
-    seen = (
-        join_balanced(rare, model.rare_counts, ["token"])
-        .groupBy("row")
-        .agg(F.expr("count(*) AS n_rare"), F.sum(gain).alias("gain"))
-    )
-    log_total = log10(vocabulary.value.total + PSEUDO_COUNT * (vocabulary.value.size + 1))
-    log_counts = F.expr("log_counts + coalesce(gain, 0)")
-    return scored.join(seen, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        F.expr("n_frequent + coalesce(n_rare, 0) AS n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-        (log_counts + F.col("log_rest")).alias("score"),
-    )
-
-
-def _score_as_if_rare_were_unseen(texts: pa.Array, vocabulary: Vocabulary, maxent: MaxEnt) -> list:
-    """A token's probability is its symbol's, times its smoothed count over the symbol's mass."""
-    tokens = Tokens(texts)
-    symbols, counts = vocabulary.look_up(tokens)
-    rest = maxent.log10_probabilities(symbols, tokens.starts) - np.log10(vocabulary.masses[symbols])
-    n_rare = tokens.sum_per_text(counts == 0, np.int32)
-    rare = tokens.distinct.take(tokens.ids[counts == 0])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in chunks(batches):
+            yield [chunk["doc_id"], *_scores(chunk, vocabulary.value, maxent.value)]
+
+    encoded = encode_texts(texts_of(docs, "doc_id"), vocabulary, model.rare_symbols)
+    schema = StructType([encoded.schema["doc_id"], *StructType.fromDDL(_SCORES)])
+    return map_batches(encoded, score, schema)
+
+
+def _scores(chunk: pa.RecordBatch, vocabulary: Vocabulary, maxent: MaxEnt) -> list:
+    symbols, starts = vocabulary.unpack(chunk)
+    counts = vocabulary.counts_of(symbols)
+    log_total = log10(vocabulary.total + PSEUDO_COUNT * (vocabulary.size + 1))
     return [
-        tokens.per_text,
-        tokens.per_text - n_rare,
-        tokens.sum_per_text(np.log10(counts + PSEUDO_COUNT)),
-        tokens.sum_per_text(rest),
-        pa.ListArray.from_arrays(np.append(0, n_rare.cumsum()).astype(np.int32), rare),
+        np.diff(starts, append=len(symbols)),
+        np.add.reduceat(counts > 0, starts, dtype=np.int64),
+        np.add.reduceat(np.log10(counts + PSEUDO_COUNT) - log_total, starts),
+        np.add.reduceat(maxent.log10_probabilities(symbols, starts), starts),
     ]
 
 
-def _mix(
-    texts: DataFrame, vocabulary: Broadcast[Vocabulary], start: Broadcast[MaxEnt], rate: float
-) -> MaxEnt:
-    """The mean of what all tasks learn from ``texts``, each counting by its visits to a row."""
+def _mix(texts: DataFrame, vocabulary: Broadcast[Vocabulary], maxent: MaxEnt, rate: float) -> None:
+    """Add the mean of what all tasks learn from ``texts``, each counting by its visits to a row."""
+    start = texts.sparkSession.sparkContext.broadcast(maxent)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         local = start.value.copy()
         for chunk in chunks(batches):
-            tokens = Tokens(chunk["text"])
-            local.learn(vocabulary.value.look_up(tokens)[0], tokens.starts, rate)
-        visits = local.visits - start.value.visits
-        rows = np.flatnonzero(visits)
-        yield [rows, visits[rows], *(local.weights[rows] - start.value.weights[rows]).T]
-
-    schema = ", ".join(["row int", "visits long", *(f"{name} float" for name in _CHANGES)])
-    means = [F.expr(f"float(sum(visits * {name}) / sum(visits)) AS {name}") for name in _CHANGES]
-    averaged = (
-        map_batches(texts, descend, schema)
-        .groupBy("row")
-        .agg(F.sum("visits").alias("visits"), *means)
-    )
-    update = materialize_result(texts.sparkSession, lambda: averaged).toArrow()
-    rows, mixed = update["row"].to_numpy(), start.value.copy()
-    mixed.visits[rows] += update["visits"].to_numpy()
-    mixed.weights[rows] += np.column_stack([update[name].to_numpy() for name in _CHANGES])
-    return mixed
+            local.learn(*vocabulary.value.unpack(chunk), rate)
+        local.visits -= start.value.visits
+        local.weights -= start.value.weights
+        for block, first in enumerate(range(0, len(local.visits), _BLOCK_ROWS)):
+            rows = slice(first, first + _BLOCK_ROWS)
+            yield _packed(block, local.visits[rows], local.weights[rows])
+
+    learnt = map_batches(texts, descend, _UPDATES).repartition("block")
+    averaged = map_batches(learnt.sortWithinPartitions("block"), _average, _UPDATES)
+    updates = materialize_result(texts.sparkSession, lambda: averaged)
+    start.destroy()
+    for first in range(0, max(len(maxent.visits) // _BLOCK_ROWS, 1), _BLOCKS_PER_COLLECT):
+        some = updates.where(F.col("block").between(first, first + _BLOCKS_PER_COLLECT - 1))
+        for block, rows, visits, changes in _unpacked(some.toArrow().to_batches()):
+            maxent.visits[block * _BLOCK_ROWS :][rows] += visits
+            maxent.weights[block * _BLOCK_ROWS :][rows] += changes
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for block, updates in groupby(_unpacked(batches), itemgetter(0)):
+        total, sums = np.zeros(_BLOCK_ROWS, np.int64), np.zeros((_BLOCK_ROWS, FAN_OUT))
+        for _, rows, visits, changes in updates:
+            total[rows] += visits
+            sums[rows] += visits[:, None] * changes
+        yield _packed(block, total, sums / total.clip(1)[:, None])
+
+
+def _packed(block: int, visits: np.ndarray, changes: np.ndarray) -> list:
+    """The visited rows of one block, as a batch of one update."""
+    rows = np.flatnonzero(visits).astype(np.uint16)
+    arrays = rows, visits[rows], changes[rows].astype(np.float16)
+    return [[block], *([array.tobytes()] for array in arrays)]
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for update in batch.to_pylist():
+            yield (
+                update["block"],
+                np.frombuffer(update["rows"], np.uint16),
+                np.frombuffer(update["visits"], np.int64),
+                np.frombuffer(update["changes"], np.float16).reshape(-1, FAN_OUT),
+            )

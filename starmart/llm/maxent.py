@@ -1,68 +1,85 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
-A symbol's number is read as digits: its class, its subclass and its place there. Each digit has a
-small softmax of its own (Goodman, "Classes for Fast Maximum Entropy Training", 2001), whose inputs
-are the log of the unigram mass plus one row of weights per feature. Rows are found by hashing the
-feature with the digits before (Mikolov et al., 2011), so the table's size is fixed.
+Every symbol is a leaf in a tree of classes, the deeper the rarer it is. Each node has a small
+softmax of its own (Goodman, "Classes for Fast Maximum Entropy Training", 2001), whose inputs are
+the log of the unigram mass plus one row of weights per feature. Rows are found by hashing the
+feature with the node (Mikolov et al., 2011). The tree and the table grow with the symbols.
+
+A node's children are its *cells*, numbered from ``FAN_OUT * node`` on. The root is node 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 
 _DIGIT_BITS = 4
 FAN_OUT = 1 << _DIGIT_BITS
-LEVELS = 3
-SYMBOLS = FAN_OUT**LEVELS
 
 # How far back each feature looks: the bigram, the trigram and the bigram that skips a token.
 FEATURES = ((1,), (1, 2), (2,))
 
+_MIN_ROWS = 1 << 17
+_ROOMY_ROWS = 1 << 19
 _BATCH_TOKENS = 2048
-_BEFORE_START = SYMBOLS
-_MULTIPLIER = np.uint32(0x9E3779B1)
-_SHIFTS = (_DIGIT_BITS * np.arange(LEVELS - 1, -1, -1, dtype=np.uint32))[:, None]
-_FIRST_NODES = ((FAN_OUT ** np.arange(LEVELS, dtype=np.uint32) - 1) // (FAN_OUT - 1))[:, None]
+_BEFORE_START = np.uint64(1 << 32)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ONES = np.ones(FAN_OUT, np.float32)
 
 
 @dataclass
 class MaxEnt:
-    """``weights`` by hashed row, how many ``visits`` each has had, and the ``priors`` by node."""
+    """``weights`` by hashed row, how many ``visits`` each has had, and the ``priors`` by node.
+
+    ``leaves`` has the cell of each symbol, and ``branches`` that of each node.
+    """
 
     weights: np.ndarray
     visits: np.ndarray
     priors: np.ndarray
+    leaves: np.ndarray
+    branches: np.ndarray
 
     @classmethod
-    def unigram(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The model that gives each symbol its share of ``masses`` in any context."""
-        levels = [masses.reshape(FAN_OUT**n, FAN_OUT, -1).sum(axis=2) for n in range(LEVELS)]
-        nodes = np.vstack(levels) + 1e-12
-        priors = np.log(nodes / nodes.sum(axis=1, keepdims=True)).astype(np.float32)
+    def unigram(cls, masses: np.ndarray, hash_bits: int | None = None) -> MaxEnt:
+        """The model that gives each symbol its share of ``masses`` in any context.
+
+        Without ``hash_bits``, the table has a row per symbol while that is cheap, and always a
+        weight per feature and symbol. A larger one blurs fewer n-grams.
+        """
+        if hash_bits is None:
+            needed = len(FEATURES) * len(masses) // FAN_OUT
+            hash_bits = (max(_MIN_ROWS, min(len(masses), _ROOMY_ROWS), needed) - 1).bit_length()
         rows = 1 << hash_bits
-        return cls(np.zeros((rows, FAN_OUT), np.float32), np.zeros(rows, np.int64), priors)
+        return cls(np.zeros((rows, FAN_OUT), np.float32), np.zeros(rows, np.int64), *_tree(masses))
+
+    def __getstate__(self) -> dict:
+        """Only visited rows travel, at half precision: executors keep each broadcast on disk."""
+        return vars(self) | {"weights": self.weights[self.visits > 0].astype(np.float16)}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, weights=np.zeros((len(state["visits"]), FAN_OUT), np.float32))
+        self.weights[self.visits > 0] = state["weights"]
 
     def copy(self) -> MaxEnt:
-        return MaxEnt(self.weights.copy(), self.visits.copy(), self.priors)
+        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
 
     def log10_probabilities(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Of each symbol after those before it in its text. Texts begin at ``starts``."""
         parts = [
-            np.log10(self._softmax(rows, nodes)[chosen].prod(axis=0, dtype=np.float64))
-            for rows, nodes, chosen in self._batches(symbols, starts)
+            np.bincount(owners, np.log10(self._softmax(rows, nodes)[chosen], dtype=np.float64))
+            for owners, rows, nodes, chosen in self._batches(symbols, starts)
         ]
         return np.concatenate(parts)
 
     def learn(self, symbols: np.ndarray, starts: np.ndarray, rate: float) -> None:
         """One gradient step per batch. A row's steps shrink with the root of its visits."""
         # Two weights are added at once as one complex number, which halves the scattered writes.
-        cells, width = self.weights.view(np.complex64).ravel(), FAN_OUT // 2
-        columns = np.tile(np.arange(width), LEVELS * _BATCH_TOKENS)
-        for rows, nodes, chosen in self._batches(symbols, starts):
+        pairs, width = self.weights.view(np.complex64).ravel(), FAN_OUT // 2
+        for _, rows, nodes, chosen in self._batches(symbols, starts):
             errors = self._softmax(rows, nodes)
             errors[chosen] -= 1
             before = self.visits.take(rows)
@@ -71,45 +88,80 @@ class MaxEnt:
             # A row that the batch meets often moves by no more than the mean of its gradients.
             met = (after - before).astype(np.float32)
             steps = -1 / np.maximum(np.sqrt(after.astype(np.float32)) / rate, met)
+            columns = np.tile(np.arange(width), len(nodes))
             for row, step in zip(rows, steps, strict=True):
                 places, changes = np.repeat(row * width, width), np.repeat(step, FAN_OUT)
-                places += columns[: len(places)]
+                places += columns
                 changes *= errors
-                np.add.at(cells, places, changes.view(np.complex64))
+                np.add.at(pairs, places, changes.view(np.complex64))
 
     def _softmax(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The probabilities by level, token and digit, as a flat array."""
-        scores = self.priors.take(nodes.ravel(), axis=0)
+        """The probabilities by choice and child, as a flat array."""
+        scores = self.priors.take(nodes, axis=0)
         for row in rows:
-            scores += self.weights.take(row.ravel(), axis=0)
+            scores += self.weights.take(row, axis=0)
         np.exp(scores, out=scores)
         scores *= (1 / (scores @ _ONES))[:, None]
         return scores.ravel()
 
     def _batches(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-        """Per batch: weight rows by feature, level and token; nodes; and the true digits' cells."""
+        """Per batch, for each choice: its token, weight rows by feature, node and true child."""
         contexts = _contexts(symbols, starts)
-        to_row = np.uint32(33 - len(self.weights).bit_length())
+        to_row = np.uint64(65 - len(self.weights).bit_length())
         for at in range(0, len(symbols), _BATCH_TOKENS):
-            batch = slice(at, at + _BATCH_TOKENS)
-            leading = symbols[batch] >> _SHIFTS
-            nodes, digit = _FIRST_NODES + (leading >> _DIGIT_BITS), leading & (FAN_OUT - 1)
-            rows = (_mixed(contexts[:, None, batch], nodes) >> to_row).astype(np.intp)
-            yield rows, nodes, np.arange(digit.size).reshape(digit.shape) * FAN_OUT + digit
+            owners, cells = self._choices(symbols[at : at + _BATCH_TOKENS])
+            nodes, digits = cells >> _DIGIT_BITS, cells & (FAN_OUT - 1)
+            rows = (_mixed(contexts.take(at + owners, axis=1), nodes) >> to_row).view(np.int64)
+            yield owners, rows, nodes, np.arange(len(cells)) * FAN_OUT + digits
+
+    def _choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each cell between a symbol's leaf and the root: the symbol's place, and the cell."""
+        owners, cells = [np.arange(len(symbols))], [self.leaves.take(symbols)]
+        while len(below_root := np.flatnonzero(cells[-1] >= FAN_OUT)):
+            owners.append(owners[-1].take(below_root))
+            cells.append(self.branches.take(cells[-1].take(below_root) >> _DIGIT_BITS))
+        return np.concatenate(owners), np.concatenate(cells)
+
+
+def _depths(masses: np.ndarray) -> np.ndarray:
+    """Shannon's code lengths, rounded down as far as leaves room in the tree for every symbol."""
+    lengths = np.log2(masses.sum() / masses, dtype=np.float32) / _DIGIT_BITS
+    tried = (np.ceil(lengths + shift).clip(1).astype(np.uint8) for shift in count(-0.75, 1 / 16))
+    return next(d for d in tried if np.polyval(np.bincount(d)[::-1], 1 / FAN_OUT) <= 1)
+
+
+def _tree(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The priors, leaves and branches. A level's cells hold its symbols, then the nodes below."""
+    depths = _depths(masses)
+    levels, below = [], np.empty(0)
+    for depth in range(depths.max(), 0, -1):
+        cells = np.append(masses[depths == depth], below)
+        nodes = np.pad(cells, (0, -len(cells) % FAN_OUT)).reshape(-1, FAN_OUT)
+        below = nodes.sum(axis=1)
+        levels.insert(0, np.log((nodes + 1e-12) / below[:, None]).astype(np.float32))
+
+    leaves, branches, first = np.empty(len(masses), np.uint32), [np.zeros(1, np.uint32)], 0
+    for depth, (level, deeper) in enumerate(zip(levels, [*levels[1:], ()], strict=True), 1):
+        own = np.flatnonzero(depths == depth)
+        cells = np.arange(first, first + len(own) + len(deeper), dtype=np.uint32)
+        leaves[own] = cells[: len(own)]
+        branches.append(cells[len(own) :])
+        first += level.size
+    return np.vstack(levels), leaves, np.concatenate(branches)
 
 
 def _contexts(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of each feature's history at each token."""
     place = np.arange(len(symbols)) - np.repeat(starts, np.diff(starts, append=len(symbols)))
-    contexts = np.empty((len(FEATURES), len(symbols)), np.uint32)
+    contexts = np.empty((len(FEATURES), len(symbols)), np.uint64)
     for number, distances in enumerate(FEATURES):
-        contexts[number] = (number + 1) << 16
+        contexts[number] = (number + 1) << 40
         for back in distances:
-            earlier = np.where(place >= back, np.roll(symbols, back), np.uint32(_BEFORE_START))
+            earlier = np.where(place >= back, np.roll(symbols, back), _BEFORE_START)
             contexts[number] = _mixed(contexts[number], earlier)
     return contexts
 
 
 def _mixed(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     mixed = (state ^ value) * _MULTIPLIER
-    return (mixed ^ mixed >> np.uint32(15)) * _MULTIPLIER
+    return (mixed ^ mixed >> np.uint64(32)) * _MULTIPLIER

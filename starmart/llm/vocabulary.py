@@ -1,8 +1,8 @@
 """The tokens of a language model: exact counts of all, and the frequent ones for every task.
 
 A text's tokens are its words, A to Z lower-cased, and then an end token. The model predicts
-*symbols*: each of the commonest tokens is a symbol of its own, and the others share one by how they
-are spelt, within which they are as likely as their counts say.
+*symbols*: every counted token has its own, which is its rank by count, and one more stands for
+tokens never seen. Tasks look up the frequent tokens themselves, and a join finds the others.
 """
 
 from __future__ import annotations
@@ -10,22 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, batched, repeat
+from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Words, chunks, map_batches
-from starmart.sources.scratch import materialize_result
+from starmart.llm.batches import Words, chunks, map_batches, map_texts
+from starmart.operators.joins import join_balanced
+from starmart.operators.numbering import number_rows
+from starmart.sources.scratch import materialize, materialize_result
 
 END = ""  # No word is empty.
 PSEUDO_COUNT = 0.5
-SPELLINGS = 256
 
-_COUNT_BAND = "int(8 * log2(count))"
 _CHUNKS_PER_COUNT = 64
 
 
@@ -40,88 +41,106 @@ class Tokens:
             encoded.indices.to_numpy(), words.per_text.cumsum(), len(encoded.dictionary)
         )
         self.per_text = words.per_text + 1
-        self.starts = self.per_text.cumsum() - self.per_text
-
-    def sum_per_text(self, values: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-        return np.add.reduceat(values, self.starts, dtype=dtype)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``frequent`` tokens with their ``counts``, commonest first, and the corpus's totals.
+    """The ``frequent`` tokens, commonest first, and how many ``kinds`` have each of the ``counts``.
 
-    ``masses`` are the smoothed counts of the symbols. Each spelling has room for an unseen token.
+    The counts descend, so they tell the count of every symbol.
     """
 
     frequent: list[str]
     counts: np.ndarray
-    masses: np.ndarray
-    total: int
-    size: int
+    kinds: np.ndarray
+
+    @cached_property
+    def total(self) -> int:
+        return int(self.counts @ self.kinds)
+
+    @cached_property
+    def size(self) -> int:
+        """The number of distinct tokens, which is also the symbol of an unseen one."""
+        return int(self.kinds.sum())
 
     @cached_property
     def _rank_of(self) -> dict[str, int]:
         return {token: rank for rank, token in enumerate(self.frequent)}
 
-    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its count if it is frequent or else 0."""
+    def masses(self) -> np.ndarray:
+        """The smoothed count of each symbol."""
+        return np.append(self.counts.repeat(self.kinds), 0) + PSEUDO_COUNT
+
+    def counts_of(self, symbols: np.ndarray) -> np.ndarray:
+        return np.append(self.counts, 0)[self.kinds.cumsum().searchsorted(symbols, "right")]
+
+    def pack(self, texts: pa.Array) -> list:
+        """Each text's symbols as bytes, its rare tokens counting as unseen, and those tokens."""
+        tokens = Tokens(texts)
         strings = tokens.distinct.to_numpy(zero_copy_only=False)
-        rank = np.fromiter(map(self._rank_of.get, strings, repeat(-1)), np.int64)
-        own = len(self.masses) - SPELLINGS
-        symbols = np.where((rank >= 0) & (rank < own), rank, own + spelling(tokens.distinct))
-        counts = np.zeros(len(rank), np.int64)
-        counts[rank >= 0] = self.counts[rank[rank >= 0]]
-        return symbols.astype(np.uint32)[tokens.ids], counts[tokens.ids]
-
-
-def spelling(tokens: pa.Array) -> np.ndarray:
-    """A class by the first byte, and by whether the last one is a digit or punctuation."""
-    lengths = pc.binary_length(tokens).to_numpy()
-    text = "".join(tokens.to_numpy(zero_copy_only=False)).encode()
-    data, ends = np.frombuffer(text + b" ", np.uint8), lengths.cumsum()
-    kinds = data[ends - lengths] % 128 + 128 * (data[ends - 1] < ord("A"))
-    return np.where(lengths > 0, kinds, 0)
-
-
-def count_tokens(
-    texts: DataFrame, symbols: int, max_frequent: int
-) -> tuple[Vocabulary, DataFrame]:
-    """A vocabulary of at most ``max_frequent`` tokens, and each other ``token``'s ``count``."""
-    partial = map_batches(texts, _partial_counts, "token string, spelling int, count long")
-    summed = partial.groupBy("token", "spelling").agg(F.sum("count").alias("count"))
-    counts = materialize_result(texts.sparkSession, lambda: summed)
-    summary = (
-        counts.groupBy(F.expr(f"{_COUNT_BAND} AS band"), "spelling")
-        .agg(F.count("*").alias("distinct"), F.sum("count").alias("total"))
-        .toArrow()
-        .to_pandas()
-    )
-    by_band = summary.groupby("band")["distinct"].sum().sort_index(ascending=False)
-    too_many = (band for band, n in zip(by_band.index, accumulate(by_band)) if n > max_frequent)
-    is_frequent = F.expr(f"{_COUNT_BAND} > {next(too_many, -1)}")
+        ranks = np.fromiter(map(self._rank_of.get, strings, repeat(self.size)), np.uint32)
+        symbols, bounds = ranks[tokens.ids], np.append(0, tokens.per_text.cumsum())
+        gaps = np.flatnonzero(symbols == self.size)
+        rare = tokens.distinct.take(tokens.ids[gaps])
+        return [
+            [text.tobytes() for text in np.split(symbols, bounds[1:-1])],
+            pa.ListArray.from_arrays(gaps.searchsorted(bounds).astype(np.int32), rare),
+        ]
+
+    def unpack(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols in some rows of ``encode_texts``, and where each text starts among them."""
+        packed = bytearray().join(chunk["text"].to_pylist())
+        symbols = np.frombuffer(packed, np.uint32)
+        lengths = pc.binary_length(chunk["text"]).to_numpy() // symbols.itemsize
+        starts, gaps = lengths.cumsum() - lengths, np.flatnonzero(symbols == self.size)
+        owners = pc.list_parent_indices(chunk["rare"]).to_numpy()
+        gap, symbol = (field.to_numpy() for field in chunk["rare"].flatten().flatten())
+        symbols[gaps[gaps.searchsorted(starts)[owners] + gap]] = symbol
+        return symbols, starts
+
+
+def count_tokens(texts: DataFrame, max_frequent: int) -> tuple[Vocabulary, DataFrame]:
+    """A vocabulary that spells at most ``max_frequent`` tokens, and the others' ``symbol``."""
+    spark = texts.sparkSession
+    partial = map_batches(texts, _partial_counts, "token string, count long")
+    summed = partial.groupBy("token").agg(F.sum("count").alias("count"))
+    counted = materialize_result(spark, lambda: summed)
+    summary = counted.groupBy("count").agg(F.count("*").alias("kinds")).toArrow()
+    counts, kinds = (c.to_numpy() for c in summary.sort_by([("count", "descending")]).columns)
+    is_frequent = F.col("count") > int(counts[kinds.cumsum() > max_frequent].max(initial=0))
     commonest_first = [("count", "descending"), ("token", "ascending")]
-    top = counts.where(is_frequent).toArrow().sort_by(commonest_first)
-
-    own = top.slice(0, symbols - SPELLINGS)
-    masses = np.zeros(symbols)
-    masses[: len(own)] = own["count"].to_numpy() + PSEUDO_COUNT
-    smoothed = summary["total"] + PSEUDO_COUNT * summary["distinct"]
-    masses[-SPELLINGS:] = (
-        np.bincount(summary["spelling"], smoothed, SPELLINGS)
-        - np.bincount(own["spelling"].to_numpy(), masses[: len(own)], SPELLINGS)
-        + PSEUDO_COUNT
+    frequent = counted.where(is_frequent).toArrow().sort_by(commonest_first)["token"].to_pylist()
+
+    def rare_symbols() -> DataFrame:
+        ranked = number_rows(counted.where(~is_frequent), [-F.col("count"), "token"], "rank")
+        return ranked.selectExpr("token", f"rank - 1 + {len(frequent)} AS symbol")
+
+    return Vocabulary(frequent, counts, kinds), materialize_result(spark, rare_symbols)
+
+
+def encode_texts(
+    texts: DataFrame, vocabulary: Broadcast[Vocabulary], rare_symbols: DataFrame
+) -> DataFrame:
+    """Replace ``text`` by its packed symbols, and add the ``rare`` ones that fill their gaps."""
+    packed = materialize(
+        map_texts(
+            texts, lambda chunk: vocabulary.value.pack(chunk), "text binary, rare array<string>"
+        ).withColumn("row", F.monotonically_increasing_id())
+    )
+    rare = packed.select("row", F.posexplode("rare").alias("gap", "token"))
+    found = (
+        join_balanced(rare, rare_symbols, ["token"])
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("gap", "symbol")).alias("rare"))
     )
-    total, size = int(summary["total"].sum()), int(summary["distinct"].sum())
-    vocabulary = Vocabulary(top["token"].to_pylist(), top["count"].to_numpy(), masses, total, size)
-    return vocabulary, counts.where(~is_frequent).select("token", "count")
+    return packed.drop("rare").join(found, "row", "left").drop("row")
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for group in batched(map(_chunk_counts, chunks(batches)), _CHUNKS_PER_COUNT):
         by_token = pa.concat_tables(group).group_by("token", use_threads=False)
         summed = by_token.aggregate([("n", "sum")])
-        tokens = summed["token"].combine_chunks()
-        yield [tokens, spelling(tokens), summed["n_sum"].combine_chunks()]
+        yield [summed["token"].combine_chunks(), summed["n_sum"].combine_chunks()]
 
 
 def _chunk_counts(chunk: pa.RecordBatch) -> pa.Table:
