@@ -1,21 +1,27 @@
 """Finding benchmark items inside documents, in Spark SQL alone.
 
+No passage that reaches the threshold is missed. An item's heaviest shingles are its *anchors*, so
+many that the rest cannot reach the threshold (prefix filtering; Chaudhuri et al., 2006). Every
+shingle of the corpus is looked up among them, and all item-sized passages around a hit are weighed.
+
+A ``radius`` narrows the search to close fingerprints instead, which loses some edited copies.
 Windows as long as the items slide over every document, and their SimHash fingerprints are looked up
 in an index of the items'. The index is multi-index hashing (Norouzi et al., 2012): a fingerprint
 within the radius is within a quarter of it in one of four blocks, and the index lists all such
-values of each block, so none is missed. The words under a hit are compared with the whole item.
+values of each block. The words under a hit are compared with the whole item.
 
 To save work, windows begin at every ``stride``-th word only. An item's window is therefore a few
 words shorter than the item and is indexed at each place where it fits, so that one of them lines up
 with any copy. With a stride of 1, windows have exactly the items' sizes. Items of over 64 words
 have windows of that size.
 
-The index is broadcast, so windows are never shuffled. A benchmark too large for that is dealt into
-parts, and the corpus is read once for each.
+Either index is broadcast, so the corpus is never shuffled. A benchmark too large for that is dealt
+into parts, and the corpus is read once for each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,17 +40,18 @@ _WORDS = r"regexp_extract_all(replace(lower(text), 'ß', 'ss'), r'[\p{L}\p{M}\p{
 _SEGMENT_STEPS = 127
 _BLOCKS = 4
 _BLOCK_BITS = 16
+_ROUNDING = 1e-6
 # Checking each sum for overflow would take a quarter of the time, and ICU is slow to load.
 _FAST_SETTINGS = {"spark.sql.ansi.enabled": "false", "spark.sql.icu.caseMappings.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class LeakMatching:
-    """Windows within ``radius`` bits are candidates; a similarity of ``threshold`` confirms one."""
+    """A leak has a similarity of ``threshold`` and, with a ``radius``, a window within its bits."""
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 7
+    radius: int | None = None
     stride: int = 4
 
     def __post_init__(self) -> None:
@@ -67,11 +74,11 @@ def find_leaks(
 ) -> DataFrame:
     """Per document and item in it: ``doc_id``, ``text_hash``, ``item_id`` and the best match.
 
-    ``benchmark`` has ``item_id`` and ``text``. A match has its ``start``, in words from 0, and its
-    ``similarity``: the share by weight of the item's shingles that the item-sized passage there
-    has. A shingle weighs less the more items have it, so a shared template proves little. An item
-    shorter than a shingle must be there whole. Texts without words, null ones too, match nothing.
-    Rows with the same id and text are one document or item.
+    ``benchmark`` has ``item_id`` and ``text``. A match has the ``start`` of its first shared
+    shingle, in words from 0, and its ``similarity``: the share by weight of the item's shingles
+    that the item-sized passage there has. A shingle weighs less the more items have it, so a shared
+    template proves little. An item shorter than a shingle must be there whole. Texts without words,
+    null ones too, match nothing. Rows with the same id and text are one document or item.
     """
     with overridden(docs.sparkSession, _FAST_SETTINGS):
         return materialize_result(docs.sparkSession, lambda: _leaks(docs, benchmark, matching))
@@ -95,36 +102,104 @@ def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: LeakMatching) -> DataFrame:
-    items = _in_parts(materialize(_items(benchmark, matching.stride)), matching)
+    items = materialize(_items(benchmark, matching.stride))
+    weights = materialize(_shingle_weights(items, matching))
     words = with_computed(
         texts_of(docs, "doc_id"), text_hash=F.expr(TEXT_HASH), words=F.expr(_WORDS)
     ).drop("text")
-    scans = items.groupBy("part", "stride").agg(
-        F.sort_array(F.collect_set("window")), F.expr("max(size(words) - window)")
-    )
-    found = []
-    for part, stride, sizes, margin in scans.collect() or [(0, 1, [1], 0)]:
-        sought = items.where(f"part = {part} AND stride = {stride}")
-        hits = _candidates(words, sought, stride, sizes, margin, matching)
-        found.append(materialize(hits.distinct()))
-    passages = union_all(found)
-    weights = materialize(_shingle_weights(items, matching))
-    shingles = passages.withColumn(
-        "shingle", F.explode(F.array_distinct(F.expr(matching.shingles("passage"))))
+    if matching.radius is None:
+        scans = _around_anchors(words, weights, matching)
+    else:
+        scans = _within_radius(words, _in_parts(items, matching), matching)
+    passages = union_all([materialize(hits.distinct()) for hits in scans])
+    shingles = passages.select(
+        "*", F.posexplode(F.expr(matching.shingles("passage"))).alias("shift", "shingle")
     ).drop("passage")
+    shared = join_balanced(shingles, weights, ["item", "shingle"], row_count=weights.count())
+    placed = shared.withColumn("at", F.expr("greatest(place, 0) + shift")).drop("place")
     return (
-        join_balanced(shingles, weights, ["item", "shingle"], row_count=weights.count())
-        .groupBy("doc_id", "text_hash", "item", "item_id", "place")
-        .agg(F.expr("round(sum(weight), 9) AS similarity"))
+        _similarities(placed, matching)
         .where(F.col("similarity") >= matching.threshold)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(
-            F.expr("greatest(max_by(place, (similarity, -place)), 0) AS start"),
+            F.expr("max_by(place, (similarity, -place)) AS start"),
             F.max("similarity").alias("similarity"),
         )
     )
 
 
+def _similarities(shared: DataFrame, matching: LeakMatching) -> DataFrame:
+    """The ``similarity`` of the item-sized passage from each ``place`` that has a shared shingle.
+
+    A shingle counts for the passages in which it is the first of its kind. Their places are a
+    range, so a running sum gains its weight where that begins and loses it where that ends.
+    """
+    pair = "doc_id, text_hash, item"
+    first = f"greatest(at - greatest(item_words - {matching.shingle_words}, 0), earlier + 1)"
+    steps = f"stack(3, {first}, weight, at, 0D, at + 1, -weight) AS (place, step)"
+    running = f"sum(step) OVER (PARTITION BY {pair} ORDER BY place)"
+    return (
+        shared.repartition("doc_id", "text_hash", "item")
+        .selectExpr("*", f"lag(at) OVER (PARTITION BY {pair}, shingle ORDER BY at) AS earlier")
+        .where("earlier IS DISTINCT FROM at")
+        .selectExpr("*", steps)
+        .selectExpr("*", f"round({running}, 9) AS similarity")
+        .where("place = at")
+    )
+
+
+def _around_anchors(
+    texts: DataFrame, weights: DataFrame, matching: LeakMatching
+) -> Iterator[DataFrame]:
+    """Per scan, the ``passage`` and its ``place`` around each anchor of an ``item`` in the texts.
+
+    A passage reaches an item's length or more to either side, and hits close together share one.
+    """
+    so_far = "sum(weight) OVER (PARTITION BY item ORDER BY weight DESC, shingle)"
+    anchors = materialize(
+        weights.selectExpr("*", f"{so_far} - weight AS heavier", "split(shingle, ' ') AS words")
+        .where(F.col("heavier") <= 1 - matching.threshold + _ROUNDING)
+        .selectExpr(
+            "item",
+            "item_words",
+            "size(words) AS size",
+            f"{_hash_of_words('0', matching.shingle_words)} AS key",
+        )
+    )
+    count, sizes = anchors.agg(F.count("*"), F.collect_set("size")).first()
+    keys = ", ".join(_hash_of_words("at", size) for size in sizes or [1])
+    shingles = texts.selectExpr("*", "explode(sequence(0, size(words))) AS at").selectExpr(
+        "*", f"explode(array({keys})) AS key"
+    )
+    is_whole = f"item_words <= {matching.shingle_words}"
+    place = f"IF({is_whole}, at, greatest(at - at % item_words - item_words, 0)) AS place"
+    passage = f"slice(words, place + 1, IF({is_whole}, 1, 3) * item_words) AS passage"
+    parts = count // (3 * MAX_BROADCAST_ROWS // 4) + 1
+    for part in range(parts):
+        yield (
+            shingles.join(F.broadcast(anchors.where(f"pmod(item, {parts}) = {part}")), "key")
+            .selectExpr("*", place)
+            .selectExpr("doc_id", "text_hash", "item", "place", passage)
+        )
+
+
+def _hash_of_words(first: str, size: int) -> str:
+    """The hash of ``size`` of the ``words`` from ``first`` on, or of as many as there are."""
+    return f"xxhash64({', '.join(f'get(words, {first} + {n})' for n in range(size))})"
+
+
+def _within_radius(
+    texts: DataFrame, items: DataFrame, matching: LeakMatching
+) -> Iterator[DataFrame]:
+    """The ``_candidates`` of each part and stride."""
+    scans = items.groupBy("part", "stride").agg(
+        F.sort_array(F.collect_set("window")), F.expr("max(size(words) - window)")
+    )
+    for part, stride, sizes, margin in scans.collect() or [(0, 1, [1], 0)]:
+        sought = items.where(f"part = {part} AND stride = {stride}")
+        yield _candidates(texts, sought, stride, sizes, margin, matching)
+
+
 def _items(benchmark: DataFrame, stride: int) -> DataFrame:
     """Each item's ``words`` and ``window`` size. A very short item gets a stride of 1."""
     fitting = f"least(size(words) - stride + 1, {MAX_WINDOW_WORDS})"
@@ -220,14 +295,16 @@ def _by_block(windows: DataFrame) -> DataFrame:
 def _shingle_weights(items: DataFrame, matching: LeakMatching) -> DataFrame:
     """``item``, ``shingle`` and ``weight``, by frequency and rarity; an item's add up to 1."""
     counts = (
-        items.selectExpr("item", "item_id", f"explode({matching.shingles('words')}) AS shingle")
-        .groupBy("item", "item_id", "shingle")
+        items.withColumn("item_words", F.size("words"))
+        .selectExpr("*", f"explode({matching.shingles('words')}) AS shingle")
+        .groupBy("item", "item_id", "item_words", "shingle")
         .count()
     )
     rarity = counts.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("rarity"))
     return join_balanced(counts, materialize(rarity), ["shingle"]).selectExpr(
         "item",
         "item_id",
+        "item_words",
         "shingle",
         "count * rarity / sum(count * rarity) OVER (PARTITION BY item) AS weight",
     )

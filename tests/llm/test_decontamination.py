@@ -30,8 +30,8 @@ def shingles(words: list[str]) -> list[tuple]:
     return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))]
 
 
-def brute_force_leaks(docs: list[tuple], items: list[tuple]) -> list[tuple]:
-    """Every item-sized window against every item."""
+def brute_force_leaks(docs: list[tuple], items: list[tuple], radius: int = 64) -> list[tuple]:
+    """Every item-sized window against every item. All fingerprints are within 64 bits."""
     words = {item_id: re.findall(r"\w+", text.lower()) for item_id, text in items}
     holders = Counter(shingle for own in words.values() for shingle in set(shingles(own)))
     leaks = []
@@ -41,7 +41,8 @@ def brute_force_leaks(docs: list[tuple], items: list[tuple]) -> list[tuple]:
             weights = [(shingle, log1p(len(items) / holders[shingle])) for shingle in shingles(own)]
             windows = [doc[at : at + len(own)] for at in range(len(doc) - len(own) + 1)]
             wanted = fingerprint(own)
-            near = [set(shingles(w)) for w in windows if (fingerprint(w) ^ wanted).bit_count() <= 7]
+            close = [w for w in windows if (fingerprint(w) ^ wanted).bit_count() <= radius]
+            near = [set(shingles(w)) for w in close]
             shares = [sum(weight for shingle, weight in weights if shingle in w) for w in near]
             if (best := max(shares, default=0) / sum(weight for _, weight in weights)) >= 0.8:
                 leaks.append((doc_id, item_id, best))
@@ -68,15 +69,34 @@ def test_every_window_within_the_radius_is_found_and_weighed(spark, only_spark_s
     passages += [f"{template} {prose(200, 8)}", edited(items[-1][1], 10, 25, 40)]
     docs = [(n, f"{prose(n, n)} {passage} {prose(-n, 5)}") for n, passage in enumerate(passages)]
 
-    expected = brute_force_leaks(docs, items)
+    expected = brute_force_leaks(docs, items, radius=7)
     assert 20 < len(expected) < len(docs)
-    found = find_leaks(corpus(spark, docs), frame(spark, items, ITEMS), LeakMatching(stride=1))
+    matching = LeakMatching(radius=7, stride=1)
+    found = find_leaks(corpus(spark, docs), frame(spark, items, ITEMS), matching)
+    assert bag(found.select("doc_id", "item_id", "similarity")) == bag(expected)
+
+
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark, only_spark_sql):
+    items = [(n, f"{prose(99, 6)} {prose(300 + n, 20 + 4 * n)}") for n in range(5)]
+    items.append((9, " ".join([prose(309, 12)] * 3)))
+    passages = []
+    for _, text in items:
+        words = text.split()
+        passages += [edited(text, at) for at in range(0, len(words), 4)]
+        passages += [edited(text, 0, 1, len(words) - 1), " ".join([*words[:9], "zz", *words[9:]])]
+        passages += [" ".join(cut) for n in range(1, 7) for cut in (words[n:], words[:-n])]
+    docs = [(n, f"{prose(n, n % 41)} {text} {prose(-n, 7)}") for n, text in enumerate(passages)]
+
+    expected = brute_force_leaks(docs, items)
+    assert len(brute_force_leaks(docs, items, radius=7)) < len(expected) < len(docs)
+    found = find_leaks(corpus(spark, docs), frame(spark, items, ITEMS))
     assert bag(found.select("doc_id", "item_id", "similarity")) == bag(expected)
 
 
-def test_a_copy_of_any_size_is_found_at_any_place(spark, monkeypatch):
+@pytest.mark.parametrize(("radius", "max_rows"), [(7, 16_000), (None, 100)])
+def test_a_copy_of_any_size_is_found_at_any_place(spark, monkeypatch, radius, max_rows):
     # The index then has to be searched in two parts.
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 16_000)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", max_rows)
     sizes = [1, 4, 10, 11, 12, 13, 14, 37, 67, 68, 300]
     items = [(size, f"item{size} {prose(1000 + size, size - 1)}") for size in sizes]
     places = [0, 1, 2, 3, 117, 118, 445, 447, 448, 449, 1000]
@@ -85,7 +105,7 @@ def test_a_copy_of_any_size_is_found_at_any_place(spark, monkeypatch):
         for size, text in items
         for place in places
     ]
-    found = find_leaks(corpus(spark, docs), frame(spark, items, ITEMS))
+    found = find_leaks(corpus(spark, docs), frame(spark, items, ITEMS), LeakMatching(radius=radius))
     assert bag(found.select("doc_id", "item_id", "start", "similarity")) == bag(
         (1000 * size + place, size, place, 1.0) for size in sizes for place in places
     )
