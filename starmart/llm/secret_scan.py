@@ -32,11 +32,15 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet, and the entropy in bits that ``window`` random characters of it reach."""
+    """An alphabet, and the entropy in bits that ``window`` random characters of it reach.
+
+    Only the runs of the alphabet in which the pattern ``applies`` is found are held to it.
+    """
 
     alphabet: str
     window: int
     min_entropy: float
+    applies: str = ""
 
 
 SHAPES = (
@@ -50,11 +54,20 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{32,}"),
 )
 
-# Hexadecimal, base 32, and base 64 in its plain and URL forms.
+# Words and paths can be as varied as short or one-case keys, but do not mix characters like this.
+_INNER_DIGIT = "[0-9][A-Za-z]"
+_SHORT_MIXED_CASE = "^(?=.*[a-z])(?=.*[A-Za-z0-9][A-Z]).{,31}$"
+
+# Hexadecimal, base 32, and base 64 in its plain and URL forms; then digits with one letter case,
+# and shorter keys, at entropies that about 99% of random windows reach.
 CHARACTER_CLASSES = (
     CharacterClass("0-9A-Fa-f", window=24, min_entropy=3.0),
     CharacterClass("A-Z2-7", window=24, min_entropy=3.7),
     CharacterClass("A-Za-z0-9+/_-", window=24, min_entropy=4.0),
+    CharacterClass("a-z0-9", window=16, min_entropy=3.1, applies=_INNER_DIGIT),
+    CharacterClass("A-Z0-9", window=16, min_entropy=3.1, applies=_INNER_DIGIT),
+    CharacterClass("0-9A-Fa-f", window=16, min_entropy=2.65, applies=_INNER_DIGIT),
+    CharacterClass("A-Za-z0-9+/_-", window=16, min_entropy=3.35, applies=_SHORT_MIXED_CASE),
 )
 
 # Varied but harmless strings: UUIDs, plain numbers, names made of words, integrity hashes,
@@ -63,6 +76,7 @@ ALLOW_LIST = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^[0-9/_-]+$",
     r"^([A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[0-9]*+[/_=-])++[0-9]*$",
+    r"^[a-z]*+([0-9]*+[A-Z][a-z]{2,}+)++[0-9]*$",
     r"^sha(256|384|512)-",
     r"(?i)example|placeholder|changeme|xxxxxx",
     r"(?i)abcdefgh|01234567",
@@ -76,7 +90,7 @@ class SecretScanner:
     shapes: tuple[Shape, ...] = SHAPES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
-    candidate: str = "[A-Za-z0-9+/_=-]{24,}"
+    candidate: str = "[A-Za-z0-9+/_=-]{16,}"
 
     def scan(self, texts: pa.Array) -> list[list]:
         found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
@@ -126,8 +140,8 @@ def window_entropies(text: str, window: int) -> Iterator[float]:
 
 
 def _reaches_entropy(candidate: str, characters: CharacterClass) -> bool:
-    alphabet, window, least = characters
-    runs = re.findall(f"[{alphabet}]{{{window},}}", candidate)
+    alphabet, window, least, applies = characters
+    runs = filter(re.compile(applies).search, re.findall(f"[{alphabet}]{{{window},}}", candidate))
     return any(entropy >= least for run in runs for entropy in window_entropies(run, window))
 
 

@@ -6,6 +6,7 @@ from base64 import b32encode, b64encode
 from collections import Counter
 from hashlib import sha256
 from math import log2
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from uuid import UUID
 
 import pyarrow as pa
@@ -50,6 +51,26 @@ def test_nearly_all_random_keys_are_found_whole(spell):
     assert found.count([("entropy", 5, 5 + len(keys[0]))]) >= 294
 
 
+@pytest.mark.parametrize("length", [16, 20, 24, 31])
+@pytest.mark.parametrize("letters", [ascii_lowercase, ascii_uppercase, "abcdef"])
+def test_keys_of_one_letter_case_are_found(letters, length):
+    rng = random.Random(5)
+    found = scan(*("".join(rng.choices(letters + digits, k=length)) for _ in range(1000)))
+    assert found.count([("entropy", 0, length)]) >= 970
+
+
+@pytest.mark.parametrize("length", [16, 24])
+def test_short_keys_of_both_letter_cases_are_found(length):
+    rng = random.Random(6)
+    keys = ("".join(rng.choices(f"{ascii_letters}{digits}+/", k=length)) for _ in range(1000))
+    assert scan(*keys).count([("entropy", 0, length)]) >= 970
+
+
+def test_short_names_and_paths_are_left_alone():
+    names = ["uncopyrightables", "Base64EncoderUtil", "org/wiki/k8s/Setup", "x7-3141592653589793"]
+    assert [spans for spans in scan(*names) if spans] == []
+
+
 def test_long_but_harmless_strings_are_left_alone():
     rng = random.Random(3)
     harmless = [
