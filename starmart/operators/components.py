@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_few, lookup
-from starmart.sources.scratch import checkpoint
+from starmart.sources.scratch import materialize
 
 # So few edges are quicker to handle where they are than to shuffle.
 _EDGES_FOR_ONE_TASK = 100_000
@@ -24,10 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     oriented = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    edges = checkpoint(oriented.where("high > low").distinct())
+    # A checkpoint would keep its plan's estimated size, which every join of a pass squares.
+    edges = materialize(oriented.where("high > low").distinct())
     count, unsettled = _progress(edges)
     while unsettled:
-        edges = checkpoint(_small_star(_large_star(_gathered(edges, count), count), count))
+        edges = materialize(_small_star(_large_star(_gathered(edges, count), count), count))
         count, unsettled = _progress(_gathered(edges, count))
     return edges.toDF("node", "component")
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import ranking, sequences
 from starmart.operators.components import connected_components
+from starmart.operators.joins import join_balanced
 from starmart.operators.numbering import number_rows
 from starmart.operators.sketches import quantile_cuts
+from starmart.session import estimated_bytes
 from tests.helpers import bag, frame, listed
 
 CUTS = [[], [300.0], [float(cut) for cut in range(-10, 620, 7)]]
@@ -90,3 +92,11 @@ def test_components_of_long_chains_and_a_hub(spark):
     found = connected_components(frame(spark, links, "a bigint, b bigint"))
     groups = [*chains, [5000, *range(4000, 4100)]]
     assert bag(found) == bag((n, min(group)) for group in groups for n in group if n != min(group))
+
+
+def test_components_that_took_many_passes_have_a_true_size_and_can_be_joined(spark):
+    nodes = spark.range(100).toDF("node")
+    found = connected_components(nodes.selectExpr("node", "node + 1 AS next"))
+
+    assert estimated_bytes(found) < 1 << 20
+    assert bag(join_balanced(nodes, found, ["node"])) == bag((n, 0) for n in range(1, 100))
