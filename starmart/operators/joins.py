@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import quoted
@@ -74,6 +74,13 @@ def join_balanced(
     return dealt.join(repeated, [*key, "_share"], how).drop("_share")
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """True where the SQL expressions ``key`` would overload a task, and for a few other keys."""
+    slot = f"xxhash64({', '.join(key)}) & {_KEY_SLOTS - 1}"
+    hot = list(_shares_of_hot_slots(rows, slot))
+    return F.expr(slot).isin(hot) if hot else F.lit(False)
+
+
 def _shares_of_hot_slots(rows: DataFrame, slot: str) -> dict[int, int]:
     """Into how many shares each slot must go so that none holds over a quarter of a task."""
     counted = rows.groupBy(F.expr(slot).alias("slot")).count().toArrow().to_pydict()

@@ -154,11 +154,17 @@ class Draft(Release):
         self.append(name, unlisted)
 
     def rewrite_partitions(
-        self, name: str, layout: Layout, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        layout: Layout,
+        changes: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        rebalance: bool = True,
     ) -> None:
         """Replace the partitions in which ``changes`` fall by what ``merge`` makes of their rows.
 
         No other partition is read or written, unless the table first has to be given this layout.
+        There is no need to ``rebalance`` if ``merge`` leaves each task with only a few partitions.
         """
         touched = tuple(
             "".join(f"/{column}={value}" for column, value in zip(layout, values, strict=True))
@@ -169,7 +175,8 @@ class Draft(Release):
         table = self.tables[name]
         kept = {f for f in table.folders if table.layout == layout and not f.endswith(touched)}
         rows = merge(self._scan(name, sorted(set(table.folders) - kept)))
-        self._change(name, folders=[*sorted(kept), *self._write(name, rows, layout)], layout=layout)
+        written = self._write(name, rows, layout, rebalance)
+        self._change(name, folders=[*sorted(kept), *written], layout=layout)
 
     def note_greatest_id(self, name: str, greatest_id: int) -> None:
         """Spare the next writer a scan for it. Any other change to the table forgets it again."""
@@ -204,7 +211,9 @@ class Draft(Release):
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return json.dumps({"notes": self.notes, "tables": tables})
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, rebalance: bool = True
+    ) -> list[str]:
         """The new folders that hold ``rows``: one, or one per partition."""
         self.create(name, rows.schema)
         schema = StructType.fromJson(self.tables[name].schema)
@@ -215,7 +224,9 @@ class Draft(Release):
             rows.to(schema).write.parquet(root / folder)
             return [folder]
         placed = rows.to(schema).withColumns({part: F.expr(sql) for part, sql in layout.items()})
-        placed.hint("rebalance", *layout).write.partitionBy(*layout).parquet(root / folder)
+        if rebalance:
+            placed = placed.hint("rebalance", *layout)
+        placed.write.partitionBy(*layout).parquet(root / folder)
         return root.glob("/".join([folder, *(f"{part}=*" for part in layout)]))
 
     def _change(self, name: str, **fields: Any) -> None:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.measures import FAILED, HAS_OUTCOME
-from starmart.operators.columns import leading_hash
-from starmart.operators.joins import all_filled
+from starmart.operators.columns import leading_hash, union_all
+from starmart.operators.joins import all_filled, has_hot_key
 from starmart.schema import VIEWER_KEY
-from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Release
 from starmart.streaming.sink import StreamTarget
 
@@ -40,13 +39,15 @@ def track_sessions(
             raise ValueError(f"the stored sessions have the pause and days {draft.notes[SESSIONS]}")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        slots = materialize(_slots(batch, max_pause_seconds))
-        draft.rewrite_partitions(
-            SESSIONS,
-            {"period": period},
-            slots,
-            lambda stored: _joined(stored.unionByName(slots), pause, period),
-        )
+        is_busy = has_hot_key(batch, [*VIEWER_KEY, _period("received_at", period_days)])
+        slots = _slots(batch.where(is_busy), max_pause_seconds)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            pieces = _dealt(stored.unionByName(slots), batch.where(~is_busy), period_days)
+            return _joined(pieces, pause, "period")
+
+        starts = batch.selectExpr("received_at AS started_at")
+        draft.rewrite_partitions(SESSIONS, {"period": period}, starts, merge, rebalance=False)
 
     return target.publish_batches(SESSIONS, counted, apply)
 
@@ -88,6 +89,32 @@ def _slots(attempts: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def _dealt(pieces: DataFrame, attempts: DataFrame, period_days: int) -> DataFrame:
+    """``pieces`` and one more for each attempt, in ranges of ``period`` and viewer.
+
+    This one shuffle serves both the joining and the writing. A piece travels as its last attempt
+    and its ``sums``, which a single attempt does without.
+    """
+    summed = pieces.selectExpr(
+        *VIEWER_KEY, "last_attempt.*", "struct(started_at, attempts, failures) AS sums"
+    )
+    start = "coalesce(sums.started_at, received_at)"
+    return (
+        union_all([summed, attempts])
+        .selectExpr(f"{_period(start, period_days)} AS period", "*")
+        .repartitionByRange("period", "platform", "device_type", "locality")
+        .selectExpr(
+            "period",
+            *VIEWER_KEY,
+            f"{start} AS started_at",
+            "received_at AS ended_at",
+            "coalesce(sums.attempts, 1) AS attempts",
+            f"coalesce(sums.failures, bigint({FAILED})) AS failures",
+            "struct(received_at, seq, success) AS last_attempt",
+        )
+    )
+
+
 def _joined(pieces: DataFrame, pause: str, period: str = "0") -> DataFrame:
     """Join a viewer's pieces that are within ``pause`` of each other in one ``period``."""
     group = ["viewer", *VIEWER_KEY, "period"]

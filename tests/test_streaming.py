@@ -17,7 +17,7 @@ from starmart.queries.workspace import read, read_log, working_copy
 from starmart.streaming import counters, loads, replay, sessions
 from starmart.streaming.replay import replay_rows
 from starmart.streaming.sink import StreamTarget
-from tests.helpers import attempt, bag, fetch, frame, listed, log_of, write_csv
+from tests.helpers import attempt, bag, fetch, frame, listed, log_of, watch_plans, write_csv
 
 
 @pytest.fixture
@@ -263,3 +263,30 @@ def test_a_batch_counts_once_despite_a_crash(spark, draining, tmp_path, monkeypa
     spark.range(2).write.parquet(str(tmp_path / "in"), mode="append")
     run()
     assert sorted(listed(draining.warehouse.current()["totals"])) == [(5,), (7,)]
+
+
+def test_attempts_of_quiet_viewers_are_shuffled_and_written_once(spark, draining, monkeypatch):
+    log = log_of(spark, [attempt(locality=f"Town {n}, Norte", success=0) for n in range(400)])
+    plans = []
+    watch_plans(monkeypatch, plans.append, lambda rows: "started_at" in rows.columns)
+    (release,) = deliver(draining, sessions.track_sessions, [log])
+
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert sessions.retry_bursts(release).count() == 400
+
+
+def test_a_busy_viewer_is_summed_before_its_attempts_meet(spark, draining, monkeypatch):
+    noon, dealt, sizes = datetime(2024, 1, 5, 12), sessions._dealt, []
+    busy = [attempt(received_at=noon + timedelta(0, n), success=n % 2) for n in range(1200)]
+    quiet = [attempt(locality=f"Town {n}, Norte") for n in range(50)]
+
+    def counted(*arguments):
+        sizes.append(dealt(*arguments).count())
+        return dealt(*arguments)
+
+    monkeypatch.setattr(sessions, "_dealt", counted)
+    (release,) = deliver(draining, sessions.track_sessions, [log_of(spark, busy + quiet)])
+
+    assert sizes == [2 + len(quiet)]
+    bursts = [row[3:] for row in listed(sessions.retry_bursts(release))]
+    assert bursts == [(noon, noon + timedelta(0, 1199), 1200, 600, True)]
