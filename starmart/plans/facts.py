@@ -7,40 +7,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starmart.functions.measures import HAS_OUTCOME, outcome_counts
+from starmart.operators.columns import in_runs
 from starmart.operators.joins import all_filled, lookup_key
 from starmart.plans.staging import only_placed, with_calendar, with_place
-from starmart.schema import DIMENSIONS, FACT_KEY, GRAIN, MEASURES
+from starmart.schema import (
+    DEVICE,
+    DIMENSIONS,
+    FACT_KEY,
+    GRAIN,
+    LOCATION,
+    MEASURES,
+    PLATFORM,
+    TIME,
+    Dimension,
+)
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
 
 # The grain before the locality is split. A two-piece locality and its pair determine each other.
 RAW_GRAIN = ("device_type", "locality", "quarter", "platform")
 
+_ID_OF = {"device_type": DEVICE.id_column, "platform": PLATFORM.id_column}
 
-def count_groups(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+
+def count_groups(log: DataFrame, per: Sequence[str] = (), by_ids: bool = False) -> DataFrame:
     """``successes`` and ``failures`` of every group that has a row, apart for each ``per`` value.
 
-    A row without one of the five grain values belongs to no group.
+    A row without one of the five grain values belongs to no group. With ``by_ids``, the log's
+    ``device_id`` and ``platform_id`` stand in for the names.
     """
+    ids = _ID_OF if by_ids else {}
+    raw_grain, grain = ([ids.get(name, name) for name in names] for names in (RAW_GRAIN, GRAIN))
     dated = with_calendar(log).where(all_filled(RAW_GRAIN))
-    counted = dated.groupBy(*per, *RAW_GRAIN).agg(*outcome_counts())
-    return only_placed(counted).select(*per, *GRAIN, *MEASURES)
+    counted = dated.groupBy(*per, *raw_grain).agg(*outcome_counts())
+    return only_placed(counted).select(*per, *grain, *MEASURES)
 
 
 def fact_groups(
-    log: DataFrame, per: Sequence[str] = (), keep_failure_only: bool = False
+    log: DataFrame, per: Sequence[str] = (), keep_failure_only: bool = False, by_ids: bool = False
 ) -> DataFrame:
     """The groups that a load stores. One that never connected is dropped unless asked for."""
-    groups = count_groups(log.where(HAS_OUTCOME), per)
+    groups = count_groups(log.where(HAS_OUTCOME), per, by_ids)
     return groups if keep_failure_only else groups.where("successes > 0")
 
 
-def with_dimension_ids(rows: DataFrame, star: Tables, spread_by: Sequence[str] = ()) -> DataFrame:
-    """Add the four ids to rows that have the grain's values; null where no member matches.
+def with_dimension_ids(
+    rows: DataFrame,
+    star: Tables,
+    spread_by: Sequence[str] = (),
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+) -> DataFrame:
+    """Add the members' ids to rows that have the grain's values; null where no member matches.
 
     The time id is the smallest of the quarter. It stays the same as the dimension grows, so a later
     load of a group meets the fact that an earlier one stored.
     """
-    for dimension in DIMENSIONS:
+    for dimension in dimensions:
         members = star[dimension.table]
         rows = lookup_key(rows, members, dimension.lookup, dimension.id_column, spread_by)
     return rows
@@ -51,6 +73,22 @@ def build_fact(log: DataFrame, star: Tables, keep_failure_only: bool = False) ->
     return with_dimension_ids(fact_groups(log, keep_failure_only=keep_failure_only), star)
 
 
+def keyed_batch(
+    log: DataFrame, star: Tables, spread_by: Sequence[str], keep_failure_only: bool = False
+) -> DataFrame:
+    """``build_fact`` without the members' names, materialized. ``spread_by`` tells rows apart.
+
+    Names take most of a shuffle, so device types and platforms give way to their ids before the
+    counting. Locations are too many to broadcast and are looked up for the groups.
+    """
+    coded = with_dimension_ids(log.drop(*FACT_KEY), star, spread_by, [PLATFORM, DEVICE])
+    groups = fact_groups(coded, keep_failure_only=keep_failure_only, by_ids=True)
+    repeating = ["quarter", *_ID_OF.values(), *MEASURES]
+    stored = materialize(in_runs(groups, *repeating, "province", "city"))
+    keyed = with_dimension_ids(stored, star, dimensions=[TIME, LOCATION])
+    return materialize(in_runs(keyed, TIME.id_column, *repeating, LOCATION.id_column))
+
+
 def tag_attempts(log: DataFrame, star: Tables) -> DataFrame:
     """Every attempt's ``seq`` with its four ids, each looked up independently of the others."""
     described = with_place(with_calendar(log)).selectExpr(

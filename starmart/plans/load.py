@@ -17,11 +17,20 @@ from starmart.operators.constraints import check_all_unique, require_none
 from starmart.operators.joins import all_filled
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.fact_writes import upsert_fact
-from starmart.plans.facts import fact_groups, with_dimension_ids
+from starmart.plans.facts import keyed_batch
 from starmart.plans.reconciliation import compare_totals
-from starmart.plans.reports import store_status_view
+from starmart.plans.reports import join_dimensions, store_status_view
 from starmart.plans.staging import file_records, loaded_rows
-from starmart.schema import DIMENSIONS, FACT_KEY, GRAIN, PRIMARY_KEYS, TIME
+from starmart.schema import (
+    DEVICE,
+    DIMENSIONS,
+    FACT_KEY,
+    GRAIN,
+    MEASURES,
+    PLATFORM,
+    PRIMARY_KEYS,
+    TIME,
+)
 from starmart.session import run_together
 from starmart.sources.csv_export import write_export
 from starmart.sources.csv_logs import CsvFormat, read_csv_logs
@@ -78,15 +87,17 @@ def load_log(
     with scratch_scope():
         checked = _with_file_records(warehouse, source, options)
         log = loaded_rows(source, checked[LOAD_FILES])
-        draft, groups = run_together(
-            warehouse.spark,
-            lambda: _with_dimensions(checked, source, options),
-            lambda: materialize(fact_groups(log, keep_failure_only=options.keep_failure_only)),
-        )
-        batch = materialize(with_dimension_ids(groups, draft))
+        draft = _with_dimensions(checked, source, options)
+        batch = keyed_batch(log, draft, source.order, options.keep_failure_only)
+
+        def export(folder: str) -> None:
+            rows = _with_names(batch, draft).select(*GRAIN, *MEASURES, *FACT_KEY)
+            write_export(rows, folder, options.export_headers)
 
         def write_fact() -> None:
-            upsert_fact(draft, batch, GRAIN)
+            upsert_fact(
+                draft, batch, GRAIN, describe=lambda new: _with_names(materialize(new), draft)
+            )
             run_together(
                 draft.spark,
                 lambda: store_status_view(draft),
@@ -97,12 +108,12 @@ def load_log(
             loaded = draft[LOAD_FILES].where("status = 'loaded'")
             draft.replace(LOAD_TOTALS, compare_totals(loaded, batch))
             draft.notes[USAGE_EXPORT] = draft.new_folder(USAGE_EXPORT)
-            write_export(batch, export_folder(draft), options.export_headers)
+            export(export_folder(draft))
 
         run_together(draft.spark, write_fact, *([write_account] if account else []))
         release = draft.publish()
         if options.export_folder:
-            write_export(batch, options.export_folder, options.export_headers)
+            export(options.export_folder)
         return release
 
 
@@ -141,6 +152,13 @@ def _digest(records: DataFrame) -> str:
     return records.select(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0] or "0"
 
 
+def _with_names(batch: DataFrame, draft: Draft) -> DataFrame:
+    """Add the members' names. The batch has its own quarter, as its time id may be missing."""
+    return join_dimensions(batch, draft, [d for d in DIMENSIONS if d != TIME], "left").drop(
+        *PLATFORM.attributes, *DEVICE.attributes
+    )
+
+
 def _broken_keys(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
     """Checks of what this load brings. Repeats that earlier loads left must not block it.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import outcome_sums, total_attempts, update_status
@@ -67,8 +67,22 @@ def platform_status(star: Tables) -> DataFrame:
 
     Each count is summed before the two are added, so a fact with one null count still gives its
     other one. The quarter ranking adds them fact by fact instead.
+
+    The join with the locations brings a group's facts together, so they are summed where they
+    are. Only those of locations that share their name are shuffled again.
     """
-    return _status_per_group(join_dimensions(star[FACT], star))
+    facts = join_dimensions(star[FACT], star, [d for d in DIMENSIONS if d != LOCATION])
+    has_namesake = F.count("*").over(Window.partitionBy(*LOCATION.key)) > 1
+    placed = join_balanced(
+        facts,
+        star[LOCATION.table].withColumn("has_namesake", has_namesake),
+        [LOCATION.id_column],
+        spread_by=[name for name in VIEW_KEY if name not in LOCATION.key],
+        keep_share=True,
+    )
+    dealt_by = [name for name in (LOCATION.id_column, "_share") if name in placed.columns]
+    alone = _status_per_group(placed.where("NOT has_namesake"), dealt_by)
+    return alone.unionByName(_status_per_group(placed.where("has_namesake")))
 
 
 def store_status_view(draft: Draft) -> DataFrame:
@@ -162,8 +176,9 @@ def reports_from_log(log: DataFrame) -> DataFrame:
     return union_labelled(reports, "report")
 
 
-def _status_per_group(facts: DataFrame) -> DataFrame:
-    return with_status(facts.groupBy(*VIEW_KEY).agg(*outcome_sums())).drop(*MEASURES)
+def _status_per_group(facts: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+    summed = facts.groupBy(*dealt_by, *VIEW_KEY).agg(*outcome_sums())
+    return with_status(summed).drop(*dealt_by, *MEASURES)
 
 
 def _ranked_quarters(facts: DataFrame) -> DataFrame:

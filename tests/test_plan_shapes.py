@@ -8,10 +8,12 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from starmart.operators import joins
 from starmart.operators.upsert import Upsert
+from starmart.plans.reports import platform_status
 from starmart.queries import catalog
 from starmart.queries.workspace import read
 from starmart.schema import SCHEMAS
 from starmart.sources.scratch import materialize
+from starmart.sources.tables import ParquetFolder
 from tests.helpers import bag, executed_plan, watch_plans
 
 
@@ -141,3 +143,26 @@ def test_daily_figures_parse_dates_only_after_counting(spark, small_dir):
 def test_the_top_five_are_cut_before_they_are_ranked(spark, small_dir):
     plan = executed_plan(catalog()["top_platforms"](spark, small_dir))
     assert plan.index("Window") < plan.index("TakeOrderedAndProject")
+
+
+def test_a_load_counts_and_matches_its_groups_by_ids(spark, small_dir, monkeypatch):
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    catalog()["restart_stopped_load"](spark, small_dir)
+
+    groupings = re.findall(r"keys=\[([^\]]*locality#[^\]]*)\]", "".join(plans))
+    assert groupings and not [keys for keys in groupings if "device_type#" in keys]
+    matchings = [plan for plan in plans if re.search(r"location_id#.*LeftAnti", plan)]
+    assert matchings and not [plan for plan in matchings if "city#" in plan]
+
+
+def test_the_status_view_is_summed_where_its_facts_meet_their_locations(
+    spark, hot_location_dir, configure
+):
+    star = ParquetFolder(spark, hot_location_dir)
+    broadcast = bag(platform_status(star))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    view = platform_status(star)
+
+    assert re.search(r"HashAggregate\(keys=\[location_id#.*\n.*partial_sum", executed_plan(view))
+    assert bag(view) == broadcast
