@@ -1,7 +1,7 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Training mixes parameters (McDonald et al., 2010): the documents are dealt into a few shares, and
-for each share in turn every task descends from the broadcast weights on its own texts, after which
+for each share in turn every core descends from the broadcast weights on its own texts, after which
 Spark averages the changes. Every training token is so used once. Only the model, which grows with
 the vocabulary, and the frequent tokens are ever collected; all other tokens stay a table.
 """
@@ -24,22 +24,29 @@ from pyspark.sql.types import StructType
 from starmart.llm.batches import chunks, map_batches, texts_of
 from starmart.llm.maxent import FAN_OUT, MaxEnt
 from starmart.llm.vocabulary import PSEUDO_COUNT, Vocabulary, count_tokens, encode_texts
+from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize_result, scratch_scope
 
 # Changes to the weights travel in blocks of rows, at half precision.
 _BLOCK_ROWS = 1 << 10
 _BLOCKS_PER_COLLECT = 1 << 10
 _UPDATES = "block int, rows binary, visits binary, changes binary"
+_LOT = "xxhash64(doc_id) AS lot"
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The broadcast parts of a model, and the ``token`` and ``symbol`` of its infrequent tokens."""
+    """The broadcast parts of a model, and the ``token`` and ``symbol`` of its infrequent tokens.
+
+    The ``corpus`` that it learnt from is kept ``encoded``, so scoring that takes no second lookup.
+    """
 
     vocabulary: Broadcast[Vocabulary]
     maxent: Broadcast[MaxEnt]
     rare_symbols: DataFrame
+    corpus: DataFrame
+    encoded: DataFrame
 
 
 def train_language_model(
@@ -58,12 +65,12 @@ def train_language_model(
     counted, rare_symbols = count_tokens(texts_of(docs), max_frequent)
     vocabulary = context.broadcast(counted)
     maxent = MaxEnt.unigram(counted.masses(), hash_bits)
+    texts = texts_of(docs, _LOT)
+    encoded = materialize_result(spark, lambda: encode_texts(texts, vocabulary, rare_symbols))
     with scratch_scope():
-        texts = texts_of(docs, "xxhash64(doc_id) AS lot")
-        encoded = materialize_result(spark, lambda: encode_texts(texts, vocabulary, rare_symbols))
         for share in range(shares):
             _mix(encoded.where(f"pmod(lot, {shares}) = {share}"), vocabulary, maxent, rate)
-    return LanguageModel(vocabulary, context.broadcast(maxent), rare_symbols)
+    return LanguageModel(vocabulary, context.broadcast(maxent), rare_symbols, docs, encoded)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -74,14 +81,22 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with ``c > 0``. A null or empty text is just the end token. Rows with null or repeated ids are
     each scored by themselves.
     """
+    if docs is not model.corpus:
+        encoded = encode_texts(texts_of(docs, "doc_id"), model.vocabulary, model.rare_symbols)
+        return _scored(encoded, "doc_id", model)
+    ids = docs.select("doc_id").distinct().selectExpr("doc_id", _LOT)
+    scores = _scored(model.encoded, "lot", model)
+    return lookup(scores, ids, ["lot"]).select("doc_id", *scores.drop("lot").columns)
+
+
+def _scored(encoded: DataFrame, key: str, model: LanguageModel) -> DataFrame:
     vocabulary, maxent = model.vocabulary, model.maxent
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in chunks(batches):
-            yield [chunk["doc_id"], *_scores(chunk, vocabulary.value, maxent.value)]
+            yield [chunk[key], *_scores(chunk, vocabulary.value, maxent.value)]
 
-    encoded = encode_texts(texts_of(docs, "doc_id"), vocabulary, model.rare_symbols)
-    schema = StructType([encoded.schema["doc_id"], *StructType.fromDDL(_SCORES)])
+    schema = StructType([encoded.schema[key], *StructType.fromDDL(_SCORES)])
     return map_batches(encoded, score, schema)
 
 
@@ -99,7 +114,8 @@ def _scores(chunk: pa.RecordBatch, vocabulary: Vocabulary, maxent: MaxEnt) -> li
 
 def _mix(texts: DataFrame, vocabulary: Broadcast[Vocabulary], maxent: MaxEnt, rate: float) -> None:
     """Add the mean of what all tasks learn from ``texts``, each counting by its visits to a row."""
-    start = texts.sparkSession.sparkContext.broadcast(maxent)
+    context = texts.sparkSession.sparkContext
+    start = context.broadcast(maxent)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         local = start.value.copy()
@@ -111,7 +127,9 @@ def _mix(texts: DataFrame, vocabulary: Broadcast[Vocabulary], maxent: MaxEnt, ra
             rows = slice(first, first + _BLOCK_ROWS)
             yield _packed(block, local.visits[rows], local.weights[rows])
 
-    learnt = map_batches(texts, descend, _UPDATES).repartition("block")
+    # A few megabytes of text touch nearly every row, so each task sends about a whole model.
+    per_core = texts.coalesce(context.defaultParallelism)
+    learnt = map_batches(per_core, descend, _UPDATES).repartition("block")
     averaged = map_batches(learnt.sortWithinPartitions("block"), _average, _UPDATES)
     updates = materialize_result(texts.sparkSession, lambda: averaged)
     start.destroy()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -28,6 +29,7 @@ _BATCH_TOKENS = 2048
 _BEFORE_START = np.uint64(1 << 32)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ONES = np.ones(FAN_OUT, np.float32)
+_ROW = np.dtype((np.void, _ONES.nbytes))
 
 
 @dataclass
@@ -58,7 +60,7 @@ class MaxEnt:
 
     def __getstate__(self) -> dict:
         """Only visited rows travel, at half precision: executors keep each broadcast on disk."""
-        return vars(self) | {"weights": self.weights[self.visits > 0].astype(np.float16)}
+        return vars(replace(self, weights=self.weights[self.visits > 0].astype(np.float16)))
 
     def __setstate__(self, state: dict) -> None:
         vars(self).update(state, weights=np.zeros((len(state["visits"]), FAN_OUT), np.float32))
@@ -69,16 +71,18 @@ class MaxEnt:
 
     def log10_probabilities(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Of each symbol after those before it in its text. Texts begin at ``starts``."""
-        parts = [
-            np.bincount(owners, np.log10(self._softmax(rows, nodes)[chosen], dtype=np.float64))
-            for owners, rows, nodes, chosen in self._batches(symbols, starts)
-        ]
+        (priors, factors), parts = self._factors, []
+        for owners, rows, nodes, chosen in self._batches(symbols, starts):
+            masses = priors.take(nodes, axis=0)
+            for row in rows:
+                masses *= factors.take(row, axis=0)
+            shares = masses.take(chosen) / (masses @ _ONES)
+            parts.append(np.bincount(owners, np.log10(shares, dtype=np.float64)))
         return np.concatenate(parts)
 
     def learn(self, symbols: np.ndarray, starts: np.ndarray, rate: float) -> None:
         """One gradient step per batch. A row's steps shrink with the root of its visits."""
-        # Two weights are added at once as one complex number, which halves the scattered writes.
-        pairs, width = self.weights.view(np.complex64).ravel(), FAN_OUT // 2
+        vars(self).pop("_factors", None)
         for _, rows, nodes, chosen in self._batches(symbols, starts):
             errors = self._softmax(rows, nodes)
             errors[chosen] -= 1
@@ -88,12 +92,26 @@ class MaxEnt:
             # A row that the batch meets often moves by no more than the mean of its gradients.
             met = (after - before).astype(np.float32)
             steps = -1 / np.maximum(np.sqrt(after.astype(np.float32)) / rate, met)
-            columns = np.tile(np.arange(width), len(nodes))
-            for row, step in zip(rows, steps, strict=True):
-                places, changes = np.repeat(row * width, width), np.repeat(step, FAN_OUT)
-                places += columns
+            for row, step, times in zip(rows, steps, met, strict=True):
+                changes = np.repeat(step, FAN_OUT)
                 changes *= errors
-                np.add.at(pairs, places, changes.view(np.complex64))
+                self._add(row, changes.reshape(-1, FAN_OUT), np.flatnonzero(times > 1))
+
+    def _add(self, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
+        """Write whole rows, and scatter only the changes at the places of ``repeated`` ones."""
+        scattered, updated = changes.take(repeated, axis=0), self.weights.take(rows, axis=0)
+        _whole_rows(changes).put(repeated, np.zeros(1, _ROW))
+        updated += changes
+        _whole_rows(self.weights).put(rows, _whole_rows(updated))
+        # Two weights are added at once as one complex number, which halves the scattered writes.
+        pairs, width = self.weights.view(np.complex64).ravel(), FAN_OUT // 2
+        places = (rows.take(repeated) * width)[:, None] + np.arange(width)
+        np.add.at(pairs, places.ravel(), scattered.view(np.complex64).ravel())
+
+    @cached_property
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The powers of the priors and weights, so that scoring only has to multiply."""
+        return np.exp(self.priors), np.exp(self.weights)
 
     def _softmax(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The probabilities by choice and child, as a flat array."""
@@ -123,6 +141,10 @@ class MaxEnt:
         return np.concatenate(owners), np.concatenate(cells)
 
 
+def _whole_rows(weights: np.ndarray) -> np.ndarray:
+    return weights.view(_ROW).ravel()
+
+
 def _depths(masses: np.ndarray) -> np.ndarray:
     """Shannon's code lengths, rounded down as far as leaves room in the tree for every symbol."""
     lengths = np.log2(masses.sum() / masses, dtype=np.float32) / _DIGIT_BITS

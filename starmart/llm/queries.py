@@ -89,8 +89,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by models of the corpus, a fifth of which is held out."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(1)
-    model = train_language_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    training = docs.where(~held_out)
+    model = train_language_model(training)
+    scores = score_texts(training, model).unionByName(score_texts(docs.where(held_out), model))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
