@@ -17,7 +17,7 @@ from starmart.operators.constraints import check_all_unique, require_none
 from starmart.operators.joins import all_filled
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.fact_writes import upsert_fact
-from starmart.plans.facts import keyed_batch
+from starmart.plans.facts import build_fact, keyed_batch
 from starmart.plans.reconciliation import compare_totals
 from starmart.plans.reports import join_dimensions, store_status_view
 from starmart.plans.staging import file_records, loaded_rows
@@ -101,7 +101,7 @@ def load_log(
             run_together(
                 draft.spark,
                 lambda: store_status_view(draft),
-                lambda: require_none(_broken_keys(draft, batch)),
+                lambda: require_none(_broken_keys(draft, batch, log, options)),
             )
 
         def write_account() -> None:
@@ -159,7 +159,9 @@ def _with_names(batch: DataFrame, draft: Draft) -> DataFrame:
     )
 
 
-def _broken_keys(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
+def _broken_keys(
+    draft: Draft, batch: DataFrame, log: DataFrame, options: LoadOptions
+) -> dict[str, DataFrame]:
     """Checks of what this load brings. Repeats that earlier loads left must not block it.
 
     The batch's ids were read from the dimensions, so only a missing one can break a foreign key. A
@@ -168,7 +170,12 @@ def _broken_keys(draft: Draft, batch: DataFrame) -> dict[str, DataFrame]:
     ids = {f"{table} id": draft[table].select(key) for table, key in PRIMARY_KEYS.items()}
     members = {d.table: draft.added(d.table).select(*d.key) for d in DIMENSIONS}
     required = [name for name in FACT_KEY if name != TIME.id_column]
+    lacks_id = f"NOT ({all_filled(required)})"
+    orphans = batch.where(lacks_id)
+    if not orphans.isEmpty():
+        # Only the log still has the names of the members that were not found.
+        orphans = build_fact(log, draft, options.keep_failure_only).where(lacks_id)
     return {
         "unique key": check_all_unique({**ids, **members, "batch": batch.select(*FACT_KEY)}, ids),
-        "foreign key": batch.where(f"NOT ({all_filled(required)})"),
+        "foreign key": orphans,
     }
