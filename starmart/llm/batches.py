@@ -25,6 +25,8 @@ from starmart.sources.scratch import shared_folder
 # stay small whatever batch size the session uses.
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1 << 9
+# Work that is done once per distinct word of a chunk gains from chunks this many times as large.
+WORD_CHUNK_SCALE = 8
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "starmart-sources.zip"
@@ -43,14 +45,14 @@ class Words:
         self.per_text: np.ndarray = np.bincount(self.owner, minlength=len(texts))
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, which have a ``text`` without nulls, in chunks."""
+def chunks(batches: Iterable[pa.RecordBatch], scale: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, which have a ``text`` without nulls, ``scale`` chunks at a time."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         start = 0
         while start < len(batch):
-            limit = (ends[start - 1] if start else 0) + CHUNK_BYTES
-            stop = min(int(np.searchsorted(ends, limit)) + 1, start + CHUNK_ROWS)
+            limit = (ends[start - 1] if start else 0) + scale * CHUNK_BYTES
+            stop = min(int(np.searchsorted(ends, limit)) + 1, start + scale * CHUNK_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched, chain, filterfalse, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starmart.llm.batches import as_bytes, chunks, map_batches, texts_of
+from starmart.llm.batches import WORD_CHUNK_SCALE, Words, as_bytes, chunks, map_batches, texts_of
 
 # Ids travel as little-endian unsigned 32-bit numbers in a binary column.
 ID_TYPE = np.dtype("<u4")
 
+_BYTES = pa.large_binary()
 _CACHED_WORDS = 600_000
 _TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 32
+_DIVIDER = " \x01 "
 _WHITE_SPACE_PROBE = " It's  two\twords,\n\n12 . \x0b\x0cAnd\r\nmore ! "
 
 
@@ -28,15 +32,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _WordCache(dict[bytes, bytes]):
-    """The ids of the words that came first, mostly the frequent ones, and of the latest others."""
+class _WordCache:
+    """The ids of the words that came first, mostly the frequent ones, in flat arrays.
 
-    def learn(self, new: dict[bytes, bytes]) -> None:
-        self._latest = new
-        self.update(islice(new.items(), _CACHED_WORDS - len(self)))
+    A word is found by the slot of its hash. One whose slot is taken is not kept.
+    """
 
-    def __missing__(self, word: bytes) -> bytes:
-        return self._latest[word]
+    def __init__(self):
+        # Free slots point to the empty word, which no text has.
+        self._words = self._ids = pa.array([b""], _BYTES)
+        self._places = np.zeros(4 * _CACHED_WORDS, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``, of which the unknown ones go to ``encode``."""
+        slots = np.fromiter(map(hash, as_bytes(words)), np.int64) % len(self._places)
+        places = self._places[slots]
+        ids, is_new = self._ids.take(places), pc.not_equal(self._words.take(places), words)
+        if is_new.true_count:
+            ids = pc.replace_with_mask(ids, is_new, encode(words.filter(is_new)))
+        known = len(self._words)
+        if len(kept := np.flatnonzero(places == 0)[: _CACHED_WORDS - known]):
+            self._places[slots[kept]] = np.arange(known, known + len(kept))
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+        return ids
 
 
 class Encoder:
@@ -52,16 +71,32 @@ class Encoder:
         self._known = _WordCache()
         by_word = b"".join(self._encode(_WHITE_SPACE_PROBE.split()))
         self._drops_white_space = [by_word] == self._encode([_WHITE_SPACE_PROBE])
+        self._divider_ids = np.frombuffer(self._encode([_DIVIDER])[0], ID_TYPE)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, without added special tokens."""
         if not self._drops_white_space:
             return self._encode(texts.to_pylist())
-        known = self._known
-        split = [text.split() for text in as_bytes(texts)]
-        new = list(filterfalse(known.__contains__, set(chain.from_iterable(split))))
-        known.learn(dict(zip(new, self._encode([word.decode() for word in new]), strict=True)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        words = Words(texts)
+        coded = words.values.dictionary_encode()
+        ids = self._known.ids_of(coded.dictionary.cast(_BYTES), self._encode_words)
+        return _joined(ids.take(coded.indices), np.append(0, words.per_text.cumsum()), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words to a text, since the tokenizer spends as long on a text as on a word.
+
+        The ids are cut at that of a divider. If a word has it too, each is encoded by itself.
+        """
+        if len(self._divider_ids) == 1:
+            bounds = [*range(0, len(words), _WORDS_PER_TEXT), len(words)]
+            texts = [text.decode() + _DIVIDER for text in _joined(words, bounds, _DIVIDER.encode())]
+            ids = np.frombuffer(b"".join(self._encode(texts)), ID_TYPE)
+            cuts = np.flatnonzero(ids == self._divider_ids)
+            if len(cuts) == len(words):
+                offsets = ID_TYPE.itemsize * np.append(0, cuts - np.arange(len(cuts)))
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, cuts))]
+                return pa.Array.from_buffers(_BYTES, len(words), buffers)
+        return pa.array(self._encode([word.decode() for word in as_bytes(words)]), _BYTES)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [
@@ -71,6 +106,12 @@ class Encoder:
         ]
 
 
+def _joined(values: pa.Array, bounds: Sequence[int], divider: bytes) -> list[bytes]:
+    """The ``values`` from each of the ``bounds`` to the next, with ``divider`` between them."""
+    groups = pa.LargeListArray.from_arrays(bounds, values)
+    return pc.binary_join(groups, pa.scalar(divider, _BYTES)).to_pylist()
+
+
 @lru_cache(maxsize=1)
 def encoder(path: str, special_as_text: bool = False) -> Encoder:
     """This process's encoder for ``path``, which the tasks that it runs share."""
@@ -88,7 +129,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     width = ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, WORD_CHUNK_SCALE):
             documents = [ids + end for ids in encoder(tokenizer_path).encode(chunk["text"])]
             places = [
                 (row, start)

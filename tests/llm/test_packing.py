@@ -111,3 +111,27 @@ def test_other_columns_of_the_pieces_are_handed_on(spark):
     schema = "doc_id bigint, piece int, length bigint, row string, rank string, offset string"
     packed = pack_pieces(frame(spark, [(1, 0, 3, "a", "b", "old")] * 2, schema), 8)
     assert bag(packed) == bag([(1, 0, 3, "a", "b", 0, 0), (1, 0, 3, "a", "b", 0, 3)])
+
+
+@pytest.mark.parametrize("cached", [100, 10_000])
+def test_unknown_words_reach_the_tokenizer_many_to_a_text(cached, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", cached)
+    path, sent = tokenizer_file(WORD_TOKENIZER), []
+    plain, encoder = Tokenizer.from_file(path), Encoder(path, special_as_text=False)
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+
+    for seeds in ([1, 2], [2, 3], [3, 1]):
+        texts = [*(prose(seed, 1000) for seed in seeds), "", "\u00a0", "It's \u3000 12,5"]
+        found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts))]
+        assert found == [text.ids for text in plain.encode_batch(texts, add_special_tokens=False)]
+    assert len(sent) < 300
+
+
+# The control characters are made up for the test.
+@pytest.mark.parametrize("texts", [["a \x01 b", "c\x01d \x01\x01 e\x01"], ["", " "], ["\u00a0"]])
+def test_texts_with_the_divider_or_without_ids_keep_their_own_ids(texts):
+    path = tokenizer_file(WORD_TOKENIZER)
+    plain = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    found = Encoder(path, special_as_text=False).encode(pa.array(texts))
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == [text.ids for text in plain]
