@@ -57,7 +57,8 @@ def _repeated_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         texts_of(docs, "doc_id")
         .selectExpr("doc_id", "text", f"explode(array({TEXT_HASH})) AS text_hash")
         .selectExpr("doc_id", "text_hash", f"posexplode({_LINES}) AS (number, line)")
-        .where(F.col("line").rlike(_NOT_BLANK))
+        # A first character beyond the white space spares the search.
+        .where((F.col("line") >= "!") | F.col("line").rlike(_NOT_BLANK))
         .withColumn("line_id", F.xxhash64("line"))
     )
     found = materialize(lines.withColumn("check", F.hash("line")).drop("line"))

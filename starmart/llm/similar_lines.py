@@ -17,6 +17,7 @@ Lines travel as hashes and bitmaps. Only those in a shared bucket have their tex
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,17 @@ from starmart.sources.scratch import materialize
 _FIRST_REACH = 8
 _REACH_GROWTH = 32
 _TILE_SIDE = 256
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 16  # A power of two.
+_PERMUTATIONS_PER_STEP = 4
 _BITMAP = [f"bits_{word}" for word in range(16)]
 
+# Hashes are meant to wrap around, come in wide rows that must stay compiled, and seldom repeat.
+_HASHING = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.codegen.maxFields": "300",
+    "parquet.enable.dictionary": "false",
+}
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -65,10 +74,12 @@ def line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     ``lines`` has each ``line`` with its hash ``line_id``, once or more often.
     """
-    # Hashes are meant to wrap around.
-    with overridden(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        keys = materialize(_band_keys(lines, similarity))
-    members = _shared_buckets(keys)
+    with overridden(lines.sparkSession, _HASHING):
+        return _line_components(lines, similarity)
+
+
+def _line_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    members = _shared_buckets(materialize(_band_keys(lines, similarity)))
     wanted = materialize(members.groupBy("line_id").agg(F.max("members").alias("members")))
     count, largest = wanted.selectExpr("count(*)", "coalesce(max(members), 0)").first()
     texts = materialize(
@@ -104,25 +115,52 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     places = range(_SHINGLES_PER_ROW)
     starts = f"sequence(1, last, {2 * _SHINGLES_PER_ROW})"
     hashes = [similarity.shingle("chars", f"least(start + {2 * at}, last)") for at in places]
-    minima = [
-        f"min(least({', '.join(f'hash_{at} * {factor}' for at in places)})) AS min_{n}"
-        for n, factor in enumerate(factors)
-    ]
     bands = [
         f"xxhash64({band}, {', '.join(f'min_{band * rows + row}' for row in range(rows))})"
         for band in range(similarity.bands)
     ]
-    return (
+    hashed = (
         lines.selectExpr("line_id", f"{_fixed_width('line')} AS chars")
         .selectExpr("*", f"{similarity.last_start('chars')} AS last")
         .selectExpr("*", f"explode({starts}) AS start")
         .selectExpr("line_id", *(f"int({hashes[at]}) AS hash_{at}" for at in places))
+    )
+    at_once = _PERMUTATIONS_PER_STEP
+    minima = [
+        f"min(least_{n % at_once}) FILTER (WHERE step = {n // at_once}) AS min_{n}"
+        for n in range(len(factors))
+    ]
+    return (
+        _permuted_minima(hashed, factors)
         .groupBy("line_id")
         .agg(*map(F.expr, minima))
         .selectExpr("line_id", f"array({', '.join(bands)}) AS buckets")
     )
 
 
+def _permuted_minima(hashed: DataFrame, factors: list[int]) -> DataFrame:
+    """Per row and ``step`` through the ``factors``: ``least_n``, its least hash times the nth.
+
+    ``least`` branches on every value, which a processor cannot predict for hashes. They are halved
+    pair by pair instead: the smaller is ``b``, plus ``a - b`` masked by its own sign. All steps
+    share their code, which so stays in the processor's cache.
+    """
+    at_once = _PERMUTATIONS_PER_STEP
+    rows = hashed.selectExpr("*", f"explode(sequence(0, {(len(factors) - 1) // at_once})) AS step")
+    for n in range(at_once):
+        of_step = F.get(F.lit(factors[n::at_once]), "step")
+        rows = rows.withColumn(f"factor_{n}", F.coalesce(of_step, F.lit(0)))
+    places = range(_SHINGLES_PER_ROW)
+    values = [f"bigint(hash_{at} * factor_{n})" for n in range(at_once) for at in places]
+    while len(values) > at_once:
+        names = [f"value_{at}" for at in range(len(values))]
+        rows = rows.selectExpr("line_id", "step", *map("{} AS {}".format, values, names))
+        rows = rows.selectExpr("*", *(f"{a} - {b} AS over_{b}" for a, b in batched(names, 2)))
+        values = [f"{b} + (over_{b} & shiftright(over_{b}, 63))" for b in names[1::2]]
+    least = (f"int({value}) AS least_{n}" for n, value in enumerate(values))
+    return rows.selectExpr("line_id", "step", *least)
+
+
 def _fixed_width(line: str) -> str:
     return f"encode(make_valid_utf8({line}), 'UTF-16LE')"
 
@@ -148,17 +186,25 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Two bitmaps differ in no more bits than the sets do in shingles (Sandes et al., 2017), which
     rules out most dissimilar pairs and never a similar one.
     """
-    bits = [F.expr(f"bit_xor(IF(word = {n}, bit, 0L)) AS {name}") for n, name in enumerate(_BITMAP)]
+    places = range(_SHINGLES_PER_ROW)
+    words = [f"int(shiftright(hash_{at}, 6) & {len(_BITMAP) - 1})" for at in places]
+    flips = (
+        " ^ ".join(f"IF(word_{at} = {n}, bit_{at}, 0L)" for at in places)
+        for n in range(len(_BITMAP))
+    )
     return (
-        texts.selectExpr("line_id", f"{similarity.shingles('line')} AS hashes")
-        .selectExpr("line_id", "explode(array_distinct(hashes)) AS shingle")
+        texts.selectExpr("line_id", f"array_distinct({similarity.shingles('line')}) AS hashes")
+        .selectExpr("*", "bigint(size(hashes)) AS shingles")
+        .selectExpr("*", f"explode(sequence(0, int(shingles) - 1, {_SHINGLES_PER_ROW})) AS start")
+        .selectExpr("*", *(f"get(hashes, start + {at}) AS hash_{at}" for at in places))
         .selectExpr(
             "line_id",
-            f"shiftright(shingle, 6) & {len(_BITMAP) - 1} AS word",
-            "shiftleft(1L, int(shingle & 63)) AS bit",
+            "shingles",
+            *(f"coalesce({words[at]}, -1) AS word_{at}" for at in places),
+            *(f"coalesce(shiftleft(1L, int(hash_{at} & 63)), 0L) AS bit_{at}" for at in places),
         )
-        .groupBy("line_id")
-        .agg(F.count("*").alias("shingles"), *bits)
+        .groupBy("line_id", "shingles")
+        .agg(*map(F.expr, map("bit_xor({}) AS {}".format, flips, _BITMAP)))
     )
 
 
@@ -216,8 +262,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
         named = texts.toDF(f"line_id_{end}", f"line_{end}")
         pairs = join_balanced(pairs, named, [f"line_id_{end}"], "left")
     first, second = (similarity.shingles(f"line_{end}") for end in (0, 1))
+    # A projection compiles the union, and the generator keeps the filter from repeating it.
     return (
-        pairs.selectExpr("*", f"explode(array(size(array_union({first}, {second})))) AS either")
+        pairs.selectExpr("*", f"size(array_union({first}, {second})) AS united")
+        .selectExpr("*", "explode(array(united)) AS either")
         .where(F.expr("(shingles_0 + shingles_1 - either) / either") >= similarity.threshold)
         .select("component_0", "component_1")
     )

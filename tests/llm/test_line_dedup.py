@@ -1,10 +1,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pytest
+from xxhash import xxh64_intdigest
+
 from starmart.llm import similar_lines
 from starmart.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from starmart.llm.similar_lines import LineSimilarity
-from tests.helpers import bag
+from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_ROWS, corpus, edited, groups_of, prose, with_extras, words_of
 
 
@@ -64,3 +68,28 @@ def test_rows_left_blank_are_dropped_and_other_columns_stay(spark):
     assert bag(drop_repeated_lines(corpus(spark, rows))) == bag(
         with_extras([(1, "a\n\nb"), (3, " b"), (None, "c"), (4, None), (5, "\n")])
     )
+
+
+def test_minima_without_branches_are_exact_at_the_ends_of_the_range(spark, configure):
+    configure(similar_lines._HASHING)
+    rng, factors = np.random.default_rng(2), [1, 3, 2**31 - 1, 123_456_789, 77, 987_654_321]
+    hashes = rng.integers(-(2**31), 2**31, (20, 16), np.int32)
+    hashes[0], hashes[1], hashes[2] = 2**31 - 1, -(2**31), [2**31 - 1, -(2**31)] * 8
+    schema = ", ".join(["line_id bigint", *(f"hash_{at} int" for at in range(16))])
+    hashed = frame(spark, [(n, *row) for n, row in enumerate(hashes.tolist())], schema)
+
+    found = np.array(sorted(similar_lines._permuted_minima(hashed, factors).collect()))
+    expected = (hashes[:, :, None] * np.array(factors, np.int32)).min(axis=1)
+    assert found[:, 2:].reshape(20, -1)[:, : len(factors)].tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("line", ["a", "ab" * 50, prose(3, 9)[:24], prose(3, 9)[:25], prose(4, 70)])
+def test_each_distinct_shingle_flips_one_bit_of_the_bitmap(spark, line):
+    bitmap = 0
+    for shingle in shingles(line):
+        bitmap ^= 1 << xxh64_intdigest(shingle, 42) % 1024
+
+    texts = frame(spark, [(1, line)], "line_id bigint, line string")
+    ((_, count, *words),) = similar_lines._sketches(texts, LineSimilarity()).collect()
+    assert count == len(shingles(line))
+    assert sum(word % 2**64 << 64 * n for n, word in enumerate(words)) == bitmap
