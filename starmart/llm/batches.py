@@ -90,13 +90,15 @@ def map_batches(
     return rows.mapInArrow(as_batches, fields)
 
 
-def map_texts(texts: DataFrame, function: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
+def map_texts(
+    texts: DataFrame, function: Callable[[pa.Array], Sequence], added: str, scale: int = 1
+) -> DataFrame:
     """Replace ``text`` by the columns ``added``, which ``function`` computes for a chunk."""
     carried = texts.drop("text").schema
     names = carried.names
 
     def per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, scale):
             yield [*chunk.select(names).columns, *function(chunk["text"])]
 
     return map_batches(texts, per_chunk, StructType([*carried, *StructType.fromDDL(added)]))

@@ -26,6 +26,7 @@ FEATURES = ((1,), (1, 2), (2,))
 _MIN_ROWS = 1 << 17
 _ROOMY_ROWS = 1 << 19
 _BATCH_TOKENS = 2048
+_CACHED_CHOICES = 1024
 _BEFORE_START = np.uint64(1 << 32)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ONES = np.ones(FAN_OUT, np.float32)
@@ -56,26 +57,28 @@ class MaxEnt:
             needed = len(FEATURES) * len(masses) // FAN_OUT
             hash_bits = (max(_MIN_ROWS, min(len(masses), _ROOMY_ROWS), needed) - 1).bit_length()
         rows = 1 << hash_bits
-        return cls(np.zeros((rows, FAN_OUT), np.float32), np.zeros(rows, np.int64), *_tree(masses))
+        return cls(_zero_rows(rows), np.zeros(rows, np.int64), *_tree(masses))
 
     def __getstate__(self) -> dict:
         """Only visited rows travel, at half precision: executors keep each broadcast on disk."""
         return vars(replace(self, weights=self.weights[self.visits > 0].astype(np.float16)))
 
     def __setstate__(self, state: dict) -> None:
-        vars(self).update(state, weights=np.zeros((len(state["visits"]), FAN_OUT), np.float32))
+        vars(self).update(state, weights=_zero_rows(len(state["visits"])))
         self.weights[self.visits > 0] = state["weights"]
 
     def copy(self) -> MaxEnt:
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        weights, priors = _zero_rows(len(self.weights)), _zero_rows(len(self.priors))
+        weights[:], priors[:] = self.weights, self.priors
+        return replace(self, weights=weights, priors=priors, visits=self.visits.copy())
 
     def log10_probabilities(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Of each symbol after those before it in its text. Texts begin at ``starts``."""
         (priors, factors), parts = self._factors, []
         for owners, rows, nodes, chosen in self._batches(symbols, starts):
-            masses = priors.take(nodes, axis=0)
+            masses = _fetched(priors, nodes)
             for row in rows:
-                masses *= factors.take(row, axis=0)
+                masses *= _fetched(factors, row)
             shares = masses.take(chosen) / (masses @ _ONES)
             parts.append(np.bincount(owners, np.log10(shares, dtype=np.float64)))
         return np.concatenate(parts)
@@ -84,43 +87,52 @@ class MaxEnt:
         """One gradient step per batch. A row's steps shrink with the root of its visits."""
         vars(self).pop("_factors", None)
         for _, rows, nodes, chosen in self._batches(symbols, starts):
-            errors = self._softmax(rows, nodes)
-            errors[chosen] -= 1
             before = self.visits.take(rows)
-            np.add.at(self.visits, rows.ravel(), np.ones(rows.size, np.int64))
+            np.add.at(self.visits, rows.ravel(), 1)
             after = self.visits.take(rows)
             # A row that the batch meets often moves by no more than the mean of its gradients.
             met = (after - before).astype(np.float32)
             steps = -1 / np.maximum(np.sqrt(after.astype(np.float32)) / rate, met)
-            for row, step, times in zip(rows, steps, met, strict=True):
-                changes = np.repeat(step, FAN_OUT)
-                changes *= errors
-                self._add(row, changes.reshape(-1, FAN_OUT), np.flatnonzero(times > 1))
-
-    def _add(self, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
-        """Write whole rows, and scatter only the changes at the places of ``repeated`` ones."""
-        scattered, updated = changes.take(repeated, axis=0), self.weights.take(rows, axis=0)
-        _whole_rows(changes).put(repeated, np.zeros(1, _ROW))
-        updated += changes
-        _whole_rows(self.weights).put(rows, _whole_rows(updated))
+            errors = self._move_single(rows, nodes, chosen, steps * (met == 1))
+            repeated = np.flatnonzero(met > 1)
+            gradients = errors.take(repeated, axis=0, mode="wrap")
+            self._scatter(rows.take(repeated), _scaled(gradients, steps.take(repeated)))
+
+    def _move_single(
+        self, rows: np.ndarray, nodes: np.ndarray, chosen: np.ndarray, steps: np.ndarray
+    ) -> np.ndarray:
+        """Move the rows that a batch meets once, and return its errors by choice and child.
+
+        No other choice reads such a row, so it is written back while the processor still has it
+        cached. The ``steps`` of all other rows must be zero.
+        """
+        errors = np.empty((len(nodes), FAN_OUT), np.float32)
+        # A last choice by itself would be summed by another routine, which rounds differently.
+        bounds = [0, *range(_CACHED_CHOICES, len(nodes) - 1, _CACHED_CHOICES), len(nodes)]
+        for some in map(slice, bounds, bounds[1:]):
+            touched = rows[:, some].copy()
+            weights, scores = _fetched(self.weights, touched), _fetched(self.priors, nodes[some])
+            for of_feature in weights:
+                scores += of_feature
+            np.exp(scores, out=scores)
+            errors[some] = _scaled(scores, 1 / (scores @ _ONES))
+            errors.ravel()[chosen[some]] -= 1
+            weights += _scaled(errors[some], steps[:, some])
+            _whole_rows(self.weights).put(touched, _whole_rows(weights))
+        return errors
+
+    def _scatter(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Add ``changes`` to ``rows`` that may repeat."""
         # Two weights are added at once as one complex number, which halves the scattered writes.
         pairs, width = self.weights.view(np.complex64).ravel(), FAN_OUT // 2
-        places = (rows.take(repeated) * width)[:, None] + np.arange(width)
-        np.add.at(pairs, places.ravel(), scattered.view(np.complex64).ravel())
+        firsts = rows * width
+        for pair, added in enumerate(changes.view(np.complex64).T):
+            np.add.at(pairs[pair:], firsts, added)
 
     @cached_property
-    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+    def _factors(self) -> tuple[np.ndarray, ...]:
         """The powers of the priors and weights, so that scoring only has to multiply."""
-        return np.exp(self.priors), np.exp(self.weights)
-
-    def _softmax(self, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The probabilities by choice and child, as a flat array."""
-        scores = self.priors.take(nodes, axis=0)
-        for row in rows:
-            scores += self.weights.take(row, axis=0)
-        np.exp(scores, out=scores)
-        scores *= (1 / (scores @ _ONES))[:, None]
-        return scores.ravel()
+        return tuple(np.exp(t, out=_zero_rows(len(t))) for t in (self.priors, self.weights))
 
     def _batches(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
         """Per batch, for each choice: its token, weight rows by feature, node and true child."""
@@ -129,8 +141,9 @@ class MaxEnt:
         for at in range(0, len(symbols), _BATCH_TOKENS):
             owners, cells = self._choices(symbols[at : at + _BATCH_TOKENS])
             nodes, digits = cells >> _DIGIT_BITS, cells & (FAN_OUT - 1)
-            rows = (_mixed(contexts.take(at + owners, axis=1), nodes) >> to_row).view(np.int64)
-            yield owners, rows, nodes, np.arange(len(cells)) * FAN_OUT + digits
+            rows = _mixed(contexts.take(at + owners, axis=1), nodes.view(np.uint64))
+            rows >>= to_row
+            yield owners, rows.view(np.int64), nodes, np.arange(len(cells)) * FAN_OUT + digits
 
     def _choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each cell between a symbol's leaf and the root: the symbol's place, and the cell."""
@@ -138,7 +151,25 @@ class MaxEnt:
         while len(below_root := np.flatnonzero(cells[-1] >= FAN_OUT)):
             owners.append(owners[-1].take(below_root))
             cells.append(self.branches.take(cells[-1].take(below_root) >> _DIGIT_BITS))
-        return np.concatenate(owners), np.concatenate(cells)
+        return np.concatenate(owners), np.concatenate(cells, dtype=np.int64)
+
+
+def _zero_rows(rows: int) -> np.ndarray:
+    """A table whose rows each fill one cache line. Left to numpy, they would straddle two."""
+    memory = np.zeros((rows + 1) * _ROW.itemsize, np.uint8)
+    aligned = memory[-memory.ctypes.data % _ROW.itemsize :][: rows * _ROW.itemsize]
+    return aligned.view(np.float32).reshape(rows, FAN_OUT)
+
+
+def _fetched(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some ``rows``. Reading one number of each first lets the waits for memory overlap."""
+    table.take(rows * FAN_OUT)
+    return table.take(rows, axis=0)
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor, which broadcasting does slowly for rows so short."""
+    return np.einsum("ij,...i->...ij", rows, factors)
 
 
 def _whole_rows(weights: np.ndarray) -> np.ndarray:
@@ -174,16 +205,22 @@ def _tree(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _contexts(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of each feature's history at each token."""
-    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(starts, append=len(symbols)))
+    history = [symbols.astype(np.uint64)]
+    for _ in range(max(map(max, FEATURES))):
+        history.append(np.roll(history[-1], 1))
+        history[-1][starts] = _BEFORE_START
     contexts = np.empty((len(FEATURES), len(symbols)), np.uint64)
     for number, distances in enumerate(FEATURES):
         contexts[number] = (number + 1) << 40
         for back in distances:
-            earlier = np.where(place >= back, np.roll(symbols, back), _BEFORE_START)
-            contexts[number] = _mixed(contexts[number], earlier)
+            _mixed(contexts[number], history[back])
     return contexts
 
 
 def _mixed(state: np.ndarray, value: np.ndarray) -> np.ndarray:
-    mixed = (state ^ value) * _MULTIPLIER
-    return (mixed ^ mixed >> np.uint64(32)) * _MULTIPLIER
+    """``state``, with ``value`` hashed into it in place."""
+    state ^= value
+    state *= _MULTIPLIER
+    state ^= state >> np.uint64(32)
+    state *= _MULTIPLIER
+    return state

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, repeat
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Words, chunks, map_batches, map_texts
+from starmart.llm.batches import WORD_CHUNK_SCALE, Words, chunks, map_batches, map_texts
 from starmart.operators.joins import join_balanced
 from starmart.operators.numbering import number_rows
 from starmart.sources.scratch import materialize, materialize_result
@@ -27,7 +27,7 @@ from starmart.sources.scratch import materialize, materialize_result
 END = ""  # No word is empty.
 PSEUDO_COUNT = 0.5
 
-_CHUNKS_PER_COUNT = 64
+_CHUNKS_PER_COUNT = 64 // WORD_CHUNK_SCALE
 
 
 class Tokens:
@@ -50,7 +50,7 @@ class Vocabulary:
     The counts descend, so they tell the count of every symbol.
     """
 
-    frequent: list[str]
+    frequent: pa.Array
     counts: np.ndarray
     kinds: np.ndarray
 
@@ -63,10 +63,6 @@ class Vocabulary:
         """The number of distinct tokens, which is also the symbol of an unseen one."""
         return int(self.kinds.sum())
 
-    @cached_property
-    def _rank_of(self) -> dict[str, int]:
-        return {token: rank for rank, token in enumerate(self.frequent)}
-
     def masses(self) -> np.ndarray:
         """The smoothed count of each symbol."""
         return np.append(self.counts.repeat(self.kinds), 0) + PSEUDO_COUNT
@@ -77,8 +73,8 @@ class Vocabulary:
     def pack(self, texts: pa.Array) -> list:
         """Each text's symbols as bytes, its rare tokens counting as unseen, and those tokens."""
         tokens = Tokens(texts)
-        strings = tokens.distinct.to_numpy(zero_copy_only=False)
-        ranks = np.fromiter(map(self._rank_of.get, strings, repeat(self.size)), np.uint32)
+        found = pc.index_in(tokens.distinct, value_set=self.frequent)
+        ranks = found.cast(pa.uint32()).fill_null(self.size).to_numpy()
         symbols, bounds = ranks[tokens.ids], np.append(0, tokens.per_text.cumsum())
         gaps = np.flatnonzero(symbols == self.size)
         rare = tokens.distinct.take(tokens.ids[gaps])
@@ -109,13 +105,14 @@ def count_tokens(texts: DataFrame, max_frequent: int) -> tuple[Vocabulary, DataF
     counts, kinds = (c.to_numpy() for c in summary.sort_by([("count", "descending")]).columns)
     is_frequent = F.col("count") > int(counts[kinds.cumsum() > max_frequent].max(initial=0))
     commonest_first = [("count", "descending"), ("token", "ascending")]
-    frequent = counted.where(is_frequent).toArrow().sort_by(commonest_first)["token"].to_pylist()
+    frequent = counted.where(is_frequent).toArrow().sort_by(commonest_first)["token"]
 
     def rare_symbols() -> DataFrame:
         ranked = number_rows(counted.where(~is_frequent), [-F.col("count"), "token"], "rank")
         return ranked.selectExpr("token", f"rank - 1 + {len(frequent)} AS symbol")
 
-    return Vocabulary(frequent, counts, kinds), materialize_result(spark, rare_symbols)
+    vocabulary = Vocabulary(frequent.combine_chunks(), counts, kinds)
+    return vocabulary, materialize_result(spark, rare_symbols)
 
 
 def encode_texts(
@@ -124,7 +121,10 @@ def encode_texts(
     """Replace ``text`` by its packed symbols, and add the ``rare`` ones that fill their gaps."""
     packed = materialize(
         map_texts(
-            texts, lambda chunk: vocabulary.value.pack(chunk), "text binary, rare array<string>"
+            texts,
+            lambda chunk: vocabulary.value.pack(chunk),
+            "text binary, rare array<string>",
+            WORD_CHUNK_SCALE,
         ).withColumn("row", F.monotonically_increasing_id())
     )
     rare = packed.select("row", F.posexplode("rare").alias("gap", "token"))
@@ -137,7 +137,7 @@ def encode_texts(
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for group in batched(map(_chunk_counts, chunks(batches)), _CHUNKS_PER_COUNT):
+    for group in batched(map(_chunk_counts, chunks(batches, WORD_CHUNK_SCALE)), _CHUNKS_PER_COUNT):
         by_token = pa.concat_tables(group).group_by("token", use_threads=False)
         summed = by_token.aggregate([("n", "sum")])
         yield [summed["token"].combine_chunks(), summed["n_sum"].combine_chunks()]
