@@ -27,20 +27,20 @@ from starmart.sources.tables import Tables
 # The grain before the locality is split. A two-piece locality and its pair determine each other.
 RAW_GRAIN = ("device_type", "locality", "quarter", "platform")
 
-_ID_OF = {"device_type": DEVICE.id_column, "platform": PLATFORM.id_column}
+# The same with the ids of the device type and the platform in place of their names.
+CODED_GRAIN = (DEVICE.id_column, "locality", "quarter", PLATFORM.id_column)
 
 
 def count_groups(log: DataFrame, per: Sequence[str] = (), by_ids: bool = False) -> DataFrame:
     """``successes`` and ``failures`` of every group that has a row, apart for each ``per`` value.
 
     A row without one of the five grain values belongs to no group. With ``by_ids``, the log's
-    ``device_id`` and ``platform_id`` stand in for the names.
+    ``device_id`` and ``platform_id`` stand in for the names, and the ``locality`` is left whole for
+    the caller to pass through ``only_placed``.
     """
-    ids = _ID_OF if by_ids else {}
-    raw_grain, grain = ([ids.get(name, name) for name in names] for names in (RAW_GRAIN, GRAIN))
     dated = with_calendar(log).where(all_filled(RAW_GRAIN))
-    counted = dated.groupBy(*per, *raw_grain).agg(*outcome_counts())
-    return only_placed(counted).select(*per, *grain, *MEASURES)
+    counted = dated.groupBy(*per, *(CODED_GRAIN if by_ids else RAW_GRAIN)).agg(*outcome_counts())
+    return counted if by_ids else only_placed(counted).select(*per, *GRAIN, *MEASURES)
 
 
 def fact_groups(
@@ -83,9 +83,9 @@ def keyed_batch(
     """
     coded = with_dimension_ids(log.drop(*FACT_KEY), star, spread_by, [PLATFORM, DEVICE])
     groups = fact_groups(coded, keep_failure_only=keep_failure_only, by_ids=True)
-    repeating = ["quarter", *_ID_OF.values(), *MEASURES]
-    stored = materialize(in_runs(groups, *repeating, "province", "city"))
-    keyed = with_dimension_ids(stored, star, dimensions=[TIME, LOCATION])
+    repeating = ["quarter", DEVICE.id_column, PLATFORM.id_column, *MEASURES]
+    placed = only_placed(in_runs(groups, *repeating, "locality"))
+    keyed = with_dimension_ids(placed, star, dimensions=[TIME, LOCATION])
     return materialize(in_runs(keyed, TIME.id_column, *repeating, LOCATION.id_column))
 
 

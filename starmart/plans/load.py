@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import check_all_unique, require_none
 from starmart.operators.joins import all_filled
 from starmart.plans.dimensions import load_dimensions
-from starmart.plans.fact_writes import upsert_fact
+from starmart.plans.fact_writes import FACT_UPSERT, upsert_fact
 from starmart.plans.facts import build_fact, keyed_batch
 from starmart.plans.reconciliation import compare_totals
 from starmart.plans.reports import join_dimensions, store_status_view
@@ -24,11 +24,13 @@ from starmart.plans.staging import file_records, loaded_rows
 from starmart.schema import (
     DEVICE,
     DIMENSIONS,
+    FACT,
     FACT_KEY,
     GRAIN,
     MEASURES,
     PLATFORM,
     PRIMARY_KEYS,
+    STATUS_VIEW,
     TIME,
 )
 from starmart.session import run_together
@@ -95,12 +97,10 @@ def load_log(
             write_export(rows, folder, options.export_headers)
 
         def write_fact() -> None:
-            upsert_fact(
-                draft, batch, GRAIN, describe=lambda new: _with_names(materialize(new), draft)
-            )
+            _store_counts(draft, batch)
             run_together(
                 draft.spark,
-                lambda: store_status_view(draft),
+                lambda: _ensure_status_view(draft),
                 lambda: require_none(_broken_keys(draft, batch, log, options)),
             )
 
@@ -152,6 +152,24 @@ def _digest(records: DataFrame) -> str:
     return records.select(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0] or "0"
 
 
+def _store_counts(draft: Draft, batch: DataFrame) -> None:
+    """Upsert the batch. A rerun is compared with the fact first and writes only if they differ.
+
+    The file records only say whether comparing is likely to pay; the rows decide what is written.
+    """
+    if LOAD_FILES in draft.base and _digest(draft.base[LOAD_FILES]) == _digest(draft[LOAD_FILES]):
+        batch = materialize(FACT_UPSERT.outstanding(draft[FACT], batch))
+        if batch.isEmpty():
+            return
+    upsert_fact(draft, batch, GRAIN, describe=lambda new: _with_names(materialize(new), draft))
+
+
+def _ensure_status_view(draft: Draft) -> None:
+    """A draft drops the view when a table under it changes, so one that it still has is current."""
+    if STATUS_VIEW not in draft:
+        store_status_view(draft)
+
+
 def _with_names(batch: DataFrame, draft: Draft) -> DataFrame:
     """Add the members' names. The batch has its own quarter, as its time id may be missing."""
     return join_dimensions(batch, draft, [d for d in DIMENSIONS if d != TIME], "left").drop(

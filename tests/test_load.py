@@ -4,10 +4,11 @@ import pytest
 
 from starmart import LoadOptions, LogFiles, Warehouse, load_log, run_etl
 from starmart.operators.constraints import ConstraintViolation
+from starmart.operators.upsert import Upsert
 from starmart.plans import load
-from starmart.plans.reports import STANDARD_REPORTS
+from starmart.plans.reports import STANDARD_REPORTS, platform_status
 from starmart.sources.csv_export import current_export
-from tests.helpers import attempt, bag, frame, listed, log_of, star_contents, write_csv
+from tests.helpers import attempt, bag, frame, listed, log_of, star_contents, watch_plans, write_csv
 
 # Each attempt with the number of times that it comes.
 LOG = [
@@ -124,6 +125,48 @@ def test_reloading_changes_nothing(spark, first, loaded, rows):
     assert star_contents(load_log(loaded, source(spark, rows))) == star_contents(first)
 
 
+def test_a_rerun_meets_the_fact_once_and_keeps_fact_and_view(spark, warehouse, monkeypatch):
+    # Rows with missing values, made up for the test.
+    odd = [attempt(locality=None), attempt(platform=None), attempt(locality="", success=None)]
+    log = LogFiles(log_of(spark, [attempt(), attempt(), *odd]))
+    once = load_log(warehouse, log, NIGHTLY)
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    twice = load_log(warehouse, log, NIGHTLY)
+
+    assert len([plan for plan in plans if "location_id#" in plan and "LeftAnti" in plan]) == 1
+    for table in ("fact_usage", "platform_status"):
+        assert twice.tables[table] == once.tables[table]
+    assert listed(twice["fact_usage"]) == [(1, 1, 1, 1, 1, 2, 0)]
+
+
+def test_a_rerun_puts_right_what_has_changed_in_the_fact_since(spark, loaded):
+    load_log(loaded, source(spark, LOG), NIGHTLY)
+    # Damage made up for the test: a changed count, a lost fact, repeated keys and a null id.
+    extra = [(7, *FACT[1][1:5], 5, None), (8, *FACT[2][1:5], 1, 5), (9, None, 1, 1, 1, 3, 3)]
+    with loaded.draft() as draft:
+        damaged = [(*FACT[0][:5], 99, 4), *FACT[1:5], *extra]
+        draft.replace("fact_usage", frame(spark, damaged, "fact_usage"))
+        load.store_status_view(draft)
+
+    release = load_log(loaded, source(spark, LOG), NIGHTLY)
+    mended = [(7, *FACT[1][1:]), (8, *FACT[2][1:]), extra[2], (10, *FACT[5][1:])]
+    assert bag(release["fact_usage"]) == bag([*FACT[:5], *mended])
+    assert bag(release["platform_status"]) == bag(platform_status(release))
+
+
+def test_a_change_is_outstanding_unless_all_rows_of_its_key_hold_its_value(spark):
+    held = [(1, 5), (1, 5), (2, 5), (2, 6), (3, 4), (3, 5), (4, 5), (4, None), (5, 5), (None, 5)]
+    offered = [(1, 5), (2, 5), (3, 5), (4, 5), (5, None), (6, 5), (None, 5)]
+    stored, changes = (frame(spark, rows, "key int, value int") for rows in (held, offered))
+
+    replacing = Upsert("id", ["key"], ["value"])
+    assert bag(replacing.outstanding(stored, changes)) == bag(offered[1:])
+    assert bag(replacing.outstanding(stored.limit(0), changes)) == bag(offered)
+    adding = Upsert("id", ["key"], ["value"], {"value": "value + incoming.value"})
+    assert bag(adding.outstanding(stored, changes)) == bag(offered)
+
+
 def test_a_later_load_replaces_counts_and_never_changes_members(spark, first, loaded):
     later = [
         ("2025-02-01", "Paraná, Entre Ríos", "Alpha", 1, "TV-A", "OS-9"),

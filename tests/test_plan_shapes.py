@@ -8,10 +8,12 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from starmart.operators import joins
 from starmart.operators.upsert import Upsert
+from starmart.plans.dimensions import load_dimension
+from starmart.plans.facts import build_fact, keyed_batch
 from starmart.plans.reports import platform_status
 from starmart.queries import catalog
-from starmart.queries.workspace import read
-from starmart.schema import SCHEMAS
+from starmart.queries.workspace import read, read_log, working_copy
+from starmart.schema import DEVICE, PLATFORM, SCHEMAS
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import ParquetFolder
 from tests.helpers import bag, executed_plan, watch_plans
@@ -156,6 +158,18 @@ def test_a_load_counts_and_matches_its_groups_by_ids(spark, small_dir, monkeypat
     assert matchings and not [plan for plan in matchings if "city#" in plan]
 
 
+def test_groups_get_their_ids_without_a_table_in_between(spark, awkward_dir, monkeypatch):
+    log, star = read_log(spark, awkward_dir), working_copy(spark, awkward_dir).draft()
+    for dimension in (PLATFORM, DEVICE):
+        load_dimension(star, dimension, log)
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    batch = keyed_batch(log, star, ["seq"])
+
+    assert len(plans) == 1
+    assert bag(batch) == bag(build_fact(log, star).select(*batch.columns))
+
+
 def test_the_status_view_is_summed_where_its_facts_meet_their_locations(
     spark, hot_location_dir, configure
 ):
