load_files_in_order: shuffle only what each step needs

Symptom: Catching up on a backlog of files shuffled 7.72 times the size of its input.
Evidence: The two counting shuffles carried device and platform names (389 MB), the location lookup and the numbering sort also carried arrays of file numbers (211 MB), and the search for new members sent one row per member and file (146 MB).
Fix: Groups are counted by device and platform id, and get names and file numbers only where these are used; each task picks a member's first row across files before the shuffle. All aggregates still combine on the map side, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1502 -> 1393 s, shuffle 9.15 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.31 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 604 -> 571 MB; at 6 GB of input CPU 7010 -> 6231 s, shuffle 58.97 -> 36.47 GB, spill 0.00 -> 0.00 GB, read 16.73 -> 13.92 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 605 -> 572 MB; with hot keys, at 1 GB of input CPU 1578 -> 1406 s, shuffle 8.80 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.15 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -9,23 +9,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from starmart.operators.columns import quoted
 from starmart.operators.joins import all_filled, join_null_safe, without
 from starmart.operators.numbering import assign_surrogate_keys
 from starmart.sources.scratch import materialize
 
+_SORT_KEY = "_sort_key"
+
+
+def with_sort_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For an ``order`` of two whole numbers, add the one number by which ``first_rows`` compares.
+
+    It is exact among rows whose second numbers have the same sign, as such bigints are less than
+    10**19 apart. Call this before multiplying rows to have it computed only once for each.
+    """
+    if len(order) == 1 or _SORT_KEY in rows.columns:
+        return rows
+    major, minor = map(quoted, order)
+    combined = f"CAST({major} AS DECIMAL(19, 0)) * {10**19} + coalesce({minor}, 0)"
+    return rows.withColumn(_SORT_KEY, F.expr(combined))
+
 
 def first_rows(
     rows: DataFrame, key: Sequence[str], attributes: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """One row per key, with the ``attributes`` and ``order`` of its first row.
 
-    ``order`` is one numeric column or two, such as a file and a position in it. Picking a text
-    needs a sorting aggregate, so hash aggregates first leave one row per combination of values.
+    ``order`` is one numeric column or two whole numbers, such as a file and a position in it.
+    Picking a text needs a sorting aggregate, so hash aggregates first leave one row per combination
+    of values. They do so before the first shuffle, in however many files a combination occurs.
     """
     *major, minor = order
-    earliest = rows.groupBy(*key, *attributes, *major).agg(F.min(minor).alias(minor))
     if major:
         (outer,) = major
+        by_sign = with_sort_key(rows, order).groupBy(*key, *attributes, F.col(minor) < 0)
+        rows = by_sign.agg(F.min(outer).alias(outer), F.min_by(minor, _SORT_KEY).alias(minor))
+    earliest = rows.groupBy(*key, *attributes, *major).agg(F.min(minor).alias(minor))
+    if major:
         earliest = earliest.groupBy(*key, *attributes).agg(
             F.min(outer).alias(outer), F.min_by(minor, outer).alias(minor)
         )

@@ -7,21 +7,33 @@ and each fact notes the ``first_file`` and ``last_file`` that wrote it and how m
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import union_all
-from starmart.operators.joins import lookup
+from starmart.operators.columns import in_runs, union_all
+from starmart.operators.joins import lookup, lookup_key
 from starmart.operators.upsert import Upsert
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.fact_writes import upsert_fact
-from starmart.plans.facts import fact_groups, with_dimension_ids
+from starmart.plans.facts import CODED_GRAIN, fact_groups, with_dimension_ids
 from starmart.plans.reports import join_dimensions
-from starmart.plans.staging import file_records, loaded_rows, with_file_status
-from starmart.schema import FACT, FACT_ID, FACT_KEY, GRAIN, MEASURES
+from starmart.plans.staging import file_records, loaded_rows, only_placed, with_file_status
+from starmart.schema import (
+    DEVICE,
+    FACT,
+    FACT_ID,
+    FACT_KEY,
+    GRAIN,
+    LOCATION,
+    MEASURES,
+    PLATFORM,
+    TIME,
+)
 from starmart.session import run_together
 from starmart.sources.scratch import materialize, scratch_scope
-from starmart.sources.tables import LogFiles
+from starmart.sources.tables import LogFiles, Tables
 from starmart.sources.warehouse import DEFAULT_BUCKETS, Draft, Release, Warehouse
 
 FILE_LEDGER = "file_ledger"
@@ -68,14 +80,20 @@ def load_new_files(draft: Draft, source: LogFiles, buckets: int = DEFAULT_BUCKET
         return
     log = loaded_rows(source, records)
     order = ["file_id", *(name for name in source.order if name != "file_id")]
-    *_, groups = run_together(
+    run_together(
         draft.spark,
         lambda: draft.append(FILE_LEDGER, records.drop("file_id")),
         lambda: load_dimensions(draft, log, order),
-        lambda: materialize(_last_writes(log, records)),
     )
-    writes = materialize(with_dimension_ids(groups, draft))
-    upsert_fact(draft, writes, ["first_file_id", *GRAIN], _GREATER_FILE_WINS, buckets)
+    upsert_fact(
+        draft,
+        materialize(_last_writes(log, draft, order)),
+        ["first_file_id", *GRAIN],
+        _GREATER_FILE_WINS,
+        buckets,
+        describe=lambda new: _with_names(new, draft),
+        complete=lambda writes: _with_file_numbers(writes, records),
+    )
 
 
 def loaded_groups(release: Release) -> DataFrame:
@@ -107,10 +125,16 @@ def _new_records(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _last_writes(log: DataFrame, records: DataFrame) -> DataFrame:
+def _last_writes(log: DataFrame, star: Tables, spread_by: Sequence[str]) -> DataFrame:
+    """Each group with its ids, the counts of its greatest file, and the files that wrote it.
+
+    Names take most of a shuffle, so device types and platforms give way to their ids before the
+    counting. Locations are too many to broadcast and are looked up for the groups.
+    """
+    coded = with_dimension_ids(log.drop(*FACT_KEY), star, spread_by, [PLATFORM, DEVICE])
     groups = (
-        fact_groups(log, per=["file_id"])
-        .groupBy(*GRAIN)
+        fact_groups(coded, per=["file_id"], by_ids=True)
+        .groupBy(*CODED_GRAIN)
         .agg(
             *(F.max_by(measure, "file_id").alias(measure) for measure in MEASURES),
             F.expr("min(file_id) AS first_file_id"),
@@ -118,7 +142,21 @@ def _last_writes(log: DataFrame, records: DataFrame) -> DataFrame:
             F.expr("count(*) AS loads"),
         )
     )
+    repeating = ["quarter", "loads", *MEASURES, "first_file_id", "last_file_id"]
+    groups = in_runs(groups, *repeating, PLATFORM.id_column, DEVICE.id_column, "locality")
+    placed = only_placed(groups).drop("locality")
+    return with_dimension_ids(placed, star, dimensions=[TIME, LOCATION])
+
+
+def _with_names(writes: DataFrame, star: Tables) -> DataFrame:
+    for dimension in (PLATFORM, DEVICE):
+        (name,) = dimension.key
+        writes = lookup_key(writes, star[dimension.table], [dimension.id_column], name)
+    return writes
+
+
+def _with_file_numbers(writes: DataFrame, records: DataFrame) -> DataFrame:
     for end in ("first_file", "last_file"):
         numbers = records.selectExpr(f"file_id AS {end}_id", f"numbers AS {end}")
-        groups = lookup(groups, numbers, [f"{end}_id"])
-    return groups
+        writes = lookup(writes, numbers, [f"{end}_id"])
+    return writes

@@ -21,11 +21,12 @@ from starmart.operators.dimensions import (
     new_rows,
     new_rows_by_key,
     new_rows_by_value,
+    with_sort_key,
 )
 from starmart.operators.joins import without
 from starmart.operators.numbering import assign_surrogate_keys, number_rows
 from starmart.plans.staging import with_calendar, with_place
-from starmart.schema import DEVICE, DIMENSIONS, LOCATION, PLATFORM, TIME, Dimension
+from starmart.schema import ATTEMPT_COLUMNS, DEVICE, DIMENSIONS, LOCATION, PLATFORM, TIME, Dimension
 from starmart.session import run_together
 from starmart.sources.database import Database
 from starmart.sources.scratch import materialize
@@ -106,7 +107,8 @@ def _seen_members(log: DataFrame, order: Sequence[str]) -> DataFrame:
         for dimension, (name, *attribute) in _SOURCES.items()
     )
     stacked = f"stack({len(_SOURCES)}, {', '.join(parts)}) AS (table, value_0, value_1)"
-    values = first_rows(log.selectExpr(stacked, *order), ["table", "value_0", "value_1"], (), order)
+    offered = with_sort_key(log.select(*ATTEMPT_COLUMNS, *order), order).selectExpr(stacked, "*")
+    values = first_rows(offered, ["table", "value_0", "value_1"], (), order)
     own_columns = (
         f"IF(table = '{dimension.table}', value_{place}, NULL) AS {name}"
         for dimension, names in _SOURCES.items()

@@ -1,13 +1,26 @@
 import random
+import re
+from itertools import combinations, product
 
 import pytest
 
 from starmart import LogFiles, Warehouse, load_backlog, load_log, read_csv_logs
+from starmart.operators.dimensions import first_rows
 from starmart.plans.backlog import FILE_LEDGER, loaded_groups
 from starmart.plans.fact_writes import HISTORY_AGGREGATES
 from starmart.plans.repairs import merge_location_spellings
 from starmart.schema import MEASURES
-from tests.helpers import attempt, bag, listed, log_of, star_contents, write_csv
+from tests.helpers import (
+    attempt,
+    bag,
+    executed_plan,
+    frame,
+    listed,
+    log_of,
+    star_contents,
+    watch_plans,
+    write_csv,
+)
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +87,37 @@ def test_a_rejected_file_is_loaded_once_it_is_put_right(spark, warehouse, tmp_pa
     release = catch_up()
     assert bag(release[FILE_LEDGER].select("reasons")) == bag([(["empty_file"],), ([],)])
     assert loaded_groups(release).count() == 1
+
+
+def test_groups_are_counted_by_ids_and_sorted_without_file_numbers(spark, warehouse, monkeypatch):
+    # Missing and empty values, made up for the test. Every row comes twice under one ``seq``.
+    odd = [attempt(**{name: None}) for name in ("locality", "platform", "device_type", "success")]
+    odd += [attempt(locality="Alba"), attempt(locality=", ", platform="", device_type="")]
+    later = [attempt(file_id=2), attempt(file_id=2, success=0), attempt(file_id=3, success=0)]
+    log, plans = log_of(spark, [attempt(), *odd, *later]), []
+    watch_plans(monkeypatch, plans.append)
+    release = load_backlog(warehouse, LogFiles(log.union(log)))
+
+    assert sorted(listed(loaded_groups(release))) == [
+        ("", "", "", 1, "", 2, 0, [1], [1], 1),
+        ("TV-A", "Alba", "Norte", 1, "Uno", 2, 2, [1], [2], 2),
+    ]
+    groupings = re.findall(r"keys=\[([^\]]*locality#[^\]]*)\]", "".join(plans))
+    assert groupings and not [keys for keys in groupings if "device_type#" in keys]
+    (numbering,) = [plan for plan in plans if "Sort [first_file_id#" in plan]
+    assert "first_file#" not in numbering
+
+
+def test_first_rows_are_exact_and_not_shuffled_per_file(spark):
+    least, most = -(2**63), 2**63 - 1
+    places = product([least, 0, 1, most - 1, most, None], [least, -1, 0, most, None])
+    pairs = list(enumerate(combinations(places, 2)))
+    rows = [(key, *place) for key, pair in pairs for place in (*reversed(pair), *pair)]
+    offered = frame(spark, rows, "key int, file_id bigint, seq bigint")
+    first = first_rows(offered, ["key"], (), ["file_id", "seq"])
+
+    # A position counts only within a file.
+    expected = [(key, file, None if file is None else seq) for key, ((file, seq), _) in pairs]
+    assert bag(first) == bag(expected)
+    first_shuffle = re.findall(r"Exchange hashpartitioning\(.*", executed_plan(first))[-1]
+    assert "file_id" not in first_shuffle
