@@ -4,11 +4,13 @@ Spark's session windows either drop rows behind a watermark or emit every sessio
 batch. Here the stored table is the state instead. It is partitioned by period, a day unless chosen
 otherwise, and holds sessions cut at the ends of periods. A batch so rewrites just the periods of
 its own attempts, however late these are, and readers join the few pieces that lie at the cuts.
+Within a period, whole sessions without a failure are ``uneventful`` and have a partition of their
+own, which a search for retries never opens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,22 +34,26 @@ def track_sessions(
         *VIEWER_KEY, "received_at", "seq", "success"
     )
     pause = f"INTERVAL {max_pause_seconds:d} SECONDS"
-    period = _period("started_at", period_days)
+    layout = {"period": _period("started_at", period_days), "uneventful": "uneventful"}
+    uneventful = F.expr(f"IF(failures = 0 AND {_inside(pause, period_days)}, 1, 0)")
     with target.warehouse.draft() as draft:
         draft.create(SESSIONS, _slots(counted, max_pause_seconds).schema)
+        draft.add_columns(SESSIONS, "uneventful int")
         if draft.notes.setdefault(SESSIONS, [pause, period_days]) != [pause, period_days]:
             raise ValueError(f"the stored sessions have the pause and days {draft.notes[SESSIONS]}")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        is_busy = has_hot_key(batch, [*VIEWER_KEY, _period("received_at", period_days)])
+        # Unlike isEmpty(), this stops at the first split that has a row.
+        if not batch.select().take(1):
+            return
+        is_busy, touched = _busy_and_touched(batch, period_days)
         slots = _slots(batch.where(is_busy), max_pause_seconds)
 
         def merge(stored: DataFrame) -> DataFrame:
-            pieces = _dealt(stored.unionByName(slots), batch.where(~is_busy), period_days)
-            return _joined(pieces, pause, "period")
+            pieces = _dealt(union_all([stored, slots]), batch.where(~is_busy), period_days)
+            return _joined(pieces, pause, "period").withColumn("uneventful", uneventful)
 
-        starts = batch.selectExpr("received_at AS started_at")
-        draft.rewrite_partitions(SESSIONS, {"period": period}, starts, merge, rebalance=False)
+        draft.rewrite_partitions(SESSIONS, layout, touched, merge, rebalance=False)
 
     return target.publish_batches(SESSIONS, counted, apply)
 
@@ -55,7 +61,9 @@ def track_sessions(
 def retry_bursts(release: Release) -> DataFrame:
     """The whole sessions that had a failure, and whether their last attempt ``recovered``."""
     pieces, (pause, days) = release[SESSIONS], release.notes[SESSIONS]
-    inside = f"{_period(f'started_at - {pause}', days)} = {_period(f'ended_at + {pause}', days)}"
+    if "uneventful" in release.tables[SESSIONS].layout:
+        pieces = pieces.where("uneventful = 0")
+    pieces, inside = pieces.select(*_COLUMNS), _inside(pause, days)
     return (
         pieces.where(inside)
         .unionByName(_joined(pieces.where(f"NOT ({inside})"), pause))
@@ -69,6 +77,26 @@ def _period(moment: str, days: int) -> str:
     return f"floor(unix_date(date({moment})) / {days:d})"
 
 
+def _inside(pause: str, days: int) -> str:
+    """The SQL condition that a piece is too far from the ends of its period to go on in another."""
+    return f"{_period(f'started_at - {pause}', days)} = {_period(f'ended_at + {pause}', days)}"
+
+
+def _busy_and_touched(batch: DataFrame, period_days: int) -> tuple[Column, DataFrame]:
+    """From one pass over a batch with rows: its busy viewers, and a row per partition it hits."""
+    period, seen = _period("received_at", period_days), Observation()
+    # A set passes over nulls, but not over a struct that holds one.
+    watched = batch.observe(seen, F.expr(f"collect_set(struct({period})) AS periods"))
+    is_busy = has_hot_key(watched, [*VIEWER_KEY, period])
+    periods = F.lit([number for (number,) in seen.get["periods"]]).cast("array<int>")
+    touched = (
+        batch.sparkSession.range(2, numPartitions=1)
+        .select(F.col("id").alias("uneventful"), F.explode(periods).alias("period"))
+        .withColumn("started_at", F.date_from_unix_date(F.col("period") * period_days))
+    )
+    return is_busy, touched
+
+
 def _slots(attempts: DataFrame, seconds: int) -> DataFrame:
     """Attempts summed per stretch of time too short to hold a pause.
 

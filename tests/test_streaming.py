@@ -1,5 +1,6 @@
 """Streams end the same whatever the arrival order, and survive a crash at any point."""
 
+import re
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -17,7 +18,17 @@ from starmart.queries.workspace import read, read_log, working_copy
 from starmart.streaming import counters, loads, replay, sessions
 from starmart.streaming.replay import replay_rows
 from starmart.streaming.sink import StreamTarget
-from tests.helpers import attempt, bag, fetch, frame, listed, log_of, watch_plans, write_csv
+from tests.helpers import (
+    attempt,
+    bag,
+    executed_plan,
+    fetch,
+    frame,
+    listed,
+    log_of,
+    watch_plans,
+    write_csv,
+)
 
 
 @pytest.fixture
@@ -290,3 +301,52 @@ def test_a_busy_viewer_is_summed_before_its_attempts_meet(spark, draining, monke
     assert sizes == [2 + len(quiet)]
     bursts = [row[3:] for row in listed(sessions.retry_bursts(release))]
     assert bursts == [(noon, noon + timedelta(0, 1199), 1200, 600, True)]
+
+
+def test_busy_viewers_and_touched_days_are_found_in_one_pass(spark, draining, tmp_path):
+    log = log_of(spark, [attempt(locality=f"Town {n}, Norte") for n in range(10_000)])
+    log.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(log.schema).parquet(str(tmp_path / "in"))
+    query = sessions.track_sessions(draining, stream)
+    query.awaitTermination()
+
+    # Two more passes choose the shuffle's ranges and fill them; the rest is a look for a first row.
+    assert sum(progress.numInputRows for progress in query.recentProgress) // 10_000 == 3
+
+
+def test_sessions_without_a_failure_are_kept_but_not_searched(spark, draining, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    noon, midnight, minute = datetime(2024, 1, 5, 12), datetime(1969, 7, 1), timedelta(0, 60)
+    # Rows with missing values, made up for the test.
+    ignored = [attempt(locality=None, success=0), attempt(success=None)]
+    batches = [
+        [attempt(), attempt(), attempt(platform=""), attempt(received_at=midnight)],
+        ignored,
+        [attempt(received_at=None, success=0)],
+        [attempt(received_at=at - minute, success=0) for at in (noon, midnight)],
+    ]
+    logs = [log_of(spark, batch) for batch in batches]
+    first, *_, last = deliver(draining, sessions.track_sessions, logs)
+
+    assert listed(sessions.retry_bursts(first)) == []
+    assert sorted(row[3:] for row in listed(sessions.retry_bursts(last))) == [
+        (midnight - minute, midnight, 2, 1, True),
+        (noon - minute, noon, 3, 1, True),
+    ]
+    assert last[sessions.SESSIONS].agg(F.sum("attempts")).first()[0] == 7
+    pruning = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(sessions.retry_bursts(last)))
+    assert pruning and all("uneventful" in filters for filters in pruning)
+
+
+def test_sessions_that_are_stored_by_period_alone_are_read_and_carried_on(spark, draining):
+    (release,) = deliver(draining, sessions.track_sessions, [log_of(spark, [attempt(success=0)])])
+    pieces = release[sessions.SESSIONS].drop("uneventful")
+    with draining.warehouse.draft() as draft:
+        by_period = {"period": draft.tables.pop(sessions.SESSIONS).layout["period"]}
+        draft.create(sessions.SESSIONS, pieces.schema)
+        draft.rewrite_partitions(sessions.SESSIONS, by_period, pieces, lambda _: pieces)
+    before = draining.warehouse.current()
+    (after,) = deliver(draining, sessions.track_sessions, [log_of(spark, [attempt()], 2)])
+
+    bursts = [[row[5:] for row in listed(sessions.retry_bursts(r))] for r in (before, after)]
+    assert bursts == [[(1, 1, False)], [(2, 1, True)]]
